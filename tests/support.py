@@ -119,6 +119,11 @@ def sql_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    with sql_database(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
 def assert_equals_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Names, types and rows must agree; only doubles may differ, in their last digits."""
     with sql_database(data_dir) as database:
@@ -144,3 +149,20 @@ def _agree(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+class Interrupted(Exception):
+    """A stop that a test brings about."""
+
+
+def fail_once(target: object, method: str, after_call: bool = False) -> None:
+    """Make the next call of a method raise, in place of its work or once that is done."""
+    original = getattr(target, method)
+
+    def failing(*args, **kwargs):
+        object.__delattr__(target, method)
+        if after_call:
+            original(*args, **kwargs)
+        raise Interrupted
+
+    object.__setattr__(target, method, failing)

@@ -26,12 +26,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest_versions(deliveries, invoice_key(), ["ds"])
 
 
-def replace_invoices(stored: DataFrame, replacements: DataFrame) -> DataFrame:
-    """``stored`` with the invoices of ``replacements`` exchanged or added."""
-    kept = rows_with_keys(stored, replacements, invoice_key(), present=False)
-    return kept.unionByName(replacements)
-
-
 def purchases_after(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The purchase table once all ``deliveries`` are applied."""
-    return replace_invoices(as_initial_load(purchases), latest_deliveries(deliveries))
+    kept = rows_with_keys(as_initial_load(purchases), deliveries, invoice_key(), present=False)
+    return kept.unionByName(latest_deliveries(deliveries))

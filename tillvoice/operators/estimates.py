@@ -9,6 +9,7 @@ from tillvoice.functions.statistics import sum_or_zero
 from tillvoice.functions.text import words
 from tillvoice.operators.metrics import identified, purchase_totals
 from tillvoice.schemas import MONEY
+from tillvoice.scratch import materialize
 
 # 2^14 registers or retained hashes: a relative standard error of about 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -72,25 +73,27 @@ def spend_quantiles(
 def frequent_words(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
     """All words with ``min_share`` of the occurrences, and none with under half of that.
 
-    The frequent-items sketch is large enough that a count errs by less than a fifth of
-    ``min_share`` of the total, which leaves room to cut half-way between the two bounds.
+    Each part of the input is summarised by a frequent-items sketch, and their lists are added up.
+    A count errs by less than a fifth of ``min_share`` of its part, also for a word that is not
+    listed, which leaves room to cut half-way between the two bounds.
     """
-    tracked, listed = int(20 / min_share), int(2 / min_share)
-    sketches = (
+    tracked = int(20 / min_share)
+    summaries = (
         reviews.select(_merge_group(), F.explode(words()).alias("word"))
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
-            F.count("*").alias("total_words"),
+            F.expr(f"approx_top_k(word, {tracked}, {tracked})").alias("listed"),
+            F.count("*").alias("num_words"),
         )
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("total_words").alias("total_words"),
+    summaries = materialize(summaries, "word-sketches")
+    return (
+        summaries.select(F.inline("listed").alias("word", "count"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("est_count"))
+        .withColumn("total_words", summaries.agg(F.sum("num_words")).scalar())
+        .where(F.col("est_count") >= 0.75 * min_share * F.col("total_words"))
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("word", "est_count")
-    cut = 0.75 * min_share * F.col("total_words")
-    return merged.select(top, "total_words").where(F.col("est_count") >= cut)
 
 
 def join_size(purchases: DataFrame, reviews: DataFrame) -> DataFrame:

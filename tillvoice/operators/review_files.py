@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillvoice.functions.csv_text import data_records, parse_strictly
+from tillvoice.functions.csv_text import DOUBLED_QUOTES, data_records, parse_strictly
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.schemas import REVIEW_FILE
 
@@ -26,7 +26,7 @@ def review_records(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "csv_text"]
     records = files.select(*carried, F.explode(data_records(F.col("csv_text"))).alias("record"))
-    fields = F.from_csv("record", REVIEW_FILE.toDDL(), {"escape": '"'})
+    fields = F.from_csv("record", REVIEW_FILE.toDDL(), DOUBLED_QUOTES)
     return typed_reviews(records.withColumn("record", fields).select(*carried, "record.*"))
 
 

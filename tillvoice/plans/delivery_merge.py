@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tillvoice.functions.money import money_sum
-from tillvoice.operators.deliveries import (
-    as_initial_load,
-    invoice_key,
-    latest_deliveries,
-    replace_invoices,
-)
+from tillvoice.operators.deliveries import as_initial_load, invoice_key, latest_deliveries
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.metrics import identified, pair_metrics, purchase_totals, review_totals
 from tillvoice.operators.versions import newer_than_stored, rows_with_keys
@@ -30,7 +25,8 @@ _LEDGER = layout(
     lines=LongType(),
     spend=MONEY,
 )
-_REVIEW_TOTALS = layout(customer_id=LongType(), reviews=LongType(), positives=LongType())
+_CUSTOMERS = layout(customer_id=LongType())
+_REVIEW_TOTALS = layout(_CUSTOMERS, reviews=LongType(), positives=LongType())
 
 
 class PurchaseStore:
@@ -58,6 +54,7 @@ class MetricsStore:
         self.table = KeyedTable(spark, f"{folder}/metrics", BEHAVIOUR_METRICS, customer)
         self.ledger = KeyedTable(spark, f"{folder}/invoice_ledger", _LEDGER, invoice_key())
         self._reviews = KeyedTable(spark, f"{folder}/review_totals", _REVIEW_TOTALS, customer)
+        self._stale = KeyedTable(spark, f"{folder}/stale_customers", _CUSTOMERS, customer)
 
     def load(self, purchases: DataFrame, scored_reviews: DataFrame) -> None:
         """Start afresh with the metrics of a full copy of the source."""
@@ -68,21 +65,22 @@ class MetricsStore:
     def merge(self, deliveries: DataFrame) -> None:
         """Insert, update or delete the rows of the customers who gain or lose an invoice.
 
-        Their metrics are recomputed rather than adjusted, and the ledger moves on last. A run that
-        stops between the two writes therefore does the same again when it is repeated.
+        These customers are noted as stale before the ledger changes, and stay so until their
+        metrics are recomputed from it. Wherever a run stops, the next one makes up for it.
         """
         fresh = _not_yet_applied(_ledger_entries(deliveries), self.ledger)
-        if fresh.isEmpty():
-            return
-        ledger = self.ledger.read()
-        touched = rows_with_keys(ledger, fresh, invoice_key()).unionByName(fresh)
-        customers = materialize(identified(touched).select("customer_id").distinct(), "customers")
-
-        their_entries = lookup_join(ledger, customers, ["customer_id"], "left_semi")
-        metrics = self._metrics_of(replace_invoices(their_entries, fresh))
-        changes = customers.join(metrics, "customer_id", "left")
-        self.table.upsert(changes, remove_if=F.col("num_reviews").isNull())
-        self.ledger.upsert(fresh)
+        if not fresh.isEmpty():
+            touched = rows_with_keys(self.ledger.read(), fresh, invoice_key()).unionByName(fresh)
+            customers = identified(touched).select("customer_id")
+            self._stale.overwrite(customers.union(self._stale.read()).distinct())
+            self.ledger.upsert(fresh)
+
+        stale = self._stale.read()
+        if not stale.isEmpty():
+            entries = lookup_join(self.ledger.read(), stale, ["customer_id"], "left_semi")
+            changes = stale.join(self._metrics_of(entries), "customer_id", "left")
+            self.table.upsert(changes, remove_if=F.col("num_reviews").isNull())
+            self._stale.overwrite(stale.limit(0))
 
     def _metrics_of(self, entries: DataFrame) -> DataFrame:
         totals = entries.groupBy("customer_id").agg(
