@@ -4,6 +4,10 @@ from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import LARGE_INPUT_SETTINGS, data_folder, settings, start_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="folder of sample tables in TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("spark"))
@@ -27,8 +31,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return data_folder("sf0.01")
+def sample_dir(request):
+    return data_folder(request.config.getoption("--sample", default="sf0.01"))
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

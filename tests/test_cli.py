@@ -94,7 +94,7 @@ def test_deliveries_and_backfills_build_on_a_refresh(spark, call, refresh, targe
     store, history = str(tmp_path / "store"), str(tmp_path / "history")
 
     call("merge-deliveries", input=f"{awkward_dir}/purchase_delivery.parquet", store=store, **target)
-    merged = MetricsStore(spark, store).table.read()
+    merged = MetricsStore(spark, store).read()
     assert_equals_sql(merged, awkward_dir, deliveries.METRICS_INCREMENTAL_MERGE_SQL)
 
     call("backfill", "2022-03-13", output=history, **target)

@@ -11,13 +11,14 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tests.awkward_tables import purchase_rows, review_file
+from tests.awkward_tables import purchase_rows, review_file, review_text
 from tests.support import bag, frame, settings, tuples
 from tillvoice.operators.profiling import infer_kinds, with_inferred_types
 from tillvoice.operators.purchase_lines import check_lines
 from tillvoice.operators.review_files import review_records
-from tillvoice.schemas import RETAIL_CSV, USER_PURCHASE
+from tillvoice.schemas import RETAIL_CSV, REVIEW_FILE, USER_PURCHASE
 from tillvoice.sources import raw_csv
+from tillvoice.sources.text_files import read_numbered_lines
 
 TROUBLESOME_TEXTS = st.lists(
     st.text('",\r\n\\ \t#\0aé🎬﻿￿', max_size=6), min_size=40, max_size=80
@@ -62,9 +63,34 @@ class TestRawFiles:
         for name in ("one.csv", "two.csv"):
             (tmp_path / name).write_text("\n".join(lines))
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-            numbered = raw_csv.read_numbered_lines(spark, str(tmp_path))
+            numbered = read_numbered_lines(spark, str(tmp_path))
             assert bag(numbered.drop("file_id")) == dict.fromkeys(enumerate(lines, start=1), 2)
 
+    @pytest.mark.parametrize("ending", ["\n", "\r\n"])
+    def test_a_huge_file_is_split_although_quotes_span_its_splits(self, spark, tmp_path, ending):
+        rng = random.Random(9)
+        rows = [(str(n), review_text(rng) or None) for n in range(2000)]
+        rows.insert(700, ("long", '1,"a"\n\n' * 3000))
+        for name, content in (("huge.csv", rows), ("small.csv", rows[:3])):
+            with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
+                csv.writer(file, lineterminator=ending).writerows([REVIEW_FILE.names, [], *content])
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+            scan = raw_csv.read_csv(spark, str(tmp_path), REVIEW_FILE, split_above=10_000)
+            # Only the small file goes through Spark's parser, which unifies line endings.
+            unsplit = [(n, text and text.replace(ending, "\n")) for n, text in rows[:3]]
+            assert bag(scan) == Counter(rows + unsplit)
+
+    def test_typed_rows_are_the_same_whether_or_not_files_are_split(self, spark, tmp_path):
+        rows = frame(spark, USER_PURCHASE, purchase_rows(random.Random(2), 300))
+        raw_csv.write_csv(rows, str(tmp_path / "an export"))
+        split = raw_csv.read_csv(spark, str(tmp_path), USER_PURCHASE, split_above=0)
+        assert bag(split) == bag(raw_csv.read_purchases(spark, str(tmp_path)))
+
+    def test_a_stray_quote_fails_a_split_scan(self, spark, tmp_path):
+        (tmp_path / "r.csv").write_text('cid,review_str\n1,a 9" tray\n2,b\n')
+        with pytest.raises(Exception, match="broken quoting in record 2"):
+            raw_csv.read_csv(spark, str(tmp_path), REVIEW_FILE, split_above=0).collect()
+
 
 class TestReviewFiles:
     def test_generated_files_give_back_their_records(self, spark):
@@ -148,5 +174,6 @@ def test_one_odd_value_decides_a_columns_kind(spark):
     }
     schema = ", ".join(f"`{name}` string" for name in columns)
     texts = frame(spark, schema, list(zip(*(values for values, _, _ in columns.values()))))
-    assert [row.kind for row in infer_kinds(texts).collect()] == [c[1] for c in columns.values()]
+    kinds = infer_kinds(texts).orderBy("pos").collect()
+    assert [row.kind for row in kinds] == [c[1] for c in columns.values()]
     assert with_inferred_types(texts).dtypes == [(name, c[2]) for name, c in columns.items()]

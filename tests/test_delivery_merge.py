@@ -39,7 +39,7 @@ def test_purchases(spark, tmp_path, runs):
     store.load(purchases_of(spark, INITIAL))
     for days in runs:
         store.merge(deliveries(spark, days))
-    assert bag(store.table.read().selectExpr("invoice_number", "quantity", "day(ds)")) == {
+    assert bag(store.read().selectExpr("invoice_number", "quantity", "day(ds)")) == {
         ("a", 100, 3): 1,
         ("b", 64, 2): 2,
         ("c", 1, 3): 1,
@@ -51,13 +51,13 @@ def test_purchases(spark, tmp_path, runs):
 
 @pytest.mark.parametrize("runs", ORDERS)
 def test_metrics(spark, metrics_store, runs):
-    assert sorted(tuples(metrics_store.table.read())) == [(1, 11, 3, 3), (2, 4, 1, 1)]
+    assert sorted(tuples(metrics_store.read())) == [(1, 11, 3, 3), (2, 4, 1, 1)]
     for days in runs:
         metrics_store.merge(deliveries(spark, days))
-    assert sorted(tuples(metrics_store.table.read())) == EXPECTED_METRICS
+    assert sorted(tuples(metrics_store.read())) == EXPECTED_METRICS
 
 
-@pytest.mark.parametrize("stops_at", ["ledger", "table"])
+@pytest.mark.parametrize("stops_at", ["ledger", "totals", "table"])
 @pytest.mark.parametrize("next_runs", [[[1, 2], [3]], [[1, 2, 3]]], ids=["repeated", "overtaken"])
 def test_the_next_run_makes_up_for_a_stopped_one(spark, metrics_store, stops_at, next_runs):
     fail_once(getattr(metrics_store, stops_at), "upsert")
@@ -65,7 +65,7 @@ def test_the_next_run_makes_up_for_a_stopped_one(spark, metrics_store, stops_at,
         metrics_store.merge(deliveries(spark, [1, 2]))
     for days in next_runs:
         metrics_store.merge(deliveries(spark, days))
-    assert sorted(tuples(metrics_store.table.read())) == EXPECTED_METRICS
+    assert sorted(tuples(metrics_store.read())) == EXPECTED_METRICS
 
 
 def test_a_merge_writes_only_the_affected_customers(spark, metrics_store, tmp_path):

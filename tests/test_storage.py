@@ -37,7 +37,10 @@ class TestKeyedTable:
             rows = [(key, value) for key, values in changes.items() for value in values or [None]]
             table.upsert(frame(spark, PAIRS, rows), remove_if=F.col("v").isNull())
             expected |= changes
-            assert bag(table.read()) == Counter((k, v) for k in expected for v in expected[k])
+            current = Counter((key, value) for key in expected for value in expected[key])
+            assert bag(table.read()) == current
+            found = table.find(frame(spark, PAIRS, [(None, 0), ("a", 0), ("a", 1), ("x", 0)]))
+            assert bag(found) == {row: n for row, n in current.items() if row[0] in (None, "a")}
         assert table.superseded_folders()
 
     def test_a_condition_does_not_bring_back_replaced_rows(self, spark, table):

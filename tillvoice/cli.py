@@ -23,11 +23,12 @@ from tillvoice.plans.daily_refresh import DailyRefresh
 from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
 from tillvoice.schemas import BEHAVIOUR_METRICS
 from tillvoice.session import build_session
-from tillvoice.sources import raw_csv
 from tillvoice.sources.database import Connection
+from tillvoice.sources.raw_csv import read_reviews
 from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.snapshots import DatedDataset
 from tillvoice.sources.tables import stream_table
+from tillvoice.sources.text_files import read_numbered_lines
 from tillvoice.sources.warehouse import Namespace
 from tillvoice.streaming.metrics import LiveMetrics
 from tillvoice.streaming.purchases import CustomerVisits, HourlyRevenue, PurchaseIngest
@@ -66,7 +67,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
 def _load_purchases(spark: SparkSession, options: Options) -> None:
     """Load purchase CSV files into a typed table; one bad line fails its file."""
     load = purchase_load.load_valid_lines if options.quarantine else purchase_load.load_whole_files
-    load(raw_csv.read_numbered_lines(spark, options.input), _namespace(spark, options).create())
+    load(read_numbered_lines(spark, options.input), _namespace(spark, options).create())
 
 
 def _extract_purchases(spark: SparkSession, options: Options) -> None:
@@ -94,7 +95,7 @@ def _daily_refresh(spark: SparkSession, options: Options) -> list[str]:
         purchases = spark.read.parquet(options.purchases)
     refresh = DailyRefresh(
         purchases,
-        raw_csv.read_reviews(spark, options.review_input),
+        read_reviews(spark, options.review_input),
         options.root,
         _namespace(spark, options).create(),
         options.run_date,

@@ -27,6 +27,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote of a record encloses a field or is doubled inside one."""
+    return matches(record, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+")
+
+
 def split_line(line: Column, num_fields: int) -> Column:
     """The fields of a line, still quoted; null unless it is exactly ``num_fields`` sound fields."""
     is_sound = matches(line, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{{num_fields - 1}}}")

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.text import bare_words, has_text
@@ -26,13 +26,14 @@ def customer_topics(
     An author's shares add up to one. They average the ``num_reviews`` reviews that hold a word of
     the vocabulary; reviews without an author only help to learn the topics.
     """
-    texts = reviews.where(has_text()).select("cid", F.array_distinct(bare_words()).alias("words"))
+    texts = reviews.where(has_text())
     num_texts = texts.count()
     vocabulary = _vocabulary(texts, num_texts)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], _RESULT)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(counter.transform(texts).drop("words"), "documents")
+    documents = counter.transform(texts.select("cid", _distinct_words().alias("words")))
+    documents = materialize(documents.drop("words"), "documents")
     documents = documents.where(F.size(sparse_indices("features")) > 0)
 
     model = LDA(
@@ -54,9 +55,14 @@ def customer_topics(
     )
 
 
+def _distinct_words() -> Column:
+    """A word counts once per review, so that a few very long reviews cannot set the topics."""
+    return F.array_distinct(bare_words())
+
+
 def _vocabulary(texts: DataFrame, num_texts: int) -> list[str]:
     """The commonest words that are neither in nearly no text nor in a large share of them."""
-    doc_freq = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    doc_freq = texts.select(F.explode(_distinct_words()).alias("word")).groupBy("word").count()
     telling = F.col("count").between(max(_MIN_TEXTS, _MIN_SHARE * num_texts), _MAX_SHARE * num_texts)
     commonest = doc_freq.where(telling).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
     return [row.word for row in commonest]

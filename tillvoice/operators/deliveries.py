@@ -1,19 +1,22 @@
 """The rule by which deliveries change the purchases: an invoice's latest delivery replaces it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.operators.versions import latest_versions, rows_with_keys
+from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.versions import newest_versions
 
+# What a delivery replaces as a whole.
+INVOICE_KEY = ("invoice_number", "unnumbered_on")
 
-def invoice_key() -> list[Column]:
-    """What a delivery replaces as a whole.
 
-    Lines without an invoice number cannot be sent again. They count as one unit per run date, so
-    that they stay beside those of other dates and are not doubled when their own is repeated.
+def with_invoice_key(lines: DataFrame) -> DataFrame:
+    """Add ``unnumbered_on``, the ``ds`` of the lines that have no invoice number.
+
+    Such lines cannot be sent again. They count as one invoice per run date, so that they stay
+    beside those of other dates and are not doubled when their own is repeated.
     """
-    unnumbered_on = F.when(F.col("invoice_number").isNull(), F.col("ds"))
-    return [F.col("invoice_number"), unnumbered_on.alias("unnumbered_on")]
+    return lines.withColumn("unnumbered_on", F.when(F.col("invoice_number").isNull(), F.col("ds")))
 
 
 def as_initial_load(purchases: DataFrame) -> DataFrame:
@@ -21,12 +24,13 @@ def as_initial_load(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("ds", F.lit(None).cast("date"))
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each invoice as it was last delivered."""
-    return latest_versions(deliveries, invoice_key(), ["ds"])
+def latest_deliveries(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Each invoice as it was last delivered, with its key, if ``stored`` has nothing as recent."""
+    return newest_versions(with_invoice_key(deliveries), INVOICE_KEY, ["ds"], stored)
 
 
 def purchases_after(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The purchase table once all ``deliveries`` are applied."""
-    kept = rows_with_keys(as_initial_load(purchases), deliveries, invoice_key(), present=False)
-    return kept.unionByName(latest_deliveries(deliveries))
+    delivered = deliveries.select("invoice_number").distinct()
+    kept = lookup_join(purchases, delivered, ["invoice_number"], "left_anti")
+    return kept.unionByName(latest_deliveries(deliveries).select(purchases.columns))

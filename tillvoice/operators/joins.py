@@ -13,7 +13,11 @@ _GROUPS_PER_PARTITION = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with few rows per key, usually one.
 
@@ -27,25 +31,38 @@ def lookup_join(
         raise ValueError(f"a lookup join cannot be {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    dealt, copied = _with_salt(rows, lookup, keys)
+    return _join(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool
+) -> DataFrame:
+    if not nulls_match:
+        return rows.join(lookup, keys, how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of the salts of its key, and each lookup row all of them."""
     partitions = shuffle_partitions(rows.sparkSession)
-    group = F.pmod(F.xxhash64(*keys), F.lit(partitions * _GROUPS_PER_PARTITION))
+    # Equal numbers of different types hash differently, so both sides hash their common type.
+    key_types = rows.select(keys).union(lookup.select(keys)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])
+    group = F.pmod(key_hash, F.lit(partitions * _GROUPS_PER_PARTITION))
     hot = F.broadcast(_hot_groups(rows, group, partitions))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_group", group).join(hot, "_group", "left")
-        return marked.withColumn("_salt", salt).drop("_group", "_ways")
-
-    # Equal numbers of different types hash differently, so both sides must agree on the types.
-    key_types = rows.select(keys).unionByName(lookup.select(keys)).schema
-    common = {key.name: F.col(key.name).cast(key.dataType) for key in key_types}
+        return marked.select(*side.columns, salt.alias("_salt"))
 
     # The input partition is a salt that separates identical rows and is the same on a retry.
-    dealt = salted(rows.withColumns(common), F.spark_partition_id() % ways)
-    copied = salted(lookup.withColumns(common), F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.spark_partition_id() % ways)
+    return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def _hot_groups(rows: DataFrame, group: Column, partitions: int) -> DataFrame:

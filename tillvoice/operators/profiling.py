@@ -21,9 +21,7 @@ _KIND_TYPES = {
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Exact null, distinct and top-value counts per column; blanks and lengths for text columns."""
-    as_text = [_column(name).cast("string").alias(name) for name in table.columns]
-    cells = table.unpivot([], as_text, "column_name", "value")
-    values = cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    values = _cells(table).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
 
     value, rows = F.col("value"), F.col("rows")
     text_columns = [column.name for column in table.schema if column.dataType == StringType()]
@@ -60,26 +58,29 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     Spark's own inference follows Java's number syntax, in which a product code such as ``0702D``
     is a number. Here only digits, a point and an exponent are.
     """
-    columns = []
-    for position, name in enumerate(texts.columns, start=1):
-        values = _column(name)
-        shared = F.bit_and(_possible_kinds(values))
-        fitting = [F.when(shared.bitwiseAND(bit) != 0, kind) for kind, bit in _KIND_BITS.items()]
-        columns.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("pos"),
-                F.coalesce(*fitting, F.lit("string")).alias("kind"),
-                F.count(values).alias("num_values"),
-            )
+    shared = F.bit_and(_possible_kinds(F.col("value")))
+    fitting = [F.when(shared.bitwiseAND(bit) != 0, kind) for kind, bit in _KIND_BITS.items()]
+    return (
+        with_empty_groups(_cells(texts), "column_name", texts.columns)
+        .groupBy("column_name")
+        .agg(
+            F.array_position(F.lit(texts.columns), F.col("column_name")).cast("int").alias("pos"),
+            F.coalesce(*fitting, F.lit("string")).alias("kind"),
+            F.count("value").alias("num_values"),
         )
-    return texts.agg(F.array(columns).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Cast each text column to the type of its kind, for files that come without a schema."""
-    kinds = infer_kinds(texts).select("column_name", "kind").collect()
-    return texts.select([_column(name).cast(_KIND_TYPES[kind]) for name, kind in kinds])
+    kinds = dict(infer_kinds(texts).select("column_name", "kind").collect())
+    return texts.select([_column(name).cast(_KIND_TYPES[kinds[name]]) for name in texts.columns])
+
+
+def _cells(table: DataFrame) -> DataFrame:
+    """One row of ``column_name`` and ``value``, as text, per cell of the table."""
+    as_text = [_column(name).cast("string").alias(name) for name in table.columns]
+    return table.unpivot([], as_text, "column_name", "value")
 
 
 def _possible_kinds(text: Column) -> Column:

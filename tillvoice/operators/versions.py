@@ -2,49 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.ranking import top_per_group
 
 
-def latest_versions(
-    rows: DataFrame, key: Sequence[str | Column], version: Sequence[str]
+def newest_versions(
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str],
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """All rows that carry the greatest version of their key."""
-    matched = _with_latest(rows, rows, key, version)
-    return matched.where(F.struct(*version) == F.col("_latest")).select(rows.columns)
+    """The rows of each key's greatest version, unless ``stored`` has that one or a greater one.
 
-
-def newer_than_stored(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str | Column], version: Sequence[str]
-) -> DataFrame:
-    """The incoming rows whose key is not stored, or is stored in an older version.
-
-    Passing updates through this makes repeated and out-of-order arrivals harmless.
+    Passing updates through this makes repeated and out-of-order arrivals harmless. Null is a key
+    like any other, and the oldest version.
     """
-    is_newer = F.col("_latest").isNull() | (F.struct(*version) > F.col("_latest"))
-    return _with_latest(incoming, stored, key, version).where(is_newer).select(incoming.columns)
-
-
-def rows_with_keys(
-    rows: DataFrame, others: DataFrame, key: Sequence[str | Column], present: bool = True
-) -> DataFrame:
-    """The rows whose key is present in ``others`` or, with ``present=False``, absent from it."""
-    keys = _keyed(others, key).select("_key").distinct()
-    how = "left_semi" if present else "left_anti"
-    return lookup_join(_keyed(rows, key), keys, ["_key"], how).select(rows.columns)
-
-
-def _with_latest(
-    rows: DataFrame, known: DataFrame, key: Sequence[str | Column], version: Sequence[str]
-) -> DataFrame:
-    # Reducing by hash first leaves one row per version for the sort that a struct maximum needs.
-    versions = _keyed(known, key).select("_key", *version).distinct()
-    latest = versions.groupBy("_key").agg(F.max(F.struct(*version)).alias("_latest"))
-    return lookup_join(_keyed(rows, key), latest, ["_key"], "left")
-
-
-def _keyed(rows: DataFrame, key: Sequence[str | Column]) -> DataFrame:
-    """Keys are compared as structs, in which null equals null."""
-    return rows.withColumn("_key", F.struct(*key))
+    identity = [*key, *version]
+    versions = incoming.select(*identity, F.lit(False).alias("_is_stored"))
+    if stored is not None:
+        versions = versions.union(stored.select(*identity, F.lit(True)))
+    newest_first = [F.desc(name) for name in (*version, "_is_stored")]
+    newest = top_per_group(versions.distinct(), key, newest_first, 1)
+    winners = newest.where(~F.col("_is_stored")).select(identity)
+    return lookup_join(incoming, winners, identity, "left_semi", nulls_match=True)

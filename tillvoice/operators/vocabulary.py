@@ -20,10 +20,29 @@ def list_items(reviews: DataFrame, items: Column, name: str) -> DataFrame:
     return reviews.select("review_id", F.posexplode(items).alias("pos", name))
 
 
+def word_counts(reviews: DataFrame) -> DataFrame:
+    """``review_id``, ``word`` and its ``count``, from the runs in each review's sorted words.
+
+    Counting within the row saves a shuffle of every word of every review.
+    """
+    ordered = reviews.select("review_id", F.sort_array(words()).alias("words"))
+    run_ends = F.transform(
+        "words", lambda word, at: F.when(~word.eqNullSafe(F.get("words", at + 1)), at)
+    )
+    runs = ordered.withColumn("ends", F.array_compact(run_ends))
+    counted = F.transform(
+        "ends",
+        lambda end, run: F.struct(
+            F.get("words", end).alias("word"),
+            (end - F.coalesce(F.get("ends", run - 1), F.lit(-1))).alias("count"),
+        ),
+    )
+    return runs.select("review_id", F.inline(counted))
+
+
 def keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` words of each review with the largest TF-IDF weight; ties to the smaller word."""
-    occurrences = list_items(reviews, words(), "word").groupBy("review_id", "word").count()
-    occurrences = materialize(occurrences, "word-counts")
+    occurrences = materialize(word_counts(reviews), "word-counts")
     num_docs = reviews.where(has_text()).count()
     rarity = occurrences.groupBy("word").agg(
         F.log((num_docs + 1) / (F.count("*") + 1)).alias("idf")

@@ -7,37 +7,41 @@ date must come together in one run.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
-
-from tillvoice.functions.money import money_sum
-from tillvoice.operators.deliveries import as_initial_load, invoice_key, latest_deliveries
-from tillvoice.operators.joins import lookup_join
-from tillvoice.operators.metrics import identified, pair_metrics, purchase_totals, review_totals
-from tillvoice.operators.versions import newer_than_stored, rows_with_keys
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType
+
+from tillvoice.functions.money import line_amount, money_sum_or_zero
+from tillvoice.functions.statistics import sum_or_zero
+from tillvoice.operators.deliveries import (
+    INVOICE_KEY,
+    as_initial_load,
+    latest_deliveries,
+    with_invoice_key,
+)
+from tillvoice.operators.metrics import identified, pair_metrics, review_totals
 from tillvoice.schemas import BEHAVIOUR_METRICS, MONEY, PURCHASE_DELIVERY, layout
 from tillvoice.scratch import materialize
 from tillvoice.sources.keyed_table import KeyedTable
 
-_LEDGER = layout(
-    customer_id=LongType(),
-    invoice_number=StringType(),
-    ds=DateType(),
-    lines=LongType(),
-    spend=MONEY,
-)
-_CUSTOMERS = layout(customer_id=LongType())
-_REVIEW_TOTALS = layout(_CUSTOMERS, reviews=LongType(), positives=LongType())
+# Priced lines are counted so that a spend can fall back to null, and not to zero, when they go.
+_PURCHASE_SUMS = {"lines": LongType(), "priced_lines": LongType(), "spend": MONEY}
+_REVIEW_SUMS = {"reviews": LongType(), "positives": LongType()}
+_INVOICE = layout(invoice_number=StringType(), unnumbered_on=DateType(), ds=DateType())
+
+_LINES = layout(PURCHASE_DELIVERY, unnumbered_on=DateType())
+_LEDGER = layout(_INVOICE, customer_id=LongType(), **_PURCHASE_SUMS)
+_TOTALS = layout(customer_id=LongType(), **_PURCHASE_SUMS, **_REVIEW_SUMS)
+_PENDING = layout(_LEDGER, **_REVIEW_SUMS, is_total=BooleanType())
 
 
 class PurchaseStore:
     """The purchase lines with the ``ds`` that delivered them, null for the initial load."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/user_purchase", PURCHASE_DELIVERY, invoice_key())
+        self.table = KeyedTable(spark, f"{folder}/user_purchase", _LINES, INVOICE_KEY)
 
     def load(self, purchases: DataFrame) -> None:
         """Start afresh from a full copy of the source."""
-        self.table.overwrite(as_initial_load(purchases))
+        self.table.overwrite(with_invoice_key(as_initial_load(purchases)))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add new invoices and replace, whole, those that were sent again."""
@@ -45,56 +49,85 @@ class PurchaseStore:
         if not fresh.isEmpty():
             self.table.upsert(fresh)
 
+    def read(self) -> DataFrame:
+        return self.table.read().select(PURCHASE_DELIVERY.names)
+
 
 class MetricsStore:
-    """The behaviour metrics, kept current from a ledger with one total per invoice and customer."""
+    """The behaviour metrics, adjusted by what each delivery adds and takes away.
+
+    Beside them it keeps running totals per customer, and a ledger of what each invoice has put
+    into those totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         customer = ["customer_id"]
         self.table = KeyedTable(spark, f"{folder}/metrics", BEHAVIOUR_METRICS, customer)
-        self.ledger = KeyedTable(spark, f"{folder}/invoice_ledger", _LEDGER, invoice_key())
-        self._reviews = KeyedTable(spark, f"{folder}/review_totals", _REVIEW_TOTALS, customer)
-        self._stale = KeyedTable(spark, f"{folder}/stale_customers", _CUSTOMERS, customer)
+        self.totals = KeyedTable(spark, f"{folder}/customer_totals", _TOTALS, customer)
+        self.ledger = KeyedTable(spark, f"{folder}/invoice_ledger", _LEDGER, INVOICE_KEY)
+        self._pending = KeyedTable(spark, f"{folder}/pending", _PENDING, customer)
 
     def load(self, purchases: DataFrame, scored_reviews: DataFrame) -> None:
         """Start afresh with the metrics of a full copy of the source."""
-        self._reviews.overwrite(review_totals(scored_reviews))
-        self.ledger.overwrite(_ledger_entries(as_initial_load(purchases)))
-        self.table.overwrite(self._metrics_of(self.ledger.read()))
+        self._apply_pending()
+        self.ledger.overwrite(with_invoice_key(_ledger_entries(as_initial_load(purchases))))
+        self.totals.overwrite(_added_up(self.ledger.read(), review_totals(scored_reviews)))
+        self.table.overwrite(_metrics(self.totals.read()).where(F.col("num_reviews") > 0))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert, update or delete the rows of the customers who gain or lose an invoice.
 
-        These customers are noted as stale before the ledger changes, and stay so until their
-        metrics are recomputed from it. Wherever a run stops, the next one makes up for it.
+        The three tables must move together. Their new rows are first stored in a single write and
+        then copied over, so wherever a run stops, the next one can finish the copying.
         """
+        self._apply_pending()
         fresh = _not_yet_applied(_ledger_entries(deliveries), self.ledger)
-        if not fresh.isEmpty():
-            touched = rows_with_keys(self.ledger.read(), fresh, invoice_key()).unionByName(fresh)
-            customers = identified(touched).select("customer_id")
-            self._stale.overwrite(customers.union(self._stale.read()).distinct())
-            self.ledger.upsert(fresh)
+        if fresh.isEmpty():
+            return
+        negated = {name: -F.col(name) for name in _PURCHASE_SUMS}
+        withdrawn = self.ledger.find(fresh).withColumns(negated)
+        changes = materialize(_added_up(fresh, withdrawn), "customer-changes")
+        totals = _added_up(changes, self.totals.find(changes)).withColumn("is_total", F.lit(True))
+        entries = fresh.withColumn("is_total", F.lit(False))
+        self._pending.overwrite(entries.unionByName(totals, allowMissingColumns=True))
+        self._apply_pending()
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _apply_pending(self) -> None:
+        pending = self._pending.read()
+        if pending.isEmpty():
+            return
+        totals = pending.where(F.col("is_total"))
+        self.ledger.upsert(pending.where(~F.col("is_total")))
+        self.totals.upsert(totals)
+        self.table.upsert(_metrics(totals), remove_if=F.col("num_reviews") == 0)
+        self._pending.overwrite(pending.limit(0))
 
-        stale = self._stale.read()
-        if not stale.isEmpty():
-            entries = lookup_join(self.ledger.read(), stale, ["customer_id"], "left_semi")
-            changes = stale.join(self._metrics_of(entries), "customer_id", "left")
-            self.table.upsert(changes, remove_if=F.col("num_reviews").isNull())
-            self._stale.overwrite(stale.limit(0))
 
-    def _metrics_of(self, entries: DataFrame) -> DataFrame:
-        totals = entries.groupBy("customer_id").agg(
-            F.sum("lines").alias("lines"), money_sum("spend").alias("spend")
-        )
-        return pair_metrics(totals.join(self._reviews.read(), "customer_id"))
+def _ledger_entries(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("invoice_number", "ds", "customer_id").agg(
+        F.count("*").alias("lines"),
+        F.count(line_amount()).alias("priced_lines"),
+        money_sum_or_zero(line_amount()).alias("spend"),
+    )
 
 
-def _ledger_entries(lines: DataFrame) -> DataFrame:
-    return purchase_totals(lines, "invoice_number", "ds")
+def _added_up(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Per customer, the sums that either of two tables has."""
+    both = identified(one.unionByName(other, allowMissingColumns=True))
+    names = [name for name in _PURCHASE_SUMS | _REVIEW_SUMS if name in both.columns]
+    return both.groupBy("customer_id").agg(*[sum_or_zero(name).alias(name) for name in names])
+
+
+def _metrics(totals: DataFrame) -> DataFrame:
+    spend = F.when(F.col("priced_lines") > 0, F.col("spend"))
+    return pair_metrics(totals.withColumn("spend", spend))
 
 
 def _not_yet_applied(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
-    """Only delivered rows can outrank a delivery, and Parquet's statistics skip all others."""
-    delivered = table.read(where=F.col("ds").isNotNull())
-    fresh = newer_than_stored(latest_deliveries(deliveries), delivered, invoice_key(), ["ds"])
-    return materialize(fresh, "fresh-invoices")
+    """Only rows delivered since can outrank these, and Parquet's statistics skip all others."""
+    earliest = deliveries.agg(F.min("ds")).first()[0]
+    delivered_since = table.read(where=F.col("ds") >= F.lit(earliest))
+    return materialize(latest_deliveries(deliveries, delivered_since), "fresh-invoices")

@@ -41,7 +41,7 @@ def purchase_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(inputs.purchases)
     for deliveries in _delivery_runs(inputs):
         store.merge(deliveries)
-    return store.table.read()
+    return store.read()
 
 
 PURCHASE_DELIVERY_UPSERT_SQL = f"WITH {sql.MERGED_PURCHASES} FROM merged"
@@ -53,7 +53,7 @@ def metrics_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(inputs.purchases, inputs.flagged_reviews)
     for deliveries in _delivery_runs(inputs):
         store.merge(deliveries)
-    return store.table.read()
+    return store.read()
 
 
 METRICS_INCREMENTAL_MERGE_SQL = f"""

@@ -10,7 +10,7 @@ from tillvoice.queries.inputs import Inputs
 from tillvoice.schemas import PURCHASE_TEXT_WIDTHS, USER_PURCHASE
 from tillvoice.scratch import scratch_folder
 from tillvoice.sizing import use_all_cores
-from tillvoice.sources.raw_csv import read_csv, read_purchases, write_csv
+from tillvoice.sources.raw_csv import read_purchases, read_untyped_csv, write_csv
 from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.warehouse import scratch_namespace
 
@@ -76,7 +76,7 @@ def purchase_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the raw purchase export without a schema and report the kind of each column."""
     folder = scratch_folder(spark, "export")
     write_csv(use_all_cores(Inputs(spark, data_dir).purchases), folder)
-    return infer_kinds(read_csv(spark, folder))
+    return infer_kinds(read_untyped_csv(spark, folder))
 
 
 PURCHASE_SCHEMA_INFERENCE_SQL = "UNION ALL".join(

@@ -12,18 +12,18 @@ from tillvoice.plans import publish
 from tillvoice.plans.daily_refresh import DailyRefresh, RefreshStopped
 from tillvoice.queries import shared_sql as sql
 from tillvoice.queries.inputs import RUN_DATE, Inputs
-from tillvoice.schemas import BEHAVIOUR_METRICS, REVIEW_FILE
+from tillvoice.schemas import BEHAVIOUR_METRICS, REVIEW_FILE, USER_PURCHASE
 from tillvoice.scratch import scratch_folder
 from tillvoice.sizing import use_all_cores
 from tillvoice.sources.raw_csv import read_purchases, write_csv
-from tillvoice.sources.tables import no_rows
+from tillvoice.sources.tables import no_rows, table_path
 from tillvoice.sources.warehouse import scratch_namespace
 
 
 def behaviour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both inputs, then build the per-customer metrics table from them by name."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    namespace.overwrite(publish.PURCHASE_TABLE, inputs.purchases)
+    namespace.attach(publish.PURCHASE_TABLE, table_path(data_dir, "user_purchase"), USER_PURCHASE)
     namespace.overwrite(publish.REVIEW_TABLE, inputs.flagged_reviews["cid", "positive_review"])
     return publish.build_metrics(namespace)
 

@@ -25,9 +25,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _settings(spark).filesOpenCostInBytes():
-        return rows
-    return rows.repartition(cores)
+    is_small = estimated_bytes(rows) < cores * _settings(spark).filesOpenCostInBytes()
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def _settings(spark: SparkSession):

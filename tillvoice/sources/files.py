@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark import SparkContext
 
 
@@ -10,16 +12,22 @@ class Location:
 
     def __init__(self, context: SparkContext, path: str):
         self.path = str(path)
-        self._context = context
         self._path = context._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._context, f"{self.path.rstrip('/')}/{name}")
+        child = copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
+
+    @property
+    def absolute(self) -> str:
+        """The path with the working folder and the session's default file system filled in."""
+        return self._file_system.makeQualified(self._path).toString()
 
     @property
     def uri(self) -> str:
-        """The absolute URI, with the session's default file system filled in."""
+        """The absolute path, percent-encoded."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -21,26 +21,24 @@ from tillvoice.sources.tables import no_rows
 
 _MARKER = "_COMPLETE"
 _SNAPSHOT = "snapshot"
+_IN_SNAPSHOT = 0
 
 
 class KeyedTable:
-    """A stored table in which all rows that share a key are replaced together.
-
-    ``key`` lists column names or expressions. Null is a key value like any other.
-    """
+    """A stored table in which the rows that share a ``key``, null or not, are replaced together."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        key: Sequence[str | Column],
+        key: Sequence[str],
         compact_after: int = 16,
     ):
         self.spark = spark
         self.schema = schema
+        self.key = list(key)
         self._root = Location(spark.sparkContext, folder)
-        self._key = F.struct(*key)
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -48,20 +46,27 @@ class KeyedTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. A condition given here reaches the Parquet scans."""
-        live = self._live_folders()
-        if not live:
-            return no_rows(self.spark, self.schema)
         wanted = F.lit(True) if where is None else where
-        snapshot, *change_sets = [self._scan(name) for name in live]
-        if not change_sets:
+        snapshot, changes = self._snapshot_and_changes()
+        if changes is None:
             return snapshot.where(wanted).select(self.schema.names)
-
-        changes = reduce(DataFrame.unionByName, change_sets)
-        last_change = changes.groupBy("_key").agg(F.max("_number").alias("_last_change"))
-        stored = snapshot.unionByName(changes.where(~F.col("_removed"))).where(wanted)
-        is_current = F.col("_last_change").isNull() | (F.col("_number") == F.col("_last_change"))
-        matched = lookup_join(stored, last_change, ["_key"], "left")
-        return matched.where(is_current).select(self.schema.names)
+        last_changes = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
+        unchanged = lookup_join(
+            snapshot.where(wanted), last_changes, self.key, "left_anti", nulls_match=True
+        )
+        changed = self._written_in(changes.where(wanted), last_changes)
+        return unchanged.select(self.schema.names).union(changed)
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``, in a single join with the table."""
+        stored, changes = self._snapshot_and_changes()
+        mentions = keys.select(*self.key, F.lit(_IN_SNAPSHOT).alias("_number"))
+        if changes is not None:
+            stored, mentions = stored.union(changes), mentions.union(changes[mentions.columns])
+        places = mentions.groupBy(self.key).agg(
+            F.max("_number").alias("_number"), (F.min("_number") == _IN_SNAPSHOT).alias("_asked")
+        )
+        return self._written_in(stored, places.where("_asked"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -119,17 +124,27 @@ class KeyedTable:
                 break
         return live
 
-    def _scan(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(layout(self.schema, _removed=BooleanType()))
-        rows = reader.parquet((self._root / name).path)
-        return rows.withColumns({"_key": self._key, "_number": F.lit(_number(name))})
+    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        """The live rows with their ``_removed`` flag and the ``_number`` of their change set."""
+        stored = layout(self.schema, _removed=BooleanType())
+        reader = self.spark.read.schema(stored)
+        live = self._live_folders()
+        scans = [reader.parquet(f"{self._root.path}/{name}") for name in live]
+        numbered = [
+            scan.withColumn("_number", F.lit(number))
+            for number, scan in enumerate(scans or [no_rows(self.spark, stored)], _IN_SNAPSHOT)
+        ]
+        snapshot, *change_sets = numbered
+        return snapshot, reduce(DataFrame.union, change_sets) if change_sets else None
+
+    def _written_in(self, rows: DataFrame, places: DataFrame) -> DataFrame:
+        """The rows that each key was given in the change set that ``places`` names for it."""
+        stored = rows.where(~F.col("_removed").eqNullSafe(True))
+        found = lookup_join(stored, places, [*self.key, "_number"], "left_semi", nulls_match=True)
+        return found.select(self.schema.names)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = max(map(_number, self._folders()), default=0) + 1
+        number = max((int(name.partition("-")[0]) for name in self._folders()), default=0) + 1
         folder = self._root / f"{number:010d}-{label}"
         rows.write.parquet(folder.path)
         (folder / _MARKER).write_text("")
-
-
-def _number(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from tillvoice.operators.review_files import UPLOAD_ORDER, current_uploads
-from tillvoice.operators.versions import newer_than_stored
+from tillvoice.operators.review_files import UPLOAD_ORDER
+from tillvoice.operators.versions import newest_versions
 from tillvoice.schemas import layout
 from tillvoice.sizing import use_all_cores
 from tillvoice.sources.files import Location
@@ -63,13 +63,11 @@ class RawZone:
 
         The index moves on only after all files are written, so landing again mends a stopped run.
         """
-        fresh = current_uploads(uploads)
-        if self._index.exists():
-            fresh = newer_than_stored(fresh, self._index.read(), ["object_key"], UPLOAD_ORDER)
+        fresh = newest_versions(uploads, ["object_key"], UPLOAD_ORDER, self._index.find(uploads))
         files = fresh.withColumn("path", object_path(F.col("object_key"))).select(
             *_INDEX.names, F.col("csv_text").cast("binary").alias("content")
         )
-        self._index.upsert(_put_files(files, self._uri))
+        self._index.upsert(_put_files(use_all_cores(files), self._uri))
 
     def read(self) -> DataFrame:
         """The index with the ``content`` of each file, as the executors read it back."""

@@ -8,9 +8,14 @@ from tillvoice.schemas import INPUT_TABLES
 from tillvoice.sources.files import Location
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a single file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan an input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(

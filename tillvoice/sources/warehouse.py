@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillvoice.scratch import scratch_folder
+from tillvoice.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,11 @@ class Namespace:
         writer = rows.write.format(self.table_format).options(**self.write_options)
         writer.mode("overwrite").saveAsTable(self.qualified(name))
 
+    def attach(self, name: str, path: str, schema: StructType) -> None:
+        """Publish existing Parquet files as a new table where they lie, without copying them."""
+        absolute = Location(self.spark.sparkContext, path).absolute
+        self.spark.catalog.createTable(self.qualified(name), absolute, "parquet", schema)
+
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view, which stores no rows and follows its tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")

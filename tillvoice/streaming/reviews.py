@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampNTZType
 
 from tillvoice.models.sentiment import SentimentModel
-from tillvoice.operators.review_files import UPLOAD_ORDER, current_uploads, review_records
+from tillvoice.operators.review_files import UPLOAD_ORDER, review_records
 from tillvoice.operators.sentiment import Scorer, score_by_presence
-from tillvoice.operators.versions import newer_than_stored
+from tillvoice.operators.versions import newest_versions
 from tillvoice.schemas import layout
 from tillvoice.sources.append_table import AppendTable
 from tillvoice.sources.keyed_table import KeyedTable
@@ -45,9 +45,7 @@ class UploadScoring(StreamJob):
         return uploads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.uploads.read()
-        fresh = newer_than_stored(current_uploads(batch), known, ["object_key"], UPLOAD_ORDER)
-        with cached(fresh) as files:
+        with cached(batch) as arrived, cached(self._newer_than_held(arrived)) as files:
             records = self.scorer(review_records(files.select("object_key", "csv_text")))
             # Every key is also cleared outright, in case its new file has no records.
             cleared = files.select("object_key", F.lit(True).alias("clears_key"))
@@ -55,6 +53,9 @@ class UploadScoring(StreamJob):
             self.table.upsert(changes, remove_if=F.col("clears_key"))
             self.uploads.upsert(files)
 
+    def _newer_than_held(self, arrived: DataFrame) -> DataFrame:
+        return newest_versions(arrived, ["object_key"], UPLOAD_ORDER, self.uploads.find(arrived))
+
 
 class ModelScoring(StreamJob):
     """Appends each arriving review's probability under a saved sentiment model."""
