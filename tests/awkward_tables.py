@@ -15,7 +15,7 @@ from tillvoice.schemas import INPUT_TABLES
 
 CUSTOMERS = [None, -(2**63), -5, 0, *range(1, 16), 2**63 - 1]
 INVOICES = [None, "", "C7", "c7", " 7", *map(str, range(40))]
-CODES = [None, "", "A", "a", "A ", "007", "7", "É", "￮", "🎬", "B", "C"]
+CODES = [None, "", "A", "a", "A ", "007", "7", "É", "\uffee", "🎬", "B", "C"]
 DETAILS = [None, "", " ", "NULL", '9" tray', "a,b", "back\\", '\\"', "two\nlines", "cr\r\nlf", "#1"]
 COUNTRIES = [None, "", "Valdoria", "VALDORIA", "Valdoria ", "Île, Sud"]
 QUANTITIES = [None, -(2**31), -3, -1, 0, 1, 1, 1, 2, 2, 5, 12, 2**31 - 1]
@@ -42,8 +42,8 @@ TIMES = [
         ],
     ),
 ]
-WORDS = ["good", "GOOD", "bad", "bad,", "The", "isn't", "film", "É", "é", "映画", "🎬", '"hi"', "\\"]
-SEPARATORS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\f", "\v", " "]
+WORDS = """good GOOD bad bad, The isn't film É e\u0301 映画 🎬 "hi" \\""".split()
+SEPARATORS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\f", "\v", "\u00a0"]
 BLANK_TEXTS = [None, "", " ", "\t\n", "the", " The the "]
 
 GOOD_FIELDS = ["7", "007", '"a, ""b"""', "-2", "2022-03-13 02:30:00", "1.2345", "12", " Île"]

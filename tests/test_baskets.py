@@ -32,7 +32,7 @@ SHARED = Counter(pair for basket in CONTENTS for pair in permutations(basket, 2)
     ids=["all ordinary", "tiles", "tiles and giants", "giants"],
 )
 def baskets(request, spark):
-    lines = [line(invoice=str(n), code=code) for n, basket in enumerate(CONTENTS) for code in basket]
+    lines = [line(invoice=str(n), code=code) for n, codes in enumerate(CONTENTS) for code in codes]
     ignored = [line(invoice=None), line(code=None, invoice="x"), line(quantity=-1, invoice="y")]
     return Baskets.of(purchases_of(spark, lines + lines[:50] + ignored), *request.param)
 

@@ -46,12 +46,15 @@ def review_csv(spark, awkward_dir, tmp_path):
 def refresh(call, target, awkward_dir, review_csv, tmp_path):
     def run(*flags: str, **options):
         sources = {"purchases": f"{awkward_dir}/user_purchase.parquet", "review_input": review_csv}
-        call("daily-refresh", *flags, root=tmp_path, run_date="2023-01-01", **sources | target | options)
+        options |= sources | target
+        call("daily-refresh", *flags, root=tmp_path, run_date="2023-01-01", **options)
 
     return run
 
 
-@pytest.mark.parametrize("name", ["review_input", "purchase_input", "catalog", "database", "run_id"])
+@pytest.mark.parametrize(
+    "name", ["review_input", "purchase_input", "catalog", "database", "run_id"]
+)
 def test_a_missing_or_empty_argument_is_refused_before_any_write(call, namespace, target, name):
     options = {"review_input": "r", "purchase_input": "p", "run_id": "1", **target}
     del options[name]
@@ -62,9 +65,9 @@ def test_a_missing_or_empty_argument_is_refused_before_any_write(call, namespace
 
 
 def test_a_wrong_path_reaches_the_caller_and_changes_no_table(call, namespace, target, review_csv):
-    missing = review_csv.parent / "missing"
+    paths = {"review_input": review_csv, "purchase_input": review_csv.parent / "missing"}
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        call("process-inputs", review_input=review_csv, purchase_input=missing, run_id="1", **target)
+        call("process-inputs", run_id="1", **paths, **target)
     assert not namespace.exists(publish.REVIEW_TABLE)
 
 
@@ -83,17 +86,28 @@ def test_purchase_files_load_whole_or_line_by_line(call, namespace, target, tmp_
     assert namespace.read(purchase_load.QUARANTINE_TABLE).count() == 1
 
 
+def test_a_file_without_a_schema_is_published_with_inferred_types(
+    call, namespace, target, tmp_path
+):
+    (tmp_path / "stock.csv").write_text("code,count,price\n0702D,3,1.5\n7,,2\n")
+    call("publish-csv", input=tmp_path, table="stock", **target)
+    assert tuples(namespace.read("stock")) == [("0702D", 3, 1.5), ("7", None, 2.0)]
+
+
 def test_the_refresh_can_score_with_a_word_list(refresh, namespace, awkward_dir):
     refresh(lexicon=f"{awkward_dir}/sentiment_term.parquet")
     expected = f"SELECT * EXCLUDE (top_pos) FROM ({metrics.LEXICON_BEHAVIOUR_METRICS_SQL})"
     assert_equals_sql(namespace.read(publish.METRICS_VIEW), awkward_dir, expected)
 
 
-def test_deliveries_and_backfills_build_on_a_refresh(spark, call, refresh, target, awkward_dir, tmp_path):
+def test_deliveries_and_backfills_build_on_a_refresh(
+    spark, call, refresh, target, awkward_dir, tmp_path
+):
     refresh("--skip-features")
     store, history = str(tmp_path / "store"), str(tmp_path / "history")
 
-    call("merge-deliveries", input=f"{awkward_dir}/purchase_delivery.parquet", store=store, **target)
+    delivered = f"{awkward_dir}/purchase_delivery.parquet"
+    call("merge-deliveries", "--compact", input=delivered, store=store, **target)
     merged = MetricsStore(spark, store).read()
     assert_equals_sql(merged, awkward_dir, deliveries.METRICS_INCREMENTAL_MERGE_SQL)
 

@@ -21,7 +21,7 @@ from tillvoice.sources import raw_csv
 from tillvoice.sources.text_files import read_numbered_lines
 
 TROUBLESOME_TEXTS = st.lists(
-    st.text('",\r\n\\ \t#\0aé🎬﻿￿', max_size=6), min_size=40, max_size=80
+    st.text('",\r\n\\ \t#\0aé🎬\ufeff\uffff', max_size=6), min_size=40, max_size=80
 )
 few_examples = hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)
 
@@ -108,7 +108,8 @@ class TestReviewFiles:
         assert bag(review_records(upload)) == Counter((1, text or None) for text in texts)
 
     def test_a_very_long_field_is_read_whole(self, spark):
-        upload = frame(spark, "csv_text string", [('cid,review_str\n1,"' + 'a""\n' * 200_000 + '"',)])
+        text = 'cid,review_str\n1,"' + 'a""\n' * 200_000 + '"'
+        upload = frame(spark, "csv_text string", [(text,)])
         assert tuples(review_records(upload)) == [(1, 'a"\n' * 200_000)]
 
 
@@ -164,12 +165,13 @@ class TestPurchaseLines:
 
 
 def test_one_odd_value_decides_a_columns_kind(spark):
+    noon = "2022-01-01 12:00:00"
     columns = {
         "whole": (["1", "-007", None], "integer", "bigint"),
         "mixed.numbers": (["1", ".5", "1e3"], "number", "double"),
         "codes": (["1", "2", "0702D"], "string", "string"),
-        "times": (["2022-01-01 00:00:00", "2022-01-01T10:00:00.5", None], "timestamp", "timestamp_ntz"),
-        "time_or_number": (["2022-01-01 00:00:00", "3", None], "string", "string"),
+        "times": ([noon, "2022-01-01T10:00:00.5", None], "timestamp", "timestamp_ntz"),
+        "time_or_number": ([noon, "3", None], "string", "string"),
         "unfilled": ([None, None, None], "string", "string"),
     }
     schema = ", ".join(f"`{name}` string" for name in columns)

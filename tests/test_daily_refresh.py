@@ -26,7 +26,8 @@ EXPECTED_METRICS = [(1, 12, 2, 4), (2, 7, 1, 1)]
 def refresh(spark, tmp_path):
     purchases = purchases_of(spark, [line(1, 3, detail='a,"b"\n\\')] * 2 + [line(2, 7), line(None)])
     reviews = reviews_of(spark, ['"Fine",\r\nreally', "", " ", None], [1, 1, 2, None])
-    return DailyRefresh(purchases, reviews, str(tmp_path), scratch_namespace(spark), date(2023, 1, 1))
+    namespace = scratch_namespace(spark)
+    return DailyRefresh(purchases, reviews, str(tmp_path), namespace, date(2023, 1, 1))
 
 
 def stop_between_the_table_writes(refresh: DailyRefresh) -> None:

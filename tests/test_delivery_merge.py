@@ -8,7 +8,12 @@ from tests.support import Interrupted, bag, fail_once, frame, line, purchases_of
 from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
 from tillvoice.schemas import PURCHASE_DELIVERY, SCORED_REVIEW
 
-INITIAL = [line(1, 1, invoice="a"), line(1, 2, invoice="a"), line(2, 4, invoice="b"), line(1, 8, invoice=None)]
+INITIAL = [
+    line(1, 1, invoice="a"),
+    line(1, 2, invoice="a"),
+    line(2, 4, invoice="b"),
+    line(1, 8, invoice=None),
+]
 DELIVERIES = {
     1: [line(1, 16, invoice="a"), line(1, 32, invoice=None), line(4, 1, invoice="c")],
     2: [line(3, 64, invoice="b"), line(3, 64, invoice="b"), line(1, 32, invoice=None)],

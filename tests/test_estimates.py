@@ -86,18 +86,20 @@ def test_frequent_terms_of_a_vocabulary_that_overflows_the_sketch(spark):
 def assert_join_size(rows: list[tuple], lines: dict[int, int], reviews: dict[int, int]) -> None:
     pairs = sum(count * reviews.get(customer, 0) for customer, count in lines.items())
     scale = np.linalg.norm([*lines.values()]) * np.linalg.norm([*reviews.values()])
+    shared = len(lines.keys() & reviews)
     assert len(rows) == 4
     assert dict(rows) == {
         "buyers": pytest.approx(len(lines), rel=0.05),
         "reviewers": pytest.approx(len(reviews), rel=0.05),
-        "shared": pytest.approx(len(lines.keys() & reviews), abs=0.05 * (len(lines) + len(reviews))),
+        "shared": pytest.approx(shared, abs=0.05 * (len(lines) + len(reviews))),
         "pairs": pytest.approx(pairs, abs=0.05 * scale),
     }
 
 
 def test_join_size(spark, any_dir, either_plan):
+    statement = "SELECT {key}, count(*) FROM {table} WHERE {key} IS NOT NULL GROUP BY 1"
     counts = [
-        dict(sql_rows(any_dir, f"SELECT {key}, count(*) FROM {table} WHERE {key} NOTNULL GROUP BY 1"))
+        dict(sql_rows(any_dir, statement.format(key=key, table=table)))
         for table, key in [("user_purchase", "customer_id"), ("movie_review", "cid")]
     ]
     assert_join_size(tuples(estimates.approx_join_size(spark, any_dir)), *counts)

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, line, purchases_of, reviews_of, sql_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    bag,
+    frame,
+    line,
+    purchases_of,
+    reviews_of,
+    sql_rows,
+    tuples,
+)
 from tillvoice.models import sentiment
 from tillvoice.models.clustering import customer_segments
 from tillvoice.models.recommendations import recommend
@@ -86,6 +95,22 @@ class TestSentiment:
             assert row.accuracy == pytest.approx(np.mean(marks))
             assert not row.is_best or (row.width > 20 and row.accuracy > 0.85)
 
+    def test_rules_are_compared_on_the_held_out_labels(self, spark, any_dir):
+        labels = {key: label for key, label in hand_labels(any_dir).items() if key % 5 == 0}
+        inputs = Inputs(spark, any_dir)
+        scored = {
+            "placeholder": inputs.flagged_reviews,
+            "lexicon": inputs.lexicon_reviews,
+            "model": models.sentiment_classifier(spark, any_dir),
+        }
+        expected = []
+        for rule, reviews in scored.items():
+            flags = dict(tuples(reviews["review_id", "positive_review"]))
+            wrong = Counter(flags[key] for key, label in labels.items() if flags[key] != label)
+            accuracy = 1 - wrong.total() / len(labels) if labels else None
+            expected.append((rule, len(labels), wrong[True], wrong[False], accuracy))
+        assert_same_rows(tuples(models.sentiment_rule_comparison(spark, any_dir)), expected)
+
 
 def squared_distances(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Each point's distance to the mean of its group, after checking that the grouping is sound."""

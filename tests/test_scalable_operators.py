@@ -66,7 +66,7 @@ def test_asof_join_equals_a_search_of_all_events(spark, either_plan):
     ]
 
     def latest(key, time):
-        found = [(t, v) for k, t, v in events if None not in (k, t, time) and k == key and t <= time]
+        found = [(t, v) for k, t, v in events if k and t and time and k == key and t <= time]
         return max(found, key=lambda event: (event[0], event[1] or ""), default=(None, None))
 
     joined = asof_join(

@@ -99,8 +99,8 @@ class TestRawZone:
     def test_any_key_gets_a_file_of_its_own_inside_the_zone(self, spark, tmp_path):
         # Hostile and clashing keys, made up for the test.
         keys = ["r/desk-1/a.csv", "r/desk-1/A.csv", "r/desk-1/a.csv/b", "r", "r/", "r//", "/r", ""]
-        keys += ["../out.csv", "..", ".", "_index/x", "%", "%2E", "a b", "a+b", "s3:x*", "é", "x.gz"]
-        keys += ["n" * 300, "n" * 301, "two\nlines"]
+        keys += ["../out.csv", "..", ".", "_index/x", "%", "%2E", "a b", "a+b", "s3:x*"]
+        keys += ["é", "x.gz", "n" * 300, "n" * 301, "two\nlines"]
         uploads = [(n, key, self.EARLY, f"é {key}\r\n") for n, key in enumerate(keys)]
         zone = RawZone(spark, str(tmp_path / "raw zone"))
         zone.land(frame(spark, REVIEW_UPLOAD, uploads))
@@ -111,7 +111,11 @@ class TestRawZone:
 
     @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
     def test_the_newest_upload_wins_in_any_order(self, spark, tmp_path, order):
-        uploads = [(9, "k.csv", self.EARLY, "old"), (2, "k.csv", self.LATE, ""), (1, "k.csv", self.LATE, "tie")]
+        uploads = [
+            (9, "k.csv", self.EARLY, "old"),
+            (2, "k.csv", self.LATE, ""),
+            (1, "k.csv", self.LATE, "tie"),
+        ]
         for index in order:
             RawZone(spark, str(tmp_path)).land(frame(spark, REVIEW_UPLOAD, [uploads[index]]))
         assert tuples(RawZone(spark, str(tmp_path)).read()["upload_id", "content"]) == [(2, b"")]

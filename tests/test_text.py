@@ -53,7 +53,8 @@ def test_stop_words_are_those_of_spark_ml(spark):
 
 def test_known_buckets(spark):
     counted = with_term_counts(reviews_of(spark, ["good  bad GOOD é"]))
-    assert dict(tuples(explode_vector(counted, [], "term_counts", "n"))) == {8: 2, 12: 1, 16: 1, 3: 1}
+    entries = explode_vector(counted, [], "term_counts", "n")
+    assert dict(tuples(entries)) == {8: 2, 12: 1, 16: 1, 3: 1}
 
 
 @pytest.mark.parametrize("width", [20, 1024])
@@ -91,9 +92,11 @@ def test_a_long_lexicon_is_joined_and_scores_alike(spark, reviews, either_plan):
 
 
 def test_hand_labels_need_a_majority_and_a_text(spark):
-    votes = [(0, True), (0, True), (0, False), (1, True), (1, False), (2, None), (3, True), (9, True)]
+    votes = [(0, True), (0, True), (0, False), (1, True), (1, False)]
+    votes += [(2, None), (3, True), (9, True)]
     labelled = sentiment.with_hand_labels(
         reviews_of(spark, ["a", "b", "c", "", "e"]),
         frame(spark, "review_id long, is_positive boolean", votes),
     )
-    assert dict(tuples(labelled["review_id", "hand_label"])) == {0: True, **dict.fromkeys([1, 2, 3, 4])}
+    labels = dict(tuples(labelled["review_id", "hand_label"]))
+    assert labels == {0: True, 1: None, 2: None, 3: None, 4: None}

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillvoice import queries
 from tillvoice.models import sentiment
+from tillvoice.operators.profiling import with_inferred_types
 from tillvoice.operators.sentiment import (
     Scorer,
     score_by_features,
@@ -24,7 +25,7 @@ from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
 from tillvoice.schemas import BEHAVIOUR_METRICS
 from tillvoice.session import build_session
 from tillvoice.sources.database import Connection
-from tillvoice.sources.raw_csv import read_reviews
+from tillvoice.sources.raw_csv import read_reviews, read_untyped_csv
 from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.snapshots import DatedDataset
 from tillvoice.sources.tables import stream_table
@@ -80,6 +81,12 @@ def _land_uploads(spark: SparkSession, options: Options) -> None:
     RawZone(spark, options.output).land(spark.read.parquet(options.input))
 
 
+def _publish_csv(spark: SparkSession, options: Options) -> None:
+    """Publish CSV files that have no declared schema, with types inferred from all their values."""
+    rows = with_inferred_types(read_untyped_csv(spark, options.input))
+    _namespace(spark, options).create().overwrite(options.table, rows)
+
+
 def _process_inputs(spark: SparkSession, options: Options) -> list[publish.Publication]:
     """Score the raw reviews and publish them and the raw purchases."""
     return publish.process_inputs(
@@ -115,6 +122,9 @@ def _merge_deliveries(spark: SparkSession, options: Options) -> None:
         metrics.load(namespace.read(publish.PURCHASE_TABLE), namespace.read(publish.REVIEW_TABLE))
     purchases.merge(deliveries)
     metrics.merge(deliveries)
+    if options.compact:
+        purchases.table.compact()
+        metrics.table.compact()
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -139,7 +149,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
     job_class, tables = _STREAMS[options.job]
     extras = [options.model] if options.model else []
     streams = [stream_table(spark, f"{options.inbox}/{name}", name) for name in tables]
-    job_class(spark, options.output, *extras).start(*streams, every=options.every).awaitTermination()
+    job = job_class(spark, options.output, *extras)
+    job.start(*streams, every=options.every).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -188,7 +199,8 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         for option, text in required.items():
-            sub.add_argument(f"--{option.replace('_', '-')}", required=True, type=_filled, help=text)
+            flag = "--" + option.replace("_", "-")
+            sub.add_argument(flag, required=True, type=_filled, help=text)
         if "catalog" in required:
             sub.add_argument("--table-format", default="parquet", help="format of written tables")
         return sub
@@ -204,6 +216,7 @@ def _parser() -> ArgumentParser:
         command("extract-purchases", _extract_purchases, jdbc_url="source", output="CSV folder")
     )
     command("land-uploads", _land_uploads, input="Parquet uploads", output="raw folder")
+    command("publish-csv", _publish_csv, input="CSV files", **target, table="table to replace")
     command(
         "process-inputs",
         _process_inputs,
@@ -228,9 +241,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--keep-snapshots", action="store_true", help="also fill the clean zone")
     sub.add_argument("--from-scratch", action="store_true", help="do not resume a stopped run")
 
-    command(
+    sub = command(
         "merge-deliveries", _merge_deliveries, input="Parquet deliveries", store="folder", **target
     )
+    sub.add_argument("--compact", action="store_true", help="fold the changes into new snapshots")
+
     sub = command("backfill", _backfill, output="folder of the snapshots", **target)
     sub.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="RUN_DATE")
     command(

@@ -57,7 +57,7 @@ def recommend(purchases: DataFrame, before: date, k: int = 10) -> DataFrame:
 
 
 def _best_sellers(owned: DataFrame, k: int) -> DataFrame:
-    """For a customer with ``n`` products the first ``n + k`` best sellers, of which ``k`` are new."""
+    """The first ``n + k`` best sellers for an owner of ``n`` products, so ``k`` that are new."""
     buyers = owned.groupBy("stock_code").count()
     chart = with_offset(buyers, [F.desc("count"), "stock_code"]).rows.select("offset", "stock_code")
     depths = owned.groupBy("customer_id").agg((F.count("*") + k - 1).alias("last"))

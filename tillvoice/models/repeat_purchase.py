@@ -27,7 +27,7 @@ def repeat_purchase_scores(purchases: DataFrame, reviews: DataFrame, cutoff: dat
 
 
 def _fit(training: DataFrame) -> Column:
-    """The model as an expression over ``features``; the smoothed base rate if a class is missing."""
+    """The model as an expression over ``features``; the base rate if a class is missing."""
     size, repeaters = training.agg(F.count("*"), F.count_if("bought_again")).first()
     if not 0 < repeaters < size:
         return F.lit((repeaters + 1) / (size + 2))

@@ -8,18 +8,16 @@ cluster, and cross-validation gets all its models from that pass by leaving out
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.functions.text import has_text, opinion_words
 from tillvoice.functions.vectors import array_sum, sparse_indices, sparse_values
-from tillvoice.models.holdout import NUM_FOLDS, fold_of, split_of
+from tillvoice.models.holdout import split_of
 from tillvoice.operators.sentiment import with_hand_labels
 from tillvoice.operators.tfidf import (
     EVERY_TEXT,
@@ -28,8 +26,6 @@ from tillvoice.operators.tfidf import (
     inverse_frequency,
     scale_vector,
 )
-from tillvoice.scratch import materialize
-from tillvoice.sizing import use_all_cores
 
 # Buckets that fewer training texts use are ignored; the others start each class with this weight.
 MIN_TEXTS = 5
@@ -47,12 +43,20 @@ class SentimentModel:
     def fit(cls, labelled: DataFrame, width: int = WIDE_WIDTH) -> SentimentModel:
         """Learn from the reviews that have a ``hand_label``. Without any, every text gets 0.5."""
         hashed = _with_word_buckets(labelled.dropna(subset="hand_label"), width, "buckets")
-        return cls._from_counts(_class_counts(hashed).toArrow(), width)
+        return cls.from_counts(class_counts(hashed).toArrow(), width)
+
+    @classmethod
+    def from_counts(cls, counts: pa.Table, width: int) -> SentimentModel:
+        """Add up rows of :func:`class_counts`, which may name a bucket several times."""
+        totals = np.zeros((2, width + 1), dtype=np.int64)
+        for total, name in zip(totals, ("positive", "negative")):
+            np.add.at(total, counts["bucket"].to_numpy(), counts[name].to_numpy())
+        return cls(*totals)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SentimentModel:
         saved = spark.read.parquet(folder).toArrow()
-        return cls._from_counts(saved, saved["width"][0].as_py())
+        return cls.from_counts(saved, saved["width"][0].as_py())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         used = np.append(np.flatnonzero((self.positive + self.negative)[:-1]), EVERY_TEXT)
@@ -76,18 +80,19 @@ class SentimentModel:
     def score(self, reviews: DataFrame) -> DataFrame:
         """Add ``probability``, null without text, and ``positive_review``. Works on streams."""
         hashed = _with_word_buckets(reviews, self.width, "_buckets")
-        weighed = self._with_log_odds(hashed, "_buckets", "_log_odds")
+        weighed = self.with_log_odds(hashed, "_buckets", "_log_odds")
         probability = F.when(has_text(), 1 / (1 + F.exp(-F.col("_log_odds"))))
         is_positive = F.coalesce(F.col("probability") > 0.5, F.lit(False))
         scored = weighed.select(*reviews.columns, probability.alias("probability"))
         return scored.withColumn("positive_review", is_positive)
 
-    @classmethod
-    def _from_counts(cls, counts: pa.Table, width: int) -> SentimentModel:
-        totals = np.zeros((2, width + 1), dtype=np.int64)
-        for total, name in zip(totals, ("positive", "negative")):
-            np.add.at(total, counts["bucket"].to_numpy(), counts[name].to_numpy())
-        return cls(*totals)
+    def with_log_odds(self, rows: DataFrame, buckets: str, output: str) -> DataFrame:
+        """Add the log-odds of being positive, from a sparse vector of each text's buckets."""
+        positives, negatives = self.class_sizes
+        prior = float(np.log((positives + 1) / (negatives + 1)))
+        weighed = scale_vector(rows, buckets, self._bucket_weights(), "_weighed")
+        log_odds = array_sum(sparse_values("_weighed")) + prior
+        return weighed.select(*rows.columns, log_odds.alias(output))
 
     def _bucket_weights(self) -> np.ndarray:
         """What each bucket adds to the log-odds of a text that uses it."""
@@ -104,13 +109,6 @@ class SentimentModel:
         weights[kept] = feature * (np.log(praise / praise.sum()) - np.log(blame / blame.sum()))
         return weights
 
-    def _with_log_odds(self, rows: DataFrame, buckets: str, output: str) -> DataFrame:
-        positives, negatives = self.class_sizes
-        prior = float(np.log((positives + 1) / (negatives + 1)))
-        weighed = scale_vector(rows, buckets, self._bucket_weights(), "_weighed")
-        log_odds = array_sum(sparse_values("_weighed")) + prior
-        return weighed.select(*rows.columns, log_odds.alias(output))
-
 
 def with_data_split(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``hand_label`` and ``data_split``: ``train``, ``holdout`` or ``unlabelled``."""
@@ -124,68 +122,8 @@ def train(reviews: DataFrame, votes: DataFrame, width: int = WIDE_WIDTH) -> Sent
     return SentimentModel.fit(training, width)
 
 
-def compare_widths(reviews: DataFrame, votes: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Cross-validated accuracy per feature width and fold, with the best width marked.
-
-    Accuracy is null for a fold without reviews or whose training lacks a class.
-    """
-    examples = with_hand_labels(reviews, votes).dropna(subset="hand_label")
-    examples = examples.select(
-        fold_of("review_id").alias("fold"), "hand_label", opinion_words().alias("words")
-    )
-    for width in widths:
-        examples = hash_items(examples, F.col("words"), width, str(width), binary=True)
-    examples = examples.unpivot(["fold", "hand_label"], list(map(str, widths)), "width", "buckets")
-    examples = materialize(examples.withColumn("width", F.col("width").cast("int")), "examples")
-    counts = _class_counts(examples, "width", "fold").toArrow()
-
-    trials, tested, log_odds = [], use_all_cores(examples), []
-    for width in widths:
-        for fold in range(NUM_FOLDS):
-            training = (pc.field("width") == width) & (pc.field("fold") != fold)
-            model = SentimentModel._from_counts(counts.filter(training), width)
-            trials.append(_trial(width, fold, model))
-            tested = model._with_log_odds(tested, "buckets", f"odds_{width}_{fold}")
-            is_own = (F.col("width") == width) & (F.col("fold") == fold)
-            log_odds.append(F.when(is_own, F.col(f"odds_{width}_{fold}")))
-
-    is_right = (F.coalesce(*log_odds) > 0) == F.col("hand_label")
-    marks = tested.groupBy("width", "fold").agg(
-        F.count("*").alias("num_test"), F.count_if(is_right).alias("num_right")
-    )
-    results = reviews.sparkSession.tvf.inline(F.array(trials)).join(marks, ["width", "fold"], "left")
-    results = results.select(
-        "width",
-        "fold",
-        "num_train",
-        F.coalesce("num_test", F.lit(0)).alias("num_test"),
-        F.when(F.col("is_trained"), F.col("num_right") / F.col("num_test")).alias("accuracy"),
-    )
-    return _mark_best_width(materialize(results, "accuracies"))
-
-
-def _trial(width: int, fold: int, model: SentimentModel) -> Column:
-    return F.struct(
-        F.lit(width).alias("width"),
-        F.lit(fold).alias("fold"),
-        F.lit(sum(model.class_sizes)).cast("long").alias("num_train"),
-        F.lit(all(model.class_sizes)).alias("is_trained"),
-    )
-
-
-def _mark_best_width(results: DataFrame) -> DataFrame:
-    """Means are compared to twelve places, so that the order of adding cannot break a tie."""
-    means = results.groupBy("width").agg(F.round(F.avg("accuracy"), 12).alias("mean")).dropna()
-    best = means.orderBy(F.desc("mean"), "width").limit(1).select("width").scalar()
-    return results.withColumn("is_best", F.col("width").eqNullSafe(best))
-
-
-def _with_word_buckets(reviews: DataFrame, width: int, output: str) -> DataFrame:
-    return hash_items(reviews, opinion_words(), width, output, binary=True)
-
-
-def _class_counts(examples: DataFrame, *by: str) -> DataFrame:
-    """At most one row per bucket for each value of ``by``, so small enough to collect."""
+def class_counts(examples: DataFrame, *by: str) -> DataFrame:
+    """The ``positive`` and ``negative`` texts per ``bucket``; the width bounds their number."""
     label = F.col("hand_label")
     bucket = F.explode(F.array_append(sparse_indices("buckets"), EVERY_TEXT)).alias("bucket")
     return (
@@ -193,3 +131,7 @@ def _class_counts(examples: DataFrame, *by: str) -> DataFrame:
         .groupBy(*by, "bucket")
         .agg(F.count_if(label).alias("positive"), F.count_if(~label).alias("negative"))
     )
+
+
+def _with_word_buckets(reviews: DataFrame, width: int, output: str) -> DataFrame:
+    return hash_items(reviews, opinion_words(), width, output, binary=True)

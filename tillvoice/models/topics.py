@@ -10,16 +10,20 @@ from tillvoice.functions.text import bare_words, has_text
 from tillvoice.functions.vectors import sparse_indices
 from tillvoice.scratch import materialize
 
+# A word is used if the share of the texts that hold it lies between these bounds.
+_MIN_SHARE, _MAX_SHARE = 0.002, 0.1
+_MIN_TEXTS = 2
 _VOCABULARY_SIZE = 5_000
-_MIN_TEXTS, _MIN_SHARE, _MAX_SHARE = 2, 0.002, 0.1
-_TEXTS_PER_STEP = 1_024
+
+# The mini-batches of online learning add up to at least as many texts as there are.
 _STEPS = 40
+_TEXTS_PER_STEP = 1_024
 
 _RESULT = "cid long, topic int, top_words string, share double, num_reviews long"
 
 
 def customer_topics(
-    reviews: DataFrame, num_topics: int = 8, num_words: int = 10, seed: int = 7
+    reviews: DataFrame, num_topics: int = 10, num_words: int = 10, seed: int = 7
 ) -> DataFrame:
     """One row per author and topic: its ``top_words`` and its ``share`` of the author's reviews.
 
@@ -63,6 +67,7 @@ def _distinct_words() -> Column:
 def _vocabulary(texts: DataFrame, num_texts: int) -> list[str]:
     """The commonest words that are neither in nearly no text nor in a large share of them."""
     doc_freq = texts.select(F.explode(_distinct_words()).alias("word")).groupBy("word").count()
-    telling = F.col("count").between(max(_MIN_TEXTS, _MIN_SHARE * num_texts), _MAX_SHARE * num_texts)
+    fewest = max(_MIN_TEXTS, _MIN_SHARE * num_texts)
+    telling = F.col("count").between(fewest, _MAX_SHARE * num_texts)
     commonest = doc_freq.where(telling).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
     return [row.word for row in commonest]

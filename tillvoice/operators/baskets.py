@@ -24,11 +24,13 @@ from tillvoice.functions.money import is_sale
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.scratch import materialize
-from tillvoice.sizing import shuffle_partitions, use_all_cores
+from tillvoice.sizing import fits_broadcast, shuffle_partitions, use_all_cores
 
 TILE_SIZE = 512
 NUM_GIANTS = 8
 
+_PAIR = ("stock_code", "other_code")
+
 
 def ordered_pairs(rows: DataFrame, codes: str, *keep: str) -> DataFrame:
     """Every ``stock_code`` of a bounded, sorted array with each ``other_code`` after it."""
@@ -90,7 +92,7 @@ class Baskets:
     def leaders(self, order: Sequence[Column | str], per_mask: int) -> DataFrame:
         """For each mask in ``giants``, the first products by ``order`` of every overlapping mask.
 
-        The leader is ``other_code``, and ``shared`` counts the giants that the masks have in common.
+        The leader is ``other_code``, and ``shared`` counts the giants that are in both masks.
         The result is bounded by the square of the number of masks times ``per_mask``.
         """
         in_giants = self.products.where(F.col("giants") != 0)
@@ -105,32 +107,25 @@ class Baskets:
         return offered.select("giants", "other_code", shared).where(F.col("shared") > 0)
 
     def shared_counts(self, leaders: DataFrame) -> DataFrame:
-        """``stock_code``, ``other_code`` and the exact number of baskets ``shared`` by them.
+        """``stock_code``, a greater ``other_code`` and the exact number of baskets ``shared``.
 
-        Covers, in both directions, all pairs that meet outside the giants, and each product with
-        the given :meth:`leaders` for its mask.
+        Covers the pairs that meet outside the giants, and each product with the given
+        :meth:`leaders` for its mask.
         """
-        pair = ["stock_code", "other_code"]
-        counted = self._pairs_outside_giants().groupBy(pair).agg(F.count("*").alias("shared"))
-        mirrored = F.struct(*[F.col(a).alias(b) for a, b in zip(reversed(pair), pair)])
-        pairs = counted.select(F.inline(F.array(F.struct(*pair), mirrored)), "shared")
+        meetings = self._pairs_outside_giants().withColumn("shared", F.lit(1))
         if not self.num_bulk:
-            return pairs
+            return _summed(meetings)
 
         masks = self.products.where(F.col("giants") != 0).select("stock_code", "giants")
-        stand_ins = masks.join(F.broadcast(leaders), "giants").select(*pair, F.lit(0).alias("shared"))
-        pairs = pairs.union(stand_ins.where(F.col("stock_code") != F.col("other_code")))
-        pairs = materialize(pairs.groupBy(pair).agg(F.sum("shared").alias("shared")), "pairs")
-        pairs = lookup_join(pairs, masks, ["stock_code"], "left")
-        pairs = lookup_join(pairs, masks.toDF("other_code", "other_giants"), ["other_code"], "left")
+        stand_ins = masks.join(F.broadcast(leaders), "giants").where("stock_code != other_code")
+        stand_ins = stand_ins.select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
+        pairs = _describe_both(_summed(meetings.union(stand_ins)), masks, "giants")
         total = F.col("shared") + F.coalesce(_common_giants(), F.lit(0))
-        return pairs.select(*pair, total.alias("shared"))
+        return pairs.select(*_PAIR, total.alias("shared"))
 
     def with_basket_counts(self, pairs: DataFrame) -> DataFrame:
         """Add each side's own number of baskets, as ``baskets`` and ``other_baskets``."""
-        counts = self.products.select("stock_code", "baskets")
-        pairs = lookup_join(materialize(pairs, "pairs"), counts, ["stock_code"])
-        return lookup_join(pairs, counts.toDF("other_code", "other_baskets"), ["other_code"])
+        return _describe_both(pairs, self.products.select("stock_code", "baskets"), "baskets")
 
     def _pairs_outside_giants(self) -> DataFrame:
         tiles = self.tiles.where(F.col("giant_bit") == 0)
@@ -158,5 +153,19 @@ class Baskets:
         return within.union(across)
 
 
+def _summed(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _describe_both(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Look up ``column`` for the two sides of each pair."""
+    for side in (products, products.toDF("other_code", f"other_{column}")):
+        if not fits_broadcast(side):
+            # The join will read the pairs twice, and they are costly to count.
+            pairs = materialize(pairs, "pairs")
+        pairs = lookup_join(pairs, side, side.columns[:1], "left")
+    return pairs
+
+
 def _common_giants() -> Column:
     return F.bit_count(F.col("giants").bitwiseAND(F.col("other_giants")))

@@ -39,7 +39,8 @@ def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("parent"))
         for end in graph.columns
     ]
-    offers = graph.select(F.explode(F.array(graph.columns)).alias("node"), F.least(*ends).alias("end"))
+    nodes = F.explode(F.array(graph.columns)).alias("node")
+    offers = graph.select(nodes, F.least(*ends).alias("end"))
     return offers.groupBy("node").agg(F.min("end")["parent"].alias("parent"))
 
 

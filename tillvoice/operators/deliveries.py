@@ -1,8 +1,9 @@
 """The rule by which deliveries change the purchases: an invoice's latest delivery replaces it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillvoice.functions.money import line_amount, money_sum_or_zero
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.versions import newest_versions
 
@@ -34,3 +35,33 @@ def purchases_after(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = deliveries.select("invoice_number").distinct()
     kept = lookup_join(purchases, delivered, ["invoice_number"], "left_anti")
     return kept.unionByName(latest_deliveries(deliveries).select(purchases.columns))
+
+
+def delivery_effects(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What each run date does to the purchase table, when the deliveries are applied in order.
+
+    An invoice is re-sent if the table or an earlier delivery has it, and new otherwise. The net
+    figures subtract the version that it replaces; lines without a number only add.
+    """
+    delivered = deliveries.select("invoice_number").distinct()
+    replaced = lookup_join(purchases, delivered, ["invoice_number"], "left_semi")
+    versions = (
+        with_invoice_key(as_initial_load(replaced).unionByName(deliveries))
+        .groupBy(*INVOICE_KEY, "ds")
+        .agg(F.count("*").alias("lines"), money_sum_or_zero(line_amount()).alias("amount"))
+    )
+    history = Window.partitionBy(*INVOICE_KEY).orderBy("ds")
+    earlier = {f"old_{name}": F.lag(name, 1, 0).over(history) for name in ("lines", "amount")}
+    is_resent = F.col("old_lines") > 0
+    return (
+        versions.withColumns(earlier)
+        .where(F.col("ds").isNotNull())
+        .groupBy("ds")
+        .agg(
+            F.count(F.when(~is_resent, F.col("invoice_number"))).alias("new_invoices"),
+            F.count_if(is_resent).alias("resent_invoices"),
+            F.sum("lines").alias("delivered_lines"),
+            F.sum(F.col("lines") - F.col("old_lines")).alias("net_lines"),
+            money_sum_or_zero(F.col("amount") - F.col("old_amount")).alias("net_amount"),
+        )
+    )

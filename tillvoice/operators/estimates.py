@@ -33,7 +33,10 @@ def daily_buyer_sketches(purchases: DataFrame) -> DataFrame:
 
 def active_customers(daily_sketches: DataFrame) -> DataFrame:
     """Distinct buyers by day, by month and overall, from the daily sketches alone."""
-    merged = [sum_or_zero("num_lines").alias("num_lines"), F.hll_union_agg("buyers").alias("buyers")]
+    merged = [
+        sum_or_zero("num_lines").alias("num_lines"),
+        F.hll_union_agg("buyers").alias("buyers"),
+    ]
     days = daily_sketches.withColumnRenamed("day", "period_start")
     months = days.groupBy(F.trunc("period_start", "month").alias("period_start")).agg(*merged)
     overall = months.agg(*merged).withColumn("period_start", F.lit(None).cast("date"))

@@ -42,8 +42,10 @@ def top_companions(baskets: Baskets, k: int) -> DataFrame:
     """
     best_first = [F.desc("shared"), "other_code"]
     leaders = top_per_group(baskets.leaders(["stock_code"], k + 1), ["giants"], best_first, k + 1)
-    best = top_per_group(baskets.shared_counts(leaders), ["stock_code"], best_first, k)
-    return baskets.with_basket_counts(best)
+    both_ways = F.stack(F.lit(2), "stock_code", "other_code", "other_code", "stock_code")
+    pairs = baskets.shared_counts(leaders)
+    partners = pairs.select(both_ways.alias("stock_code", "other_code"), "shared")
+    return baskets.with_basket_counts(top_per_group(partners, ["stock_code"], best_first, k))
 
 
 def bought_together(baskets: Baskets, k: int = 5) -> DataFrame:

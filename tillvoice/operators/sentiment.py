@@ -60,8 +60,10 @@ def with_hand_labels(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``hand_label``, the majority vote; null on a tie, without votes or without text."""
     lead = F.count_if("is_positive") - F.count_if(~F.col("is_positive"))
     leads = votes.groupBy("review_id").agg(lead.alias("_lead"))
-    label = F.when(has_text() & (F.col("_lead") != 0), F.col("_lead") > 0)
-    return reviews.join(leads, "review_id", "left").withColumn("hand_label", label).drop("_lead")
+    # Testing the text before the join keeps it out of the shuffle if nothing else needs it.
+    judged = reviews.withColumn("_has_text", has_text()).join(leads, "review_id", "left")
+    label = F.when(F.col("_has_text") & (F.col("_lead") != 0), F.col("_lead") > 0)
+    return judged.select(*reviews.columns, label.alias("hand_label"))
 
 
 def _inline_score(weights: dict[str, int]) -> Column:

@@ -39,8 +39,8 @@ def hash_items(
 
 def scale_vector(rows: DataFrame, vector: str, factors: np.ndarray, output: str) -> DataFrame:
     """Add a copy of a sparse vector with each bucket multiplied by its factor."""
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=vector, outputCol=output)
-    return scaler.transform(rows)
+    scaler = ElementwiseProduct(inputCol=vector, outputCol=output)
+    return scaler.setScalingVec(Vectors.dense(factors)).transform(rows)
 
 
 def with_term_counts(reviews: DataFrame, width: int = NARROW_WIDTH) -> DataFrame:

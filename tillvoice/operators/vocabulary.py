@@ -79,7 +79,7 @@ def hash_collisions(reviews: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def word_log_odds(labelled_reviews: DataFrame) -> DataFrame:
-    """How much likelier each word is in praise than in blame, by ``hand_label``, add-one smoothed."""
+    """How much likelier each word is in hand-labelled praise than in blame, add-one smoothed."""
     label = F.col("hand_label")
     counts = (
         labelled_reviews.where(label.isNotNull())

@@ -32,8 +32,8 @@ def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CUSTOMERS_BY_COUNTRY_SQL = f"""
 WITH {sql.LINES}
 SELECT country,
-       row_number() OVER (PARTITION BY country ORDER BY sum(amount) DESC NULLS LAST, customer_id)::INT
-           AS pos,
+       row_number() OVER (
+           PARTITION BY country ORDER BY sum(amount) DESC NULLS LAST, customer_id)::INT AS pos,
        customer_id, sum(amount) AS amount_spent,
        (SELECT count(*) FROM movie_review WHERE cid = customer_id) AS num_reviews
 FROM lines WHERE customer_id IS NOT NULL GROUP BY country, customer_id QUALIFY pos <= 5"""
@@ -71,8 +71,8 @@ def spend_decile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPEND_DECILE_REVIEWS_SQL = f"""{_WITH_LEXICON_TOTALS},
 banded AS (
-    SELECT *, 10 * (row_number() OVER (ORDER BY spend DESC, customer_id) - 1) // count(*) OVER () + 1
-              AS decile
+    SELECT *, 10 * (row_number() OVER (ORDER BY spend DESC, customer_id) - 1)
+              // count(*) OVER () + 1 AS decile
     FROM buyers WHERE customer_id IS NOT NULL AND spend IS NOT NULL)
 SELECT decile::INT AS decile, count(*) AS num_customers, sum(spend) AS total_spend,
        count(reviews) AS num_reviewers, coalesce(sum(reviews), 0)::BIGINT AS num_reviews,
@@ -107,11 +107,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 COHORT_RETENTION_SQL = """
 WITH activity AS (
     SELECT customer_id, invoice_date,
-           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month,
+           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month,
            EXISTS (FROM movie_review WHERE cid = customer_id) AS is_reviewer
     FROM user_purchase WHERE quantity > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL),
 counted AS (
-    SELECT cohort_month, is_reviewer, date_diff('month', cohort_month, invoice_date)::INT AS months_since,
+    SELECT cohort_month, is_reviewer,
+           date_diff('month', cohort_month, invoice_date)::INT AS months_since,
            count(DISTINCT customer_id) AS active_customers
     FROM activity GROUP BY ALL)
 SELECT later.*, opening.active_customers AS cohort_size,
@@ -132,9 +134,8 @@ days AS (
            coalesce(sum(amount) FILTER (quantity < 0), 0) AS returned_amount,
            count(DISTINCT customer_id) AS num_customers
     FROM lines WHERE invoice_date IS NOT NULL GROUP BY ALL)
-SELECT *, sum(net_amount) OVER (PARTITION BY country ORDER BY sale_day RANGE INTERVAL 6 DAYS PRECEDING)
-          AS net_amount_7d
-FROM days"""
+SELECT *, sum(net_amount) OVER last_week AS net_amount_7d FROM days
+WINDOW last_week AS (PARTITION BY country ORDER BY sale_day RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 
 def returns_matched(spark: SparkSession, data_dir: str) -> DataFrame:

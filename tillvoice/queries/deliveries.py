@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.operators.deliveries import purchases_after
+from tillvoice.operators.deliveries import delivery_effects, purchases_after
 from tillvoice.operators.metrics import behaviour_metrics, metric_changes
 from tillvoice.plans.backfill import backfill_metrics, month_ends
 from tillvoice.plans.clean_zone import CleanZone
@@ -22,7 +22,8 @@ def dated_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         latest = run_dates[-1]
         zone.purchases.replace_dates(inputs.deliveries, run_dates)
         zone.reviews.replace_date(inputs.flagged_reviews, latest)
-        zone.replace_run(inputs.deliveries.where(F.col("ds") == latest), inputs.flagged_reviews, latest)
+        last_delivery = inputs.deliveries.where(F.col("ds") == latest)
+        zone.replace_run(last_delivery, inputs.flagged_reviews, latest)
     return zone.inventory()
 
 
@@ -47,6 +48,26 @@ def purchase_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_DELIVERY_UPSERT_SQL = f"WITH {sql.MERGED_PURCHASES} FROM merged"
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run date's new and re-sent invoices and its net effect on lines and money."""
+    inputs = Inputs(spark, data_dir)
+    return delivery_effects(inputs.purchases, inputs.deliveries)
+
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH versions AS (
+    SELECT invoice_number, coalesce(ds, '-infinity') AS ds, count(*) AS lines,
+           coalesce(sum(quantity::DECIMAL(19, 0) * unit_price), 0) AS amount
+    FROM (FROM user_purchase UNION ALL BY NAME FROM purchase_delivery) GROUP BY ALL)
+SELECT sent.ds, count(sent.invoice_number) - count(old.ds) AS new_invoices,
+       count(old.ds) AS resent_invoices, sum(sent.lines)::BIGINT AS delivered_lines,
+       sum(sent.lines - coalesce(old.lines, 0))::BIGINT AS net_lines,
+       sum(sent.amount - coalesce(old.amount, 0)) AS net_amount
+FROM versions sent
+ASOF LEFT JOIN versions old ON sent.invoice_number = old.invoice_number AND sent.ds > old.ds
+WHERE isfinite(sent.ds) GROUP BY sent.ds"""
+
+
 def metrics_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored metrics current from the deliveries, touching only affected customers."""
     inputs, store = Inputs(spark, data_dir), MetricsStore(spark, scratch_folder(spark, "store"))
@@ -75,7 +96,7 @@ WITH {sql.LINES}, {sql.FLAGGED}, {sql.AUTHORS}
 SELECT ds, customer_id, sum(amount * reviews) AS amount_spent,
        sum(positives)::BIGINT AS num_positive_reviews, sum(reviews)::BIGINT AS num_reviews
 FROM lines JOIN authors USING (customer_id)
-JOIN (SELECT last_day(make_date({RUN_DATE.year - 1}, month, 1)) AS ds FROM range(1, 13) months(month))
+JOIN (SELECT last_day(make_date({RUN_DATE.year - 1}, m, 1)) AS ds FROM range(1, 13) months(m))
     ON invoice_date::DATE <= ds
 GROUP BY ds, customer_id"""
 
@@ -91,7 +112,8 @@ def metrics_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METRICS_SNAPSHOT_CHANGES_SQL = f"""
-WITH {sql.MERGED_PURCHASES}, {sql.FLAGGED}, {sql.pair_metrics("a")}, {sql.pair_metrics("b", "merged")}
+WITH {sql.MERGED_PURCHASES}, {sql.FLAGGED},
+{sql.pair_metrics("a")}, {sql.pair_metrics("b", "merged")}
 SELECT customer_id,
        CASE WHEN a.num_reviews IS NULL THEN 'inserted' WHEN b.num_reviews IS NULL THEN 'deleted'
             ELSE 'updated' END AS change_type,

@@ -83,7 +83,8 @@ PURCHASE_SCHEMA_INFERENCE_SQL = "UNION ALL".join(
     rf"""
 SELECT '{name}' AS column_name, {position} AS pos,
        CASE WHEN bool_and(regexp_full_match(v, '[+-]?\d+')) THEN 'integer'
-            WHEN bool_and(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'number'
+            WHEN bool_and(regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+                THEN 'number'
             WHEN bool_and(regexp_full_match(v, '\d+-\d+-\d+ \d+:\d+:[\d.]+')) THEN 'timestamp'
             ELSE 'string' END AS kind,
        count(v) AS num_values

@@ -1,15 +1,17 @@
 """Learned models. Most have no fixed answer, and the tests judge them on held-out data."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillvoice.models import clustering, sentiment
+from tillvoice.models import clustering, evaluation, sentiment
 from tillvoice.models.recommendations import recommend
 from tillvoice.models.regression import spend_regression
 from tillvoice.models.repeat_purchase import repeat_purchase_scores
 from tillvoice.models.topics import customer_topics
 from tillvoice.operators.metrics import behaviour_metrics, customer_totals
+from tillvoice.operators.sentiment import score_by_lexicon, score_by_presence
 from tillvoice.operators.tfidf import COMPARED_WIDTHS
 from tillvoice.plans import publish
 from tillvoice.queries import shared_sql as sql
@@ -30,15 +32,29 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "sentiment-model")
     sentiment.train(inputs.texts, inputs.votes).save(spark, folder)
     model = sentiment.SentimentModel.load(spark, folder)
-    scored = model.score(sentiment.with_data_split(inputs.texts, inputs.votes))
-    namespace.overwrite(_PREDICTION_TABLE, scored.drop("review_str"))
+    scored = sentiment.with_data_split(model.score(inputs.texts), inputs.votes)
+    namespace.overwrite(
+        _PREDICTION_TABLE,
+        scored["review_id", "cid", "hand_label", "data_split", "probability", "positive_review"],
+    )
     return namespace.read(_PREDICTION_TABLE)
 
 
 def sentiment_width_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the sentiment model to see whether twenty feature buckets are enough."""
     inputs = Inputs(spark, data_dir)
-    return sentiment.compare_widths(inputs.texts, inputs.votes, COMPARED_WIDTHS)
+    return evaluation.compare_widths(inputs.texts, inputs.votes, COMPARED_WIDTHS)
+
+
+def sentiment_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the placeholder, the word list and the trained model on the held-out hand labels."""
+    inputs = Inputs(spark, data_dir)
+    scorers = {
+        "placeholder": score_by_presence,
+        "lexicon": partial(score_by_lexicon, lexicon=inputs.table("sentiment_term")),
+        "model": sentiment.train(inputs.texts, inputs.votes).score,
+    }
+    return evaluation.compare_scorers(inputs.texts, inputs.votes, scorers)
 
 
 def learned_behaviour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ held(invoice_number, members, n) AS (
     SELECT invoice_number, members || [stock_code], count(*) OVER (PARTITION BY members, stock_code)
     FROM held JOIN items USING (invoice_number), total
     WHERE stock_code > members[-1] AND n >= 10 AND n * 500 >= all_baskets)
-SELECT array_to_string(members, '|') AS stock_codes, len(members)::INT AS set_size, n AS num_baskets,
-       n / all_baskets AS support
+SELECT array_to_string(members, '|') AS stock_codes, len(members)::INT AS set_size,
+       n AS num_baskets, n / all_baskets AS support
 FROM (SELECT DISTINCT members, n FROM held), total
 WHERE len(members) > 1 AND n >= 10 AND n * 500 >= all_baskets"""
 
@@ -83,5 +83,6 @@ reached(stock_code, origin) AS (
     SELECT stock_code, stock_code FROM codes
     UNION
     SELECT other_code, origin FROM reached JOIN links USING (stock_code) WHERE origin < other_code)
-SELECT stock_code, min(origin) AS family_code, count(*) OVER (PARTITION BY min(origin)) AS family_size
+SELECT stock_code, min(origin) AS family_code,
+       count(*) OVER (PARTITION BY min(origin)) AS family_size
 FROM reached GROUP BY stock_code"""

@@ -13,7 +13,7 @@ from tillvoice.plans.daily_refresh import DailyRefresh, RefreshStopped
 from tillvoice.queries import shared_sql as sql
 from tillvoice.queries.inputs import RUN_DATE, Inputs
 from tillvoice.schemas import BEHAVIOUR_METRICS, REVIEW_FILE, USER_PURCHASE
-from tillvoice.scratch import scratch_folder
+from tillvoice.scratch import materialize, scratch_folder
 from tillvoice.sizing import use_all_cores
 from tillvoice.sources.raw_csv import read_purchases, write_csv
 from tillvoice.sources.tables import no_rows, table_path
@@ -68,8 +68,9 @@ FROM metrics WHERE amount_spent IS NOT NULL"""
 
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features for the records of the current review files, flag them and publish them."""
+    records = materialize(Inputs(spark, data_dir).uploaded_reviews, "review-records")
     namespace = scratch_namespace(spark)
-    publish.publish_reviews(Inputs(spark, data_dir).uploaded_reviews, namespace)
+    publish.publish_reviews(records, namespace)
     return namespace.read(publish.REVIEW_TABLE)
 
 
@@ -86,8 +87,9 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_PURCHASES_SQL = """
-SELECT * REPLACE (nullif(invoice_number, '') AS invoice_number, nullif(stock_code, '') AS stock_code,
-                  nullif(detail, '') AS detail, nullif(country, '') AS country)
+SELECT * REPLACE (
+    nullif(invoice_number, '') AS invoice_number, nullif(stock_code, '') AS stock_code,
+    nullif(detail, '') AS detail, nullif(country, '') AS country)
 FROM user_purchase"""
 
 

@@ -40,9 +40,11 @@ def tokens(source: str = "movie_review", prefix: str = "") -> str:
     FROM {source}),
 {prefix}tokens AS (
     SELECT review_id, (generate_subscripts(pieces, 1) - 1)::INT AS pos, unnest(pieces) AS token
-    FROM (SELECT review_id, string_split(text, ' ') AS pieces FROM {prefix}spaced WHERE text <> '')),
+    FROM (SELECT review_id, string_split(text, ' ') AS pieces
+          FROM {prefix}spaced WHERE text <> '')),
 {prefix}terms AS (
-    SELECT review_id, pos, token AS term FROM {prefix}tokens WHERE token NOT IN ({_STOP_WORD_LIST}))"""
+    SELECT review_id, pos, token AS term FROM {prefix}tokens
+    WHERE token NOT IN ({_STOP_WORD_LIST}))"""
 
 
 def _times(value: str, factor: int) -> str:
@@ -72,7 +74,8 @@ folded AS (
     FROM blocks),
 stirred AS (SELECT term, {_times("xor(h, h >> 16)", 0x85EBCA6B)} AS h FROM folded),
 shaken AS (SELECT term, {_times("xor(h, h >> 13)", 0xC2B2AE35)} AS h FROM stirred),
-hashes AS (SELECT term, (xor(h, h >> 16) + 2147483648) % 4294967296 - 2147483648 AS h FROM shaken)"""
+hashes AS (
+    SELECT term, (xor(h, h >> 16) + 2147483648) % 4294967296 - 2147483648 AS h FROM shaken)"""
 
 
 def bucket_counts(width: int, prefix: str = "") -> str:
@@ -87,12 +90,11 @@ def bucket_idf(width: int) -> str:
     """``idf``: the document frequency and weight of every bucket."""
     return f"""
 idf AS (
-    SELECT bucket::INT AS bucket,
-           count(review_id) AS doc_freq,
-           (SELECT count(*) FROM movie_review WHERE review_str <> '') AS num_docs,
-           ln(((SELECT count(*) FROM movie_review WHERE review_str <> '') + 1) / (doc_freq + 1)) AS idf
-    FROM range({width}) AS buckets(bucket) LEFT JOIN counts USING (bucket)
-    GROUP BY bucket)"""
+    SELECT bucket::INT AS bucket, count(review_id) AS doc_freq, num_docs,
+           ln((num_docs + 1) / (doc_freq + 1)) AS idf
+    FROM range({width}) AS buckets(bucket) LEFT JOIN counts USING (bucket),
+         (SELECT count(*) AS num_docs FROM movie_review WHERE review_str <> '')
+    GROUP BY bucket, num_docs)"""
 
 
 LEXICON_SCORED = f"""{tokens()},
@@ -111,7 +113,8 @@ labelled AS (
 CURRENT_FILES = """
 current_files AS (
     SELECT * FROM review_upload
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1)"""
 
 
 def unquoted(field: str) -> str:
@@ -130,7 +133,8 @@ records AS (
     FROM current_files),
 record_fields AS (
     SELECT upload_id, object_key,
-           [{unquoted("f")} FOR f IN regexp_extract_all(record || ',', '({_UPLOAD_FIELD}),', 1)] AS v
+           [{unquoted("f")}
+            FOR f IN regexp_extract_all(record || ',', '({_UPLOAD_FIELD}),', 1)] AS v
     FROM records),
 uploaded AS MATERIALIZED (
     SELECT row_number() OVER () AS review_id, upload_id, object_key, v[2] AS review_str,
@@ -142,7 +146,8 @@ _LINE_FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 CHECKED_LINES = rf"""
 line_fields AS (
     SELECT *, regexp_full_match(line_text, '{_LINE_FIELD}(?:,{_LINE_FIELD}){{7}}') AS is_sound,
-           [{unquoted("f")} FOR f IN regexp_extract_all(line_text || ',', '({_LINE_FIELD}),', 1)] AS v
+           [{unquoted("f")}
+            FOR f IN regexp_extract_all(line_text || ',', '({_LINE_FIELD}),', 1)] AS v
     FROM retail_csv WHERE line_no <> 1),
 typed_lines AS (
     SELECT *, v[1] AS invoice_number, v[2] AS stock_code, v[3] AS detail,

@@ -134,7 +134,8 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 LEXICON_SENTIMENT_SQL = f"""
 WITH {sql.LEXICON_SCORED}
 SELECT review_id, cid, score,
-       CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END AS sentiment,
+       CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END
+           AS sentiment,
        positive_review
 FROM scored"""
 
