@@ -12,6 +12,8 @@ from tillvoice.operators.asof import asof_join
 from tillvoice.operators.components import connected_components
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.ranking import with_offset, with_standings
+from tillvoice.scratch import materialize
+from tillvoice.sizing import is_file_scan
 
 
 class TestLookupJoin:
@@ -23,9 +25,12 @@ class TestLookupJoin:
         assert bag(lookup_join(rows, lookup, ["k"], how)) == bag(rows.join(lookup, "k", how))
 
     @pytest.mark.parametrize("hot_key", [7, None])
-    def test_identical_hot_rows_are_spread_over_the_tasks(self, spark, hot_key):
+    @pytest.mark.parametrize("from_one_file", [False, True])
+    def test_identical_hot_rows_are_spread_over_the_tasks(self, spark, hot_key, from_one_file):
         key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id"))
         rows = spark.range(64_000, numPartitions=32).select(key.alias("k"))
+        if from_one_file:
+            rows = materialize(rows.coalesce(1))
         lookup = spark.range(64_000).select(F.col("id").alias("k"), F.col("id").alias("v"))
         with settings(spark, {**LARGE_INPUT_SETTINGS, "spark.sql.shuffle.partitions": "32"}):
             joined = lookup_join(rows, lookup, ["k"], "left")
@@ -33,6 +38,12 @@ class TestLookupJoin:
         assert loads.total() == 64_000
         assert max(loads.values()) < 64_000 / 8
 
+    def test_row_positions_are_trusted_only_where_a_retry_repeats_them(self, spark):
+        stored = materialize(spark.range(10))
+        assert is_file_scan(stored.where("id > 1").selectExpr("explode(array(id, 0))"))
+        for shuffled in (stored.distinct(), stored.repartition(2), stored.join(stored, "id")):
+            assert not is_file_scan(shuffled)
+
     def test_joins_that_would_repeat_lookup_rows_are_refused(self, spark):
         with pytest.raises(ValueError, match="full"):
             lookup_join(spark.range(1), spark.range(1), ["id"], "full")

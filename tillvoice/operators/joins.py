@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.sizing import fits_broadcast, shuffle_partitions
+from tillvoice.sizing import fits_broadcast, is_file_scan, shuffle_partitions
 
 # Keys are counted in this many hash groups per shuffle partition. The more there are, the fewer
 # cold keys share a group with a hot one and are copied along with it.
@@ -60,14 +60,20 @@ def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[Dat
         marked = side.withColumn("_group", group).join(hot, "_group", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    # The input partition is a salt that separates identical rows and is the same on a retry.
-    dealt = salted(rows, F.spark_partition_id() % ways)
+    # A salt must part even identical rows, and be the same when a lost task runs again. A row's
+    # position is, in a file scan. After a shuffle only its partition is.
+    origin = F.monotonically_increasing_id() if is_file_scan(rows) else F.spark_partition_id()
+    dealt = salted(rows.withColumn("_origin", origin), F.col("_origin") % ways).drop("_origin")
     return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
 def _hot_groups(rows: DataFrame, group: Column, partitions: int) -> DataFrame:
     """Groups that fill over half a partition, so fewer than twice ``partitions`` of them."""
     sizes = rows.groupBy(group.alias("_group")).count()
-    half_partitions = F.col("count") * (2 * partitions) / sizes.agg(F.sum("count")).scalar()
-    needed = sizes.select("_group", F.ceil(half_partitions).cast("int").alias("_ways"))
+    # The list has one entry per hash group, however many keys there are.
+    listed = sizes.agg(
+        F.collect_list(F.struct("_group", "count")).alias("sizes"), F.sum("count").alias("total")
+    )
+    ways = F.ceil(F.col("count") * (2 * partitions) / F.col("total")).cast("int")
+    needed = listed.select(F.inline("sizes"), "total").select("_group", ways.alias("_ways"))
     return needed.where(F.col("_ways") > 1)

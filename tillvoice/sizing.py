@@ -1,11 +1,11 @@
-"""What the session can tell about the size of a job before running it."""
+"""What the session can tell about the size and source of a DataFrame before running it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for scans, and generous above joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_plan(rows).stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -13,6 +13,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files by row-wise steps alone, and so always in the same order."""
+    plan = _plan(rows)
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
+        plan = plan.child()
+    is_relation = plan.nodeName() == "LogicalRelation"
+    return is_relation and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return _settings(spark).numShufflePartitions()
@@ -29,5 +38,9 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

@@ -29,12 +29,12 @@ class DatedDataset:
     def replace_dates(self, rows: DataFrame, run_dates: Collection[date]) -> None:
         """Replace the snapshots of ``run_dates`` in one write, each by the rows with that ``ds``.
 
-        Rebalancing splits a large date over many tasks and merges the scraps of small ones.
+        Rows are not gathered by date first, so a large date is written by many tasks.
         """
         files_before = {day: self._date_folder(day).child_names() for day in run_dates}
         covered = rows.where(F.col("ds").isin(list(run_dates))).select("ds", *self.schema.names)
-        writer = covered.hint("rebalance", "ds").write.partitionBy("ds")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        writer = covered.write.partitionBy("ds").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
         # A dynamic overwrite passes over dates without rows, which would keep their old files.
         for day, files in files_before.items():
