@@ -18,7 +18,7 @@ from tests.support import (
     tuples,
 )
 from tillvoice.models import sentiment
-from tillvoice.models.clustering import customer_segments
+from tillvoice.models.clustering import customer_segments, review_clusters
 from tillvoice.models.recommendations import recommend
 from tillvoice.models.regression import spend_regression
 from tillvoice.models.repeat_purchase import repeat_purchase_scores
@@ -159,6 +159,11 @@ class TestClustering:
             assert set(segments) == set(range(5))
             assert distances.mean() <= 0.45 * 3
 
+    def test_fewer_reviews_than_clusters_each_get_their_own(self, spark):
+        clustered = review_clusters(reviews_of(spark, ["good", "bad", "bad", "the"])).collect()
+        assert len(clustered) == 3 and len({row.cluster_id for row in clustered}) == 2
+        assert all(row.sq_distance == 0 for row in clustered)
+
     def test_identical_customers_form_one_segment(self, spark):
         purchases = purchases_of(spark, [line(customer) for customer in range(3)])
         segments = customer_segments(purchases, reviews_of(spark, []))
@@ -192,8 +197,9 @@ class TestRegression:
             ([(1, 0, 4), (2, 0, 4), (2, 1, 4)], (3, 4.0, 0.0, 0.0, None)),
             ([(1, 0, 1), (4, 1, 5), (10**9, 333_333_333, 2)], (3, None, None, None, None)),
             ([(3, 1, 8)], (1, None, None, None, None)),
+            ([(0, 0, -7), (1, 0, 10**20 - 7), (0, 1, -9)], (3, -7.0, 1e20, -2.0, 1.0)),
         ],
-        ids=["perfect fit", "constant spend", "collinear counts", "one customer"],
+        ids=["perfect fit", "constant spend", "collinear counts", "one customer", "huge spend"],
     )
     def test_exact_cases(self, spark, customers, expected):
         totals = frame(spark, "reviews long, positives long, spend decimal(38,3)", customers)

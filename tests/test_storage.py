@@ -132,6 +132,18 @@ def test_a_view_follows_its_table_in_any_format(spark, tmp_path):
     assert list(tmp_path.glob("it's here/t/*.orc"))
 
 
+def test_tables_of_an_earlier_session_are_found_and_can_be_replaced(spark, tmp_path):
+    earlier = Namespace(spark, "spark_catalog", "yesterday").create(str(tmp_path))
+    earlier.overwrite("whole", frame(spark, PAIRS, [("a", 1)]))
+    (tmp_path / "cut_short" / "_temporary").mkdir(parents=True)
+
+    later = Namespace(spark, "spark_catalog", "today").create(str(tmp_path))
+    assert tuples(later.read("whole")) == [("a", 1)] and not later.exists("cut_short")
+    for name in ("whole", "cut_short"):
+        later.overwrite(name, frame(spark, PAIRS, [("b", 2)]))
+        assert tuples(later.read(name)) == [("b", 2)]
+
+
 class TestScratch:
     def test_intermediate_results_go_to_the_shared_folder(self, spark):
         shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()

@@ -68,7 +68,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None):
 def _load_purchases(spark: SparkSession, options: Options) -> None:
     """Load purchase CSV files into a typed table; one bad line fails its file."""
     load = purchase_load.load_valid_lines if options.quarantine else purchase_load.load_whole_files
-    load(read_numbered_lines(spark, options.input), _namespace(spark, options).create())
+    load(read_numbered_lines(spark, options.input), _namespace(spark, options))
 
 
 def _extract_purchases(spark: SparkSession, options: Options) -> None:
@@ -84,7 +84,7 @@ def _land_uploads(spark: SparkSession, options: Options) -> None:
 def _publish_csv(spark: SparkSession, options: Options) -> None:
     """Publish CSV files that have no declared schema, with types inferred from all their values."""
     rows = with_inferred_types(read_untyped_csv(spark, options.input))
-    _namespace(spark, options).create().overwrite(options.table, rows)
+    _namespace(spark, options).overwrite(options.table, rows)
 
 
 def _process_inputs(spark: SparkSession, options: Options) -> list[publish.Publication]:
@@ -104,7 +104,7 @@ def _daily_refresh(spark: SparkSession, options: Options) -> list[str]:
         purchases,
         read_reviews(spark, options.review_input),
         options.root,
-        _namespace(spark, options).create(),
+        _namespace(spark, options),
         options.run_date,
         _scorer(spark, options),
         options.keep_snapshots,
@@ -163,7 +163,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _namespace(spark: SparkSession, options: Options) -> Namespace:
-    return Namespace(spark, options.catalog, options.database, options.table_format)
+    return Namespace(spark, options.catalog, options.database, options.table_format).create()
 
 
 def _connection(spark: SparkSession, options: Options) -> Connection:

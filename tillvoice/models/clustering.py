@@ -17,7 +17,7 @@ _MAX_ITERATIONS = 50
 _SEED = 7
 
 
-def k_means(points: DataFrame, k: int, tolerance: float) -> DataFrame:
+def k_means(points: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
     """Add the ``cluster`` of each row's array ``point``, from 0; equal points share one.
 
     Fitting ends when no centre moves by more than ``tolerance``. ``points`` is read several times.
@@ -25,10 +25,10 @@ def k_means(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
-    estimator = KMeans(
-        k=k, predictionCol="cluster", maxIter=_MAX_ITERATIONS, tol=tolerance, seed=_SEED
-    )
-    return estimator.fit(vectors.select("features")).transform(vectors).drop("features")
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    estimator = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=tolerance, seed=_SEED, solver="row")
+    model = estimator.fit(vectors.select("features")).setPredictionCol("cluster")
+    return model.transform(vectors).drop("features")
 
 
 def review_clusters(reviews: DataFrame, k: int = 8) -> DataFrame:
@@ -36,9 +36,9 @@ def review_clusters(reviews: DataFrame, k: int = 8) -> DataFrame:
     featured = TfIdfModel.fit(reviews).transform(reviews.where(has_text()))
     points = featured.select("review_id", "cid", vector_to_array("features").alias("point"))
     points = materialize(unit_length(points, "point"), "points")
-    clustered = k_means(points, k, tolerance=0.01)
+    clustered = k_means(points, k)
 
-    # The fitted centres lag one step behind the final assignment, so its means are taken afresh.
+    # The fitted centres lag one step behind the final assignment, so the k means are taken afresh.
     mean = vector_to_array(Summarizer.mean(array_to_vector("point")))
     means = clustered.groupBy("cluster").agg(mean.alias("mean"))
     distance = array_sum(F.zip_with("point", "mean", lambda x, centre: (x - centre) * (x - centre)))
@@ -64,5 +64,5 @@ def customer_segments(purchases: DataFrame, reviews: DataFrame, k: int = 5) -> D
         (x - mean) / deviation if varies else F.lit(0.0)
         for x, (mean, deviation, varies) in zip(logs, customers.agg(*spreads).first())
     ]
-    clustered = k_means(customers.withColumn("point", F.array(coordinates)), k, tolerance=0.01)
+    clustered = k_means(customers.withColumn("point", F.array(coordinates)), k)
     return clustered.select(*customers.columns, F.col("cluster").alias("segment"))

@@ -6,19 +6,29 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-_VARIABLES = ("reviews", "positives", "spend")
 _RESULTS = ("intercept", "per_review", "per_positive", "r_squared")
 
+# Spend is summed as whole billions and a rest, whose squares fit into a decimal when its own won't.
+_BILLION = 10**9
+_VARIABLES = ("reviews", "positives", "billions", "rest")
+
 
 def spend_regression(totals: DataFrame) -> DataFrame:
     """One row with the coefficients and the share of variance that they explain.
 
-    Spark reduces the customers to ten exact sums, and the normal equations are solved in fractions.
+    Spark reduces the customers to exact sums, and the normal equations are solved in fractions.
     The two counts are often collinear, always so if every review is positive. Exact arithmetic
     recognises that and gives nulls, where a floating-point solver would give arbitrary numbers.
     """
-    exact = {name: F.col(name).cast("decimal(19,0)") for name in _VARIABLES[:2]}
-    customers = totals.dropna(subset="spend").withColumns(exact)
+    whole = {
+        "reviews": F.col("reviews"),
+        "positives": F.col("positives"),
+        "billions": F.expr(f"spend div {_BILLION}"),
+    }
+    customers = totals.dropna(subset="spend").select(
+        *[value.cast("decimal(19,0)").alias(name) for name, value in whole.items()],
+        (F.col("spend") % _BILLION).alias("rest"),
+    )
     products = [
         F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}")
         for a, b in combinations_with_replacement(_VARIABLES, 2)
@@ -39,10 +49,21 @@ def _solve(sums: Row) -> dict[str, Fraction]:
     if not sums.n:
         return {}
     mean = {name: Fraction(sums[name]) / sums.n for name in _VARIABLES}
-    rr, rp, rs, pp, ps, ss = (
-        Fraction(sums[f"{a}_{b}"]) / sums.n - mean[a] * mean[b]
+    covariance = {
+        (a, b): Fraction(sums[f"{a}_{b}"]) / sums.n - mean[a] * mean[b]
         for a, b in combinations_with_replacement(_VARIABLES, 2)
-    )
+    }
+    covariance["rest", "billions"] = covariance["billions", "rest"]
+    with_spend = {
+        name: _BILLION * covariance[name, "billions"] + covariance[name, "rest"]
+        for name in _VARIABLES
+    }
+    mean["spend"] = _BILLION * mean["billions"] + mean["rest"]
+
+    # Covariances by the initials of reviews, positives and spend.
+    rr, rp, pp = (covariance[pair] for pair in combinations_with_replacement(_VARIABLES[:2], 2))
+    rs, ps = with_spend["reviews"], with_spend["positives"]
+    ss = _BILLION * with_spend["billions"] + with_spend["rest"]
     determinant = rr * pp - rp * rp
     if not determinant:
         return {}

@@ -82,8 +82,7 @@ class DailyRefresh:
                 read_purchases(spark, raw_purchases), namespace
             ),
             "build_metrics": lambda: publish.build_metrics(namespace),
-            "publish_metrics_view": lambda: publish.publish_metrics_view(namespace),
-            "publish_report_views": lambda: publish.publish_report_views(namespace),
+            "publish_views": lambda: publish.publish_views(namespace),
         }
         if self.keep_snapshots:
             steps["write_snapshots"] = self._write_snapshots

@@ -69,7 +69,6 @@ def process_inputs(
     # Opening both inputs first means that a wrong path stops the run before any table changes.
     reviews = read_reviews(namespace.spark, review_input)
     purchases = read_purchases(namespace.spark, purchase_input)
-    namespace.create()
     return [publish_reviews(reviews, namespace), publish_purchases(purchases, namespace)]
 
 
@@ -85,8 +84,9 @@ def publish_metrics_view(namespace: Namespace) -> None:
     namespace.replace_view(METRICS_VIEW, f"SELECT * FROM {namespace.qualified(METRICS_TABLE)}")
 
 
-def publish_report_views(namespace: Namespace) -> None:
-    """Define the two top-five reports and the correlation over the metrics view."""
+def publish_views(namespace: Namespace) -> None:
+    """Define the metrics view and, over it, the two top-five reports and the correlation."""
+    publish_metrics_view(namespace)
     source = namespace.qualified(METRICS_VIEW)
     queries = {
         TOP_SPEND_VIEW: top_customers_query(source, "amount_spent"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ class Namespace:
 
     ``table_format`` and ``write_options`` go to Spark's writer unchanged, so any table format or
     warehouse connector on the class path can be the target.
+
+    Without a metastore, Spark forgets its tables when the session ends. They are then written as
+    plain folders, which :meth:`create` registers again in the next session.
     """
 
     spark: SparkSession
@@ -34,6 +38,10 @@ class Namespace:
             escaped = location.replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         self.spark.sql(statement)
+        if folder := self._unmanaged_folder():
+            for name in folder.child_names():
+                if (folder / name / "_SUCCESS").exists() and not self.exists(name):
+                    self.attach(name, (folder / name).path)
         return self
 
     def qualified(self, name: str) -> str:
@@ -49,17 +57,27 @@ class Namespace:
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table. The write has finished when this returns."""
         writer = rows.write.format(self.table_format).options(**self.write_options)
+        if folder := self._unmanaged_folder():
+            writer = writer.option("path", (folder / name).path)
         writer.mode("overwrite").saveAsTable(self.qualified(name))
 
-    def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Publish existing Parquet files as a new table where they lie, without copying them."""
+    def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
+        """Publish existing files as a new table where they lie, without copying them."""
         absolute = Location(self.spark.sparkContext, path).absolute
-        self.spark.catalog.createTable(self.qualified(name), absolute, "parquet", schema)
+        self.spark.catalog.createTable(self.qualified(name), absolute, self.table_format, schema)
 
     def replace_view(self, name: str, query: str) -> None:
         """Create or replace a view, which stores no rows and follows its tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _unmanaged_folder(self) -> Location | None:
+        """The database's folder, if no metastore keeps track of what is in it."""
+        in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if not in_memory or self.catalog != "spark_catalog":
+            return None
+        database = self.spark.catalog.getDatabase(_quoted(self.catalog, self.database))
+        return Location(self.spark.sparkContext, unquote(database.locationUri))
+
 
 def scratch_namespace(spark: SparkSession) -> Namespace:
     """A new database in scratch space, for trying a job without touching published tables."""
