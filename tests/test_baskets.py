@@ -28,7 +28,7 @@ SHARED = Counter(pair for basket in CONTENTS for pair in permutations(basket, 2)
 
 @pytest.fixture(
     scope="module",
-    params=[(512, 8), (6, 0), (6, 4), (6, 8)],
+    params=[(512, 512), (6, 1), (6, 16), (6, 512)],
     ids=["all ordinary", "tiles", "tiles and giants", "giants"],
 )
 def baskets(request, spark):
@@ -75,18 +75,18 @@ def test_frequent_sets(baskets):
 
 
 def test_baskets_with_billions_of_pairs_are_never_paired(spark):
-    purchases = spark.range(300_000).select(
-        (F.col("id") % 3).cast("string").alias("invoice_number"),
-        F.format_string("%06d", F.floor(F.col("id") / 3)).alias("stock_code"),
+    purchases = spark.range(2_000_000).select(
+        (F.col("id") % 40).cast("string").alias("invoice_number"),
+        F.format_string("%06d", F.floor(F.col("id") / 40)).alias("stock_code"),
         F.lit(1).alias("quantity"),
     )
     baskets = Baskets.of(purchases)
-    companions = products.bought_together(baskets, k=2).where("stock_code IN ('000001', '099999')")
+    companions = products.bought_together(baskets, k=2).where("stock_code IN ('000001', '049999')")
     assert sorted(tuples(companions)) == [
-        ("000001", 1, "000000", 3, 1.0),
-        ("000001", 2, "000002", 3, 1.0),
-        ("099999", 1, "000000", 3, 1.0),
-        ("099999", 2, "000001", 3, 1.0),
+        ("000001", 1, "000000", 40, 1.0),
+        ("000001", 2, "000002", 40, 1.0),
+        ("049999", 1, "000000", 40, 1.0),
+        ("049999", 2, "000001", 40, 1.0),
     ]
     families = products.product_families(baskets).drop("stock_code").distinct()
-    assert tuples(families) == [("000000", 100_000)]
+    assert tuples(families) == [("000000", 50_000)]

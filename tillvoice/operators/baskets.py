@@ -9,7 +9,9 @@ baskets are treated by size:
   giants it is in, and two products share as many of them as their masks have common bits.
 
 Products with equal masks are interchangeable as partners of a product that they meet only in
-giants, so a few *leaders* per mask stand in for all the others without changing any result.
+giants, so a few *leaders* per mask stand in for all the others without changing any result. The
+number of different masks is bounded, which allows at least nine giants, and up to sixty-three if
+they are alike or apart, as repeated stock-takes are.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from tillvoice.operators.ranking import top_per_group
 from tillvoice.scratch import materialize
 from tillvoice.sizing import fits_broadcast, shuffle_partitions, use_all_cores
 
+# About how many products a tile holds, and how many different masks the giants may give rise to.
 TILE_SIZE = 512
-NUM_GIANTS = 8
+MAX_MASKS = 512
 
+_MASK_BITS = 63
 _PAIR = ("stock_code", "other_code")
 
 
@@ -43,51 +47,39 @@ def ordered_pairs(rows: DataFrame, codes: str, *keep: str) -> DataFrame:
 class Baskets:
     """The baskets of a purchase table, stored once in the form that the analyses need.
 
-    ``tiles`` has ``invoice_number``, ``giant_bit``, ``num_tiles``, ``tile`` and sorted ``codes``.
+    ``tiles`` has ``invoice_number``, ``num_tiles``, ``tile``, sorted ``codes`` and ``giants``.
     ``products`` has ``stock_code``, its number of ``baskets`` and its mask of ``giants``.
     """
 
     tiles: DataFrame
     products: DataFrame
     count: int
-    num_bulk: int
+    has_bulk: bool
 
     @classmethod
     def of(
-        cls, purchases: DataFrame, tile_size: int = TILE_SIZE, num_giants: int = NUM_GIANTS
+        cls, purchases: DataFrame, tile_size: int = TILE_SIZE, max_masks: int = MAX_MASKS
     ) -> Baskets:
-        """Group the sales. The two sizes steer how work is divided and affect no result."""
+        """Group the sales. The two bounds steer how work is divided and affect no result."""
         lines = purchases.where(is_sale()).select("invoice_number", "stock_code").dropna()
-        size = F.approx_count_distinct("stock_code", rsd=0.15).alias("size")
-        sizes = lines.groupBy("invoice_number").agg(size)
-        bulk = materialize(sizes.where(F.col("size") > tile_size), "bulk-baskets")
-        num_bulk = bulk.count()
-
-        giant_bit = F.lit(0)
-        if num_bulk:
-            giants = bulk.orderBy(F.desc("size"), "invoice_number").take(num_giants)
-            for position, giant in enumerate(giants):
-                is_this = F.col("invoice_number") == giant.invoice_number
-                giant_bit = F.when(is_this, 1 << position).otherwise(giant_bit)
-
-        num_tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-        tiles = (
-            lookup_join(lines, bulk, ["invoice_number"], "left")
-            .groupBy(
-                "invoice_number",
-                num_tiles.alias("num_tiles"),
-                F.pmod(F.xxhash64("stock_code"), num_tiles).alias("tile"),
-            )
-            .agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
-        )
-        tiles = materialize(tiles.withColumn("giant_bit", giant_bit), "basket-tiles")
+        bulk = materialize(_bulk_baskets(lines, tile_size), "bulk-baskets")
+        largest = bulk.orderBy(F.desc("num_tiles"), "invoice_number").take(_MASK_BITS)
+        tiles = _tiles(lines, bulk, [basket.invoice_number for basket in largest])
+        tiles = materialize(tiles, "basket-tiles")
         products = (
-            tiles.select(F.explode("codes").alias("stock_code"), "giant_bit")
+            tiles.select(F.explode("codes").alias("stock_code"), "giants")
             .groupBy("stock_code")
-            .agg(F.count("*").alias("baskets"), F.bit_or("giant_bit").alias("giants"))
+            .agg(F.count("*").alias("baskets"), F.bit_or("giants").alias("giants"))
         )
-        count = tiles.where(F.col("num_tiles") == 1).count() + num_bulk
-        return cls(tiles, materialize(products, "products"), count, num_bulk)
+        products = materialize(products, "products")
+        num_ordinary = tiles.where(F.col("num_tiles") == 1).count()
+        if not largest:
+            return cls(tiles, products, num_ordinary, has_bulk=False)
+
+        chosen = (1 << _affordable_giants(products, len(largest), max_masks)) - 1
+        masked = {"giants": F.col("giants").bitwiseAND(chosen)}
+        count = num_ordinary + bulk.count()
+        return cls(tiles.withColumns(masked), products.withColumns(masked), count, has_bulk=True)
 
     def leaders(self, order: Sequence[Column | str], per_mask: int) -> DataFrame:
         """For each mask in ``giants``, the first products by ``order`` of every overlapping mask.
@@ -113,7 +105,7 @@ class Baskets:
         :meth:`leaders` for its mask.
         """
         meetings = self._pairs_outside_giants().withColumn("shared", F.lit(1))
-        if not self.num_bulk:
+        if not self.has_bulk:
             return _summed(meetings)
 
         masks = self.products.where(F.col("giants") != 0).select("stock_code", "giants")
@@ -128,9 +120,9 @@ class Baskets:
         return _describe_both(pairs, self.products.select("stock_code", "baskets"), "baskets")
 
     def _pairs_outside_giants(self) -> DataFrame:
-        tiles = self.tiles.where(F.col("giant_bit") == 0)
+        tiles = self.tiles.where(F.col("giants") == 0)
         within = ordered_pairs(use_all_cores(tiles.select("codes")), "codes")
-        if not self.num_bulk:
+        if not self.has_bulk:
             return within
 
         # Each tile goes to one cell per other tile of its basket, so a cell holds at most two.
@@ -153,6 +145,35 @@ class Baskets:
         return within.union(across)
 
 
+def _bulk_baskets(lines: DataFrame, tile_size: int) -> DataFrame:
+    """The invoices that need several tiles. A rough size will do, and spares a large shuffle."""
+    size = F.approx_count_distinct("stock_code", rsd=0.15)
+    needed = lines.groupBy("invoice_number").agg(F.ceil(size / tile_size).alias("num_tiles"))
+    return needed.where(F.col("num_tiles") > 1)
+
+
+def _tiles(lines: DataFrame, bulk: DataFrame, largest: list[str]) -> DataFrame:
+    """The tiles of all baskets; those of the ``largest`` invoices have their bit in ``giants``."""
+    num_tiles = F.coalesce("num_tiles", F.lit(1))
+    tile = F.pmod(F.xxhash64("stock_code"), num_tiles)
+    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("invoice_number"))
+    bits = F.lit([0, *(1 << bit for bit in range(len(largest)))]).cast("array<bigint>")
+    return (
+        lookup_join(lines, bulk, ["invoice_number"], "left")
+        .groupBy("invoice_number", num_tiles.alias("num_tiles"), tile.alias("tile"))
+        .agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
+        .withColumn("giants", bits[place])
+    )
+
+
+def _affordable_giants(products: DataFrame, candidates: int, max_masks: int) -> int:
+    """How many of the largest baskets can be giants before there are over ``max_masks`` masks."""
+    mask = F.col("giants")
+    shortened = F.array([mask.bitwiseAND((1 << bits) - 1) for bits in range(1, candidates + 1)])
+    masks = products.select(mask).distinct().select(F.posexplode(shortened)).distinct()
+    return masks.groupBy("pos").count().where(F.col("count") <= max_masks).count()
+
+
 def _summed(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
