@@ -10,7 +10,9 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    return start_session(tmp_path_factory.mktemp("spark"))
+    session = start_session(tmp_path_factory.mktemp("spark"))
+    yield session
+    session.stop()
 
 
 @pytest.fixture(params=["small input", "large input"])

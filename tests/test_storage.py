@@ -43,10 +43,10 @@ class TestKeyedTable:
             assert bag(found) == {row: n for row, n in current.items() if row[0] in (None, "a")}
         assert table.superseded_folders()
 
-    def test_a_condition_does_not_bring_back_replaced_rows(self, spark, table):
+    def test_a_filter_does_not_bring_back_replaced_rows(self, spark, table):
         table.overwrite(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
         table.upsert(frame(spark, PAIRS, [("a", 2)]))
-        assert tuples(table.read(where=F.col("v") == 1)) == [("b", 1)]
+        assert tuples(table.read(lambda rows: rows.where("v = 1"))) == [("b", 1)]
 
     def test_a_failed_write_is_invisible(self, spark, table):
         table.overwrite(frame(spark, PAIRS, [("a", 1)]))

@@ -1,8 +1,9 @@
 """Least-squares fit of true spend on the numbers of reviews and of positive reviews."""
 
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ _RESULTS = ("intercept", "per_review", "per_positive", "r_squared")
 
 # Spend is summed as whole billions and a rest, whose squares fit into a decimal when its own won't.
 _BILLION = 10**9
-_VARIABLES = ("reviews", "positives", "billions", "rest")
+_REJOIN = np.array([[1, 0, 0, 0], [0, 1, 0, 0], [0, 0, _BILLION, 1]], dtype=object)
 
 
 def spend_regression(totals: DataFrame) -> DataFrame:
@@ -29,47 +30,36 @@ def spend_regression(totals: DataFrame) -> DataFrame:
         *[value.cast("decimal(19,0)").alias(name) for name, value in whole.items()],
         (F.col("spend") % _BILLION).alias("rest"),
     )
-    products = [
-        F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}")
-        for a, b in combinations_with_replacement(_VARIABLES, 2)
-    ]
-    sums = customers.agg(
-        F.count("*").alias("n"), *[F.sum(name).alias(name) for name in _VARIABLES], *products
+    products = [F.sum(F.col(a) * F.col(b)) for a, b in product(customers.columns, repeat=2)]
+    count, sums, product_sums = customers.agg(
+        F.count("*"), F.struct(*map(F.sum, customers.columns)), F.struct(*products)
     ).first()
 
-    solution = {name: float(value) for name, value in _solve(sums).items()}
+    solution = {name: float(value) for name, value in _solve(count, sums, product_sums).items()}
     return totals.sparkSession.range(1, numPartitions=1).select(
-        F.lit(sums.n).cast("long").alias("num_customers"),
+        F.lit(count).cast("long").alias("num_customers"),
         *[F.lit(solution.get(name)).cast("double").alias(name) for name in _RESULTS],
     )
 
 
-def _solve(sums: Row) -> dict[str, Fraction]:
+def _solve(count: int, sums: Row, product_sums: Row) -> dict[str, Fraction]:
     """The results that are defined: none without a unique fit, no r-squared for constant spend."""
-    if not sums.n:
+    if not count:
         return {}
-    mean = {name: Fraction(sums[name]) / sums.n for name in _VARIABLES}
-    covariance = {
-        (a, b): Fraction(sums[f"{a}_{b}"]) / sums.n - mean[a] * mean[b]
-        for a, b in combinations_with_replacement(_VARIABLES, 2)
-    }
-    covariance["rest", "billions"] = covariance["billions", "rest"]
-    with_spend = {
-        name: _BILLION * covariance[name, "billions"] + covariance[name, "rest"]
-        for name in _VARIABLES
-    }
-    mean["spend"] = _BILLION * mean["billions"] + mean["rest"]
+    means, product_means = (
+        np.array([Fraction(total) / count for total in totals]) for totals in (sums, product_sums)
+    )
+    means = _REJOIN @ means
+    covariances = _REJOIN @ product_means.reshape(4, 4) @ _REJOIN.T - np.outer(means, means)
 
-    # Covariances by the initials of reviews, positives and spend.
-    rr, rp, pp = (covariance[pair] for pair in combinations_with_replacement(_VARIABLES[:2], 2))
-    rs, ps = with_spend["reviews"], with_spend["positives"]
-    ss = _BILLION * with_spend["billions"] + with_spend["rest"]
+    # Named by the initials of reviews, positives and spend.
+    (rr, rp, rs), (_, pp, ps), (_, _, ss) = covariances
     determinant = rr * pp - rp * rp
     if not determinant:
         return {}
     per_review = (rs * pp - ps * rp) / determinant
     per_positive = (ps * rr - rs * rp) / determinant
-    intercept = mean["spend"] - per_review * mean["reviews"] - per_positive * mean["positives"]
+    intercept = means @ [-per_review, -per_positive, 1]
     solution = {"intercept": intercept, "per_review": per_review, "per_positive": per_positive}
     if ss:
         solution["r_squared"] = (per_review * rs + per_positive * ps) / ss

@@ -1,4 +1,4 @@
-"""Rules that flag reviews as positive, and the hand labels to judge them by.
+"""Rules that flag reviews as positive, and the hand labels to measure them by.
 
 A *scorer* takes reviews and returns the same rows with a ``positive_review`` that is never null.
 The jobs accept any scorer, including a trained model's.

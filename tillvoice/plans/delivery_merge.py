@@ -129,5 +129,5 @@ def _metrics(totals: DataFrame) -> DataFrame:
 def _not_yet_applied(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
     """Only rows delivered since can outrank these, and Parquet's statistics skip all others."""
     earliest = deliveries.agg(F.min("ds")).first()[0]
-    delivered_since = table.read(where=F.col("ds") >= F.lit(earliest))
+    delivered_since = table.read(lambda rows: rows.where(F.col("ds") >= F.lit(earliest)))
     return materialize(latest_deliveries(deliveries, delivered_since), "fresh-invoices")

@@ -1,4 +1,4 @@
-"""Learned models. Most have no fixed answer, and the tests judge them on held-out data."""
+"""Learned models. Most have no fixed answer, and the tests measure them on held-out data."""
 
 from datetime import date
 from functools import partial
@@ -47,7 +47,7 @@ def sentiment_width_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the placeholder, the word list and the trained model on the held-out hand labels."""
+    """Measure the placeholder, the word list and the trained model on the held-out hand labels."""
     inputs = Inputs(spark, data_dir)
     scorers = {
         "placeholder": score_by_presence,

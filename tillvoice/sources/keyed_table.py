@@ -7,7 +7,7 @@ snapshot. A folder counts once its marker exists and is never touched again, so
 half-way is invisible. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,8 @@ from tillvoice.sources.tables import no_rows
 
 _MARKER = "_COMPLETE"
 _SNAPSHOT = "snapshot"
+
+# While reading, the snapshot is number 0 and the change sets after it count up from there.
 _IN_SNAPSHOT = 0
 
 
@@ -44,18 +46,17 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live_folders())
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. A condition given here reaches the Parquet scans."""
-        wanted = F.lit(True) if where is None else where
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of them that the filter ``only`` keeps.
+
+        The filter is applied to the Parquet scans, so the rows it drops are never joined.
+        """
         snapshot, changes = self._snapshot_and_changes()
         if changes is None:
-            return snapshot.where(wanted).select(self.schema.names)
-        last_changes = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
-        unchanged = lookup_join(
-            snapshot.where(wanted), last_changes, self.key, "left_anti", nulls_match=True
-        )
-        changed = self._written_in(changes.where(wanted), last_changes)
-        return unchanged.select(self.schema.names).union(changed)
+            return only(snapshot).select(self.schema.names)
+        places = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
+        unchanged = lookup_join(only(snapshot), places, self.key, "left_anti", nulls_match=True)
+        return unchanged.select(self.schema.names).union(self._written_in(only(changes), places))
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``keys``, in a single join with the table."""

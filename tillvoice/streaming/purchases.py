@@ -95,6 +95,11 @@ class CustomerVisits(StreamJob):
         """The stored visits that end no earlier than a gap before their customer's new lines."""
         reach = (F.min("session_start") - gap_interval(self.gap_minutes)).alias("reach")
         earliest = pieces.agg(reach.cast("string")).first()[0]
-        recent = self.table.read(F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz"))
-        theirs = lookup_join(recent, pieces.groupBy("customer_id").agg(reach), ["customer_id"])
-        return theirs.where(F.col("session_end") >= F.col("reach")).drop("reach")
+        is_recent = F.col("session_end") >= F.lit(earliest).cast("timestamp_ntz")
+        customers = pieces.groupBy("customer_id").agg(reach)
+
+        def in_reach(visits: DataFrame) -> DataFrame:
+            theirs = lookup_join(visits.where(is_recent), customers, ["customer_id"])
+            return theirs.where(F.col("session_end") >= F.col("reach"))
+
+        return self.table.read(in_reach)
