@@ -1,5 +1,6 @@
 """The commands, called as a scheduler would call them."""
 
+import os
 import shutil
 from datetime import date
 
@@ -130,6 +131,17 @@ def test_uploads_land_under_their_keys(call, awkward_dir, tmp_path):
     assert list(tmp_path.glob("desk/*.csv"))
 
 
+def test_plain_files_land_unchanged_and_a_later_version_replaces_them(call, tmp_path):
+    sent = tmp_path / "out box" / "desk" / "reviews.csv"
+    sent.parent.mkdir(parents=True)
+    # The second version is not valid UTF-8, on purpose.
+    for changed_at, content in enumerate([b"cid,review_str\r\n", b"1,\xff\xfe"]):
+        sent.write_bytes(content)
+        os.utime(sent, (0, 1_700_000_000 + changed_at / 2))
+        call("land-uploads", "--plain-files", input=tmp_path / "out box", output=tmp_path / "raw")
+        assert (tmp_path / "raw" / "desk" / "reviews.csv").read_bytes() == content
+
+
 def test_a_query_result_can_be_stored(spark, call, awkward_dir, tmp_path):
     call("query", "customer_spend", data_dir=awkward_dir, output=tmp_path / "spend")
     stored = spark.read.parquet(str(tmp_path / "spend"))

@@ -88,7 +88,7 @@ class TestRawFiles:
 
     def test_a_stray_quote_fails_a_split_scan(self, spark, tmp_path):
         (tmp_path / "r.csv").write_text('cid,review_str\n1,a 9" tray\n2,b\n')
-        with pytest.raises(Exception, match="broken quoting in record 2"):
+        with pytest.raises(Exception, match="broken quoting in .*r.csv: 1,a 9"):
             raw_csv.read_csv(spark, str(tmp_path), REVIEW_FILE, split_above=0).collect()
 
 

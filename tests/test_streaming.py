@@ -15,7 +15,7 @@ from tillvoice.operators.metrics import behaviour_metrics
 from tillvoice.operators.purchase_lines import check_lines, rejected_lines, valid_lines
 from tillvoice.operators.revenue import hourly_revenue
 from tillvoice.operators.review_files import current_uploads, review_records
-from tillvoice.operators.sentiment import score_by_presence
+from tillvoice.operators.sentiment import score_by_lexicon, score_by_presence
 from tillvoice.operators.sessions import merge_visits, visit_pieces
 from tillvoice.queries.inputs import Inputs
 from tillvoice.schemas import INPUT_TABLES
@@ -79,6 +79,14 @@ def test_metrics(spark, feed, inputs):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_metrics_with_another_scorer(feed, inputs):
+    tables = awkward_tables()
+    scorer = partial(score_by_lexicon, lexicon=inputs.table("sentiment_term"))
+    at_once = {name: [tables[name]] for name in ("user_purchase", "movie_review")}
+    job = feed(partial(LiveMetrics, scorer=scorer), **at_once)
+    assert bag(job.read()) == bag(behaviour_metrics(inputs.purchases, inputs.lexicon_reviews))
+
+
 def test_visits(feed, inputs):
     job = feed(CustomerVisits, **shuffled_waves("user_purchase"))
     assert bag(job.read()) == bag(merge_visits(visit_pieces(inputs.purchases)))
@@ -93,6 +101,20 @@ def test_a_late_purchase_joins_two_visits_and_a_longer_pause_does_not(feed):
     ]
 
 
+def test_a_running_job_works_off_a_backlog_and_compacts_on_the_way(spark, inputs, tmp_path):
+    inputs.purchases.repartition(5).write.parquet(str(tmp_path / "inbox"))
+    backlog = stream_table(spark, str(tmp_path / "inbox"), "user_purchase", max_bytes_per_batch=1)
+    job = CustomerVisits(spark, str(tmp_path / "job"))
+    job.table.compact_after = 2
+    query = job.start(backlog, every="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.superseded_folders()
+    assert bag(job.read()) == bag(merge_visits(visit_pieces(inputs.purchases)))
+
+
 def test_uploads(feed, inputs):
     scored = feed(UploadScoring, **shuffled_waves("review_upload")).read()
     records = review_records(current_uploads(inputs.table("review_upload")))

@@ -26,7 +26,7 @@ from tillvoice.schemas import BEHAVIOUR_METRICS
 from tillvoice.session import build_session
 from tillvoice.sources.database import Connection
 from tillvoice.sources.raw_csv import read_reviews, read_untyped_csv
-from tillvoice.sources.raw_zone import RawZone
+from tillvoice.sources.raw_zone import RawZone, files_as_uploads
 from tillvoice.sources.snapshots import DatedDataset
 from tillvoice.sources.tables import stream_table
 from tillvoice.sources.text_files import read_numbered_lines
@@ -78,7 +78,11 @@ def _extract_purchases(spark: SparkSession, options: Options) -> None:
 
 def _land_uploads(spark: SparkSession, options: Options) -> None:
     """Store the newest upload of each key in the raw zone."""
-    RawZone(spark, options.output).land(spark.read.parquet(options.input))
+    if options.plain_files:
+        uploads = files_as_uploads(spark, options.input)
+    else:
+        uploads = spark.read.parquet(options.input)
+    RawZone(spark, options.output).land(uploads)
 
 
 def _publish_csv(spark: SparkSession, options: Options) -> None:
@@ -215,7 +219,9 @@ def _parser() -> ArgumentParser:
     database_options(
         command("extract-purchases", _extract_purchases, jdbc_url="source", output="CSV folder")
     )
-    command("land-uploads", _land_uploads, input="Parquet uploads", output="raw folder")
+    sub = command("land-uploads", _land_uploads, input="Parquet uploads", output="raw folder")
+    sub.add_argument("--plain-files", action="store_true", help="land the input's files themselves")
+
     command("publish-csv", _publish_csv, input="CSV files", **target, table="table to replace")
     command(
         "process-inputs",

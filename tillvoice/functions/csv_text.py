@@ -29,7 +29,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def is_well_quoted(record: Column) -> Column:
     """Whether every quote of a record encloses a field or is doubled inside one."""
-    return matches(record, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+")
+    return ~record.contains('"') | matches(record, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+")
 
 
 def split_line(line: Column, num_fields: int) -> Column:

@@ -25,6 +25,6 @@ def newest_versions(
     if stored is not None:
         versions = versions.union(stored.select(*identity, F.lit(True)))
     newest_first = [F.desc(name) for name in (*version, "_is_stored")]
-    newest = top_per_group(versions.distinct(), key, newest_first, 1)
+    newest = top_per_group(versions, key, newest_first, 1)
     winners = newest.where(~F.col("_is_stored")).select(identity)
     return lookup_join(incoming, winners, identity, "left_semi", nulls_match=True)

@@ -45,7 +45,8 @@ class PurchaseStore:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Add new invoices and replace, whole, those that were sent again."""
-        fresh = _not_yet_applied(deliveries, self.table)
+        fresh = latest_deliveries(deliveries, _rivals(deliveries, self.table))
+        fresh = materialize(fresh, "fresh-invoices")
         if not fresh.isEmpty():
             self.table.upsert(fresh)
 
@@ -81,7 +82,8 @@ class MetricsStore:
         then copied over, so wherever a run stops, the next one can finish the copying.
         """
         self._apply_pending()
-        fresh = _not_yet_applied(_ledger_entries(deliveries), self.ledger)
+        fresh = latest_deliveries(_ledger_entries(deliveries), _rivals(deliveries, self.ledger))
+        fresh = materialize(fresh, "fresh-invoices")
         if fresh.isEmpty():
             return
         negated = {name: -F.col(name) for name in _PURCHASE_SUMS}
@@ -126,8 +128,10 @@ def _metrics(totals: DataFrame) -> DataFrame:
     return pair_metrics(totals.withColumn("spend", spend))
 
 
-def _not_yet_applied(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
-    """Only rows delivered since can outrank these, and Parquet's statistics skip all others."""
+def _rivals(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
+    """The stored rows that may outrank the deliveries; Parquet's statistics skip all others.
+
+    A row that has been replaced does no harm here, since what replaced it is later still.
+    """
     earliest = deliveries.agg(F.min("ds")).first()[0]
-    delivered_since = table.read(lambda rows: rows.where(F.col("ds") >= F.lit(earliest)))
-    return materialize(latest_deliveries(deliveries, delivered_since), "fresh-invoices")
+    return table.read_with_replaced().where(F.col("ds") >= F.lit(earliest))

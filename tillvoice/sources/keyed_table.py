@@ -41,7 +41,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self._root = Location(spark.sparkContext, folder)
-        self._compact_after = compact_after
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
         return bool(self._live_folders())
@@ -69,6 +69,12 @@ class KeyedTable:
         )
         return self._written_in(stored, places.where("_asked"))
 
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that they have replaced. This takes no join."""
+        snapshot, changes = self._snapshot_and_changes()
+        stored = snapshot if changes is None else snapshot.union(changes.where("NOT _removed"))
+        return stored.select(self.schema.names)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(self._columns()), _SNAPSHOT)
@@ -90,7 +96,7 @@ class KeyedTable:
             self._write(rows.where(~removed).select(self._columns()), f"{_SNAPSHOT}-{label}")
             return
         self._write(rows.select(*self._columns(), removed.alias("_removed")), label)
-        if len(live) >= self._compact_after:
+        if len(live) >= self.compact_after:
             self.compact()
 
     def compact(self) -> None:

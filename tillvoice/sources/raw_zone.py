@@ -50,6 +50,22 @@ def object_path(key: Column) -> Column:
     return F.when(F.length(path) <= _LONGEST_PATH, path).otherwise(digest)
 
 
+def files_as_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` as uploads, keyed by relative path and dated in UTC.
+
+    Spark lists no empty files, and reads none of over 2 GB as a single value.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    root = Location(spark.sparkContext, folder).absolute
+    in_utc = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18)") / 1000)
+    return files.select(
+        F.xxhash64("content").alias("upload_id"),
+        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + in_utc).alias("uploaded_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 class RawZone:
     """A folder that holds the newest upload of each key, with an index of which one that is."""
 

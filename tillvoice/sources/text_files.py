@@ -23,37 +23,46 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The text of each ``record`` of CSV files, without their headers and empty lines.
+    """The text of each ``record`` of CSV files, without their one-line headers and empty lines.
 
-    A line begins a record if an even number of quotes precede it. One stray quote would turn the
-    rest of its file inside out, so broken quoting fails the scan.
+    A line with an odd number of quotes opens or closes a field that spans lines, so the count of
+    such lines before a line tells whether it starts inside quotes. One stray quote would turn the
+    rest of its file inside out, and so broken quoting fails the scan.
     """
-    lines = _with_places(spark.read.text(paths, lineSep="\n"))
-    lines = lines.withColumn("quotes", F.regexp_count("line_text", F.lit('"')))
-    lines = lines.withColumn("parity", _sum_before(F.col("quotes"), _along_split()) % 2)
-    lines = materialize(lines, "csv-lines")
-
-    # Which lines of a split begin records depends on whether the split begins inside quotes.
-    splits = lines.groupBy(_SPLIT).agg(
-        F.sum("quotes").alias("quotes"),
-        F.array([F.count_if(F.col("parity") == parity) for parity in (0, 1)]).alias("lines"),
+    lines = _with_quote_state(_with_places(spark.read.text(paths, lineSep="\n")))
+    is_whole = ~F.col("starts_inside") & (F.col("toggles") == 0)
+    whole = lines.where(is_whole & ~F.col("is_header")).select("file_id", "line_text")
+    pieces = F.sort_array(F.collect_list(F.struct("split", "scan_order", "line_text")))
+    # Each record of several lines uses up two toggles, so halving their count numbers it.
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file_id", F.floor(F.col("toggles_before") / 2))
+        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
     )
-    splits = splits.withColumn("entry", _sum_before(F.col("quotes"), _along_file()) % 2)
-    records_before = _sum_before(F.col("lines")[F.col("entry")], _along_file())
-    splits = splits.select(*_SPLIT, "entry", records_before.alias("records_before"))
 
-    begun = F.count_if(F.col("parity") == F.col("entry")).over(_along_split())
-    pieces = F.sort_array(F.collect_list(F.struct("split", "scan_order", "line_text")))
-    records = (
-        lines.join(splits, _SPLIT)
-        .withColumn("record_no", F.col("records_before") + begun)
-        .groupBy("file_id", "record_no")
-        .agg(F.regexp_replace(F.array_join(pieces["line_text"], "\n"), r"\r\z", "").alias("record"))
+    text = F.col("line_text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    failure = F.raise_error(F.format_string("broken quoting in %s: %.40s", "file_id", record))
+    texts = whole.union(joined.select(whole.columns)).where(~text.isin("", "\r"))
+    return texts.select(F.when(is_well_quoted(record), record).otherwise(failure).alias("record"))
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``toggles`` the quoting, and the ``toggles_before`` it in its file."""
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    in_split = lines.withColumn("toggles", quotes % 2).withColumns(
+        {
+            "toggles_before": _sum_before(F.col("toggles"), _along_split()),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(_along_split()) == 1),
+        }
+    )
+    in_split = materialize(in_split, "csv-lines")
+    splits = in_split.groupBy(_SPLIT).agg(F.sum("toggles").alias("toggles"))
+    splits = splits.select(*_SPLIT, _sum_before(F.col("toggles"), _along_file()).alias("carried"))
+    before = F.col("carried") + F.col("toggles_before")
+    return in_split.join(splits, _SPLIT).withColumns(
+        {"toggles_before": before, "starts_inside": before % 2 == 1}
     )
-    failure = F.format_string("broken quoting in record %d of %s", "record_no", "file_id")
-    record = F.col("record")
-    checked = F.when(is_well_quoted(record), record).otherwise(F.raise_error(failure))
-    return records.where((F.col("record_no") > 1) & (record != "")).select(checked.alias("record"))
 
 
 def _with_places(text: DataFrame) -> DataFrame:
@@ -74,4 +83,4 @@ def _along_split() -> WindowSpec:
 
 
 def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.sum(value).over(order) - value
+    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value
