@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.support import assert_equals_sql
+from tests.support import LARGE_INPUT_SETTINGS, assert_equals_sql, settings
 from tillvoice.queries import catalog
 
 QUERIES = catalog()
@@ -20,6 +20,23 @@ def test_query_equals_its_sql(spark, any_dir, name):
     assert_equals_sql(QUERIES[name](spark, any_dir), any_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "purchase_csv_load",
+        "reviewed_purchase_lines",
+        "review_keywords",
+        "product_buyer_sentiment",
+        "purchase_delivery_upsert",
+        "metrics_incremental_merge",
+        "metrics_snapshot_changes",
+    ],
+)
+def test_salted_joins_give_the_same_result(spark, awkward_dir, name):
+    with settings(spark, LARGE_INPUT_SETTINGS):
+        assert_equals_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
 def test_every_query_is_described_and_takes_a_session_and_a_folder():
     for query in QUERIES.values():
         assert query.__doc__

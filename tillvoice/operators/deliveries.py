@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from tillvoice.functions.money import line_amount, money_sum_or_zero
 from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.metrics import (
+    combined_totals,
+    identified,
+    metric_changes,
+    pair_metrics,
+    purchase_totals,
+    review_totals,
+)
 from tillvoice.operators.versions import newest_versions
+from tillvoice.scratch import materialize
 
 # What a delivery replaces as a whole.
 INVOICE_KEY = ("invoice_number", "unnumbered_on")
@@ -31,12 +40,29 @@ def latest_deliveries(deliveries: DataFrame, stored: DataFrame | None = None) ->
 
 
 def purchases_after(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The purchase table once all ``deliveries`` are applied."""
+    """The purchase lines, or totals of them by invoice, once all ``deliveries`` are applied."""
     delivered = deliveries.select("invoice_number").distinct()
     kept = lookup_join(purchases, delivered, ["invoice_number"], "left_anti")
     return kept.unionByName(latest_deliveries(deliveries).select(purchases.columns))
 
 
+def metrics_changed_by(
+    purchases: DataFrame, deliveries: DataFrame, scored_reviews: DataFrame
+) -> DataFrame:
+    """The customers whose metrics the deliveries insert, update or delete.
+
+    The two large inputs are read once, and invoices are exchanged as totals, not line by line.
+    """
+    invoices = materialize(purchase_totals(identified(purchases), "invoice_number"), "invoices")
+    authors = materialize(review_totals(scored_reviews), "authors")
+    merged = purchases_after(invoices, purchase_totals(deliveries, "invoice_number", "ds"))
+
+    def metrics(parts: DataFrame) -> DataFrame:
+        return pair_metrics(combined_totals(parts).join(authors, "customer_id"))
+
+    return metric_changes(old=metrics(invoices), new=metrics(merged))
+
+
 def delivery_effects(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What each run date does to the purchase table, when the deliveries are applied in order.
 

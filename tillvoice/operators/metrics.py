@@ -28,6 +28,13 @@ def purchase_totals(purchases: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def combined_totals(parts: DataFrame, *also_by: str) -> DataFrame:
+    """Add up finer rows of :func:`purchase_totals` per ``customer_id``."""
+    return parts.groupBy("customer_id", *also_by).agg(
+        F.sum("lines").alias("lines"), money_sum("spend").alias("spend")
+    )
+
+
 def review_totals(scored_reviews: DataFrame) -> DataFrame:
     """``reviews`` and ``positives`` per ``customer_id``."""
     return scored_reviews.groupBy(F.col("cid").alias("customer_id")).agg(

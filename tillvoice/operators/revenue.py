@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillvoice.functions.clock import hour_start
 from tillvoice.functions.money import is_return, is_sale, line_amount, money_sum, money_sum_or_zero
 from tillvoice.operators.asof import asof_join
+from tillvoice.scratch import materialize
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def hourly_revenue(purchases: DataFrame) -> DataFrame:
 
 def match_returns(purchases: DataFrame) -> DataFrame:
     """Each return with the customer's latest purchase of that product up to then, if any."""
-    returns = purchases.where(is_return()).select(
-        "invoice_number", "customer_id", "stock_code", "quantity", "invoice_date"
-    )
+    columns = ["invoice_number", "customer_id", "stock_code", "quantity", "invoice_date"]
+    # Returns are a small part of the table, and the join reads them several times.
+    returns = materialize(purchases.where(is_return()).select(columns), "returns")
     sales = purchases.where(is_sale())
     keys = ["customer_id", "stock_code"]
     return asof_join(returns, sales, keys, "invoice_date", ["invoice_number"]).select(

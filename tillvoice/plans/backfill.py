@@ -7,8 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.functions.money import money_sum
-from tillvoice.operators.metrics import identified, pair_metrics, purchase_totals, review_totals
+from tillvoice.operators.metrics import (
+    combined_totals,
+    identified,
+    pair_metrics,
+    purchase_totals,
+    review_totals,
+)
 from tillvoice.sources.snapshots import DatedDataset
 
 
@@ -34,12 +39,8 @@ def metrics_as_of(
     steps = purchase_totals(seen, "first_seen").join(review_totals(scored_reviews), "customer_id")
 
     later_dates = F.filter(F.lit(days), lambda day: day >= F.col("first_seen"))
-    totals = (
-        steps.withColumn("ds", F.explode(later_dates))
-        .groupBy("customer_id", "ds", "reviews", "positives")
-        .agg(F.sum("lines").alias("lines"), money_sum("spend").alias("spend"))
-    )
-    return pair_metrics(totals, "ds")
+    carried = steps.withColumn("ds", F.explode(later_dates))
+    return pair_metrics(combined_totals(carried, "ds", "reviews", "positives"), "ds")
 
 
 def backfill_metrics(

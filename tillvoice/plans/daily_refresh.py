@@ -63,7 +63,8 @@ class DailyRefresh:
                 log.error("refresh of %s failed at %s: %s", self.run_date, name, failure)
                 raise
             done.append(name)
-            self._record(done if name != open_steps[-1] else [])
+            # After the last step there is nothing left to resume.
+            self._record([] if name == open_steps[-1] else done)
         return open_steps
 
     def _steps(self) -> dict[str, Callable[[], object]]:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.purchase_lines import (
@@ -42,7 +43,9 @@ def load_valid_lines(lines: DataFrame, namespace: Namespace) -> None:
 
 def _checked(lines: DataFrame) -> DataFrame:
     """Parse once for both outputs, which are then certain to describe the same input."""
-    return materialize(check_lines(use_all_cores(lines)), "checked-lines")
+    checked = check_lines(use_all_cores(lines))
+    text_if_invalid = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return materialize(checked.withColumn("line_text", text_if_invalid), "checked-lines")
 
 
 def _report(namespace: Namespace, table: str, what_happened: str) -> None:

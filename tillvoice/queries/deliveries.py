@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillvoice.operators.deliveries import delivery_effects, purchases_after
-from tillvoice.operators.metrics import behaviour_metrics, metric_changes
+from tillvoice.operators.deliveries import delivery_effects, metrics_changed_by
 from tillvoice.plans.backfill import backfill_metrics, month_ends
 from tillvoice.plans.clean_zone import CleanZone
 from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
@@ -104,11 +103,7 @@ GROUP BY ds, customer_id"""
 def metrics_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers whose metrics the deliveries insert, update or delete."""
     inputs = Inputs(spark, data_dir)
-    merged = purchases_after(inputs.purchases, inputs.deliveries)
-    return metric_changes(
-        old=behaviour_metrics(inputs.purchases, inputs.flagged_reviews),
-        new=behaviour_metrics(merged, inputs.flagged_reviews),
-    )
+    return metrics_changed_by(inputs.purchases, inputs.deliveries, inputs.flagged_reviews)
 
 
 METRICS_SNAPSHOT_CHANGES_SQL = f"""
