@@ -15,7 +15,7 @@ from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.products import top_companions
 from tillvoice.operators.ranking import top_per_group, with_offset
 from tillvoice.scratch import materialize
-from tillvoice.sizing import use_all_cores
+from tillvoice.sizing import shuffle_partitions
 
 _COMPANIONS = 20
 
@@ -35,7 +35,10 @@ def recommend(purchases: DataFrame, before: date, k: int = 10) -> DataFrame:
     history = purchases.where(is_sale() & (F.col("invoice_date") < F.lit(before)))
     pair = ["customer_id", "stock_code"]
     history = history.dropna(subset=pair)
-    owned = materialize(history.select(pair).distinct(), "owned")
+    # In ranges, a customer's nominations mostly add up before the shuffle, yet a huge one is split.
+    partitions = shuffle_partitions(purchases.sparkSession)
+    owned = history.select(pair).distinct().repartitionByRange(partitions, *pair)
+    owned = materialize(owned.sortWithinPartitions(pair), "owned")
 
     share = F.col("shared") / (F.col("baskets") + _SHRINKAGE)
     # Whole millionths add up to the same score in any order.
@@ -43,7 +46,7 @@ def recommend(purchases: DataFrame, before: date, k: int = 10) -> DataFrame:
         "stock_code", "other_code", F.ceil(share * 1e6).alias("millionths")
     )
     companions = materialize(companions, "companions")
-    nominated = lookup_join(use_all_cores(owned), companions, ["stock_code"]).select(
+    nominated = lookup_join(owned, companions, ["stock_code"]).select(
         "customer_id", F.col("other_code").alias("stock_code"), "millionths"
     )
 
