@@ -48,6 +48,16 @@ class TestRawFiles:
             details += [record[2] for record in records]
         assert Counter(details) == Counter(row[2] or "" for row in rows)
 
+    def test_an_export_cannot_destroy_its_own_source(self, spark, tmp_path):
+        source = tmp_path / "raw zoné" / "r.csv"
+        source.parent.mkdir()
+        source.write_text("cid,review_str\n1,good\n")
+        reviews = raw_csv.read_reviews(spark, str(source))
+        with pytest.raises(ValueError, match="own source"):
+            raw_csv.write_csv(reviews, str(source.parent))
+        assert source.exists()
+        raw_csv.write_csv(reviews, str(tmp_path / "raw"))
+
     def test_a_damaged_purchase_export_fails_the_scan(self, spark, tmp_path):
         (tmp_path / "p.csv").write_text(",".join(USER_PURCHASE.names) + "\n1,A,x,many,,,,\n")
         with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):

@@ -88,6 +88,11 @@ class TestDatedDataset:
         dataset.replace_dates(self.rows(spark, [(first, 9), (second, 2)]), [second, third])
         assert sorted(tuples(dataset.read())) == [(first, 1), (second, 2)]
 
+    def test_a_date_cannot_be_replaced_from_itself(self, dataset):
+        with pytest.raises(ValueError, match="own source"):
+            dataset.replace_date(dataset.read(), self.DAYS[0])
+        assert dataset.read().count() == 3
+
     def test_an_empty_run_clears_its_date(self, spark, dataset):
         dataset.replace_date(self.rows(spark, []), self.DAYS[0])
         assert sorted(tuples(dataset.read())) == [(day, 1) for day in self.DAYS[1:]]

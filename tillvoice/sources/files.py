@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from copy import copy
+from urllib.parse import unquote, urlsplit
 
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
 
 
 class Location:
@@ -33,6 +35,12 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def check_replaceable_by(self, rows: DataFrame) -> None:
+        """Refuse rows that are read from this folder, which Spark would clear before reading it."""
+        inside = _comparable(self.uri) + "/"
+        if self.exists() and any(_comparable(uri).startswith(inside) for uri in rows.inputFiles()):
+            raise ValueError(f"replacing {self.path} would destroy the rows' own source")
+
     def child_names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -62,3 +70,9 @@ class Location:
         self._file_system.mkdirs(child._path)
         self._file_system.deleteOnExit(child._path)
         return child
+
+
+def _comparable(uri: str) -> str:
+    """One spelling for URIs, which Hadoop and Spark encode and abbreviate differently."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

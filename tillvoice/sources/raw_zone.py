@@ -39,11 +39,11 @@ def object_path(key: Column) -> Column:
     """
     path = F.replace(F.url_encode(key), F.lit("%2F"), F.lit("/"))
     for pattern, replacement in (
-        (r"\*", "%2A"),
-        (r"\.(?=.*/)|(?<![^/])\.", "%2E"),
-        (r"(?<![^/])_", "%5F"),
-        (r"(?<![^/])(?![^/])", "%"),
-        (r"\A[^.]*\z", "$0.%"),
+        (r"\*", "%2A"),  # a wildcard
+        (r"\.(?=.*/)|(?<![^/])\.", "%2E"),  # a dot in a folder name, or at the start of any name
+        (r"(?<![^/])_", "%5F"),  # an underscore at the start of a name
+        (r"(?<![^/])(?![^/])", "%"),  # an empty name
+        (r"\A[^.]*\z", "$0.%"),  # a file name without a dot
     ):
         path = F.regexp_replace(path, pattern, replacement)
     digest = F.concat(F.lit("%long/"), F.sha2(key, 256), F.lit(".%"))

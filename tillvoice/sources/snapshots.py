@@ -23,8 +23,9 @@ class DatedDataset:
 
     def replace_date(self, rows: DataFrame, run_date: date) -> None:
         """Make ``rows`` the snapshot of one date."""
-        writer = rows.select(self.schema.names).write.mode("overwrite")
-        writer.parquet(self._date_folder(run_date).path)
+        folder = self._date_folder(run_date)
+        folder.check_replaceable_by(rows)
+        rows.select(self.schema.names).write.mode("overwrite").parquet(folder.path)
 
     def replace_dates(self, rows: DataFrame, run_dates: Collection[date]) -> None:
         """Replace the snapshots of ``run_dates`` in one write, each by the rows with that ``ds``.
