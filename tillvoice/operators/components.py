@@ -3,19 +3,24 @@
 See Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.operators.joins import lookup_join
 from tillvoice.scratch import materialize
 
+TAIL_EDGES = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, tail_edges: int = TAIL_EDGES) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with a ``component``.
 
     The label is some node of the component. In each pass every node merges into the member of
     its neighbourhood with the smallest hash. The graph is expected to shrink by a constant factor
-    per pass whatever its shape, so long chains take logarithmically many passes.
+    per pass whatever its shape, so long chains take logarithmically many passes. The last passes
+    would have next to nothing to do, so once at most ``tail_edges`` are left, one task merges them.
     """
     graph = materialize(edges.toDF("one", "other").dropna(), "edges")
     merges = []
@@ -23,8 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents = materialize(_choose_parents(graph, seed=len(merges)), "parents")
         merges.append(parents)
         graph = materialize(_contract(graph, parents), "edges")
-        if graph.isEmpty():
+        if (edges_left := graph.count()) <= tail_edges:
             break
+    if edges_left:
+        merges.append(materialize(_merge_tail(graph), "parents"))
 
     labels = merges.pop().toDF("node", "component")
     for parents in reversed(merges):
@@ -50,3 +57,18 @@ def _contract(graph: DataFrame, parents: DataFrame) -> DataFrame:
     ends = ("one_parent", "other_parent")
     merged = graph.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     return merged.where(F.col("one") != F.col("other")).distinct()
+
+
+def _merge_tail(graph: DataFrame) -> DataFrame:
+    def merge(_key: tuple, edges: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks).dictionary_encode()
+        one, other = ends.indices.to_numpy().reshape(2, -1)
+        roots = np.arange(len(ends.dictionary))
+        while not np.array_equal(left := roots[one], right := roots[other]):
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(roots, roots[roots]):
+                roots = roots[roots]
+        return pa.table({"node": ends.dictionary, "parent": ends.dictionary.take(roots)})
+
+    schema = graph.toDF("node", "parent").schema
+    return graph.withColumn("tail", F.lit(True)).groupBy("tail").applyInArrow(merge, schema)
