@@ -54,7 +54,7 @@ class QualityModel(NamedTuple):
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.05, shrinkage: float = 0.3
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05
 ) -> QualityModel:
     """Fit the model on all documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
