@@ -53,11 +53,22 @@ def mine_lexicons(texts: DataFrame, labels: DataFrame, max_terms: int) -> list[L
     lexicons = [
         Lexicon("sure_words", words=tuple(row.term for row in whole if row.precision >= _SURE)),
         Lexicon("likely_words", words=tuple(row.term for row in whole if row.precision < _SURE)),
-        Lexicon("stems", stems=tuple(row.term for row in best if row.is_stem)),
+        Lexicon("stems", stems=_sharpest({row.term: row.evidence for row in best if row.is_stem})),
     ]
     return [lexicon for lexicon in lexicons if lexicon.words or lexicon.stems]
 
 
+def _sharpest(evidence: dict[str, float]) -> tuple[str, ...]:
+    """Leave out a stem that owes all its evidence to a longer one, since it only adds noise."""
+    blunt = {
+        stem[:length]
+        for stem in evidence
+        for length in range(len(stem))
+        if evidence.get(stem[:length], 0) <= evidence[stem]
+    }
+    return tuple(stem for stem in evidence if stem not in blunt)
+
+
 def _without_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The labels of one document per extreme shingle hash, which near copies mostly share.
 

@@ -76,14 +76,26 @@ BUILT_IN_LEXICONS = (
     Lexicon("profanity", tuple(_PROFANITY.split())),
 )
 
-# The voters that a lexicon gives rise to: the hits that each needs, and their share of all words.
-_EACH_LEXICON = {"once": (1, 0.0), "twice": (2, 0.0)}
-_ALL_LEXICONS = _EACH_LEXICON | {"thrice": (3, 0.0), "densely": (2, 0.01)}
+
+class _Bar(NamedTuple):
+    """What it takes for a voter to fire: ``different`` terms, ``hits`` and their ``share``."""
+
+    different: int = 1
+    hits: int = 1
+    share: float = 0.0
+
+
+_EACH_LEXICON = {"one": _Bar(), "two": _Bar(different=2)}
+_ALL_LEXICONS = _EACH_LEXICON | {
+    "three": _Bar(different=3),
+    "repeated": _Bar(different=2, hits=3),
+    "dense": _Bar(different=2, share=0.01),
+}
 
 
 def voter_names(lexicons: Sequence[Lexicon]) -> list[str]:
     """The names of the columns of ``cast_votes``."""
-    names = [f"any_term_{level}" for level in _ALL_LEXICONS]
+    names = [f"terms_{level}" for level in _ALL_LEXICONS]
     names += [f"{lexicon.name}_{level}" for lexicon in lexicons for level in _EACH_LEXICON]
     return names + list(PATTERNS)
 
@@ -96,9 +108,15 @@ def lower_words(texts: pa.Array) -> Words:
 def cast_votes(texts: pa.Array, words: Words, lexicons: Sequence[Lexicon]) -> np.ndarray:
     """One row per text and one column per voter: true for "toxic", false to abstain."""
 
-    def votes(is_term: np.ndarray, levels: dict) -> list[np.ndarray]:
-        hits = np.diff(np.searchsorted(np.flatnonzero(is_term[words.codes]), words.bounds))
-        return [hits >= np.maximum(least, share * words.counts) for least, share in levels.values()]
+    def votes(is_term: np.ndarray, bars: dict[str, _Bar]) -> list[np.ndarray]:
+        found = np.flatnonzero(is_term[words.codes])
+        row, size = np.searchsorted(words.bounds, found, "right") - 1, max(len(is_term), 1)
+        hits = np.bincount(row, minlength=len(texts))
+        terms = np.bincount(np.unique(row * size + words.codes[found]) // size, minlength=len(texts))
+        return [
+            (terms >= bar.different) & (hits >= np.maximum(bar.hits, bar.share * words.counts))
+            for bar in bars.values()
+        ]
 
     any_term, columns = np.zeros(len(words.vocabulary), bool), []
     for lexicon in lexicons:
