@@ -55,19 +55,20 @@ class Candidate(NamedTuple):
 
 
 def secret_candidates(text: str) -> list[Candidate]:
-    """The base matches, and every further candidate that reaches beyond those before it."""
-    candidates = list(_matches(text, _BASE_RULES, span_group=0))
-    taken = bytearray(len(text))
+    """The base matches, and every further candidate that reaches beyond those before it.
 
-    def take(candidate: Candidate) -> None:
-        taken[candidate.start : candidate.end] = b"\1" * (candidate.end - candidate.start)
-
-    for candidate in candidates:
-        take(candidate)
+    Of the open rules that match at one place, the first is the most specific and alone counts.
+    """
+    further = {}
     for candidate in _matches(text, _OPEN_RULES, span_group="value"):
-        if taken.find(0, candidate.start, candidate.end) >= 0:
+        further.setdefault(candidate.start, candidate)
+
+    candidates, taken = [], bytearray(len(text))
+    for candidate in (*_matches(text, _BASE_RULES, span_group=0), *further.values()):
+        kind, start, end, _ = candidate
+        if kind in BASE_KINDS or taken.find(0, start, end) >= 0:
             candidates.append(candidate)
-            take(candidate)
+            taken[start:end] = b"\1" * (end - start)
     return candidates
 
 
