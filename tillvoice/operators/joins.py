@@ -9,7 +9,7 @@ from tillvoice.sizing import fits_broadcast, is_file_scan, shuffle_partitions
 
 # Keys are counted in this many hash groups per shuffle partition. The more there are, the fewer
 # cold keys share a group with a hot one and are copied along with it.
-_GROUPS_PER_PARTITION = 16
+GROUPS_PER_PARTITION = 16
 
 
 def lookup_join(
@@ -52,12 +52,11 @@ def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[Dat
     # Equal numbers of different types hash differently, so both sides hash their common type.
     key_types = rows.select(keys).union(lookup.select(keys)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])
-    group = F.pmod(key_hash, F.lit(partitions * _GROUPS_PER_PARTITION))
-    hot = F.broadcast(_hot_groups(rows, group, partitions))
-    ways = F.coalesce("_ways", F.lit(1))
+    group = F.pmod(key_hash, F.lit(partitions * GROUPS_PER_PARTITION))
+    ways_by_group, ways = salts_needed(rows, group, partitions).scalar(), F.col("_ways")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_group", group).join(hot, "_group", "left")
+        marked = side.withColumn("_ways", ways_by_group[group.cast("int")])
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # A salt must part even identical rows, and be the same when a lost task runs again. A row's
@@ -67,13 +66,22 @@ def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[Dat
     return dealt, salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
-def _hot_groups(rows: DataFrame, group: Column, partitions: int) -> DataFrame:
-    """Groups that fill over half a partition, so fewer than twice ``partitions`` of them."""
-    sizes = rows.groupBy(group.alias("_group")).count()
-    # The list has one entry per hash group, however many keys there are.
+def salts_needed(rows: DataFrame, group: Column, partitions: int) -> DataFrame:
+    """A single array: over how many tasks each hash group must go to fill half a partition at most.
+
+    It has one entry per group, however many keys there are, and fewer than twice ``partitions`` of
+    them exceed 1.
+    """
+    every_group = rows.sparkSession.range(partitions * GROUPS_PER_PARTITION, numPartitions=1)
+    members = every_group.withColumn("n", F.lit(0)).union(rows.select(group, F.lit(1)))
+    sizes = members.groupBy("id").agg(F.sum("n").alias("n"))
     listed = sizes.agg(
-        F.collect_list(F.struct("_group", "count")).alias("sizes"), F.sum("count").alias("total")
+        F.sort_array(F.collect_list(F.struct("id", "n")))["n"].alias("sizes"),
+        F.sum("n").alias("total"),
     )
-    ways = F.ceil(F.col("count") * (2 * partitions) / F.col("total")).cast("int")
-    needed = listed.select(F.inline("sizes"), "total").select("_group", ways.alias("_ways"))
-    return needed.where(F.col("_ways") > 1)
+
+    def ways(size: Column) -> Column:
+        halves = F.ceil(F.try_divide(size * (2 * partitions), "total"))
+        return F.greatest(halves, F.lit(1)).cast("int")
+
+    return listed.select(F.transform("sizes", ways))
