@@ -10,7 +10,14 @@ import pyarrow as pa
 from xxhash import xxh3_128_digest
 
 from tillvoice.llm.ragged import bounds_of, changes, owners, ranges, sums
-from tillvoice.llm.words import WHITE_SPACE, fold_hashes, run_fits, run_hashes, split_words
+from tillvoice.llm.words import (
+    WHITE_SPACE,
+    fold_hashes,
+    hash_strings,
+    list_words,
+    run_fits,
+    run_hashes,
+)
 
 
 class ShingleSets(NamedTuple):
@@ -32,11 +39,11 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """Runs of ``width`` words, with A to Z folded. A text of fewer words is a single shingle."""
-    words = split_words(texts, WHITE_SPACE, lower=True)
-    hashes, counts = words.hashes(), words.counts
-    shingles, wanted = run_hashes(hashes, width), run_fits(words.bounds, width)
+    words, word_bounds = list_words(texts, WHITE_SPACE, lower=True)
+    hashes, counts = hash_strings(words), np.diff(word_bounds)
+    shingles, wanted = run_hashes(hashes, width), run_fits(word_bounds, width)
     for length in range(1, width):
-        starts = words.bounds[:-1][counts == length]
+        starts = word_bounds[:-1][counts == length]
         shingles[starts] = fold_hashes(hashes[starts + step] for step in range(length))
         wanted[starts] = True
 

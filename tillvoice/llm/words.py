@@ -5,16 +5,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 from tillvoice.llm.batches import among, string_array, utf8_bytes
-from tillvoice.llm.ragged import bounds_of
+from tillvoice.llm.ragged import bounds_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # 2**64 divided by the golden ratio, the usual multiplier for spreading bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The shifts and multipliers with which SplitMix64 finishes a number.
+_MIX_STEPS = np.array([(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)], np.uint64)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -31,12 +33,18 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Unlike its code, it is the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
 
 
 def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Words:
     """Words are the longest runs free of the ASCII ``separators``; ``lower`` folds only A to Z."""
+    words, bounds = list_words(texts, separators, lower)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+
+
+def list_words(texts: pa.Array, separators: bytes, lower: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of :func:`split_words` end to end, and the bounds between the texts."""
     data, text_bounds = utf8_bytes(texts)
     inside = ~among(data, separators)
     joined = np.zeros(len(data) + 1, bool)
@@ -46,9 +54,30 @@ def split_words(texts: pa.Array, separators: bytes, lower: bool = False) -> Word
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
 
     letters = data.translate(bytes(range(256)).lower() if lower else None, separators)
-    encoded = string_array(letters, bounds_of(lengths)).dictionary_encode()
-    bounds = np.searchsorted(starts, text_bounds)
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+    return string_array(letters, bounds_of(lengths)), np.searchsorted(starts, text_bounds)
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-empty string: a sum over its blocks of eight bytes."""
+    data, bounds = utf8_bytes(strings)
+    eight_from = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+
+    def block_hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = ends - starts
+        blocks = eight_from[starts] & _FIRST_BYTES[np.minimum(left, 8)]
+        blocks += left.view(np.uint64) * _SPREAD
+        for shift, multiplier in _MIX_STEPS:
+            blocks ^= blocks >> shift
+            blocks *= multiplier
+        return blocks
+
+    hashes = block_hashes(bounds[:-1], bounds[1:])
+    longer = np.flatnonzero(np.diff(bounds) > 8)
+    further = (bounds[longer + 1] - bounds[longer] - 1) // 8
+    owner = np.repeat(longer, further)
+    starts = bounds[owner] + 8 * ranges(1, further)
+    np.add.at(hashes, owner, block_hashes(starts, bounds[owner + 1]))
+    return hashes
 
 
 def fold_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
