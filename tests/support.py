@@ -112,6 +112,19 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuples(rows))
 
 
+def shuffled_scans(rows: DataFrame) -> list[str]:
+    """The file scans in the physical plan that have an exchange above them."""
+    scans, exchanges = [], []
+    for node in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        name = node.lstrip(" :+-")
+        depth = len(node) - len(name)
+        exchanges = [above for above in exchanges if above < depth]
+        if name.startswith("FileScan") and exchanges:
+            scans.append(name)
+        exchanges += [depth] * ("Exchange" in name.partition(" ")[0])
+    return scans
+
+
 def sql_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the input tables as views."""
     database = duckdb.connect()

@@ -9,8 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import assert_equals_sql, tuples
 from tillvoice import cli
-from tillvoice.plans import publish, purchase_load
-from tillvoice.plans.delivery_merge import MetricsStore
+from tillvoice.plans import publish, purchase_load, star_schema
 from tillvoice.queries import customers, deliveries, metrics
 from tillvoice.queries.inputs import Inputs
 from tillvoice.sources.raw_csv import write_csv
@@ -102,20 +101,42 @@ def test_the_refresh_can_score_with_a_word_list(refresh, namespace, awkward_dir)
 
 
 def test_deliveries_and_backfills_build_on_a_refresh(
-    spark, call, refresh, target, awkward_dir, tmp_path
+    spark, call, refresh, namespace, target, awkward_dir, tmp_path
 ):
     refresh("--skip-features")
     store, history = str(tmp_path / "store"), str(tmp_path / "history")
 
     delivered = f"{awkward_dir}/purchase_delivery.parquet"
     call("merge-deliveries", "--compact", input=delivered, store=store, **target)
-    merged = MetricsStore(spark, store).read()
+    purchases, merged = map(namespace.read, (publish.PURCHASE_TABLE, publish.METRICS_VIEW))
+    assert_equals_sql(purchases, awkward_dir, deliveries.PURCHASE_DELIVERY_UPSERT_SQL)
     assert_equals_sql(merged, awkward_dir, deliveries.METRICS_INCREMENTAL_MERGE_SQL)
 
     call("backfill", "2022-03-13", output=history, **target)
     assert tuples(spark.read.parquet(history).select("ds").distinct()) == [(date(2022, 3, 13),)]
 
 
+def test_a_refresh_from_files_can_be_remodelled_and_erased_from(
+    spark, call, namespace, target, tmp_path
+):
+    (tmp_path / "p.csv").write_text("header\n1,A,,2,,3,7,\n2,A,,1,,1,8,\n")
+    (tmp_path / "r.csv").write_text("cid,review_str\n7,fine\n")
+    inputs = {"purchase_input": tmp_path / "p.csv", "review_input": tmp_path / "r.csv"}
+    manifest = call("file-refresh", root=tmp_path, run_date="2023-01-01", **inputs, **target)
+    assert sorted(tuples(manifest["name", "num_rows", "amount"])) == [
+        ("movie_review", 1, None),
+        ("r.csv", 1, None),
+        ("user_behaviour_metrics", 1, 6),
+        ("user_purchase", 2, 7),
+    ]
+
+    spark.sql("SELECT 7L AS customer_id").write.parquet(str(tmp_path / "ids"))
+    folders = {"customers": tmp_path / "ids", "root": tmp_path, "output": tmp_path / "account"}
+    call("erase-customers", **folders, **target)
+    call("build-star-schema", **target)
+    assert tuples(star_schema.read_sales(namespace).select("customer_id")) == [(8,)]
+
+
 def test_a_trained_model_serves_a_stream(spark, call, awkward_dir, tmp_path):
     reviews, votes = (f"{awkward_dir}/{name}.parquet" for name in ("movie_review", "review_label"))
     model, job = str(tmp_path / "model"), str(tmp_path / "job")
@@ -135,7 +156,7 @@ def test_plain_files_land_unchanged_and_a_later_version_replaces_them(call, tmp_
     sent = tmp_path / "out box" / "desk" / "reviews.csv"
     sent.parent.mkdir(parents=True)
     # The second version is not valid UTF-8, on purpose.
-    for changed_at, content in enumerate([b"cid,review_str\r\n", b"1,\xff\xfe"]):
+    for changed_at, content in enumerate([b"", b"1,\xff\xfe" * 999_999, b""]):
         sent.write_bytes(content)
         os.utime(sent, (0, 1_700_000_000 + changed_at / 2))
         call("land-uploads", "--plain-files", input=tmp_path / "out box", output=tmp_path / "raw")

@@ -1,6 +1,7 @@
 """CSV in files and in text columns. The broken lines are made up for the tests."""
 
 import csv
+import gzip
 import random
 from collections import Counter
 from datetime import datetime
@@ -18,11 +19,13 @@ from tillvoice.operators.purchase_lines import check_lines
 from tillvoice.operators.review_files import review_records
 from tillvoice.schemas import RETAIL_CSV, REVIEW_FILE, USER_PURCHASE
 from tillvoice.sources import raw_csv
+from tillvoice.sources.raw_csv import CsvFiles
 from tillvoice.sources.text_files import read_numbered_lines
 
 TROUBLESOME_TEXTS = st.lists(
     st.text('",\r\n\\ \t#\0aé🎬\ufeff\uffff', max_size=6), min_size=40, max_size=80
 )
+MANY_SPLITS = {"spark.sql.files.minPartitionNum": "30", "spark.sql.files.openCostInBytes": "1"}
 few_examples = hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)
 
 
@@ -34,7 +37,7 @@ class TestRawFiles:
         rows = frame(spark, "a string, b string", [(text, text[::-1]) for text in texts])
         raw_csv.write_csv(rows, folder)
         expected = Counter((text or None, text[::-1] or None) for text in texts)
-        assert bag(raw_csv.read_csv(spark, folder, rows.schema)) == expected
+        assert bag(CsvFiles.open(spark, folder).read(rows.schema)) == expected
 
     def test_other_tools_can_read_an_export_and_a_second_replaces_it(self, spark, tmp_path):
         rows = purchase_rows(random.Random(2), 100)
@@ -52,20 +55,27 @@ class TestRawFiles:
         source = tmp_path / "raw zoné" / "r.csv"
         source.parent.mkdir()
         source.write_text("cid,review_str\n1,good\n")
-        reviews = raw_csv.read_reviews(spark, str(source))
+        reviews = CsvFiles.open(spark, str(source)).reviews()
         with pytest.raises(ValueError, match="own source"):
             raw_csv.write_csv(reviews, str(source.parent))
         assert source.exists()
         raw_csv.write_csv(reviews, str(tmp_path / "raw"))
 
+    def test_a_failed_export_leaves_the_last_one(self, spark, tmp_path):
+        raw_csv.write_csv(spark.range(2), str(tmp_path))
+        failing = spark.range(1).where("boolean(raise_error('connection lost'))")
+        with pytest.raises(Exception, match="connection lost"):
+            raw_csv.write_csv(failing, str(tmp_path))
+        assert bag(CsvFiles.open(spark, str(tmp_path)).untyped()) == {("0",): 1, ("1",): 1}
+
     def test_a_damaged_purchase_export_fails_the_scan(self, spark, tmp_path):
         (tmp_path / "p.csv").write_text(",".join(USER_PURCHASE.names) + "\n1,A,x,many,,,,\n")
-        with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-            raw_csv.read_purchases(spark, str(tmp_path)).collect()
+        with pytest.raises(Exception, match="quantity cannot be 'many'"):
+            CsvFiles.open(spark, str(tmp_path)).purchases().collect()
 
     def test_a_bad_author_costs_a_review_only_that_field(self, spark, tmp_path):
         (tmp_path / "r.csv").write_bytes(b'cid,review_str\r\nanon,"a\nb"\r\n\r\n2\r\n3,c,extra')
-        reviews = raw_csv.read_reviews(spark, str(tmp_path))
+        reviews = CsvFiles.open(spark, str(tmp_path)).reviews()
         assert tuples(reviews) == [(None, "a\nb"), (2, None), (3, "c")]
 
     def test_lines_are_numbered_across_the_splits_of_a_file(self, spark, tmp_path):
@@ -84,22 +94,59 @@ class TestRawFiles:
         for name, content in (("huge.csv", rows), ("small.csv", rows[:3])):
             with (tmp_path / name).open("w", newline="", encoding="utf-8") as file:
                 csv.writer(file, lineterminator=ending).writerows([REVIEW_FILE.names, [], *content])
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-            scan = raw_csv.read_csv(spark, str(tmp_path), REVIEW_FILE, split_above=10_000)
-            # Only the small file goes through Spark's parser, which unifies line endings.
-            unsplit = [(n, text and text.replace(ending, "\n")) for n, text in rows[:3]]
-            assert bag(scan) == Counter(rows + unsplit)
+        with settings(spark, MANY_SPLITS):
+            scan = CsvFiles.open(spark, str(tmp_path), split_above=10_000).read(REVIEW_FILE)
+        assert bag(scan) == Counter(rows + rows[:3])
 
     def test_typed_rows_are_the_same_whether_or_not_files_are_split(self, spark, tmp_path):
         rows = frame(spark, USER_PURCHASE, purchase_rows(random.Random(2), 300))
         raw_csv.write_csv(rows, str(tmp_path / "an export"))
-        split = raw_csv.read_csv(spark, str(tmp_path), USER_PURCHASE, split_above=0)
-        assert bag(split) == bag(raw_csv.read_purchases(spark, str(tmp_path)))
+        split = CsvFiles.open(spark, str(tmp_path), split_above=0).purchases()
+        assert bag(split) == bag(CsvFiles.open(spark, str(tmp_path)).purchases())
+
+    def test_compressed_files_and_odd_headers(self, spark, tmp_path):
+        (tmp_path / "a+b c.csv.gz").write_bytes(gzip.compress(b',"X.y", x.Y \n1,2,3\n'))
+        files = CsvFiles.open(spark, str(tmp_path))
+        assert files.untyped().first().asDict() == {"_c0": "1", "x.y": "2", "_c2": "3"}
+        assert files.records.first().file == "a+b c.csv.gz"
+
+
+class TestOneRecordRule:
+    """Small files, split files and text columns give the same records."""
+
+    FILES = {
+        "cid,review_str\r\n1,a\n2,b\n3,c\r\n": [(1, "a"), (2, "b"), (3, "c")],
+        "cid,review_str\n1,a\r\n2,\r\n\r\n": [(1, "a"), (2, None)],
+        'cid,review_str\r\n1,"a\r\n\r\nb"\r\n\n2,c\rd': [(1, "a\r\n\r\nb"), (2, "c\rd")],
+        'cid,review_str\n1,a 9" tray\n2,"b,\n""c"""\n': [(1, 'a 9" tray'), (2, 'b,\n"c"')],
+        'cid,review_str\n1,"never closed\n2,b\n': [(1, '"never closed'), (2, "b")],
+        '\ufeff\n"a\nnote",review_str,cid\nx,y,4\n': [(4, "y")],
+        "cid,review_str": [],
+        "": [],
+    }
 
-    def test_a_stray_quote_fails_a_split_scan(self, spark, tmp_path):
-        (tmp_path / "r.csv").write_text('cid,review_str\n1,a 9" tray\n2,b\n')
-        with pytest.raises(Exception, match="broken quoting in .*r.csv: 1,a 9"):
-            raw_csv.read_csv(spark, str(tmp_path), REVIEW_FILE, split_above=0).collect()
+    @staticmethod
+    def read_three_ways(spark, folder, texts: list[str]) -> list[Counter]:
+        for number, text in enumerate(texts):
+            (folder / str(number)).write_bytes(text.encode())
+        named = [(str(number), text) for number, text in enumerate(texts)]
+        column = frame(spark, "file string, csv_text string", named)
+        whole = CsvFiles.open(spark, str(folder))
+        with settings(spark, MANY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            split = CsvFiles.open(spark, str(folder), split_above=0)
+        assert (whole.headers, whole.num_records) == (split.headers, split.num_records)
+        from_files = [files.reviews(keep=["file"]) for files in (whole, split)]
+        return [bag(rows) for rows in (review_records(column), *from_files)]
+
+    def test_worked_files(self, spark, tmp_path):
+        expected = Counter((str(n), *r) for n, rows in enumerate(self.FILES.values()) for r in rows)
+        assert self.read_three_ways(spark, tmp_path, list(self.FILES)) == [expected] * 3
+
+    def test_any_quoting_however_broken(self, spark, tmp_path, either_plan):
+        rng = random.Random(4)
+        texts = ["cid,review_str\n" + "".join(rng.choices('"",,\n\n\r1a', k=900)) for _ in range(9)]
+        column, whole, split = self.read_three_ways(spark, tmp_path, texts)
+        assert column == whole == split and column.total() > 500
 
 
 class TestReviewFiles:
@@ -182,6 +229,9 @@ def test_one_odd_value_decides_a_columns_kind(spark):
         "codes": (["1", "2", "0702D"], "string", "string"),
         "times": ([noon, "2022-01-01T10:00:00.5", None], "timestamp", "timestamp_ntz"),
         "time_or_number": ([noon, "3", None], "string", "string"),
+        "wide": (["1", "9" * 20, None], "integer", "decimal(38,0)"),
+        "too_wide": (["1", "9" * 39, None], "integer", "string"),
+        "days": (["2022-02-28", None, None], "string", "date"),
         "unfilled": ([None, None, None], "string", "string"),
     }
     schema = ", ".join(f"`{name}` string" for name in columns)

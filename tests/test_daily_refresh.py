@@ -3,13 +3,17 @@
 import logging
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tests.support import bag, line, purchases_of, reviews_of, tuples
+from tests.support import bag, frame, line, purchases_of, reviews_of, tuples
+from tillvoice.operators.sentiment import score_by_lexicon
 from tillvoice.plans import publish
 from tillvoice.plans.clean_zone import CleanZone
 from tillvoice.plans.daily_refresh import DailyRefresh, RefreshStopped
+from tillvoice.plans.review_sources import ReviewFiles, ReviewTable
+from tillvoice.schemas import SENTIMENT_TERM
 from tillvoice.sources.warehouse import scratch_namespace
 
 PUBLISHED = [
@@ -27,7 +31,7 @@ def refresh(spark, tmp_path):
     purchases = purchases_of(spark, [line(1, 3, detail='a,"b"\n\\')] * 2 + [line(2, 7), line(None)])
     reviews = reviews_of(spark, ['"Fine",\r\nreally', "", " ", None], [1, 1, 2, None])
     namespace = scratch_namespace(spark)
-    return DailyRefresh(purchases, reviews, str(tmp_path), namespace, date(2023, 1, 1))
+    return DailyRefresh(purchases, ReviewTable(reviews), str(tmp_path), namespace, date(2023, 1, 1))
 
 
 def stop_between_the_table_writes(refresh: DailyRefresh) -> None:
@@ -65,6 +69,45 @@ def test_a_stopped_run_is_not_resumed_once_another_date_has_used_the_raw_zone(sp
     assert shown_metrics(refresh) == EXPECTED_METRICS
 
 
+def test_a_stopped_run_is_resumed_only_with_the_same_scorer_and_inputs(spark, refresh, tmp_path):
+    def with_weight(weight: int | None = None) -> DailyRefresh:
+        path = str(tmp_path / "word list")
+        if weight:
+            frame(spark, SENTIMENT_TERM, [("really", weight)]).write.mode("overwrite").parquet(path)
+        return replace(refresh, scorer=partial(score_by_lexicon, lexicon=spark.read.parquet(path)))
+
+    def first_open_step(run: DailyRefresh) -> str:
+        with pytest.raises(RefreshStopped) as stop:
+            run.run(stop_before=lambda step: True)
+        return str(stop.value).split()[2]
+
+    stop_between_the_table_writes(with_weight(1))
+    assert first_open_step(with_weight()) == "publish_purchases"
+    assert with_weight(-1).run()[0] == "export_purchases"
+    assert shown_metrics(refresh) == [(1, 12, 0, 4), (2, 7, 0, 1)]
+
+    stop_between_the_table_writes(refresh)
+    mended = replace(refresh, purchases=purchases_of(spark, [line(1)] * 4))
+    assert first_open_step(mended) == "export_purchases"
+
+
+def test_raw_review_files_equal_their_sources_and_withdrawn_ones_stop_counting(
+    spark, refresh, tmp_path
+):
+    inbox, raw = tmp_path / "inbox", tmp_path / "raw" / publish.REVIEW_TABLE
+    inbox.mkdir()
+    # A bad id, an extra field and mixed line endings, all on purpose.
+    sent = {"a.csv": b"cid,review_str\r\nanon,x\n1,y,extra", "b.csv": b"cid,review_str\n2,z\n"}
+    for name, content in sent.items():
+        (inbox / name).write_bytes(content)
+    replace(refresh, reviews=ReviewFiles(spark, str(inbox))).run()
+    assert {path.name: path.read_bytes() for path in raw.glob("*.csv")} == sent
+    assert shown_metrics(refresh) == [(1, 6, 2, 2), (2, 7, 1, 1)]
+
+    replace(refresh, reviews=ReviewFiles(spark, str(inbox / "b.csv"))).run()
+    assert shown_metrics(refresh) == [(2, 7, 1, 1)]
+
+
 def test_snapshots_keep_each_run_date(spark, refresh):
     replace(refresh, keep_snapshots=True).run()
     purchases = purchases_of(spark, [line(2, 1)])
@@ -82,4 +125,4 @@ def test_publishing_logs_the_count_and_five_rows(spark, caplog):
     with caplog.at_level(logging.INFO, "tillvoice"):
         publish.publish_purchases(purchases_of(spark, [line()] * 9), scratch_namespace(spark))
     assert caplog.text.count("input of user_purchase") == 5
-    assert "published 9 rows" in caplog.text
+    assert "read 9 records" in caplog.text and "published 9 rows" in caplog.text

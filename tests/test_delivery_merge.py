@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from tests.support import Interrupted, bag, fail_once, frame, line, purchases_of, tuples
-from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
+from tillvoice.plans import publish
+from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore, merge_deliveries
 from tillvoice.schemas import PURCHASE_DELIVERY, SCORED_REVIEW
+from tillvoice.sources.warehouse import Namespace
 
 INITIAL = [
     line(1, 1, invoice="a"),
@@ -77,3 +79,24 @@ def test_a_merge_writes_only_the_affected_customers(spark, metrics_store, tmp_pa
     metrics_store.merge(deliveries(spark, [3]))
     (changes,) = tmp_path.glob("metrics/*-changes")
     assert tuples(spark.read.parquet(str(changes)).select("customer_id")) == [(1,)]
+
+
+def test_merges_reach_the_reports_across_sessions_until_a_refresh(spark, tmp_path, either_plan):
+    def session(name: str) -> Namespace:
+        return Namespace(spark, "spark_catalog", tmp_path.name + name).create(str(tmp_path / "db"))
+
+    def top_spend_after(days: list[int], namespace: Namespace) -> list[tuple]:
+        merge_deliveries(deliveries(spark, days), str(tmp_path / "store"), namespace)
+        return tuples(namespace.read(publish.TOP_SPEND_VIEW))
+
+    first = session("first")
+    first.overwrite(publish.REVIEW_TABLE, frame(spark, SCORED_REVIEW, [(1, True), (3, True)]))
+    first.overwrite(publish.PURCHASE_TABLE, purchases_of(spark, INITIAL))
+    assert top_spend_after([1], first) == [(1, 56)]
+
+    second = session("second")
+    assert top_spend_after([2, 3], second) == [(1, 172), (3, 128)]
+    assert second.read(publish.PURCHASE_TABLE).count() == 7
+
+    second.overwrite(publish.PURCHASE_TABLE, purchases_of(spark, [line(3, 5, invoice="z")]))
+    assert top_spend_after([3], second) == [(1, 100), (3, 5)]

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from tests.support import bag, frame, tuples
+from tests.support import LARGE_INPUT_SETTINGS, bag, frame, settings, shuffled_scans, tuples
 from tillvoice.schemas import REVIEW_UPLOAD, layout
 from tillvoice.scratch import materialize, scratch_folder
 from tillvoice.sources.keyed_table import KeyedTable
 from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.snapshots import DatedDataset
-from tillvoice.sources.warehouse import Namespace
+from tillvoice.sources.warehouse import Namespace, scratch_namespace
 
 PAIRS = layout(k=StringType(), v=IntegerType())
 
@@ -43,6 +44,31 @@ class TestKeyedTable:
             assert bag(found) == {row: n for row, n in current.items() if row[0] in (None, "a")}
         assert table.superseded_folders()
 
+    def test_small_changes_are_merged_without_rewriting_the_snapshot(self, spark, table, tmp_path):
+        table.overwrite(spark.range(20_000).selectExpr("md5(string(id)) AS k", "id AS v"))
+        first = table.read().first().k
+        table.upsert(frame(spark, PAIRS, [(first, 0)]), remove_if=F.lit(True))
+        for value in range(5):
+            table.upsert(frame(spark, PAIRS, [("a", value)]))
+        assert len(list(tmp_path.glob("*-snapshot"))) == 1 and list(tmp_path.glob("*-merged"))
+        assert tuples(table.read().where(F.col("k").isin("a", first))) == [("a", 4)]
+
+    def test_a_large_snapshot_is_spread_evenly_and_never_shuffled(self, spark, table):
+        key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'hot' ELSE md5(string(id)) END AS k"
+        namespace, asked = scratch_namespace(spark), frame(spark, PAIRS, [(None, 0), ("hot", 0)])
+        with settings(spark, LARGE_INPUT_SETTINGS | {"spark.sql.shuffle.partitions": "32"}):
+            table.overwrite(spark.range(30_000).selectExpr(key, "id AS v"))
+        sizes = table.read().groupBy(F.input_file_name()).count()
+        assert max(size for _, size in tuples(sizes)) < 3_500
+
+        table.upsert(frame(spark, PAIRS, [("hot", -1)]))
+        with settings(spark, LARGE_INPUT_SETTINGS):
+            table.publish(namespace, "t", PAIRS.names)
+            reads = [table.read(), namespace.read("t"), table.find(asked)]
+            assert [rows.count() for rows in reads] == [20_001, 20_001, 10_001]
+            for scans in map(shuffled_scans, reads):
+                assert scans and not [scan for scan in scans if "tillvoice_snapshot" in scan]
+
     def test_a_filter_does_not_bring_back_replaced_rows(self, spark, table):
         table.overwrite(frame(spark, PAIRS, [("a", 1), ("b", 1)]))
         table.upsert(frame(spark, PAIRS, [("a", 2)]))
@@ -109,11 +135,17 @@ class TestRawZone:
         uploads = [(n, key, self.EARLY, f"é {key}\r\n") for n, key in enumerate(keys)]
         zone = RawZone(spark, str(tmp_path / "raw zone"))
         zone.land(frame(spark, REVIEW_UPLOAD, uploads))
-        held = dict(tuples(zone.read()["object_key", "content"]))
-        assert held == {key: text.encode() for _, key, _, text in uploads}
-        assert (tmp_path / "raw zone" / keys[0]).read_bytes() == held[keys[0]]
+        held = dict(tuples(zone.inventory()["object_key", "sha256"]))
+        assert held == {key: sha256(text.encode()).hexdigest() for _, key, _, text in uploads}
+        assert (tmp_path / "raw zone" / keys[0]).read_bytes() == uploads[0][3].encode()
         assert [path.name for path in tmp_path.iterdir()] == ["raw zone"]
 
+    def test_files_with_encoded_names_are_read_as_csv(self, spark, tmp_path):
+        keys = ["a b", "a+b", "%2E", "é/_x.csv", "", "n" * 300]
+        zone = RawZone(spark, str(tmp_path / "raw zoné+1"))
+        zone.land(frame(spark, REVIEW_UPLOAD, [(0, key, self.EARLY, "name\n1") for key in keys]))
+        assert zone.open_csv().num_records == len(keys)
+
     @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
     def test_the_newest_upload_wins_in_any_order(self, spark, tmp_path, order):
         uploads = [
@@ -123,7 +155,8 @@ class TestRawZone:
         ]
         for index in order:
             RawZone(spark, str(tmp_path)).land(frame(spark, REVIEW_UPLOAD, [uploads[index]]))
-        assert tuples(RawZone(spark, str(tmp_path)).read()["upload_id", "content"]) == [(2, b"")]
+        held = RawZone(spark, str(tmp_path)).inventory()
+        assert tuples(held["upload_id", "size_bytes"]) == [(2, 0)]
 
 
 def test_a_view_follows_its_table_in_any_format(spark, tmp_path):
@@ -134,7 +167,7 @@ def test_a_view_follows_its_table_in_any_format(spark, tmp_path):
     assert tuples(namespace.read("v")) == [("a", 1)]
     namespace.overwrite("t", frame(spark, PAIRS, [("b", 2)]))
     assert tuples(namespace.read("v")) == [("b", 2)]
-    assert list(tmp_path.glob("it's here/t/*.orc"))
+    assert list(tmp_path.glob("it's here/t/*/*.orc"))
 
 
 def test_tables_of_an_earlier_session_are_found_and_can_be_replaced(spark, tmp_path):

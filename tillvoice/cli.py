@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice import queries
 from tillvoice.models import sentiment
@@ -20,23 +20,30 @@ from tillvoice.operators.sentiment import (
 )
 from tillvoice.plans import extract, publish, purchase_load
 from tillvoice.plans.backfill import backfill_metrics
+from tillvoice.plans.buyer_sketches import BuyerSketches
+from tillvoice.plans.clean_zone import CleanZone
 from tillvoice.plans.daily_refresh import DailyRefresh
-from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
+from tillvoice.plans.delivery_merge import merge_deliveries
+from tillvoice.plans.erasure import erase_customers
+from tillvoice.plans.file_refresh import refresh_from_files
+from tillvoice.plans.review_sources import ReviewFiles
+from tillvoice.plans.star_schema import build_star_schema
 from tillvoice.schemas import BEHAVIOUR_METRICS
 from tillvoice.session import build_session
 from tillvoice.sources.database import Connection
-from tillvoice.sources.raw_csv import read_reviews, read_untyped_csv
-from tillvoice.sources.raw_zone import RawZone, files_as_uploads
+from tillvoice.sources.raw_csv import CsvFiles
+from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.snapshots import DatedDataset
 from tillvoice.sources.tables import stream_table
 from tillvoice.sources.text_files import read_numbered_lines
-from tillvoice.sources.warehouse import Namespace
+from tillvoice.sources.warehouse import Connector, Namespace
 from tillvoice.streaming.metrics import LiveMetrics
 from tillvoice.streaming.purchases import CustomerVisits, HourlyRevenue, PurchaseIngest
 from tillvoice.streaming.reviews import ModelScoring, UploadScoring
 
-# Session settings that begin like this become JDBC properties, which keeps passwords out of argv.
+# Session settings that begin like this go to a database or a connector. Passwords stay out of argv.
 JDBC_SETTING_PREFIX = "spark.tillvoice.jdbc."
+CONNECTOR_SETTING_PREFIX = "spark.tillvoice.connector."
 
 # Each streaming job with the input tables that it follows.
 _STREAMS = {
@@ -78,16 +85,16 @@ def _extract_purchases(spark: SparkSession, options: Options) -> None:
 
 def _land_uploads(spark: SparkSession, options: Options) -> None:
     """Store the newest upload of each key in the raw zone."""
+    zone = RawZone(spark, options.output)
     if options.plain_files:
-        uploads = files_as_uploads(spark, options.input)
+        zone.land_files(options.input)
     else:
-        uploads = spark.read.parquet(options.input)
-    RawZone(spark, options.output).land(uploads)
+        zone.land(spark.read.parquet(options.input))
 
 
 def _publish_csv(spark: SparkSession, options: Options) -> None:
     """Publish CSV files that have no declared schema, with types inferred from all their values."""
-    rows = with_inferred_types(read_untyped_csv(spark, options.input))
+    rows = with_inferred_types(CsvFiles.open(spark, options.input).untyped())
     _namespace(spark, options).overwrite(options.table, rows)
 
 
@@ -98,6 +105,19 @@ def _process_inputs(spark: SparkSession, options: Options) -> list[publish.Publi
     )
 
 
+def _publish_outside(spark: SparkSession, options: Options) -> list[publish.Publication]:
+    """Like process-inputs, but to an outside warehouse through a Spark connector."""
+    shared = _settings(spark, CONNECTOR_SETTING_PREFIX) | dict(options.option)
+    own = {
+        publish.REVIEW_TABLE: dict(options.review_option),
+        publish.PURCHASE_TABLE: dict(options.purchase_option),
+    }
+    target = Connector(spark, options.connector, shared, own)
+    return publish.process_inputs(
+        options.review_input, options.purchase_input, target, options.run_id
+    )
+
+
 def _daily_refresh(spark: SparkSession, options: Options) -> list[str]:
     """Run or resume the whole daily job."""
     if options.jdbc_url:
@@ -106,29 +126,60 @@ def _daily_refresh(spark: SparkSession, options: Options) -> list[str]:
         purchases = spark.read.parquet(options.purchases)
     refresh = DailyRefresh(
         purchases,
-        read_reviews(spark, options.review_input),
+        ReviewFiles(spark, options.review_input),
         options.root,
         _namespace(spark, options),
         options.run_date,
         _scorer(spark, options),
         options.keep_snapshots,
+        options.jdbc_url,
     )
     return refresh.run(resume=not options.from_scratch)
 
 
+def _file_refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the daily job from purchase and review files as received, and store a manifest."""
+    lines = read_numbered_lines(spark, options.purchase_input)
+    reviews, namespace = ReviewFiles(spark, options.review_input), _namespace(spark, options)
+    return refresh_from_files(lines, reviews, options.root, namespace, options.run_date)
+
+
+def _build_reports(spark: SparkSession, options: Options) -> None:
+    """Build the metrics and their four views from the tables that are already published."""
+    publish.build_reports(_namespace(spark, options))
+
+
+def _build_star_schema(spark: SparkSession, options: Options) -> None:
+    """Build a sales fact table with product and customer dimensions from the published tables."""
+    namespace = _namespace(spark, options)
+    purchases, reviews = map(namespace.read, (publish.PURCHASE_TABLE, publish.REVIEW_TABLE))
+    build_star_schema(purchases, reviews, namespace)
+
+
 def _merge_deliveries(spark: SparkSession, options: Options) -> None:
-    """Apply deliveries to stored purchases and metrics, which start from the published tables."""
-    namespace, deliveries = _namespace(spark, options), spark.read.parquet(options.input)
-    purchases, metrics = PurchaseStore(spark, options.store), MetricsStore(spark, options.store)
-    if not purchases.table.exists():
-        purchases.load(namespace.read(publish.PURCHASE_TABLE))
-    if not metrics.table.exists():
-        metrics.load(namespace.read(publish.PURCHASE_TABLE), namespace.read(publish.REVIEW_TABLE))
-    purchases.merge(deliveries)
-    metrics.merge(deliveries)
-    if options.compact:
-        purchases.table.compact()
-        metrics.table.compact()
+    """Apply deliveries to the published purchases, metrics and reports."""
+    deliveries = spark.read.parquet(options.input)
+    merge_deliveries(deliveries, options.store, _namespace(spark, options), options.compact)
+
+
+def _erase_customers(spark: SparkSession, options: Options) -> None:
+    """Erase customers from the published tables and dated copies, and store an account of it."""
+    copies = {}
+    if options.root:
+        zone = CleanZone(spark, options.root)
+        copies |= {"clean purchases": zone.purchases, "clean reviews": zone.reviews}
+    if options.history:
+        copies["metrics history"] = DatedDataset(spark, options.history, BEHAVIOUR_METRICS)
+    customers = spark.read.parquet(options.customers)
+    account = erase_customers(customers, _namespace(spark, options), copies)
+    account.write.mode("append").parquet(options.output)
+
+
+def _sketch_buyers(spark: SparkSession, options: Options) -> None:
+    """Store one sketch of buyers per day, and show the distinct buyers by month and overall."""
+    sketches = BuyerSketches(spark, options.output)
+    sketches.update(spark.read.parquet(options.purchases), options.days)
+    sketches.active_customers().where("grain != 'day'").orderBy("period_start").show(240)
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -167,16 +218,17 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _namespace(spark: SparkSession, options: Options) -> Namespace:
-    return Namespace(spark, options.catalog, options.database, options.table_format).create()
+    writing = options.table_format, dict(options.option)
+    return Namespace(spark, options.catalog, options.database, *writing).create()
 
 
 def _connection(spark: SparkSession, options: Options) -> Connection:
-    properties = {
-        name.removeprefix(JDBC_SETTING_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(JDBC_SETTING_PREFIX)
-    }
-    return Connection(options.jdbc_url, properties, options.readers)
+    return Connection(options.jdbc_url, _settings(spark, JDBC_SETTING_PREFIX), options.readers)
+
+
+def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
 
 
 def _scorer(spark: SparkSession, options: Options) -> Scorer:
@@ -194,11 +246,24 @@ def _filled(text: str) -> str:
     return text
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise ArgumentTypeError("must be NAME=VALUE")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillvoice", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     target = {"catalog": "catalog of the tables", "database": "database of the tables"}
 
+    raw_inputs = {"review_input": "review CSV files", "purchase_input": "purchase CSV files"}
+
+    def writer_option(sub: ArgumentParser, flag: str, text: str) -> None:
+        repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
+        sub.add_argument(flag, type=_assignment, help=f"{text}; may be repeated", **repeatable)
+
     def command(name: str, handler: Callable, **required: str) -> ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
@@ -207,6 +272,7 @@ def _parser() -> ArgumentParser:
             sub.add_argument(flag, required=True, type=_filled, help=text)
         if "catalog" in required:
             sub.add_argument("--table-format", default="parquet", help="format of written tables")
+            writer_option(sub, "--option", "option for the writer of the tables")
         return sub
 
     def database_options(sub: ArgumentParser) -> None:
@@ -223,14 +289,17 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--plain-files", action="store_true", help="land the input's files themselves")
 
     command("publish-csv", _publish_csv, input="CSV files", **target, table="table to replace")
-    command(
-        "process-inputs",
-        _process_inputs,
-        review_input="review CSV files",
-        purchase_input="purchase CSV files",
-        **target,
-        run_id="label of the run in the log",
-    )
+    run_id = {"run_id": "label of the run in the log"}
+    command("process-inputs", _process_inputs, **raw_inputs, **target, **run_id)
+    sub = command("publish-outside", _publish_outside, **raw_inputs, connector="format", **run_id)
+    writer_option(sub, "--option", "option for both tables")
+    writer_option(sub, "--review-option", "option that says where the reviews go")
+    writer_option(sub, "--purchase-option", "option that says where the purchases go")
+    command("build-reports", _build_reports, **target)
+    command("build-star-schema", _build_star_schema, **target)
+
+    sub = command("file-refresh", _file_refresh, **raw_inputs, root="zones", **target)
+    sub.add_argument("--run-date", required=True, type=date.fromisoformat)
 
     sub = command(
         "daily-refresh", _daily_refresh, review_input="review CSV files", root="zones", **target
@@ -252,6 +321,15 @@ def _parser() -> ArgumentParser:
     )
     sub.add_argument("--compact", action="store_true", help="fold the changes into new snapshots")
 
+    sub = command(
+        "erase-customers", _erase_customers, customers="Parquet ids", output="accounts", **target
+    )
+    sub.add_argument("--root", help="zones of the daily job, to erase from its snapshots too")
+    sub.add_argument("--history", help="folder of backfilled metrics, to erase from them too")
+
+    sub = command("sketch-buyers", _sketch_buyers, purchases="Parquet purchases", output="folder")
+    sub.add_argument("days", nargs="*", type=date.fromisoformat, help="by default, all days")
+
     sub = command("backfill", _backfill, output="folder of the snapshots", **target)
     sub.add_argument("run_dates", nargs="+", type=date.fromisoformat, metavar="RUN_DATE")
     command(

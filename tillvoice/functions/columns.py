@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """A column by its literal name; header names may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add costly columns that will be filtered on, so that each is computed once per row.
 

@@ -1,4 +1,8 @@
-"""Reading CSV that is held in a text column, and strict conversions of its fields.
+"""The rule by which CSV text is cut into records and fields, and strict conversions of fields.
+
+A record ends at an LF or CRLF outside quotes, and the two may be mixed in one file. A quote opens a
+field only at the field's start, and only if it is closed again; any other is an ordinary character,
+like the inch mark in ``9" tray``. Within quotes a quote is doubled and line breaks are kept.
 
 Every repetition in these patterns is possessive, so matching takes linear time and constant
 stack however long a field is.
@@ -8,18 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, TimestampNTZType
 
-# Options that make Spark's CSV parser read a doubled quote as a quote. Without the second one, it
-# takes the NUL character for an escape and drops it.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_WITHIN_QUOTES}"'
 _STRICT_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_LENIENT_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -27,9 +28,39 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether every quote of a record encloses a field or is doubled inside one."""
-    return ~record.contains('"') | matches(record, rf"{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+")
+def split_document(document: Column) -> Column:
+    """The records of a whole file, its header first, without a byte order mark."""
+    is_marked = document.startswith("\ufeff")
+    return split_records(F.when(is_marked, F.substr(document, F.lit(2))).otherwise(document))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text that starts with one, without their endings and without empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def ends_in_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line."""
+    opened = F.concat(F.lit('"'), line) if starts_inside else line
+    is_open = matches(opened, rf'(?:[^"]++|(?<![^,]){_QUOTED}|(?<=[^,])")*+"{_WITHIN_QUOTES}')
+    return F.when(line.contains('"'), is_open).otherwise(starts_inside)
+
+
+def split_record(record: Column) -> Column:
+    """The fields of a record, still quoted."""
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
+
+
+def header_names(record: Column) -> Column:
+    """A header's names, trimmed and in lower case. A blank or repeated one becomes ``_c<n>``."""
+    names = F.transform(split_record(record), lambda field: F.lower(F.trim(unquote(field))))
+
+    def usable(name: Column, place: Column) -> Column:
+        is_new = (name != "") & (F.array_position(names, name) == place + 1)
+        return F.when(is_new, name).otherwise(F.format_string("_c%d", place))
+
+    return F.transform(names, usable)
 
 
 def split_line(line: Column, num_fields: int) -> Column:
@@ -40,19 +71,10 @@ def split_line(line: Column, num_fields: int) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of a field from :func:`split_line`; null if it is empty, quoted or not."""
+    """The value of a field; null if it is empty, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
-
-
-def data_records(document: Column) -> Column:
-    """The records of a whole CSV file, without its header and its empty lines.
-
-    A record ends at an LF or CRLF outside quotes. The two may be mixed in one file, and line
-    breaks inside quotes are kept as they are.
-    """
-    records = F.array_remove(F.regexp_extract_all(document, F.lit(_RECORD), 1), "")
-    return F.slice(records, 2, F.size(records))
+    is_quoted = field.startswith('"') & matches(field, _QUOTED)
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
 
 
 def parse_strictly(text: Column, kind: DataType) -> Column:

@@ -30,8 +30,9 @@ def with_invoice_key(lines: DataFrame) -> DataFrame:
 
 
 def as_initial_load(purchases: DataFrame) -> DataFrame:
-    """Add a null ``ds``, which is older than every delivery."""
-    return purchases.withColumn("ds", F.lit(None).cast("date"))
+    """Add a null ``ds``, which is older than every delivery, unless the lines have one already."""
+    ds = F.col("ds") if "ds" in purchases.columns else F.lit(None)
+    return purchases.withColumn("ds", ds.cast("date"))
 
 
 def latest_deliveries(deliveries: DataFrame, stored: DataFrame | None = None) -> DataFrame:

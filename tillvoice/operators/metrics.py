@@ -81,10 +81,15 @@ def reviewed_lines(purchases: DataFrame, scored_reviews: DataFrame) -> DataFrame
     lines = identified(purchases).select(
         "invoice_number", "stock_code", "customer_id", line_amount().alias("line_amount")
     )
-    return lookup_join(lines, review_totals(scored_reviews), ["customer_id"]).select(
+    return with_review_counts(lines, scored_reviews, how="inner")
+
+
+def with_review_counts(lines: DataFrame, scored_reviews: DataFrame, how: str = "left") -> DataFrame:
+    """Add the ``num_reviews`` and ``num_positive_reviews`` of each line's customer; 0 if none."""
+    return lookup_join(lines, review_totals(scored_reviews), ["customer_id"], how).select(
         *lines.columns,
-        F.col("reviews").alias("num_reviews"),
-        F.col("positives").alias("num_positive_reviews"),
+        F.zeroifnull("reviews").alias("num_reviews"),
+        F.zeroifnull("positives").alias("num_positive_reviews"),
     )
 
 

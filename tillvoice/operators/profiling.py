@@ -1,22 +1,19 @@
 """Describing a table's columns, each in a single scan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillvoice.functions.columns import with_empty_groups
+from tillvoice.functions.columns import named, with_empty_groups
 from tillvoice.functions.csv_text import CLOCK_TIME, DECIMAL, INTEGER, matches
 from tillvoice.functions.money import line_amount, money_sum_or_zero
 from tillvoice.functions.statistics import sum_or_zero
 
 # Each value is given the set of kinds it could belong to; a column's set is their intersection.
 _KIND_BITS = {"integer": 1, "number": 2, "timestamp": 4}
-_KIND_TYPES = {
-    "integer": "long",
-    "number": "double",
-    "timestamp": "timestamp_ntz",
-    "string": "string",
-}
+_DATE_BIT, _LONG_BIT, _DECIMAL_BIT = 8, 16, 32
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -52,6 +49,21 @@ def control_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def customer_control_totals(purchases: DataFrame, scored_reviews: DataFrame) -> DataFrame:
+    """Such totals over both published tables, per customer found in either; guests form one row."""
+    reviews = scored_reviews.select(F.col("cid").alias("customer_id"), "positive_review")
+    lines = purchases.withColumn("is_line", F.lit(True))
+    rows = lines.unionByName(reviews, allowMissingColumns=True)
+    return rows.groupBy("customer_id").agg(
+        F.count("is_line").alias("num_lines"),
+        money_sum_or_zero(line_amount()).alias("amount"),
+        sum_or_zero(F.length("detail")).alias("detail_chars"),
+        F.max("invoice_date").alias("last_purchase"),
+        F.count_if(F.col("is_line").isNull()).alias("num_reviews"),
+        F.count_if("positive_review").alias("num_positive_reviews"),
+    )
+
+
 def infer_kinds(texts: DataFrame) -> DataFrame:
     """The narrowest kind that fits every non-null value of each text column.
 
@@ -71,32 +83,47 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Cast each text column to the type of its kind, for files that come without a schema."""
-    kinds = dict(infer_kinds(texts).select("column_name", "kind").collect())
-    return texts.select([_column(name).cast(_KIND_TYPES[kinds[name]]) for name in texts.columns])
+def with_inferred_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast the text ``columns``, by default all, to the narrowest type that holds their values."""
+    columns = rows.columns if columns is None else columns
+    if not columns:
+        return rows
+    value = F.col("value")
+    fits_long = F.when(value.try_cast("long").isNotNull(), _LONG_BIT | _DECIMAL_BIT)
+    width = fits_long.when(F.length(value) <= 38, _DECIMAL_BIT).otherwise(0)
+    cells = _cells(rows.select([named(name) for name in columns]))
+    bits = cells.groupBy("column_name").agg(F.bit_and(_possible_kinds(value) + width)).collect()
+    return rows.withColumns({name: named(name).cast(_type_of(shared)) for name, shared in bits})
+
+
+def _type_of(bits: int | None) -> str:
+    """Whole numbers too long for any exact type are codes, which a double would damage."""
+    bits = bits or 0
+    if bits & _KIND_BITS["integer"]:
+        types = {_LONG_BIT: "long", _DECIMAL_BIT: "decimal(38, 0)"}
+    else:
+        types = {_KIND_BITS["number"]: "double", _KIND_BITS["timestamp"]: "timestamp_ntz"}
+        types[_DATE_BIT] = "date"
+    return next((name for bit, name in types.items() if bits & bit), "string")
 
 
 def _cells(table: DataFrame) -> DataFrame:
     """One row of ``column_name`` and ``value``, as text, per cell of the table."""
-    as_text = [_column(name).cast("string").alias(name) for name in table.columns]
+    as_text = [named(name).cast("string").alias(name) for name in table.columns]
     return table.unpivot([], as_text, "column_name", "value")
 
 
 def _possible_kinds(text: Column) -> Column:
     is_time = matches(text, CLOCK_TIME.replace(" ", "[ T]") + r"(?:\.[0-9]++)?")
+    is_day = matches(text, CLOCK_TIME.partition(" ")[0])
     return (
         F.when(matches(text, INTEGER), _KIND_BITS["integer"] | _KIND_BITS["number"])
         .when(matches(text, f"{DECIMAL}(?:[eE]{INTEGER})?"), _KIND_BITS["number"])
         .when(is_time & text.try_cast("timestamp_ntz").isNotNull(), _KIND_BITS["timestamp"])
+        .when(is_day & text.try_cast("date").isNotNull(), _DATE_BIT)
         .when(text.isNotNull(), 0)
     )
 
 
-def _column(name: str) -> Column:
-    """A column by its literal name; header names may hold dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _max_or_zero(values: Column) -> Column:
     return F.coalesce(F.max(values), F.lit(0))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillvoice.functions.csv_text import DOUBLED_QUOTES, data_records, parse_strictly
+from tillvoice.functions.csv_text import parse_strictly
+from tillvoice.operators.csv_records import bind_fields, document_records
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.schemas import REVIEW_FILE
 
@@ -21,13 +22,12 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 def review_records(files: DataFrame) -> DataFrame:
     """One row per record of each file's ``csv_text``, beside the file's other columns.
 
-    Missing and empty fields are null and extra fields are ignored. The text loses only its
-    enclosing quotes and the doubling of inner ones.
+    Columns are found by the file's header. Missing and empty fields are null and extra fields are
+    ignored. The text loses only its enclosing quotes and the doubling of inner ones.
     """
     carried = [name for name in files.columns if name != "csv_text"]
-    records = files.select(*carried, F.explode(data_records(F.col("csv_text"))).alias("record"))
-    fields = F.from_csv("record", REVIEW_FILE.toDDL(), DOUBLED_QUOTES)
-    return typed_reviews(records.withColumn("record", fields).select(*carried, "record.*"))
+    records = document_records(files, "csv_text")
+    return typed_reviews(bind_fields(records, REVIEW_FILE, strict=False, keep=carried))
 
 
 def typed_reviews(records: DataFrame) -> DataFrame:

@@ -56,13 +56,18 @@ def with_sentiment(
     return labelled.withColumn("positive_review", F.col("sentiment") == "positive")
 
 
+def majority_votes(votes: DataFrame) -> DataFrame:
+    """Per ``review_id``, the ``majority`` of its votes; null on a tie or if all were skipped."""
+    lead = F.count_if("is_positive") - F.count_if(~F.col("is_positive"))
+    return votes.groupBy("review_id").agg(F.when(lead != 0, lead > 0).alias("majority"))
+
+
 def with_hand_labels(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``hand_label``, the majority vote; null on a tie, without votes or without text."""
-    lead = F.count_if("is_positive") - F.count_if(~F.col("is_positive"))
-    leads = votes.groupBy("review_id").agg(lead.alias("_lead"))
+    majorities = majority_votes(votes).toDF("review_id", "_majority")
     # Testing the text before the join keeps it out of the shuffle if nothing else needs it.
-    judged = reviews.withColumn("_has_text", has_text()).join(leads, "review_id", "left")
-    label = F.when(F.col("_has_text") & (F.col("_lead") != 0), F.col("_lead") > 0)
+    judged = reviews.withColumn("_has_text", has_text()).join(majorities, "review_id", "left")
+    label = F.when(F.col("_has_text"), F.col("_majority"))
     return judged.select(*reviews.columns, label.alias("hand_label"))
 
 

@@ -1,6 +1,5 @@
 """The daily job: sources, raw files, published tables, metrics and reports, in one application."""
 
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillvoice.concurrency import side_by_side
 from tillvoice.operators.sentiment import Scorer, score_by_features
 from tillvoice.plans import publish
 from tillvoice.plans.clean_zone import CleanZone
-from tillvoice.schemas import REVIEW_FILE, USER_PURCHASE
+from tillvoice.plans.review_sources import ReviewSource
+from tillvoice.plans.run_identity import fingerprint
+from tillvoice.schemas import USER_PURCHASE
 from tillvoice.sizing import use_all_cores
-from tillvoice.sources.files import Location
-from tillvoice.sources.raw_csv import read_purchases, read_reviews, write_csv
+from tillvoice.sources.files import Location, StateFile
+from tillvoice.sources.raw_csv import CsvFiles, write_csv
 from tillvoice.sources.warehouse import Namespace
 
 log = logging.getLogger(__name__)
@@ -28,18 +30,28 @@ class RefreshStopped(RuntimeError):
 class DailyRefresh:
     """One run date's refresh. Raw files, snapshots and progress are kept under ``root``.
 
-    Every step replaces its output whole and has finished before the next begins, so metrics are
-    never built from one new and one old table. A run that follows an unfinished one of the same
-    date resumes it; any other run starts from the sources.
+    Every step replaces its output whole and has finished before any that reads it begins, so
+    metrics are never built from one new and one old table. A run resumes an unfinished one if
+    date, target, inputs and scorer are the same; any other run starts from the sources. A
+    ``source_name``, such as a database's URL, tells apart inputs that look alike.
     """
 
     purchases: DataFrame
-    reviews: DataFrame
+    reviews: ReviewSource
     root: str
     namespace: Namespace
     run_date: date
     scorer: Scorer = score_by_features
     keep_snapshots: bool = False
+    source_name: str | None = None
+
+    @property
+    def raw_purchases(self) -> str:
+        return f"{self.root}/raw/{publish.PURCHASE_TABLE}"
+
+    @property
+    def raw_reviews(self) -> str:
+        return f"{self.root}/raw/{publish.REVIEW_TABLE}"
 
     def run(
         self, stop_before: Callable[[str], bool] | None = None, resume: bool = True
@@ -47,68 +59,63 @@ class DailyRefresh:
         """Carry out the open steps and return their names.
 
         ``stop_before`` is asked with each step's name, which lets a deadline end the run between
-        two writes. With ``resume=False`` all steps are open, as needed once a source was mended.
+        two writes. With ``resume=False`` all steps are open, as needed once a database was mended.
         """
-        steps = self._steps()
-        done = self._finished_steps() if resume else []
-        open_steps = [name for name in steps if name not in done]
-        self._record(done)
-        for name in open_steps:
+        spark, identity = self.namespace.spark, self._identity()
+        progress = StateFile(Location(spark.sparkContext, f"{self.root}/progress"))
+        done = progress.read().get(identity, []) if resume else []
+        resumed_after = len(done)
+        for phase in self._phases():
+            steps = {name: step for name, step in phase.items() if name not in done}
+            if not steps:
+                continue
+            progress.write({identity: done})
+            names = " and ".join(steps)
             try:
-                if stop_before is not None and stop_before(name):
-                    raise RefreshStopped(f"stopped before {name}")
-                log.info("refresh of %s: %s", self.run_date, name)
-                steps[name]()
+                if stop_before is not None and any(map(stop_before, steps)):
+                    raise RefreshStopped(f"stopped before {names}")
+                log.info("refresh of %s: %s", self.run_date, names)
+                side_by_side(spark, steps.values())
             except Exception as failure:
-                log.error("refresh of %s failed at %s: %s", self.run_date, name, failure)
+                log.error("refresh of %s failed at %s: %s", self.run_date, names, failure)
                 raise
-            done.append(name)
-            # After the last step there is nothing left to resume.
-            self._record([] if name == open_steps[-1] else done)
-        return open_steps
-
-    def _steps(self) -> dict[str, Callable[[], object]]:
-        spark, namespace = self.namespace.spark, self.namespace
-        raw_purchases = f"{self.root}/raw/{publish.PURCHASE_TABLE}"
-        raw_reviews = f"{self.root}/raw/{publish.REVIEW_TABLE}"
-        purchases = use_all_cores(self.purchases.select(USER_PURCHASE.names))
-        reviews = use_all_cores(self.reviews.select(REVIEW_FILE.names))
-        steps = {
-            "export_purchases": lambda: write_csv(purchases, raw_purchases),
-            "land_reviews": lambda: write_csv(reviews, raw_reviews),
-            "publish_reviews": lambda: publish.publish_reviews(
-                read_reviews(spark, raw_reviews), namespace, self.scorer
-            ),
-            "publish_purchases": lambda: publish.publish_purchases(
-                read_purchases(spark, raw_purchases), namespace
-            ),
-            "build_metrics": lambda: publish.build_metrics(namespace),
-            "publish_views": lambda: publish.publish_views(namespace),
-        }
-        if self.keep_snapshots:
-            steps["write_snapshots"] = self._write_snapshots
-        return steps
+            done += steps
+        progress.write({})
+        return done[resumed_after:]
+
+    def _phases(self) -> list[dict[str, Callable[[], object]]]:
+        """The steps by name. Those of one phase run side by side."""
+        phases = [
+            {
+                "export_purchases": self._export_purchases,
+                "land_reviews": lambda: self.reviews.land(self.raw_reviews),
+            },
+            {"publish_reviews": self._publish_reviews},
+            {"publish_purchases": self._publish_purchases},
+            {"build_metrics": lambda: publish.build_metrics(self.namespace)},
+            {"publish_views": lambda: publish.publish_views(self.namespace)},
+        ]
+        return phases + [{"write_snapshots": self._write_snapshots}] * self.keep_snapshots
+
+    def _export_purchases(self) -> None:
+        write_csv(use_all_cores(self.purchases.select(USER_PURCHASE.names)), self.raw_purchases)
+
+    def _publish_reviews(self) -> None:
+        publish.publish_reviews(self.reviews.landed(self.raw_reviews), self.namespace, self.scorer)
+
+    def _publish_purchases(self) -> None:
+        export = CsvFiles.open(self.namespace.spark, self.raw_purchases)
+        publish.publish_purchases(export, self.namespace)
 
     def _write_snapshots(self) -> None:
         published = map(self.namespace.read, (publish.PURCHASE_TABLE, publish.REVIEW_TABLE))
         CleanZone(self.namespace.spark, self.root).replace_run(*published, self.run_date)
 
-    @property
-    def _progress(self) -> Location:
-        return Location(self.namespace.spark.sparkContext, f"{self.root}/refresh_progress.json")
-
-    @property
     def _identity(self) -> str:
-        return f"{self.run_date} into {self.namespace.catalog}.{self.namespace.database}"
-
-    def _record(self, done: list[str]) -> None:
-        self._progress.write_text(json.dumps({self._identity: done}))
-
-    def _finished_steps(self) -> list[str]:
-        """A record that is missing or was cut short means starting over, which is always safe."""
-        if not self._progress.exists():
-            return []
-        try:
-            return json.loads(self._progress.read_text()).get(self._identity, [])
-        except json.JSONDecodeError:
-            return []
+        target = self.namespace
+        return fingerprint(
+            self.run_date,
+            [target.catalog, target.database, target.table_format, dict(target.write_options)],
+            [self.source_name, self.purchases, self.reviews.version()],
+            self.scorer,
+        )

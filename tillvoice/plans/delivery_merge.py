@@ -1,4 +1,4 @@
-"""Applying daily deliveries to the stored purchases and metrics.
+"""Applying daily deliveries to the published purchases and metrics.
 
 A run writes in proportion to its deliveries, not to the tables. Runs may be repeated, cut short or
 made out of order: an invoice is only ever replaced by a later delivery of it. The rows of one run
@@ -18,9 +18,11 @@ from tillvoice.operators.deliveries import (
     with_invoice_key,
 )
 from tillvoice.operators.metrics import identified, pair_metrics, review_totals
+from tillvoice.plans.publish import METRICS_TABLE, PURCHASE_TABLE, REVIEW_TABLE, publish_views
 from tillvoice.schemas import BEHAVIOUR_METRICS, MONEY, PURCHASE_DELIVERY, layout
 from tillvoice.scratch import materialize
 from tillvoice.sources.keyed_table import KeyedTable
+from tillvoice.sources.warehouse import Namespace
 
 # Priced lines are counted so that a spend can fall back to null, and not to zero, when they go.
 _PURCHASE_SUMS = {"lines": LongType(), "priced_lines": LongType(), "spend": MONEY}
@@ -33,6 +35,27 @@ _TOTALS = layout(customer_id=LongType(), **_PURCHASE_SUMS, **_REVIEW_SUMS)
 _PENDING = layout(_LEDGER, **_REVIEW_SUMS, is_total=BooleanType())
 
 
+def merge_deliveries(
+    deliveries: DataFrame, folder: str, namespace: Namespace, compact: bool = False
+) -> None:
+    """Bring the published purchases, metrics and reports up to date, through stores in ``folder``.
+
+    The stores start from the published tables, and start afresh after a full refresh of those.
+    """
+    spark = namespace.spark
+    purchases, metrics = PurchaseStore(spark, folder), MetricsStore(spark, folder)
+    if not purchases.table.is_published(namespace, PURCHASE_TABLE):
+        purchases.load(namespace.read(PURCHASE_TABLE))
+        metrics.load(namespace.read(PURCHASE_TABLE), namespace.read(REVIEW_TABLE))
+    for store in (purchases, metrics):
+        store.merge(deliveries)
+        if compact:
+            store.table.compact()
+    purchases.publish(namespace)
+    metrics.publish(namespace)
+    publish_views(namespace)
+
+
 class PurchaseStore:
     """The purchase lines with the ``ds`` that delivered them, null for the initial load."""
 
@@ -53,6 +76,10 @@ class PurchaseStore:
     def read(self) -> DataFrame:
         return self.table.read().select(PURCHASE_DELIVERY.names)
 
+    def publish(self, namespace: Namespace) -> None:
+        """Let the published purchase table be this store as it is now."""
+        self.table.publish(namespace, PURCHASE_TABLE, PURCHASE_DELIVERY.names)
+
 
 class MetricsStore:
     """The behaviour metrics, adjusted by what each delivery adds and takes away.
@@ -97,6 +124,10 @@ class MetricsStore:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def publish(self, namespace: Namespace) -> None:
+        """Let the published metrics table be this store as it is now."""
+        self.table.publish(namespace, METRICS_TABLE, BEHAVIOUR_METRICS.names)
+
     def _apply_pending(self) -> None:
         pending = self._pending.read()
         if pending.isEmpty():

@@ -2,16 +2,18 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillvoice.concurrency import side_by_side
 from tillvoice.operators.metrics import behaviour_metrics
 from tillvoice.operators.reports import correlation_query, top_customers_query
 from tillvoice.operators.sentiment import Scorer, score_by_features
 from tillvoice.schemas import SCORED_REVIEW
-from tillvoice.sources.raw_csv import read_purchases, read_reviews
-from tillvoice.sources.warehouse import Namespace
+from tillvoice.sources.raw_csv import CsvFiles
+from tillvoice.sources.warehouse import Destination, Namespace
 
 # The names under which dashboards find the published tables and views.
 REVIEW_TABLE = "movie_review"
@@ -30,46 +32,69 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Publication:
-    """A table that was replaced, with the records that it was made from."""
+    """A table that was replaced, with the number of records that it was made from."""
 
     name: str
-    records: DataFrame
+    rows_read: int
     table: DataFrame
 
     def reconcile(self, run_id: str) -> DataFrame:
-        """One row that sets a fresh count of the input beside the rows now in the table."""
-        is_scored = "positive_review" in self.table.columns
+        """One row that sets the count of the input beside the rows now in the table."""
+        is_scored = self.name == REVIEW_TABLE
         positives = F.count_if("positive_review") if is_scored else F.lit(None).cast("long")
         return self.table.agg(
             F.lit(self.name).alias("table_name"),
             F.lit(run_id).alias("run_id"),
-            self.records.agg(F.count("*")).scalar().alias("rows_read"),
+            F.lit(self.rows_read).cast("long").alias("rows_read"),
             F.count("*").alias("rows_written"),
             positives.alias("positive_rows"),
         )
 
 
+@dataclass(frozen=True)
+class _Draft:
+    name: str
+    rows_read: int
+    rows: DataFrame
+
+
 def publish_reviews(
-    reviews: DataFrame, namespace: Namespace, scorer: Scorer = score_by_features
+    reviews: DataFrame | CsvFiles, target: Destination, scorer: Scorer = score_by_features
 ) -> Publication:
     """Score the reviews and replace the review table with ``cid`` and ``positive_review``."""
-    return _publish(namespace, REVIEW_TABLE, reviews, scorer(reviews).select(SCORED_REVIEW.names))
+    return _publish(target, [_draft_reviews(reviews, scorer)])[0]
 
 
-def publish_purchases(purchases: DataFrame, namespace: Namespace) -> Publication:
+def publish_purchases(purchases: DataFrame | CsvFiles, target: Destination) -> Publication:
     """Replace the purchase table. Nothing is cleaned: returns, repeats and guests all stay."""
-    return _publish(namespace, PURCHASE_TABLE, purchases, purchases)
+    return _publish(target, [_draft_purchases(purchases)])[0]
+
+
+def publish_both(
+    reviews: DataFrame | CsvFiles,
+    purchases: DataFrame | CsvFiles,
+    target: Destination,
+    scorer: Scorer = score_by_features,
+) -> list[Publication]:
+    """Replace the review table and the purchase table, or neither if an input is unusable."""
+    drafts = [partial(_draft_reviews, reviews, scorer), partial(_draft_purchases, purchases)]
+    return _publish(target, side_by_side(target.spark, drafts))
 
 
 def process_inputs(
-    review_input: str, purchase_input: str, namespace: Namespace, run_id: str
+    review_input: str, purchase_input: str, target: Destination, run_id: str
 ) -> list[Publication]:
     """Publish both raw CSV inputs. ``run_id`` only marks the log, and failures are not caught."""
     log.info("run %s: processing %s and %s", run_id, review_input, purchase_input)
-    # Opening both inputs first means that a wrong path stops the run before any table changes.
-    reviews = read_reviews(namespace.spark, review_input)
-    purchases = read_purchases(namespace.spark, purchase_input)
-    return [publish_reviews(reviews, namespace), publish_purchases(purchases, namespace)]
+    paths = review_input, purchase_input
+    surveys = [partial(CsvFiles.open, target.spark, path) for path in paths]
+    return publish_both(*side_by_side(target.spark, surveys), target)
+
+
+def build_reports(namespace: Namespace) -> None:
+    """Replace the metrics and their views, from the published tables alone."""
+    build_metrics(namespace)
+    publish_views(namespace)
 
 
 def build_metrics(namespace: Namespace) -> DataFrame:
@@ -97,11 +122,29 @@ def publish_views(namespace: Namespace) -> None:
         namespace.replace_view(view, query)
 
 
-def _publish(namespace: Namespace, name: str, records: DataFrame, rows: DataFrame) -> Publication:
-    """The logged count comes from the table's metadata, which saves a scan of the input."""
+def _draft_reviews(source: DataFrame | CsvFiles, scorer: Scorer) -> _Draft:
+    records = source.reviews() if isinstance(source, CsvFiles) else source
+    rows_read = _log_input(REVIEW_TABLE, source, records)
+    return _Draft(REVIEW_TABLE, rows_read, scorer(records).select(SCORED_REVIEW.names))
+
+
+def _draft_purchases(source: DataFrame | CsvFiles) -> _Draft:
+    records = source.purchases() if isinstance(source, CsvFiles) else source
+    return _Draft(PURCHASE_TABLE, _log_input(PURCHASE_TABLE, source, records), records)
+
+
+def _log_input(name: str, source: DataFrame | CsvFiles, records: DataFrame) -> int:
+    """Files were counted when they were opened, which saves a pass over them."""
+    count = source.num_records if isinstance(source, CsvFiles) else source.count()
+    log.info("read %d records for %s", count, name)
     for record in records.take(PREVIEW_ROWS):
         log.info("input of %s: %.200r", name, record.asDict())
-    namespace.overwrite(name, rows)
-    table = namespace.read(name)
-    log.info("published %d rows as %s", table.count(), namespace.qualified(name))
-    return Publication(name, records, table)
+    return count
+
+
+def _publish(target: Destination, drafts: list[_Draft]) -> list[Publication]:
+    target.overwrite_all({draft.name: draft.rows for draft in drafts})
+    publications = [Publication(d.name, d.rows_read, target.read(d.name)) for d in drafts]
+    for done in publications:
+        log.info("published %d rows as %s", done.table.count(), target.qualified(done.name))
+    return publications

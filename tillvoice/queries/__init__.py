@@ -18,6 +18,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (
     "refresh",
+    "warehouse",
     "ingest",
     "metrics",
     "text",

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tillvoice.operators import estimates
 from tillvoice.operators.neighbours import nearest_by_cosine
 from tillvoice.operators.tfidf import TfIdfModel, author_profiles
+from tillvoice.plans.buyer_sketches import BuyerSketches
 from tillvoice.queries.inputs import Inputs
-from tillvoice.scratch import materialize
+from tillvoice.scratch import scratch_folder
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small sketch per day and estimate distinct buyers by day, month and overall."""
-    sketches = estimates.daily_buyer_sketches(Inputs(spark, data_dir).purchases)
-    return estimates.active_customers(materialize(sketches, "daily-buyer-sketches"))
+    sketches = BuyerSketches(spark, scratch_folder(spark, "buyer-sketches"))
+    sketches.update(Inputs(spark, data_dir).purchases)
+    return sketches.active_customers()
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

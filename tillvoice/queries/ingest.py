@@ -1,7 +1,6 @@
 """Getting files in and out: typed loads, exports, landings and first looks at raw data."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillvoice.operators.profiling import column_profile, control_totals, infer_kinds
 from tillvoice.plans import purchase_load
@@ -10,7 +9,7 @@ from tillvoice.queries.inputs import Inputs
 from tillvoice.schemas import PURCHASE_TEXT_WIDTHS, USER_PURCHASE
 from tillvoice.scratch import scratch_folder
 from tillvoice.sizing import use_all_cores
-from tillvoice.sources.raw_csv import read_purchases, read_untyped_csv, write_csv
+from tillvoice.sources.raw_csv import CsvFiles, write_csv
 from tillvoice.sources.raw_zone import RawZone
 from tillvoice.sources.warehouse import scratch_namespace
 
@@ -59,7 +58,7 @@ def purchase_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "export")
     for _ in range(2):
         write_csv(use_all_cores(Inputs(spark, data_dir).purchases), folder)
-    return control_totals(read_purchases(spark, folder))
+    return control_totals(CsvFiles.open(spark, folder).purchases())
 
 
 PURCHASE_CSV_EXPORT_SQL = f"""
@@ -76,7 +75,7 @@ def purchase_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the raw purchase export without a schema and report the kind of each column."""
     folder = scratch_folder(spark, "export")
     write_csv(use_all_cores(Inputs(spark, data_dir).purchases), folder)
-    return infer_kinds(read_untyped_csv(spark, folder))
+    return infer_kinds(CsvFiles.open(spark, folder).untyped())
 
 
 PURCHASE_SCHEMA_INFERENCE_SQL = "UNION ALL".join(
@@ -119,12 +118,7 @@ def review_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads in a raw zone and give the size and digest of what each key then holds."""
     zone = RawZone(spark, scratch_folder(spark, "raw"))
     zone.land(Inputs(spark, data_dir).table("review_upload"))
-    return zone.read().select(
-        "object_key",
-        "upload_id",
-        F.octet_length("content").cast("long").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-    )
+    return zone.inventory().select("object_key", "upload_id", "size_bytes", "sha256")
 
 
 REVIEW_FILE_LANDING_SQL = f"""

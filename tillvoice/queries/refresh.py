@@ -1,21 +1,24 @@
 """The daily job and its stages, each run into a scratch namespace."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillvoice import cli
+from tillvoice.concurrency import side_by_side
 from tillvoice.operators import metrics
 from tillvoice.operators.reports import report_digest
 from tillvoice.plans import publish
 from tillvoice.plans.daily_refresh import DailyRefresh, RefreshStopped
+from tillvoice.plans.file_refresh import refresh_from_files
+from tillvoice.plans.review_sources import ReviewTable, ReviewUploads
 from tillvoice.queries import shared_sql as sql
 from tillvoice.queries.inputs import RUN_DATE, Inputs
 from tillvoice.schemas import BEHAVIOUR_METRICS, REVIEW_FILE, USER_PURCHASE
 from tillvoice.scratch import materialize, scratch_folder
 from tillvoice.sizing import use_all_cores
-from tillvoice.sources.raw_csv import read_purchases, write_csv
+from tillvoice.sources.raw_csv import CsvFiles, write_csv
 from tillvoice.sources.tables import no_rows, table_path
 from tillvoice.sources.warehouse import scratch_namespace
 
@@ -66,6 +69,33 @@ SELECT 'correlation', 1, NULL, {sql.correlation("amount_spent", "num_reviews")}
 FROM metrics WHERE amount_spent IS NOT NULL"""
 
 
+def file_refresh_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job from purchase files and review uploads, and return its manifest."""
+    inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "refresh")
+    lines, uploads = inputs.table("retail_csv"), ReviewUploads(inputs.table("review_upload"))
+    return refresh_from_files(lines, uploads, root, scratch_namespace(spark), RUN_DATE)
+
+
+FILE_REFRESH_MANIFEST_SQL = f"""
+WITH {sql.CHECKED_LINES}, {sql.UPLOADED},
+loaded AS (FROM checked QUALIFY count(reason) OVER (PARTITION BY file_id) = 0),
+scored AS (SELECT cid, review_str IS NOT NULL AS positive_review FROM uploaded),
+{sql.pair_metrics(purchases="loaded")}
+SELECT 'raw' AS zone, object_key AS name, sha256(csv_text) AS sha256, count(review_id) AS num_rows,
+       NULL::DECIMAL(38, 3) AS amount, NULL::BIGINT AS num_positive
+FROM current_files LEFT JOIN uploaded USING (object_key) GROUP BY ALL
+UNION ALL
+SELECT 'table', 'movie_review', NULL, count(*), NULL, count(*) FILTER (positive_review) FROM scored
+UNION ALL
+SELECT 'table', 'user_purchase', NULL, count(*),
+       coalesce(sum(quantity::DECIMAL(19, 0) * unit_price), 0), NULL
+FROM loaded
+UNION ALL
+SELECT 'table', 'user_behaviour_metrics', NULL, count(*), coalesce(sum(amount_spent), 0),
+       coalesce(sum(num_positive_reviews), 0)::BIGINT
+FROM metrics"""
+
+
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features for the records of the current review files, flag them and publish them."""
     records = materialize(Inputs(spark, data_dir).uploaded_reviews, "review-records")
@@ -80,9 +110,10 @@ WITH {sql.UPLOADED} SELECT cid, review_str IS NOT NULL AS positive_review FROM u
 
 def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw purchase export twice under one name; the second replaces the first."""
-    export, namespace = _exported(Inputs(spark, data_dir).purchases), scratch_namespace(spark)
+    export = CsvFiles.open(spark, _exported(Inputs(spark, data_dir).purchases))
+    namespace = scratch_namespace(spark)
     for _ in range(2):
-        publish.publish_purchases(read_purchases(spark, export), namespace)
+        publish.publish_purchases(export, namespace)
     return namespace.read(publish.PURCHASE_TABLE)
 
 
@@ -97,10 +128,12 @@ def process_inputs_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ``process-inputs`` command on both raw exports and reconcile the row counts."""
     inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
     run_id = RUN_DATE.isoformat()
+    sources = inputs.reviews.select(REVIEW_FILE.names), inputs.purchases
+    reviews, purchases = side_by_side(spark, [partial(_exported, rows) for rows in sources])
     command = [
         "process-inputs",
-        f"--review-input={_exported(inputs.reviews.select(REVIEW_FILE.names))}",
-        f"--purchase-input={_exported(inputs.purchases)}",
+        f"--review-input={reviews}",
+        f"--purchase-input={purchases}",
         f"--catalog={namespace.catalog}",
         f"--database={namespace.database}",
         f"--run-id={run_id}",
@@ -132,7 +165,8 @@ METRICS_VIEW_SQL = BEHAVIOUR_METRICS_SQL
 
 def _trial_refresh(spark: SparkSession, data_dir: str) -> DailyRefresh:
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark, "refresh")
-    return DailyRefresh(inputs.purchases, inputs.reviews, root, scratch_namespace(spark), RUN_DATE)
+    reviews = ReviewTable(inputs.reviews)
+    return DailyRefresh(inputs.purchases, reviews, root, scratch_namespace(spark), RUN_DATE)
 
 
 def _exported(rows: DataFrame) -> str:

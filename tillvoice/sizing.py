@@ -22,6 +22,11 @@ def is_file_scan(rows: DataFrame) -> bool:
     return is_relation and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
 
 
+def plan_text(rows: DataFrame) -> str:
+    """How ``rows`` are computed, in words that do not depend on the session."""
+    return rows._jdf.queryExecution().analyzed().canonicalized().toString()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return _settings(spark).numShufflePartitions()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
 from copy import copy
 from urllib.parse import unquote, urlsplit
 
@@ -35,6 +37,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def check_replaceable_by(self, rows: DataFrame) -> None:
         """Refuse rows that are read from this folder, which Spark would clear before reading it."""
         inside = _comparable(self.uri) + "/"
@@ -72,6 +78,32 @@ class Location:
         return child
 
 
+class StateFile:
+    """A small record in a folder that is replaced all at once, on any file system.
+
+    Versions go to two files in turn, so a write that is cut short leaves the last one readable.
+    There must be only one writer at a time.
+    """
+
+    def __init__(self, folder: Location):
+        self._files = [folder / f"_state-{turn}.json" for turn in (0, 1)]
+
+    def read(self) -> dict:
+        """The record, which is empty until it is first written."""
+        return self._latest()[1]
+
+    def write(self, record: dict) -> None:
+        version = self._latest()[0] + 1
+        self._files[version % 2].write_text(json.dumps([version, record]))
+
+    def _latest(self) -> tuple[int, dict]:
+        versions = [(0, {})]
+        for file in filter(Location.exists, self._files):
+            with suppress(ValueError):
+                versions.append(json.loads(file.read_text()))
+        return max(versions, key=lambda entry: entry[0])
+
+
 def _comparable(uri: str) -> str:
     """One spelling for URIs, which Hadoop and Spark encode and abbreviate differently."""
     parts = urlsplit(uri)

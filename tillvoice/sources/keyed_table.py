@@ -2,28 +2,38 @@
 
 Changed keys are scattered over the whole table, so rewriting "only the affected partitions"
 would rewrite all of them on every run. A table is instead a snapshot plus the change sets written
-since, each in a numbered folder. Reading joins them, and every so often they are folded into a new
-snapshot. A folder counts once its marker exists and is never touched again, so a write that stops
-half-way is invisible. A table takes one writer at a time.
+since, each in a folder that is never touched again. Reading joins them; a snapshot too large to
+broadcast is bucketed by key, so only the changes move. A state file names the current folders, so
+a write that stops half-way is invisible. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tillvoice.functions.sql_text import quoted_name
 from tillvoice.operators.joins import lookup_join
 from tillvoice.schemas import layout
-from tillvoice.sources.files import Location
+from tillvoice.sizing import fits_broadcast
+from tillvoice.sources.bucketed import SLOT, Bucketing, table_name
+from tillvoice.sources.files import Location, StateFile
 from tillvoice.sources.tables import no_rows
+from tillvoice.sources.warehouse import Namespace
 
-_MARKER = "_COMPLETE"
-_SNAPSHOT = "snapshot"
+# The snapshot is rewritten once the changes take this share of its bytes.
+_REWRITE_SHARE = 0.25
 
-# While reading, the snapshot is number 0 and the change sets after it count up from there.
-_IN_SNAPSHOT = 0
+
+class _State(NamedTuple):
+    snapshot: str | None = None
+    bucketing: Bucketing | None = None
+    changes: Sequence[str] = ()
+    last_batch: int = -1
 
 
 class KeyedTable:
@@ -40,44 +50,55 @@ class KeyedTable:
         self.spark = spark
         self.schema = schema
         self.key = list(key)
-        self._root = Location(spark.sparkContext, folder)
         self.compact_after = compact_after
+        self._root = Location(spark.sparkContext, folder)
+        self._state_file = StateFile(self._root)
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self._state().snapshot is not None
 
     def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows, or those of them that the filter ``only`` keeps.
 
         The filter is applied to the Parquet scans, so the rows it drops are never joined.
         """
-        snapshot, changes = self._snapshot_and_changes()
-        if changes is None:
-            return only(snapshot).select(self.schema.names)
-        places = changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
-        unchanged = lookup_join(only(snapshot), places, self.key, "left_anti", nulls_match=True)
-        return unchanged.select(self.schema.names).union(self._written_in(only(changes), places))
+        state = self._state()
+        snapshot = only(self._snapshot(state))
+        if not state.changes:
+            return snapshot.select(self.schema.names)
+        changes = self._changes(state)
+        places = self._last_changes(changes)
+        unchanged = self._match(state, snapshot, places, "left_anti")
+        return unchanged.union(self._present(self._written_in(only(changes), places)))
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``, in a single join with the table."""
-        stored, changes = self._snapshot_and_changes()
-        mentions = keys.select(*self.key, F.lit(_IN_SNAPSHOT).alias("_number"))
-        if changes is not None:
-            stored, mentions = stored.union(changes), mentions.union(changes[mentions.columns])
+        """The current rows of the keys that occur in ``keys``, in one join with the snapshot."""
+        state, asked = self._state(), keys.select(self.key)
+        if not state.changes:
+            return self._match(state, self._snapshot(state), asked.distinct(), "left_semi")
+        changes = self._changes(state)
+        mentions = changes.select(*self.key, "_number").union(asked.select("*", F.lit(0)))
         places = mentions.groupBy(self.key).agg(
-            F.max("_number").alias("_number"), (F.min("_number") == _IN_SNAPSHOT).alias("_asked")
+            F.max("_number").alias("_number"), (F.min("_number") == 0).alias("_asked")
         )
-        return self._written_in(stored, places.where("_asked"))
+        never_changed = places.where("_number = 0")
+        unchanged = self._match(state, self._snapshot(state), never_changed, "left_semi")
+        return unchanged.union(self._present(self._written_in(changes, places.where("_asked"))))
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they have replaced. This takes no join."""
-        snapshot, changes = self._snapshot_and_changes()
-        stored = snapshot if changes is None else snapshot.union(changes.where("NOT _removed"))
-        return stored.select(self.schema.names)
+        state = self._state()
+        snapshot = self._snapshot(state).select(self.schema.names)
+        return snapshot.union(self._present(self._changes(state))) if state.changes else snapshot
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(self._columns()), _SNAPSHOT)
+        rows, name, bucketing = rows.select(self._columns()), _new_name("snapshot"), None
+        if fits_broadcast(rows):
+            rows.write.parquet((self._root / name).path)
+        else:
+            bucketing = Bucketing.write(rows, self.key, self._root / name)
+        self._record(self._state()._replace(snapshot=name, bucketing=bucketing, changes=()))
 
     def upsert(
         self, rows: DataFrame, remove_if: Column | None = None, batch_id: int | None = None
@@ -87,71 +108,118 @@ class KeyedTable:
         A row that meets ``remove_if`` clears its key without being stored. A stream passes its
         ``batch_id``, so that a batch that is replayed after a stop is applied only once.
         """
-        label = "changes" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and self._is_written(label):
-            return
+        state = self._state()
+        if batch_id is not None:
+            if batch_id <= state.last_batch:
+                return
+            state = state._replace(last_batch=batch_id)
         removed = F.lit(False) if remove_if is None else F.coalesce(remove_if, F.lit(False))
-        live = self._live_folders()
-        if not live:
-            self._write(rows.where(~removed).select(self._columns()), f"{_SNAPSHOT}-{label}")
+        changes = rows.select(*self._columns(), removed.alias("_removed"))
+        if state.snapshot is None:
+            self._record(state._replace(snapshot=self._write(self._present(changes), "snapshot")))
             return
-        self._write(rows.select(*self._columns(), removed.alias("_removed")), label)
-        if len(live) >= self.compact_after:
-            self.compact()
+        state = state._replace(changes=[*state.changes, self._write(changes, "changes")])
+        self._record(state)
+        if len(state.changes) >= self.compact_after:
+            self._tidy(state)
 
     def compact(self) -> None:
         """Fold the change sets into a snapshot, which any Parquet reader can use as it is."""
         self.overwrite(self.read())
 
+    def publish(self, namespace: Namespace, name: str, columns: Sequence[str]) -> None:
+        """Let a name in the catalog stand for the table as it is now, without copying it."""
+        if len((state := self._state()).changes) > 1:
+            self._tidy(state)
+            state = self._state()
+        snapshot, listed = self._root / state.snapshot, ", ".join(map(quoted_name, columns))
+        if state.bucketing:
+            source, keys = table_name(snapshot), state.bucketing.slots_sql()
+            hint, same_key = "/*+ SHUFFLE_HASH(changed) */", f"stored.{SLOT} = changed.{SLOT}"
+            setup = [state.bucketing.registration(snapshot, self.schema)]
+        else:
+            source, keys, hint, setup = quoted_name("parquet", snapshot.absolute), "*", "", []
+            names = map(quoted_name, self.key)
+            same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in names)
+
+        query = f"SELECT {listed} FROM {source}"
+        for folder in state.changes:
+            changes = quoted_name("parquet", (self._root / folder).absolute)
+            changed = f"SELECT DISTINCT {', '.join(map(quoted_name, self.key))} FROM {changes}"
+            query = f"""
+                SELECT {hint} {listed} FROM {source} stored
+                LEFT ANTI JOIN (SELECT {keys} FROM ({changed})) changed ON {same_key}
+                UNION ALL SELECT {listed} FROM {changes} WHERE NOT _removed"""
+        namespace.redirect(name, self._root.absolute, query, setup)
+
+    def is_published(self, namespace: Namespace, name: str) -> bool:
+        """Whether the name stands for some version of this table."""
+        return namespace.store_of(name) == self._root.absolute
+
     def superseded_folders(self) -> list[str]:
-        """Folders older than the current snapshot, for a retention job to clear."""
-        live = self._live_folders()
-        older = [name for name in self._folders() if live and name < live[0]]
-        return [(self._root / name).path for name in older]
+        """Folders that the current version does not use, for a retention job to clear."""
+        state = self._state()
+        unused = set(self._root.child_names()) - {state.snapshot, *state.changes}
+        return [(self._root / name).path for name in sorted(unused) if name[0].isalnum()]
+
+    def _tidy(self, state: _State) -> None:
+        """Merge the change sets into one, or into the snapshot if they are a real share of it."""
+        changed_bytes = sum((self._root / name).size() for name in state.changes)
+        if changed_bytes >= _REWRITE_SHARE * (self._root / state.snapshot).size():
+            self.compact()
+            return
+        changes = self._changes(state)
+        merged = self._written_in(changes, self._last_changes(changes))
+        self._record(state._replace(changes=[self._write(merged, "merged")]))
 
     def _columns(self) -> list[Column]:
         return [F.col(column.name).cast(column.dataType) for column in self.schema]
 
-    def _folders(self) -> list[str]:
-        return [name for name in self._root.child_names() if name.partition("-")[0].isdigit()]
-
-    def _is_complete(self, name: str) -> bool:
-        return (self._root / f"{name}/{_MARKER}").exists()
-
-    def _is_written(self, label: str) -> bool:
-        named = (name for name in self._folders() if name.endswith(f"-{label}"))
-        return any(map(self._is_complete, named))
-
-    def _live_folders(self) -> list[str]:
-        """The latest complete snapshot and the complete change sets after it, in order."""
-        live = []
-        for name in filter(self._is_complete, reversed(self._folders())):
-            live.insert(0, name)
-            if _SNAPSHOT in name:
-                break
-        return live
-
-    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
-        """The live rows with their ``_removed`` flag and the ``_number`` of their change set."""
-        stored = layout(self.schema, _removed=BooleanType())
-        reader = self.spark.read.schema(stored)
-        live = self._live_folders()
-        scans = [reader.parquet(f"{self._root.path}/{name}") for name in live]
+    def _state(self) -> _State:
+        state = _State(**self._state_file.read())
+        return state._replace(bucketing=state.bucketing and Bucketing(*state.bucketing))
+
+    def _record(self, state: _State) -> None:
+        self._state_file.write(state._asdict())
+
+    def _snapshot(self, state: _State) -> DataFrame:
+        if state.snapshot is None:
+            return no_rows(self.spark, self.schema)
+        if state.bucketing:
+            return state.bucketing.read(self.spark, self._root / state.snapshot, self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self._root.path}/{state.snapshot}")
+
+    def _changes(self, state: _State) -> DataFrame:
+        """The changed rows with their ``_removed`` flag and their set's ``_number``, from 1."""
+        reader = self.spark.read.schema(layout(self.schema, _removed=BooleanType()))
         numbered = [
-            scan.withColumn("_number", F.lit(number))
-            for number, scan in enumerate(scans or [no_rows(self.spark, stored)], _IN_SNAPSHOT)
+            reader.parquet(f"{self._root.path}/{name}").withColumn("_number", F.lit(number))
+            for number, name in enumerate(state.changes, 1)
         ]
-        snapshot, *change_sets = numbered
-        return snapshot, reduce(DataFrame.union, change_sets) if change_sets else None
+        return reduce(DataFrame.union, numbered)
 
-    def _written_in(self, rows: DataFrame, places: DataFrame) -> DataFrame:
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(self.key).agg(F.max("_number").alias("_number"))
+
+    def _written_in(self, changes: DataFrame, places: DataFrame) -> DataFrame:
         """The rows that each key was given in the change set that ``places`` names for it."""
-        stored = rows.where(~F.col("_removed").eqNullSafe(True))
-        found = lookup_join(stored, places, [*self.key, "_number"], "left_semi", nulls_match=True)
-        return found.select(self.schema.names)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = max((int(name.partition("-")[0]) for name in self._folders()), default=0) + 1
-        folder = self._root / f"{number:010d}-{label}"
-        rows.write.parquet(folder.path)
-        (folder / _MARKER).write_text("")
+        found = lookup_join(changes, places, [*self.key, "_number"], "left_semi", nulls_match=True)
+        return found.select(*self.schema.names, "_removed")
+
+    def _present(self, changes: DataFrame) -> DataFrame:
+        return changes.where("NOT _removed").select(self.schema.names)
+
+    def _match(self, state: _State, snapshot: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if state.bucketing:
+            return state.bucketing.join(snapshot, keys, how).select(self.schema.names)
+        matched = lookup_join(snapshot, keys, self.key, how, nulls_match=True)
+        return matched.select(self.schema.names)
+
+    def _write(self, rows: DataFrame, label: str) -> str:
+        name = _new_name(label)
+        rows.write.parquet(f"{self._root.path}/{name}")
+        return name
+
+
+def _new_name(label: str) -> str:
+    return f"{uuid4().hex[:16]}-{label}"

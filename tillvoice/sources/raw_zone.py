@@ -1,25 +1,31 @@
 """Uploaded files, stored byte for byte under their object keys.
 
-Spark's writers choose their own file names, so the executors write these files themselves through
-Arrow's file systems (local, HDFS, S3 or GCS, with credentials from the executors' environment).
+Spark's writers choose their own file names and its readers skip empty files, so the executors list,
+read and write these files themselves, through Arrow's file systems (local, HDFS, S3 or GCS, with
+credentials from the executors' environment).
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
+from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.review_files import UPLOAD_ORDER
 from tillvoice.operators.versions import newest_versions
 from tillvoice.schemas import layout
-from tillvoice.sizing import use_all_cores
+from tillvoice.scratch import materialize
+from tillvoice.sizing import shuffle_partitions, use_all_cores
 from tillvoice.sources.files import Location
 from tillvoice.sources.keyed_table import KeyedTable
+from tillvoice.sources.raw_csv import CsvFiles
 
 _INDEX = layout(
     object_key=StringType(),
@@ -28,6 +34,7 @@ _INDEX = layout(
     path=StringType(),
 )
 _LONGEST_PATH = 240
+_CHUNK_BYTES = 1 << 20
 
 
 def object_path(key: Column) -> Column:
@@ -50,71 +57,142 @@ def object_path(key: Column) -> Column:
     return F.when(F.length(path) <= _LONGEST_PATH, path).otherwise(digest)
 
 
-def files_as_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``folder`` as uploads, keyed by relative path and dated in UTC.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path``, or that one file, whatever their size; listed level by level.
 
-    Spark lists no empty files, and reads none of over 2 GB as a single value.
+    Gives ``object_key`` (the relative path), ``source``, ``size`` and ``modified`` (in UTC). As in
+    Spark, names that start with a dot or an underscore mark what is not data.
     """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    root = Location(spark.sparkContext, folder).absolute
-    in_utc = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18)") / 1000)
-    return files.select(
-        F.xxhash64("content").alias("upload_id"),
-        F.substr("path", F.lit(len(root) + 2)).alias("object_key"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + in_utc).alias("uploaded_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    uri = _arrow_uri(Location(spark.sparkContext, path))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        top = store.get_file_info(root)
+        for folder in (key for batch in batches for key in batch["folder"].to_pylist()):
+            found = [top] if top.is_file else store.get_file_info(FileSelector(f"{root}/{folder}"))
+            found = [entry for entry in found if not entry.base_name.startswith((".", "_"))]
+            times = [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found]
+            yield pa.record_batch(
+                {
+                    "object_key": pa.array([folder + e.base_name for e in found], pa.string()),
+                    "source": pa.array([entry.path for entry in found], pa.string()),
+                    "size": pa.array([entry.size for entry in found], pa.int64()),
+                    "modified": pa.array(times, pa.timestamp("us")),
+                }
+            )
+
+    columns = "object_key string, source string, size long, modified timestamp_ntz"
+    levels, folders = [], spark.sql("SELECT '' AS folder")
+    while not folders.isEmpty():
+        levels.append(materialize(folders.mapInArrow(entries, columns), "listing"))
+        below = levels[-1].where("size IS NULL").selectExpr("concat(object_key, '/') AS folder")
+        folders = below.repartition(shuffle_partitions(spark), "folder")
+    return reduce(DataFrame.union, levels).where("size IS NOT NULL")
 
 
 class RawZone:
-    """A folder that holds the newest upload of each key, with an index of which one that is."""
+    """A folder that holds the newest upload of each key, with an index of which one that is.
+
+    The index moves on only after all files are written, so landing again mends a stopped run.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        root = Location(spark.sparkContext, folder)
-        self._uri = re.sub(r"^s3[an]:", "s3:", root.uri)
-        self._index = KeyedTable(spark, (root / "_index").path, _INDEX, ["object_key"])
+        self._spark, self._root = spark, Location(spark.sparkContext, folder)
+        self._uri = _arrow_uri(self._root)
+        self._index = KeyedTable(spark, (self._root / "_index").path, _INDEX, ["object_key"])
 
     def land(self, uploads: DataFrame) -> None:
-        """Store the uploads that are newer than what their key holds.
-
-        The index moves on only after all files are written, so landing again mends a stopped run.
-        """
+        """Store the uploads that are newer than what their key holds."""
         fresh = newest_versions(uploads, ["object_key"], UPLOAD_ORDER, self._index.find(uploads))
         files = fresh.withColumn("path", object_path(F.col("object_key"))).select(
-            *_INDEX.names, F.col("csv_text").cast("binary").alias("content")
+            *_INDEX.names, F.col("csv_text").cast("binary").alias("source")
         )
         self._index.upsert(_put_files(use_all_cores(files), self._uri))
 
-    def read(self) -> DataFrame:
-        """The index with the ``content`` of each file, as the executors read it back."""
-        return _get_files(use_all_cores(self._index.read()), self._uri)
+    def land_files(self, path: str, mirror: bool = False) -> None:
+        """Copy the files under ``path`` whose time or size differs from that of their last copy.
+
+        Files are streamed, so they may be of any size. The size stands in for an ``upload_id``.
+        With ``mirror``, keys that the source lacks leave the index and are no longer read.
+        """
+        listed = list_files(self._spark, path)
+        listed = listed.withColumnsRenamed({"size": "upload_id", "modified": "uploaded_at"})
+        listed = listed.withColumn("path", object_path(F.col("object_key")))
+        changed = listed.join(self._index.read(), _INDEX.names, "left_anti")
+        source_uri = _arrow_uri(Location(self._spark.sparkContext, path))
+        copied = _put_files(self._spread(changed), self._uri, source_uri)
+        if mirror:
+            gone = self._index.read().join(listed, "object_key", "left_anti").select("object_key")
+            copied = copied.unionByName(gone, allowMissingColumns=True)
+        self._index.upsert(copied, remove_if=F.col("path").isNull())
+
+    def inventory(self) -> DataFrame:
+        """The index with the ``size_bytes`` and ``sha256`` of each file, as it is read back."""
+        return _digest_files(self._spread(self._index.read()), self._uri)
+
+    def open_csv(self) -> CsvFiles:
+        """The records of the indexed files. A record's ``file`` is the ``path`` in the index."""
+        indexed = self._index.read().select(F.col("path").alias("file"))
 
+        def only_indexed(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, indexed, ["file"], "left_semi")
+
+        return CsvFiles.open(self._spark, self._root.path, only=only_indexed)
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        """A row of a listing is small, but stands for a whole file's worth of work."""
+        return files.repartition(shuffle_partitions(self._spark), "object_key")
+
+
+def _arrow_uri(location: Location) -> str:
+    return re.sub(r"^s3[an]:", "s3:", location.uri)
+
+
+def _chunks(stream: pa.NativeFile) -> Iterator[pa.Buffer]:
+    with stream:
+        while len(chunk := stream.read_buffer(_CHUNK_BYTES)):
+            yield chunk
+
+
+def _put_files(files: DataFrame, uri: str, source_uri: str | None = None) -> DataFrame:
+    """``source`` is a file's content or, given ``source_uri``, its path on that file system."""
 
-def _put_files(files: DataFrame, uri: str) -> DataFrame:
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
+        origin = FileSystem.from_uri(source_uri)[0] if source_uri else None
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for path, source in zip(batch["path"].to_pylist(), batch["source"]):
+                if origin is None:
+                    content = pa.BufferReader(source.as_buffer())
+                else:
+                    content = origin.open_input_stream(source.as_py(), compression=None)
                 target = f"{root}/{path}"
                 folder = target.rpartition("/")[0]
                 # A task that dies, or races its own retry, must not leave half a file behind.
                 draft = f"{folder}/.{uuid4().hex}"
                 store.create_dir(folder)
                 with store.open_output_stream(draft, compression=None) as file:
-                    file.write(content.as_buffer())
+                    for chunk in _chunks(content):
+                        file.write(chunk)
                 store.move(draft, target)
-            yield batch.drop_columns("content")
+            yield batch.select(_INDEX.names)
 
     return files.mapInArrow(put, _INDEX)
 
 
-def _get_files(index: DataFrame, uri: str) -> DataFrame:
-    def get(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest_files(index: DataFrame, uri: str) -> DataFrame:
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for row, path in enumerate(batch["path"].to_pylist()):
-                with store.open_input_stream(f"{root}/{path}", compression=None) as file:
-                    content = pa.array([file.read()], pa.binary())
-                yield batch.slice(row, 1).append_column("content", content)
-
-    return index.mapInArrow(get, f"{_INDEX.toDDL()}, content BINARY")
+            sizes, digests = [], []
+            for path in batch["path"].to_pylist():
+                size, running = 0, hashlib.sha256()
+                for chunk in _chunks(store.open_input_stream(f"{root}/{path}", compression=None)):
+                    size += len(chunk)
+                    running.update(chunk)
+                sizes.append(size)
+                digests.append(running.hexdigest())
+            batch = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+            yield batch.append_column("sha256", pa.array(digests, pa.string()))
+
+    return index.mapInArrow(digest, f"{_INDEX.toDDL()}, size_bytes long, sha256 string")

@@ -32,15 +32,21 @@ class DatedDataset:
 
         Rows are not gathered by date first, so a large date is written by many tasks.
         """
-        files_before = {day: self._date_folder(day).child_names() for day in run_dates}
+        stored = set(run_dates).intersection(self.dates())
+        files_before = {day: self._date_folder(day).child_names() for day in stored}
         covered = rows.where(F.col("ds").isin(list(run_dates))).select("ds", *self.schema.names)
         writer = covered.write.partitionBy("ds").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
         # A dynamic overwrite passes over dates without rows, which would keep their old files.
-        for day, files in files_before.items():
-            if self._date_folder(day).child_names() == files:
-                self.replace_date(no_rows(self.spark, self.schema), day)
+        stale = {day for day in stored if self._date_folder(day).child_names() == files_before[day]}
+        for day in stale | set(run_dates).difference(self.dates()):
+            self.replace_date(no_rows(self.spark, self.schema), day)
+
+    def dates(self) -> list[date]:
+        """The dates that have a snapshot, even an empty one."""
+        names = Location(self.spark.sparkContext, self.folder).child_names()
+        return [date.fromisoformat(name[3:]) for name in names if name.startswith("ds=")]
 
     def read(self) -> DataFrame:
         """All snapshots with their ``ds``; a filter on it prunes folders."""

@@ -1,86 +1,127 @@
 """Reading text files of any size in parallel, where a line's meaning depends on those before it.
 
-Each split of a file is first worked through on its own. A running total over one summary row per
-split then supplies what it needs to know about the earlier ones.
+Each split of a file is first worked through on its own. A pass over one summary row per split then
+supplies what it needs to know about the earlier ones.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillvoice.functions.csv_text import is_well_quoted
+from tillvoice.functions.csv_text import ends_in_quotes, header_names, split_records
+from tillvoice.operators.joins import lookup_join
 from tillvoice.scratch import materialize
 
-_SPLIT = ["file_id", "split"]
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``file_id`` (the URI), ``line_no`` from 1 and ``line_text``."""
-    lines = _with_places(spark.read.text(path))
-    splits = lines.groupBy(_SPLIT).count()
-    splits = splits.withColumn("lines_before", _sum_before(F.col("count"), _along_file()))
-    line_no = F.col("lines_before") + F.row_number().over(_along_split())
-    return lines.join(splits, _SPLIT).select("file_id", line_no.alias("line_no"), "line_text")
-
+_SPLIT = ["file", "split"]
 
-def read_csv_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The text of each ``record`` of CSV files, without their one-line headers and empty lines.
 
-    A line with an odd number of quotes opens or closes a field that spans lines, so the count of
-    such lines before a line tells whether it starts inside quotes. One stray quote would turn the
-    rest of its file inside out, and so broken quoting fails the scan.
-    """
-    lines = _with_quote_state(_with_places(spark.read.text(paths, lineSep="\n")))
-    is_whole = ~F.col("starts_inside") & (F.col("toggles") == 0)
-    whole = lines.where(is_whole & ~F.col("is_header")).select("file_id", "line_text")
-    pieces = F.sort_array(F.collect_list(F.struct("split", "scan_order", "line_text")))
-    # Each record of several lines uses up two toggles, so halving their count numbers it.
-    joined = (
-        lines.where(~is_whole)
-        .groupBy("file_id", F.floor(F.col("toggles_before") / 2))
-        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
-    )
-
-    text = F.col("line_text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    failure = F.raise_error(F.format_string("broken quoting in %s: %.40s", "file_id", record))
-    texts = whole.union(joined.select(whole.columns)).where(~text.isin("", "\r"))
-    return texts.select(F.when(is_well_quoted(record), record).otherwise(failure).alias("record"))
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Add whether a line ``toggles`` the quoting, and the ``toggles_before`` it in its file."""
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    in_split = lines.withColumn("toggles", quotes % 2).withColumns(
-        {
-            "toggles_before": _sum_before(F.col("toggles"), _along_split()),
-            "is_header": (F.col("split") == 0) & (F.row_number().over(_along_split()) == 1),
-        }
-    )
-    in_split = materialize(in_split, "csv-lines")
-    splits = in_split.groupBy(_SPLIT).agg(F.sum("toggles").alias("toggles"))
-    splits = splits.select(*_SPLIT, _sum_before(F.col("toggles"), _along_file()).alias("carried"))
-    before = F.col("carried") + F.col("toggles_before")
-    return in_split.join(splits, _SPLIT).withColumns(
-        {"toggles_before": before, "starts_inside": before % 2 == 1}
-    )
-
-
-def _with_places(text: DataFrame) -> DataFrame:
+def with_places(text: DataFrame, file: Column) -> DataFrame:
+    """The lines of a text scan as ``line_text``, with ``file``, ``split`` and ``scan_order``."""
     return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line_text"),
     )
 
 
-def _along_file() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("split")
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as ``file_id`` (the URI), ``line_no`` from 1 and ``line_text``."""
+    lines = with_places(spark.read.text(path), F.col("_metadata.file_path"))
+    splits = lines.groupBy(_SPLIT).count()
+    splits = splits.withColumn("lines_before", F.zeroifnull(F.sum("count").over(_earlier_splits())))
+    in_split = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("scan_order"))
+    numbered = lines.join(splits, _SPLIT).withColumn("line_no", F.col("lines_before") + in_split)
+    return numbered.select(F.col("file").alias("file_id"), "line_no", "line_text")
+
+
+def with_quote_states(lines: DataFrame) -> DataFrame:
+    """Add ``states`` to the result of :func:`with_places`, which must still be in scan order.
+
+    A split may start outside quotes or inside them, and ``states`` has an entry for either case:
+    whether the line ``ends_open``, and the ``first`` line of its record, -1 if in an earlier split.
+    """
+    line = F.col("line_text")
+    follow = F.arrow_udf(_follow_quotes, "array<struct<ends_open: boolean, first: long>>")
+    # The result depends on the rows before, so no filter or join may be moved ahead of it.
+    follow = follow.asNondeterministic()
+    moves = ends_in_quotes(line, starts_inside=False), ends_in_quotes(line, starts_inside=True)
+    return lines.withColumn("states", follow(F.xxhash64(*_SPLIT), "scan_order", *moves))
 
 
-def _along_split() -> WindowSpec:
-    return Window.partitionBy(_SPLIT).orderBy("scan_order")
+def reassemble_records(lines: DataFrame) -> DataFrame:
+    """``file``, ``header`` and ``record`` from :func:`with_quote_states`; a header's own is null.
 
+    The lines are stored once, which pins their splits. Only those of records that span several
+    lines are shuffled.
+    """
+    lines = materialize(lines, "csv-lines")
+    lines = lookup_join(lines, materialize(_split_starts(lines), "csv-splits"), _SPLIT)
+    state = F.col("states")[F.col("starts_inside").cast("int")]
+    lines = lines.withColumn("place", F.coalesce(_record_start(state), "carried_start"))
 
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value
+    is_whole = (state["first"] == F.col("scan_order")) & ~state["ends_open"]
+    pieces = F.sort_array(F.collect_list(F.struct("split", "scan_order", "line_text")))
+    spanning = lines.where(~is_whole).groupBy("file", "place")
+    joined = spanning.agg(F.array_join(pieces["line_text"], "\n"))
+    texts = lines.where(is_whole).select("file", "place", "line_text").union(joined)
+    found = F.posexplode(split_records(F.col("line_text"))).alias("part", "record")
+    records = texts.select("file", "place", found).withColumn("place", F.struct("place", "part"))
+
+    first = F.min(F.struct("place", "record"))
+    headers = records.groupBy("file").agg(
+        first["place"].alias("header_place"), header_names(first["record"]).alias("header")
+    )
+    headed = lookup_join(records, materialize(headers, "csv-headers"), ["file"])
+    data = F.when(F.col("place") != F.col("header_place"), F.col("record"))
+    return headed.select("file", "header", data.alias("record"))
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Whether each split ``starts_inside`` quotes, and where the record open there began."""
+    splits = lines.groupBy(_SPLIT).agg(F.max_by("states", "scan_order").alias("last"))
+    moves = F.collect_list("last.ends_open").over(_earlier_splits())
+    starts_inside = F.aggregate(moves, F.lit(False), lambda inside, move: move[inside.cast("int")])
+    last_start = _record_start(F.col("last")[F.col("starts_inside").cast("int")])
+    carried = F.max(last_start).over(_earlier_splits()).alias("carried_start")
+    splits = splits.withColumn("starts_inside", starts_inside)
+    return splits.select(*_SPLIT, "starts_inside", carried)
+
+
+def _record_start(state: Column) -> Column:
+    return F.when(state["first"] >= 0, F.struct("split", state["first"].alias("first")))
+
+
+def _earlier_splits() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _follow_quotes(
+    batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
+) -> Iterator[pa.Array]:
+    """Only two flags per line reach Python: how it ends if it starts outside and inside quotes."""
+    current, carried = None, []
+    for batch in batches:
+        splits, order, *moves = (column.to_numpy(zero_copy_only=False) for column in batch)
+        for rows in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
+            if splits[rows[0]] != current:
+                current, carried = splits[rows[0]], [(False, -1), (True, -1)]
+            cases = [_run(order[rows], moves[0][rows], moves[1][rows], *state) for state in carried]
+            carried = [(ends_open[-1], first[-1]) for ends_open, first in cases]
+            columns = [np.column_stack(both).ravel() for both in zip(*cases)]
+            states = pa.StructArray.from_arrays(columns, ["ends_open", "first"])
+            yield pa.ListArray.from_arrays(np.arange(0, len(states) + 1, 2, np.int32), states)
+
+
+def _run(
+    order: np.ndarray, if_outside: np.ndarray, if_inside: np.ndarray, inside: bool, first: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A line keeps the quoting, flips it or sets it, so the flips since the last setting decide."""
+    flipped = np.logical_xor.accumulate(if_outside & ~if_inside)
+    setting = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(order)), -1))
+    ends_open = flipped ^ np.where(setting < 0, inside, (if_outside ^ flipped)[setting])
+    starts_open = np.append(inside, ends_open[:-1])
+    return ends_open, np.maximum.accumulate(np.where(starts_open, first, order))

@@ -1,28 +1,34 @@
-"""Published tables and views, addressed as ``catalog.database.name``."""
+"""Where results are published: a database of one of the session's catalogs, or a connector."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillvoice.scratch import scratch_folder
-from tillvoice.sources.files import Location
+from tillvoice.concurrency import side_by_side
+from tillvoice.functions.sql_text import quoted_name, quoted_text
+from tillvoice.scratch import materialize, scratch_folder
+from tillvoice.sources.files import Location, StateFile
+
+# A table's files lie in one of these two subfolders, and its next version goes to the other.
+_SLOTS = ("version-a", "version-b")
 
 
 @dataclass(frozen=True)
 class Namespace:
     """A database in one of the session's catalogs.
 
-    ``table_format`` and ``write_options`` go to Spark's writer unchanged, so any table format or
-    warehouse connector on the class path can be the target.
+    ``table_format`` and ``write_options`` go to Spark's writer unchanged. A new version of a table
+    is written beside the old one, and the name moves over only when it is complete.
 
-    Without a metastore, Spark forgets its tables when the session ends. They are then written as
-    plain folders, which :meth:`create` registers again in the next session.
+    Without a metastore, Spark forgets its tables when the session ends. Each table's folder
+    therefore records its current version, which :meth:`create` registers again.
     """
 
     spark: SparkSession
@@ -33,20 +39,19 @@ class Namespace:
 
     def create(self, location: str | None = None) -> Namespace:
         """Make the database unless it exists, at ``location`` or where the catalog chooses."""
-        statement = f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.catalog, self.database)}"
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {quoted_name(self.catalog, self.database)}"
         if location is not None:
-            escaped = location.replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{escaped}'"
+            statement += f" LOCATION {quoted_text(location)}"
         self.spark.sql(statement)
-        if folder := self._unmanaged_folder():
-            for name in folder.child_names():
-                if (folder / name / "_SUCCESS").exists() and not self.exists(name):
-                    self.attach(name, (folder / name).path)
+        if self._folder and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            for name in self._folder.child_names():
+                if not self.exists(name):
+                    self._register_again(name)
         return self
 
     def qualified(self, name: str) -> str:
         """The full name of a table or view, quoted for use in SQL."""
-        return _quoted(self.catalog, self.database, name)
+        return quoted_name(self.catalog, self.database, name)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -55,11 +60,18 @@ class Namespace:
         return self.spark.table(self.qualified(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Create or replace a table. The write has finished when this returns."""
-        writer = rows.write.format(self.table_format).options(**self.write_options)
-        if folder := self._unmanaged_folder():
-            writer = writer.option("path", (folder / name).path)
-        writer.mode("overwrite").saveAsTable(self.qualified(name))
+        """Create or replace a table. If that fails, the old table stays as it was."""
+        self._stage(name, rows)()
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace several tables; none changes unless all could be written."""
+        for commit in side_by_side(self.spark, [partial(self._stage, *t) for t in tables.items()]):
+            commit()
+
+    def forget_previous(self, name: str) -> None:
+        """Write an empty version over a table's previous one, so that no file keeps its rows."""
+        if self._folder:
+            self._write_spare(name, self.read(name).limit(0))
 
     def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Publish existing files as a new table where they lie, without copying them."""
@@ -70,20 +82,119 @@ class Namespace:
         """Create or replace a view, which stores no rows and follows its tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def _unmanaged_folder(self) -> Location | None:
-        """The database's folder, if no metastore keeps track of what is in it."""
-        in_memory = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        if not in_memory or self.catalog != "spark_catalog":
+    def redirect(self, name: str, store: str, query: str, setup: Sequence[str] = ()) -> None:
+        """Let a table's name stand for a query on the files of ``store``, until it is overwritten.
+
+        The statements ``setup`` register what the query reads. A catalog other than Spark's own
+        cannot refer to such files and gets a copy of the rows.
+        """
+        for statement in setup:
+            self.spark.sql(statement)
+        if not self._folder:
+            self.overwrite(name, self.spark.sql(query))
+            return
+        slot = self._state(name).read().get("slot")
+        self._commit(name, {"slot": slot, "store": store, "query": query, "setup": list(setup)})
+
+    def store_of(self, name: str) -> str | None:
+        """The store that a name is redirected to, if any."""
+        return self._state(name).read().get("store") if self._folder else None
+
+    @cached_property
+    def _folder(self) -> Location | None:
+        """The database's folder. Catalogs other than Spark's own look after their storage."""
+        if self.catalog != "spark_catalog":
             return None
-        database = self.spark.catalog.getDatabase(_quoted(self.catalog, self.database))
+        database = self.spark.catalog.getDatabase(quoted_name(self.catalog, self.database))
         return Location(self.spark.sparkContext, unquote(database.locationUri))
 
+    def _state(self, name: str) -> StateFile:
+        return StateFile(self._folder / name)
+
+    def _stage(self, name: str, rows: DataFrame) -> Callable[[], None]:
+        """Compute and store the rows, and return the step that publishes them."""
+        if self._folder:
+            slot = self._write_spare(name, rows)
+            version = {"slot": slot, "format": self.table_format, "schema": rows.schema.jsonValue()}
+            return partial(self._commit, name, version)
+        writer = materialize(rows, "staged").write.format(self.table_format).mode("overwrite")
+        return partial(writer.options(**self.write_options).saveAsTable, self.qualified(name))
+
+    def _write_spare(self, name: str, rows: DataFrame) -> str:
+        slot = _SLOTS[self._state(name).read().get("slot") == _SLOTS[0]]
+        spare = self._folder / name / slot
+        spare.check_replaceable_by(rows)
+        writer = rows.write.format(self.table_format).options(**self.write_options)
+        writer.mode("overwrite").save(spare.path)
+        return slot
+
+    def _commit(self, name: str, version: dict) -> None:
+        state, table = self._state(name), self.qualified(name)
+        before = state.read()
+        state.write(version)
+        if not self.exists(name) or "query" in before and "query" in version:
+            self._register(name, version)
+        elif before | {"slot": version["slot"]} == version:
+            location = quoted_text((self._folder / name / version["slot"]).absolute)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        else:
+            self.spark.sql(f"DROP {'VIEW' if 'query' in before else 'TABLE'} {table}")
+            self._register(name, version)
+
+    def _register(self, name: str, version: dict) -> None:
+        if "query" in version:
+            self.replace_view(name, version["query"])
+            return
+        path = (self._folder / name / version["slot"]).absolute
+        layout = version["format"], StructType.fromJson(version["schema"])
+        self.spark.catalog.createTable(self.qualified(name), path, *layout, **self.write_options)
+
+    def _register_again(self, name: str) -> None:
+        if version := self._state(name).read():
+            for statement in version.get("setup", ()):
+                self.spark.sql(statement)
+            self._register(name, version)
+        elif (self._folder / name / "_SUCCESS").exists():
+            self.attach(name, (self._folder / name).path)
+
+
+@dataclass(frozen=True)
+class Connector:
+    """A destination outside the session's catalogs, reached through any of Spark's data sources.
+
+    The options alone say where a table goes. They reach the connector unchanged, a table's own
+    taking the place of shared ones of the same name.
+    """
+
+    spark: SparkSession
+    connector: str
+    options: Mapping[str, str]
+    table_options: Mapping[str, Mapping[str, str]]
+
+    def qualified(self, name: str) -> str:
+        return f"{name} through {self.connector}"
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.format(self.connector).options(**self._options_of(name)).load()
+
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace tables. All rows are computed first, so bad input never reaches the connector."""
+        options = [self._options_of(name) for name in tables]
+        staging = [partial(materialize, rows, "staged") for rows in tables.values()]
+        staged = side_by_side(self.spark, staging)
+        for rows, own in zip(staged, options):
+            rows.write.format(self.connector).options(**own).mode("overwrite").save()
+
+    def _options_of(self, name: str) -> dict[str, str]:
+        if not self.table_options.get(name):
+            raise ValueError(f"{name} needs options of its own that say where it goes")
+        return {**self.options, **self.table_options[name]}
+
+
+Destination = Namespace | Connector
+
 
 def scratch_namespace(spark: SparkSession) -> Namespace:
     """A new database in scratch space, for trying a job without touching published tables."""
     namespace = Namespace(spark, spark.catalog.currentCatalog(), f"trial_{uuid4().hex[:12]}")
     return namespace.create(scratch_folder(spark, "warehouse"))
-
-
-def _quoted(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
