@@ -1,10 +1,12 @@
-"""Basket analyses equal brute force, whether a basket is paired in place, tiled or masked."""
+"""Basket analyses equal brute force, however baskets and products are divided."""
 
 import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ SHARED = Counter(pair for basket in CONTENTS for pair in permutations(basket, 2)
 
 @pytest.fixture(
     scope="module",
-    params=[(512, 512), (6, 1), (6, 16), (6, 512)],
-    ids=["all ordinary", "tiles", "tiles and giants", "giants"],
+    params=[(512, 10**6), (512, 50), (6, 10**6), (2, 60)],
+    ids=["all ordinary", "ordinary in many cells", "some bulk", "much bulk in many cells"],
 )
 def baskets(request, spark):
     lines = [line(invoice=str(n), code=code) for n, codes in enumerate(CONTENTS) for code in codes]
@@ -90,3 +92,27 @@ def test_baskets_with_billions_of_pairs_are_never_paired(spark):
     ]
     families = products.product_families(baskets).drop("stock_code").distinct()
     assert tuples(families) == [("000000", 50_000)]
+
+
+def test_thirty_large_baskets_that_partly_overlap(spark):
+    holds = np.random.default_rng(0).random((30, 10_000)) < 0.3
+    invoice, code = np.nonzero(holds)
+    purchases = spark.createDataFrame(pa.table({"invoice": invoice, "code": code})).selectExpr(
+        "string(invoice) AS invoice_number", "lpad(code, 5, '0') AS stock_code", "1 AS quantity"
+    )
+    baskets = Baskets.of(purchases)
+    companions = products.top_companions(baskets, 3)
+    best = companions.selectExpr("int(stock_code)", "pos", "int(other_code)")
+
+    expected, linked = [], set()
+    incidence = holds.astype(np.float32)
+    for product in np.flatnonzero(holds.any(axis=0)).tolist():
+        shared = incidence[holds[:, product]].sum(axis=0)
+        shared[product] = 0
+        linked.update([product] * int(shared.max() >= 12))
+        for pos in (1, 2, 3):
+            expected.append((product, pos, int(shared.argmax())))
+            shared[shared.argmax()] = 0
+    assert sorted(tuples(best)) == expected
+    families = products.product_families(baskets, min_shared=12).where("family_size > 1")
+    assert {int(row.stock_code) for row in families.collect()} == linked

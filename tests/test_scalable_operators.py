@@ -91,10 +91,11 @@ def test_asof_join_equals_a_search_of_all_events(spark, either_plan):
     assert bag(matches) == Counter((*probe, *latest(*probe)) for probe in probes)
 
 
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
+@pytest.mark.parametrize("tail_edges", [0, 300])
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, tail_edges):
     edges = [(n, n + 1) for n in range(999)] + [(2000, n) for n in range(2001, 2500)]
     edges += [(3000, 3001), (3001, 3000), (4000, 4000), (None, 5)]
-    labelled = connected_components(frame(spark, "a int, b int", edges))
+    labelled = connected_components(frame(spark, "a int, b int", edges), tail_edges)
     groups = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert sorted(tuples(groups.drop("component"))) == [
         (0, 999, 1000),

@@ -17,7 +17,7 @@ from tillvoice.operators.ranking import top_per_group, with_offset
 from tillvoice.scratch import materialize
 from tillvoice.sizing import shuffle_partitions
 
-_COMPANIONS = 20
+COMPANIONS = 20
 
 # Imagined baskets without the companion, which keep a rare product's chance meetings from counting.
 _SHRINKAGE = 10
@@ -26,9 +26,12 @@ _SHRINKAGE = 10
 _PAGE = 1024
 
 
-def recommend(purchases: DataFrame, before: date, k: int = 10) -> DataFrame:
+def recommend(
+    purchases: DataFrame, before: date, k: int = 10, num_companions: int = COMPANIONS
+) -> DataFrame:
     """The ``k`` best products that each customer has not bought, learned from sales ``before``.
 
+    Each product nominates its ``num_companions`` closest, which are found from exact counts.
     A nominated product scores the sum, over the customer's products, of the share of their baskets
     that hold it. A best seller that only fills up the list scores minus its rank by buyers.
     """
@@ -42,7 +45,7 @@ def recommend(purchases: DataFrame, before: date, k: int = 10) -> DataFrame:
 
     share = F.col("shared") / (F.col("baskets") + _SHRINKAGE)
     # Whole millionths add up to the same score in any order.
-    companions = top_companions(Baskets.of(history), _COMPANIONS).select(
+    companions = top_companions(Baskets.of(history), num_companions).select(
         "stock_code", "other_code", F.ceil(share * 1e6).alias("millionths")
     )
     companions = materialize(companions, "companions")

@@ -1,39 +1,30 @@
 """Exact counts of the baskets that two products share, for baskets of any size.
 
-A basket is the set of products sold on one invoice. Pairing up its products is quadratic, so
-baskets are treated by size:
-
-* an *ordinary* basket is one short array, paired in place and counted before the shuffle;
-* a *bulk* basket is cut into tiles, and each pair of tiles is a separate, bounded piece of work;
-* the largest bulk baskets, the *giants*, are never paired. Each product carries a bit mask of the
-  giants it is in, and two products share as many of them as their masks have common bits.
-
-Products with equal masks are interchangeable as partners of a product that they meet only in
-giants, so a few *leaders* per mask stand in for all the others without changing any result. The
-number of different masks is bounded, which allows at least nine giants, and up to sixty-three if
-they are alike or apart, as repeated stock-takes are.
+A basket is the set of products sold on one invoice. Its pairs are never made into rows. Products
+are hashed into *lanes*, and every two lanes form a *cell* that gets, from each basket, its products
+in those lanes. A cell thus sees all meetings of its products, and one task can count them and keep
+only what is asked for (``cooccurrence``). There are enough lanes to bound the size of a cell, which
+also splits a huge basket and the partners of a best seller over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.money import is_sale
 from tillvoice.operators.joins import lookup_join
-from tillvoice.operators.ranking import top_per_group
 from tillvoice.scratch import materialize
-from tillvoice.sizing import fits_broadcast, shuffle_partitions, use_all_cores
+from tillvoice.sizing import shuffle_partitions, use_all_cores
 
-# About how many products a tile holds, and how many different masks the giants may give rise to.
+# About how many products a tile holds, and a cell with all its baskets.
 TILE_SIZE = 512
-MAX_MASKS = 512
-
-_MASK_BITS = 63
-_PAIR = ("stock_code", "other_code")
+CELL_SIZE = 2_000_000
 
 
 def ordered_pairs(rows: DataFrame, codes: str, *keep: str) -> DataFrame:
@@ -47,102 +38,114 @@ def ordered_pairs(rows: DataFrame, codes: str, *keep: str) -> DataFrame:
 class Baskets:
     """The baskets of a purchase table, stored once in the form that the analyses need.
 
-    ``tiles`` has ``invoice_number``, ``num_tiles``, ``tile``, sorted ``codes`` and ``giants``.
-    ``products`` has ``stock_code``, its number of ``baskets`` and its mask of ``giants``.
+    ``tiles`` has ``invoice_number``, ``tile``, ``is_bulk`` and sorted ``codes``. An ordinary basket
+    is one tile, and a *bulk* basket several. ``products`` has ``stock_code`` and its ``baskets``.
     """
 
     tiles: DataFrame
     products: DataFrame
     count: int
-    has_bulk: bool
+    lanes: int
 
     @classmethod
     def of(
-        cls, purchases: DataFrame, tile_size: int = TILE_SIZE, max_masks: int = MAX_MASKS
+        cls, purchases: DataFrame, tile_size: int = TILE_SIZE, cell_size: int = CELL_SIZE
     ) -> Baskets:
         """Group the sales. The two bounds steer how work is divided and affect no result."""
         lines = purchases.where(is_sale()).select("invoice_number", "stock_code").dropna()
         bulk = materialize(_bulk_baskets(lines, tile_size), "bulk-baskets")
-        largest = bulk.orderBy(F.desc("num_tiles"), "invoice_number").take(_MASK_BITS)
-        tiles = _tiles(lines, bulk, [basket.invoice_number for basket in largest])
-        tiles = materialize(tiles, "basket-tiles")
-        products = (
-            tiles.select(F.explode("codes").alias("stock_code"), "giants")
-            .groupBy("stock_code")
-            .agg(F.count("*").alias("baskets"), F.bit_or("giants").alias("giants"))
-        )
-        products = materialize(products, "products")
-        num_ordinary = tiles.where(F.col("num_tiles") == 1).count()
-        if not largest:
-            return cls(tiles, products, num_ordinary, has_bulk=False)
-
-        chosen = (1 << _affordable_giants(products, len(largest), max_masks)) - 1
-        masked = {"giants": F.col("giants").bitwiseAND(chosen)}
-        count = num_ordinary + bulk.count()
-        return cls(tiles.withColumns(masked), products.withColumns(masked), count, has_bulk=True)
-
-    def leaders(self, order: Sequence[Column | str], per_mask: int) -> DataFrame:
-        """For each mask in ``giants``, the first products by ``order`` of every overlapping mask.
-
-        The leader is ``other_code``, and ``shared`` counts the giants that are in both masks.
-        The result is bounded by the square of the number of masks times ``per_mask``.
-        """
-        in_giants = self.products.where(F.col("giants") != 0)
-        firsts = top_per_group(in_giants, ["giants"], order, per_mask)
-        masks = in_giants.agg(F.collect_set("giants")).scalar()
-        offered = firsts.select(
-            F.col("stock_code").alias("other_code"),
-            F.col("giants").alias("other_giants"),
-            masks.alias("masks"),
-        ).withColumn("giants", F.explode("masks"))
-        shared = _common_giants().alias("shared")
-        return offered.select("giants", "other_code", shared).where(F.col("shared") > 0)
-
-    def shared_counts(self, leaders: DataFrame) -> DataFrame:
-        """``stock_code``, a greater ``other_code`` and the exact number of baskets ``shared``.
-
-        Covers the pairs that meet outside the giants, and each product with the given
-        :meth:`leaders` for its mask.
+        tiles = materialize(_tiles(lines, bulk), "basket-tiles")
+        sold = tiles.select(F.explode("codes").alias("stock_code"))
+        products = materialize(sold.groupBy("stock_code").agg(F.count("*").alias("baskets")))
+
+        size, is_bulk = F.size("codes").cast("long"), F.col("is_bulk")
+        count, ordinary_pairs, bulk_items = tiles.agg(
+            F.count_if(~is_bulk) + F.count_distinct(F.when(is_bulk, F.col("invoice_number"))),
+            F.zeroifnull(F.sum(F.when(~is_bulk, size * size))),
+            F.zeroifnull(F.sum(F.when(is_bulk, size))),
+        ).first()
+        cells = max(shuffle_partitions(purchases.sparkSession), ordinary_pairs / cell_size)
+        lanes = math.ceil(max(math.sqrt(2 * cells), 2 * bulk_items / cell_size))
+        return cls(tiles, products, count, lanes)
+
+    def per_cell(
+        self, work: Callable[[pa.Table], pa.Table], schema: str, needs: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply a function of ``cooccurrence`` to each cell.
+
+        ``needs`` gives each ``stock_code`` a ``need``, and products that it lacks are left out
+        before any basket is divided.
         """
-        meetings = self._pairs_outside_giants().withColumn("shared", F.lit(1))
-        if not self.has_bulk:
-            return _summed(meetings)
-
-        masks = self.products.where(F.col("giants") != 0).select("stock_code", "giants")
-        stand_ins = masks.join(F.broadcast(leaders), "giants").where("stock_code != other_code")
-        stand_ins = stand_ins.select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
-        pairs = _describe_both(_summed(meetings.union(stand_ins)), masks, "giants")
-        total = F.col("shared") + F.coalesce(_common_giants(), F.lit(0))
-        return pairs.select(*_PAIR, total.alias("shared"))
+        tiles = use_all_cores(self.tiles if needs is None else self._pruned_tiles(needs))
+        if needs is None:
+            items = F.transform("codes", lambda code: _item(code, F.lit(0)))
+            tiles = tiles.withColumn("items", items)
+        rows = self._ordinary_parts(tiles.where("NOT is_bulk"))
+        rows = rows.unionByName(self._bulk_parts(tiles.where("is_bulk")))
+        low, high = F.col("low"), F.col("high")
+        cell = F.shiftright(high * (high + 1), 1) + low
+        rows = rows.withColumns({"cell": cell, "on_diagonal": low == high})
+        partitions = shuffle_partitions(rows.sparkSession)
+        rows = rows.withColumn("task", F.pmod("cell", F.lit(partitions)).cast("int"))
+        cells = rows.repartitionById(partitions, "task").groupBy("task", "cell")
+        return cells.applyInArrow(work, schema)
 
     def with_basket_counts(self, pairs: DataFrame) -> DataFrame:
         """Add each side's own number of baskets, as ``baskets`` and ``other_baskets``."""
-        return _describe_both(pairs, self.products.select("stock_code", "baskets"), "baskets")
-
-    def _pairs_outside_giants(self) -> DataFrame:
-        tiles = self.tiles.where(F.col("giants") == 0)
-        within = ordered_pairs(use_all_cores(tiles.select("codes")), "codes")
-        if not self.has_bulk:
-            return within
-
-        # Each tile goes to one cell per other tile of its basket, so a cell holds at most two.
-        tile, partner = F.col("tile"), F.col("partner")
-        partners = F.sequence(F.lit(0), F.col("num_tiles") - 1)
-        copies = tiles.where(F.col("num_tiles") > 1).withColumn("partner", F.explode(partners))
-        cell = F.array(F.least(tile, partner), F.greatest(tile, partner))
-        cells = (
-            copies.where(tile != partner)
-            .withColumn("cell", cell)
-            .repartition(shuffle_partitions(tiles.sparkSession), "invoice_number", "cell")
-            .groupBy("invoice_number", "cell")
-            .agg(F.collect_list("codes").alias("sides"))
-        )
-        across = (
-            cells.select(F.explode(F.get("sides", 0)).alias("a"), F.get("sides", 1).alias("others"))
-            .select("a", F.explode("others").alias("b"))
-            .select(F.least("a", "b"), F.greatest("a", "b"))
-        )
-        return within.union(across)
+        for side in (self.products, self.products.toDF("other_code", "other_baskets")):
+            pairs = lookup_join(pairs, side, side.columns[:1])
+        return pairs
+
+    def _pruned_tiles(self, needs: DataFrame) -> DataFrame:
+        tile = ["invoice_number", "tile", "is_bulk"]
+        sold = self.tiles.select(*tile, F.explode("codes").alias("stock_code"))
+        items = F.sort_array(F.collect_list(_item(F.col("stock_code"), F.col("need"))))
+        kept = lookup_join(sold, needs, ["stock_code"]).groupBy(tile).agg(items.alias("items"))
+        return materialize(kept, "pruned-tiles")
+
+    def _lane(self, item: Column) -> Column:
+        return F.pmod(F.hash(item["code"]), F.lit(self.lanes)).cast("long")
+
+    def _ordinary_parts(self, tiles: DataFrame) -> DataFrame:
+        """Equal parts are counted before the shuffle, so a much-bought pair makes few rows."""
+
+        def part(lane: Column) -> Column:
+            items = F.filter("items", lambda item: self._lane(item) == lane)
+            return F.struct(lane.alias("lane"), items.alias("items"))
+
+        lanes = F.sort_array(F.array_distinct(F.transform("items", self._lane)))
+        baskets = tiles.where(F.size("items") > 1).select(F.transform(lanes, part).alias("parts"))
+        firsts = baskets.select("parts", F.posexplode_outer("parts").alias("at", "one"))
+        others = F.explode(F.slice("parts", F.col("at") + 1, F.size("parts")))
+        low, high = F.col("one.lane").alias("low"), F.col("other.lane").alias("high")
+        right = F.when(low < high, F.col("other.items")).otherwise(F.array()).alias("right")
+        has_pair = (low < high) | (F.size("one.items") > 1)
+        meetings = firsts.withColumn("other", others).where(has_pair)
+        alike = meetings.groupBy(low, high, F.col("one.items").alias("left"), right)
+        return alike.agg(F.count("*").alias("times"), F.lit(False).alias("is_bulk"))
+
+    def _bulk_parts(self, tiles: DataFrame) -> DataFrame:
+        """A basket's products in one lane go to every cell of that lane, to meet the other side."""
+        items = tiles.select("invoice_number", F.explode("items").alias("item"))
+        parts = items.groupBy("invoice_number", self._lane(F.col("item")).alias("lane"))
+        parts = parts.agg(F.collect_list("item").alias("items"))
+        copies = parts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        lane, partner = F.col("lane"), F.col("partner")
+        cell = F.least(lane, partner).alias("low"), F.greatest(lane, partner).alias("high")
+
+        def side(condition: Column) -> Column:
+            return F.flatten(F.collect_list(F.when(condition, F.col("items"))))
+
+        return copies.groupBy("invoice_number", *cell).agg(
+            side(lane <= partner).alias("left"),
+            side(lane > partner).alias("right"),
+            F.lit(1).alias("times"),
+            F.lit(True).alias("is_bulk"),
+        ).drop("invoice_number")
+
+
+def _item(code: Column, need: Column) -> Column:
+    return F.struct(code.alias("code"), need.cast("long").alias("need"))
 
 
 def _bulk_baskets(lines: DataFrame, tile_size: int) -> DataFrame:
@@ -152,41 +155,11 @@ def _bulk_baskets(lines: DataFrame, tile_size: int) -> DataFrame:
     return needed.where(F.col("num_tiles") > 1)
 
 
-def _tiles(lines: DataFrame, bulk: DataFrame, largest: list[str]) -> DataFrame:
-    """The tiles of all baskets; those of the ``largest`` invoices have their bit in ``giants``."""
-    num_tiles = F.coalesce("num_tiles", F.lit(1))
-    tile = F.pmod(F.xxhash64("stock_code"), num_tiles)
-    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("invoice_number"))
-    bits = F.lit([0, *(1 << bit for bit in range(len(largest)))]).cast("array<bigint>")
+def _tiles(lines: DataFrame, bulk: DataFrame) -> DataFrame:
+    tile = F.pmod(F.xxhash64("stock_code"), F.coalesce("num_tiles", F.lit(1)))
     return (
         lookup_join(lines, bulk, ["invoice_number"], "left")
-        .groupBy("invoice_number", num_tiles.alias("num_tiles"), tile.alias("tile"))
+        .withColumns({"tile": tile, "is_bulk": F.col("num_tiles").isNotNull()})
+        .groupBy("invoice_number", "tile", "is_bulk")
         .agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
-        .withColumn("giants", bits[place])
     )
-
-
-def _affordable_giants(products: DataFrame, candidates: int, max_masks: int) -> int:
-    """How many of the largest baskets can be giants before there are over ``max_masks`` masks."""
-    mask = F.col("giants")
-    shortened = F.array([mask.bitwiseAND((1 << bits) - 1) for bits in range(1, candidates + 1)])
-    masks = products.select(mask).distinct().select(F.posexplode(shortened)).distinct()
-    return masks.groupBy("pos").count().where(F.col("count") <= max_masks).count()
-
-
-def _summed(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-
-
-def _describe_both(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
-    """Look up ``column`` for the two sides of each pair."""
-    for side in (products, products.toDF("other_code", f"other_{column}")):
-        if not fits_broadcast(side):
-            # The join will read the pairs twice, and they are costly to count.
-            pairs = materialize(pairs, "pairs")
-        pairs = lookup_join(pairs, side, side.columns[:1], "left")
-    return pairs
-
-
-def _common_giants() -> Column:
-    return F.bit_count(F.col("giants").bitwiseAND(F.col("other_giants")))

@@ -41,6 +41,15 @@ def connected_components(edges: DataFrame, tail_edges: int = TAIL_EDGES) -> Data
     return labels
 
 
+def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Within a task: each node's root once the edges from ``one`` to ``other`` are added."""
+    while not np.array_equal(left := roots[one], right := roots[other]):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def _choose_parents(graph: DataFrame, seed: int) -> DataFrame:
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("parent"))
@@ -63,11 +72,7 @@ def _merge_tail(graph: DataFrame) -> DataFrame:
     def merge(_key: tuple, edges: pa.Table) -> pa.Table:
         ends = pa.concat_arrays(edges["one"].chunks + edges["other"].chunks).dictionary_encode()
         one, other = ends.indices.to_numpy().reshape(2, -1)
-        roots = np.arange(len(ends.dictionary))
-        while not np.array_equal(left := roots[one], right := roots[other]):
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(roots, roots[roots]):
-                roots = roots[roots]
+        roots = merge_roots(np.arange(len(ends.dictionary)), one, other)
         return pa.table({"node": ends.dictionary, "parent": ends.dictionary.take(roots)})
 
     schema = graph.toDF("node", "parent").schema

@@ -11,6 +11,7 @@ from tillvoice.functions.money import is_sale
 from tillvoice.functions.statistics import sum_or_zero
 from tillvoice.operators.baskets import Baskets, ordered_pairs
 from tillvoice.operators.components import connected_components
+from tillvoice.operators.cooccurrence import best_partners, spanning_links
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.metrics import review_totals
 from tillvoice.operators.ranking import top_per_group
@@ -21,6 +22,8 @@ from tillvoice.sizing import use_all_cores
 def buyer_sentiment(purchases: DataFrame, scored_reviews: DataFrame) -> DataFrame:
     """Per product, how many of its distinct buyers write reviews and how positive those are."""
     buyers = purchases.where(is_sale()).select("stock_code", "customer_id").dropna().distinct()
+    # The join may read them twice.
+    buyers = materialize(buyers, "buyers")
     return (
         lookup_join(buyers, review_totals(scored_reviews), ["customer_id"], "left")
         .groupBy("stock_code")
@@ -35,17 +38,11 @@ def buyer_sentiment(purchases: DataFrame, scored_reviews: DataFrame) -> DataFram
 
 
 def top_companions(baskets: Baskets, k: int) -> DataFrame:
-    """The ``k`` products that share the most baskets with each product; ties to smaller codes.
-
-    Of the partners that a product meets only in giants, no more than the best ``k`` can make its
-    list. One more is kept, as the product itself may be among them.
-    """
-    best_first = [F.desc("shared"), "other_code"]
-    leaders = top_per_group(baskets.leaders(["stock_code"], k + 1), ["giants"], best_first, k + 1)
-    both_ways = F.stack(F.lit(2), "stock_code", "other_code", "other_code", "stock_code")
-    pairs = baskets.shared_counts(leaders)
-    partners = pairs.select(both_ways.alias("stock_code", "other_code"), "shared")
-    return baskets.with_basket_counts(top_per_group(partners, ["stock_code"], best_first, k))
+    """The ``k`` products that share the most baskets with each product; ties to smaller codes."""
+    columns = "stock_code string, other_code string, shared long"
+    partners = baskets.per_cell(lambda cell: best_partners(cell, k), columns)
+    best = top_per_group(partners, ["stock_code"], [F.desc("shared"), "other_code"], k)
+    return baskets.with_basket_counts(materialize(best, "companions"))
 
 
 def bought_together(baskets: Baskets, k: int = 5) -> DataFrame:
@@ -61,15 +58,13 @@ def product_families(baskets: Baskets, min_shared: int = 3, min_percent: int = 5
     """Group products that are joined by a chain of links, under their smallest code.
 
     Two products are linked if they share ``min_shared`` baskets that make up ``min_percent`` of
-    each one's. If giants alone link a product to any product of some mask, they also link it to the
-    rarest one of that mask, so that one leader keeps the families the same.
+    each one's. Rarer products cannot link, so they are left out before anything is counted.
     """
-    shared = F.col("shared")
-    rarest = baskets.leaders(["baskets", "stock_code"], 1).where(shared >= min_shared)
-    pairs = baskets.with_basket_counts(baskets.shared_counts(rarest).where(shared >= min_shared))
-    links = pairs.where(shared * 100 >= F.greatest("baskets", "other_baskets") * min_percent)
+    need = F.greatest(F.lit(min_shared), F.expr(f"(baskets * {min_percent:d} + 99) div 100"))
+    needs = baskets.products.where(F.col("baskets") >= min_shared).withColumn("need", need)
+    links = baskets.per_cell(spanning_links, "stock_code string, other_code string", needs)
 
-    members = connected_components(links.select("stock_code", "other_code"))
+    members = connected_components(links)
     members = members.withColumnRenamed("node", "stock_code")
     families = members.groupBy("component").agg(
         F.min("stock_code").alias("family_code"), F.count("*").alias("family_size")
