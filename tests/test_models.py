@@ -176,6 +176,14 @@ class TestTopics:
         assert not rows.duplicated(["cid", "topic"]).any()
         assert (rows.groupby("topic").top_words.nunique() == 1).all()
         np.testing.assert_allclose(rows.groupby("cid").share.sum(), 1.0)
+        authors = """SELECT cid, count(*) FROM movie_review
+                     WHERE review_str <> '' AND cid IS NOT NULL GROUP BY cid"""
+        assert dict(zip(rows.cid, rows.num_reviews)) == dict(sql_rows(any_dir, authors))
+
+    @pytest.mark.parametrize("texts", [["good film", "the"], [" ", "the"]])
+    def test_an_author_without_a_telling_word_gets_the_prior_mix(self, spark, texts):
+        mixes = customer_topics(reviews_of(spark, texts, [1, 2]), num_topics=2).toPandas()
+        assert mixes.groupby("cid").share.sum().to_dict() == pytest.approx({1: 1.0, 2: 1.0})
 
     def test_planted_themes_are_found(self, spark):
         rng = np.random.default_rng(0)

@@ -27,9 +27,9 @@ from tillvoice.operators.tfidf import (
     scale_vector,
 )
 
-# Buckets that fewer training texts use are ignored; the others start each class with this weight.
-MIN_TEXTS = 5
-SMOOTHING = 10.0
+# Every bucket starts with this weight, which the classes share as they share all words. A rare
+# bucket therefore leans neither way, and none has to be left out.
+SMOOTHING = 20.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,15 +98,16 @@ class SentimentModel:
         """What each bucket adds to the log-odds of a text that uses it."""
         weights = np.zeros(self.width)
         doc_freq = (self.positive + self.negative)[:-1]
-        kept = np.flatnonzero(doc_freq >= MIN_TEXTS)
+        kept = np.flatnonzero(doc_freq)
         idf = inverse_frequency(doc_freq[kept], sum(self.class_sizes))
         if not idf.any():
             return weights
         # The average word is scaled to weigh one, which keeps the probabilities moderate.
         feature = idf / np.average(idf, weights=doc_freq[kept])
-        praise = self.positive[kept] * feature + SMOOTHING
-        blame = self.negative[kept] * feature + SMOOTHING
-        weights[kept] = feature * (np.log(praise / praise.sum()) - np.log(blame / blame.sum()))
+        praise, blame = self.positive[kept] * feature, self.negative[kept] * feature
+        share = (praise.sum() + 1) / (praise.sum() + blame.sum() + 2)
+        odds = (praise / share + SMOOTHING) / (blame / (1 - share) + SMOOTHING)
+        weights[kept] = feature * np.log(odds)
         return weights
 
 

@@ -10,64 +10,66 @@ from tillvoice.functions.text import bare_words, has_text
 from tillvoice.functions.vectors import sparse_indices
 from tillvoice.scratch import materialize
 
-# A word is used if the share of the texts that hold it lies between these bounds.
+# A word is telling if the share of the texts that hold it lies between these bounds. The lower one
+# bounds the vocabulary, at any corpus size, by 500 times the mean number of words in a text.
 _MIN_SHARE, _MAX_SHARE = 0.002, 0.1
 _MIN_TEXTS = 2
-_VOCABULARY_SIZE = 5_000
 
-# The mini-batches of online learning add up to at least as many texts as there are.
-_STEPS = 40
-_TEXTS_PER_STEP = 1_024
-
-_RESULT = "cid long, topic int, top_words string, share double, num_reviews long"
+# Every step of learning reads every text, so it need not be damped by the steps before.
+_FULL_STEPS = {"maxIter": 25, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
 
 
 def customer_topics(
     reviews: DataFrame, num_topics: int = 10, num_words: int = 10, seed: int = 7
 ) -> DataFrame:
-    """One row per author and topic: its ``top_words`` and its ``share`` of the author's reviews.
+    """One row per author with text and topic: its ``top_words`` and its ``share`` of their reviews.
 
-    An author's shares add up to one. They average the ``num_reviews`` reviews that hold a word of
-    the vocabulary; reviews without an author only help to learn the topics.
+    An author's shares add up to one and average their ``num_reviews`` reviews with text. A review
+    without a word of the vocabulary has the prior mix. Reviews without an author only help to
+    learn the topics.
     """
-    texts = reviews.where(has_text())
-    num_texts = texts.count()
-    vocabulary = _vocabulary(texts, num_texts)
-    if not vocabulary:
-        return reviews.sparkSession.createDataFrame([], _RESULT)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(texts.select("cid", _distinct_words().alias("words")))
-    documents = materialize(documents.drop("words"), "documents")
-    documents = documents.where(F.size(sparse_indices("features")) > 0)
+    texts = reviews.where(has_text()).select("cid", _distinct_words().alias("words"))
+    texts = materialize(texts, "words")
+    if vocabulary := _vocabulary(texts):
+        mixes, top_words = _learn(texts, vocabulary, num_topics, num_words, seed)
+    else:
+        mixes = texts.select("cid", F.lit([1 / num_topics] * num_topics).alias("mix"))
+        top_words = [""] * num_topics
 
-    model = LDA(
-        k=num_topics,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / _STEPS, _TEXTS_PER_STEP / num_texts)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(documents)
-    leading = sorted(model.describeTopics(num_words).select("topic", "termIndices").collect())
-    top_words = [" ".join(vocabulary[index] for index in indices) for _, indices in leading]
-
-    mixes = model.transform(documents.dropna(subset="cid"))
-    mixes = mixes.select("cid", vector_to_array("topicDistribution").alias("mix"))
     shares = F.array([F.avg(F.col("mix")[topic]) for topic in range(num_topics)])
-    authors = mixes.groupBy("cid").agg(shares.alias("shares"), F.count("*").alias("num_reviews"))
+    authors = mixes.dropna(subset="cid").groupBy("cid")
+    authors = authors.agg(shares.alias("shares"), F.count("*").alias("num_reviews"))
     return authors.select("*", F.posexplode("shares").alias("topic", "share")).select(
         "cid", "topic", F.lit(top_words)[F.col("topic")].alias("top_words"), "share", "num_reviews"
     )
 
 
+def _learn(
+    texts: DataFrame, vocabulary: list[str], num_topics: int, num_words: int, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """The ``mix`` of topics in each text, and the leading words of each topic."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    documents = counter.transform(texts)
+    model = LDA(k=num_topics, seed=seed, **_FULL_STEPS).fit(documents)
+    leading = sorted(model.describeTopics(num_words).select("topic", "termIndices").collect())
+    top_words = [" ".join(vocabulary[index] for index in indices) for _, indices in leading]
+
+    concentration = model.estimatedDocConcentration().toArray()
+    prior = F.lit((concentration / concentration.sum()).tolist())
+    has_words = F.size(sparse_indices("features")) > 0
+    mix = F.when(has_words, vector_to_array("topicDistribution")).otherwise(prior)
+    return model.transform(documents).select("cid", mix.alias("mix")), top_words
+
+
 def _distinct_words() -> Column:
     """A word counts once per review, so that a few very long reviews cannot set the topics."""
     return F.array_distinct(bare_words())
 
 
-def _vocabulary(texts: DataFrame, num_texts: int) -> list[str]:
-    """The commonest words that are neither in nearly no text nor in a large share of them."""
-    doc_freq = texts.select(F.explode(_distinct_words()).alias("word")).groupBy("word").count()
-    fewest = max(_MIN_TEXTS, _MIN_SHARE * num_texts)
-    telling = F.col("count").between(fewest, _MAX_SHARE * num_texts)
-    commonest = doc_freq.where(telling).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    return [row.word for row in commonest]
+def _vocabulary(texts: DataFrame) -> list[str]:
+    """All telling words. Very few or very uniform texts have none, and then any word will do."""
+    num_texts = texts.count()
+    doc_freq = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = sorted(doc_freq.where(F.col("count") >= _MIN_SHARE * num_texts).collect())
+    telling = [word for word, count in common if _MIN_TEXTS <= count <= _MAX_SHARE * num_texts]
+    return telling or [word for word, _ in common]
