@@ -14,7 +14,7 @@ from tests.support import frame
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 # Names that the operators use for their results and their intermediate steps.
-CLASHING_NAMES = """component_id count counts digest failed_rules found high kept label length n_tokens
+CLASHING_NAMES = """component_id count counts digest failed_rules found high kept label length
     n_words offset piece rank score sequence_id set_id spans start votes""".split()
 
 _SYLLABLES = "ba de fi go ku la me ni or pu ré sa ti ün vo".split()
@@ -50,7 +50,7 @@ ODD_ROWS = [
     (5, REPEATED_TEXT),
     (None, "A text without an id."),
     (None, None),
-    (-(2**63), "日本語 😀 é \0   İ"),
+    (-(2**63), "日本語 😀 e\u0301 \0 \u00a0 İ"),
     (2**63 - 1, LONG_TEXT),
 ]
 

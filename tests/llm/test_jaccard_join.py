@@ -106,7 +106,8 @@ def test_components_equal_brute_force(spark, width, threshold, trie_shingles, ch
     expected = Counter(row[:3] for row in brute_force(texts, width, Fraction(threshold)))
     with settings(spark, changed):
         docs = documents(spark, texts)
-        assert bag(jaccard_components(docs, width, float(threshold), False, trie_shingles)) == expected
+        found = jaccard_components(docs, width, float(threshold), trie_shingles=trie_shingles)
+        assert bag(found) == expected
 
 
 def test_link_counts_equal_brute_force_and_the_threshold_itself_links(spark):

@@ -10,10 +10,16 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS
 from tests.support import frame, tuples
 from tillvoice.llm.html_tokens import LINK_TEXT, TEXT
-from tillvoice.llm.main_text import best_run, main_text, page_text, train_weights, weights_from_counts
+from tillvoice.llm.main_text import (
+    best_run,
+    main_text,
+    page_text,
+    train_weights,
+    weights_from_counts,
+)
 
 PRIOR = weights_from_counts(Counter(), Counter())
-STORY = "<h1>Rain  at last</h1><p>It rained on <a href='/x'>Tuesday</a>,\n and all day long.<p>End</p>"
+STORY = "<h1>Rain  at last</h1><p>It rained on <a href=x>Tuesday</a>,\n and all day long.<p>End</p>"
 STORY_TEXT = "Rain at last\nIt rained on Tuesday, and all day long.\nEnd"
 CHATTER = "word " * 300
 LINKS = "<div><ul>" + "<li><a href='/'>More news</a></li>" * 8 + "</ul></div>"
@@ -68,7 +74,8 @@ def test_hostile_markup_takes_linear_time():
 
 
 def test_labelled_pages_teach_that_a_sites_content_lies_in_table_cells(spark):
-    before, cells = "<p>Welcome to our site</p><hr>", "<td>one two</td><td>three</td><td>four 4</td>"
+    before = "<p>Welcome to our site</p><hr>"
+    cells = "<td>one two</td><td>three</td><td>four 4</td>"
     page = f"{before}{cells}<hr><p>Goodbye</p>"
     labelled = [(page, len(before), len(before + cells))] * 50
     weights = train_weights(frame(spark, "html string, a int, b int", labelled), ("a", "b"))

@@ -73,7 +73,7 @@ def test_sequences_give_back_their_documents(spark):
 
 def test_a_dominant_length_is_packed_alike_under_any_partitioning(spark, either_plan):
     length = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50 + 1)
-    pieces = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length.alias("length"))
+    pieces = spark.range(6000).select("id", F.lit(0), length).toDF("doc_id", "piece", "length")
     packed = pack_pieces(pieces.withColumns({"rank": F.lit("x"), "offset": F.lit(-1)}), 100)
     total = pieces.agg(F.sum("length")).first()[0]
     assert count_gapless_sequences(packed, 100) <= 1.01 * total / 100

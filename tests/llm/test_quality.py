@@ -18,7 +18,7 @@ from tillvoice.llm.measurements import measure
 from tillvoice.llm.quality_model import fit_discriminant, quality_score, train_quality_model
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-PARTS = ["a ", "b ", "a", "A", "\n", "\n", "\r", " ", "\v", " ", "😀", "#", "<"]
+PARTS = ["a ", "b ", "a", "A", "\n", "\n", "\r", " ", "\v", "\u00a0", "😀", "#", "<"]
 
 
 def plain_counts(text: str | None) -> list[int]:
@@ -56,7 +56,7 @@ class TestMeasurements:
         assert found == list(map(plain_counts, texts))
 
     def test_further_counts(self):
-        counts = measure(pa.array(["x", "- Été Été 42\nso...\n- Été Été 42\n�"]))
+        counts = measure(pa.array(["x", "- Été Été 42\nso...\n- Été Été 42\n\ufffd"]))
         assert {name: values[1] for name, values in counts.items() if name not in BASE_COUNTS} == {
             "n_letters": 14,
             "n_capitals": 4,
@@ -93,7 +93,10 @@ class TestRules:
     def test_policies_and_ablations_need_only_the_bits(self, spark):
         failures = [[], ["digit_heavy"], ["digit_heavy", "bullet_list"], ["shouting"], ["shouting"]]
         ledger = ledger_of(spark, failures + [["shouting", "too_short"]])
-        kept = {v: rules.apply_policy(ledger, p).where("kept").count() for v, p in rules.POLICIES.items()}
+        kept = {
+            version: rules.apply_policy(ledger, policy).where("kept").count()
+            for version, policy in rules.POLICIES.items()
+        }
         assert kept == {"base-1": 5, "balanced-1": 2, "strict-1": 1}
         assert sorted(tuples(rules.rule_ablations(ledger).where("n_failed > 0"))) == [
             ("bullet_list", 1, 1, 10),

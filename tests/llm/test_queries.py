@@ -36,7 +36,10 @@ def test_token_counts(spark, sample_dir, texts):
 
 @pytest.mark.parametrize(
     ("query", "plain"),
-    [(queries.personal_data_findings, test_personal_data), (queries.secret_findings, test_secret_scan)],
+    [
+        (queries.personal_data_findings, test_personal_data),
+        (queries.secret_findings, test_secret_scan),
+    ],
     ids=["personal data", "secrets"],
 )
 def test_span_reports(spark, sample_dir, texts, query, plain):

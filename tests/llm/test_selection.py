@@ -26,5 +26,6 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
 def test_null_ids_match_in_either_plan(spark, either_plan, broadcast_ids):
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
     marks = frame(spark, "doc_id long, label int", [(1, 7), (None, 8)])
-    assert bag(join_by_id(docs, marks, "inner", broadcast_ids)) == {(1, "a", 7): 1, (None, "c", 8): 1}
+    joined = join_by_id(docs, marks, "inner", broadcast_ids)
+    assert bag(joined) == {(1, "a", 7): 1, (None, "c", 8): 1}
     assert tuples(join_by_id(docs, marks, "left_anti", broadcast_ids)) == [(2, "b")]

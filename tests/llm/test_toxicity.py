@@ -10,7 +10,12 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import tuples
 from tillvoice.llm.label_model import fit_label_model
 from tillvoice.llm.logistic import Features, fit_logistic, sigmoid
-from tillvoice.llm.toxicity import drop_toxic, summarise_voters, toxicity_score, train_toxicity_model
+from tillvoice.llm.toxicity import (
+    drop_toxic,
+    summarise_voters,
+    toxicity_score,
+    train_toxicity_model,
+)
 from tillvoice.llm.toxicity_voters import BUILT_IN_LEXICONS, cast_votes, lower_words, voter_names
 
 LISTED = "idiot moron stupid worthless loser pathetic".split()
@@ -69,7 +74,7 @@ def test_listed_abuse_is_learnt_without_any_label(spark, labels_of):
     assert ((scores(spark, texts, model) >= 0.5) == is_toxic).all()
 
 
-def test_unlisted_abuse_is_learnt_from_labels_and_a_much_copied_text_misleads_nobody(spark, labels_of):
+def test_unlisted_abuse_is_learnt_from_labels_despite_a_much_copied_text(spark, labels_of):
     texts, is_toxic = corpus(0, 600, UNLISTED)
     copied = f"{texts[0]} harmless passengers aboard"
     labels = [*enumerate(is_toxic[:300].astype(int).tolist()), *((n, 1) for n in range(600, 640))]
@@ -84,7 +89,8 @@ def test_unlisted_abuse_is_learnt_from_labels_and_a_much_copied_text_misleads_no
 
 
 def test_odd_rows(odd_docs, labels_of):
-    model = train_toxicity_model(odd_docs, labels_of([(5, 0), (5, 0), (4, None), (None, 1), (99, 1)]))
+    labels = labels_of([(5, 0), (5, 0), (4, None), (None, 1), (99, 1)])
+    model = train_toxicity_model(odd_docs, labels)
     values = [score for (score,) in tuples(odd_docs.select(toxicity_score("text", model)))]
     assert all(0 <= value < 0.5 for value in values) and values[0] == values[1]
     kept = drop_toxic(odd_docs, model)

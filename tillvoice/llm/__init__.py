@@ -4,10 +4,3 @@ Operators take a DataFrame with ``doc_id`` and ``text`` and never look at its ot
 that judge a text by itself are column functions, which work on any string column. Everywhere, a
 null text counts as empty and bytes that are not valid UTF-8 count as U+FFFD.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need this package's dependencies but no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -120,13 +120,15 @@ def gradient(network: CharNetwork, excerpts: Sequence[Excerpt], labels: np.ndarr
     embedding, kernel, kernel_bias = (np.zeros_like(part) for part in network[:3])
     for windows, segments in characters.windows():
         inputs, active = _convolve(network, windows)
-        d_active = (d_sums[segments] + d_peaks[segments] * (active == peaks[segments])) * (active > 0)
+        is_peak = active == peaks[segments]
+        d_active = (d_sums[segments] + d_peaks[segments] * is_peak) * (active > 0)
         kernel += inputs.T @ d_active
         kernel_bias += d_active.sum(axis=0)
         d_inputs = (d_active @ network.kernel.T).reshape(-1, _EMBEDDING)
         for column in range(_EMBEDDING):
             embedding[:, column] += np.bincount(windows.ravel(), d_inputs[:, column], _ALPHABET)
-    dense = pooled.T @ d_hidden, d_hidden.sum(axis=0), d_output @ hidden, d_output.sum(keepdims=True)
+    dense = [pooled.T @ d_hidden, d_hidden.sum(axis=0)]
+    dense += [d_output @ hidden, d_output.sum(keepdims=True)]
     return CharNetwork(embedding, kernel, kernel_bias, *dense)
 
 

@@ -196,7 +196,8 @@ def personal_data_scanner(
         spans = []
         for recognizer, trigger, pattern in compiled:
             matches = pattern.finditer(text) if trigger.search(text) else ()
-            found = [_scored(text, recognizer, *m.span()) for m in matches if recognizer.confirm(m[0])]
+            confirmed = (match.span() for match in matches if recognizer.confirm(match[0]))
+            found = [_scored(text, recognizer, start, end) for start, end in confirmed]
             if found and not recognizer.base:
                 known = covered(len(text), spans)
                 new = (span for span in found if not known[span.start : span.end].all())

@@ -168,7 +168,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _span_report(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the base spans, and the list of all spans. No found text is shown."""
-    counts = [F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
+    counts = [
+        F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds
+    ]
     digest = F.sha2(span_list(of_kinds("spans", *base_kinds)), 256).alias("base_sha256")
     found = docs.select("doc_id", spans.alias("spans"))
     return found.select("doc_id", *counts, digest, span_list("spans").alias("spans"))

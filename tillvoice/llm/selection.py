@@ -47,7 +47,7 @@ def join_by_id(
 def bounded_sample(rows: DataFrame, limit: int, *keys: Column | str) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of ``keys`` and so alike under any partitioning.
 
-    A filter first thins the rows to little over the limit, so the final cut sorts no more than that.
+    A filter first thins the rows to little over the limit, so the final cut sorts only those.
     """
     draw = F.xxhash64(F.lit("sample"), *keys) / 2.0**64 + 0.5
     share = (1.1 * limit + 100) / max(rows.count(), 1)

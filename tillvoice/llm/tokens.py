@@ -35,7 +35,7 @@ _MAYBE_SPACE = b"\xc2\x80\x81\x96\x9a\xa0"
 
 _PROBES = [
     "It's the  end, isn't it?\n\nYes:\tno; 3.14 e.g. U.S. a.b,c!  \r\n x ",
-    "  Été à Köln. ΟΔΟΣ 日本語 です 😀 á ́b  c　 ▁ d\n",
+    "  Été à Köln. ΟΔΟΣ 日本語 です 😀 a\u0301 \u0301b\u00a0 c\u3000 ▁ d\n",
     ". and, so",
 ]
 

@@ -87,7 +87,9 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     return over_texts(score, "double", text)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM
+) -> DataFrame:
     """The rows that score below ``reject_from``, with all their columns."""
     return docs.where(toxicity_score("text", model) < reject_from)
 
@@ -96,7 +98,8 @@ def summarise_voters(model: ToxicityModel) -> list[VoterSummary]:
     names, voters = voter_names(model.lexicons), model.label_model
     false_alarms, recalls = voters.rates.tolist()
     parents = [names[parent] if parent >= 0 else None for parent in voters.parents]
-    return list(map(VoterSummary, names, voters.accuracies.tolist(), recalls, false_alarms, parents))
+    accuracies = voters.accuracies.tolist()
+    return list(map(VoterSummary, names, accuracies, recalls, false_alarms, parents))
 
 
 def _features(texts: pa.Array, lexicons: Sequence[Lexicon]) -> Features:

@@ -112,7 +112,8 @@ def cast_votes(texts: pa.Array, words: Words, lexicons: Sequence[Lexicon]) -> np
         found = np.flatnonzero(is_term[words.codes])
         row, size = np.searchsorted(words.bounds, found, "right") - 1, max(len(is_term), 1)
         hits = np.bincount(row, minlength=len(texts))
-        terms = np.bincount(np.unique(row * size + words.codes[found]) // size, minlength=len(texts))
+        distinct = np.unique(row * size + words.codes[found])
+        terms = np.bincount(distinct // size, minlength=len(texts))
         return [
             (terms >= bar.different) & (hits >= np.maximum(bar.hits, bar.share * words.counts))
             for bar in bars.values()

@@ -115,7 +115,7 @@ class TrieForest:
     def _postings(self, stored: DataFrame, *carried: str) -> DataFrame:
         """One row per prefix shingle of each set.
 
-        ``reach`` is the size of the largest set that can link if this is their first shared shingle.
+        ``reach`` is the size of the largest set that can link if they share nothing earlier.
         """
         part, whole = self._threshold.as_integer_ratio()
         prefix = F.posexplode(F.slice("shingles", 1, F.col("prefix"))).alias("place", "shingle")
