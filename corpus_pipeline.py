@@ -37,7 +37,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and ``n_chars`` brought up to date."""
+    """Keep every document, with a placeholder for each secret and ``n_chars`` to match."""
     redacted = redact_secrets("text", train_secret_model(example_findings(docs)))
     changes = {"text": redacted}
     if "n_chars" in docs.columns:
