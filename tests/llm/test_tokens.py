@@ -19,7 +19,8 @@ from tillvoice.llm.tokens import safe_encoder, token_count
 from tillvoice.llm.vocabularies import load_vocabulary
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
-PARTS = [*"ab Z.,!\n\t'1é日😀ΣßЖ▁\u00a0\u0301\u2003\u3000\x85", " ", "  ", "'s", "the", "<|endoftext|>", "<s>"]
+PARTS = [*"ab Z.,!\n\t'1é日😀ΣßЖ▁\u00a0\u0301\u2003\u3000\x85"]
+PARTS += [" ", "  ", "'s", "the", "<|endoftext|>", "<s>"]
 TEXT = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
 TEXTS = st.lists(TEXT, min_size=1, max_size=20)
 

@@ -52,8 +52,8 @@ def example_findings(docs: DataFrame, num_examples: int = NUM_EXAMPLES) -> DataF
     """
     text = whole_text("text")
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))) + 1
-    sample = bounded_sample(docs.select("doc_id", "text"), _PASSAGES, "doc_id")
-    passages = sample.select(F.substring(text, start, _PASSAGE_CHARS)).collect()
+    excerpts = docs.select("doc_id", F.substring(text, start, _PASSAGE_CHARS))
+    passages = bounded_sample(excerpts, _PASSAGES, "doc_id").drop("doc_id").collect()
     words = [word for (passage,) in sorted(passages) for word in re.findall(r"[^\W\d_]+", passage)]
     words = words or _PLAIN_NAMES
 
