@@ -2,14 +2,18 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
 works on all that the stage before has kept. All but the last return the columns of the documents.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.llm.decontamination import drop_contaminated
 from tillvoice.llm.jaccard_join import drop_near_duplicates
-from tillvoice.llm.packing import packing_manifest
+from tillvoice.llm.packing import assemble_sequences, pack_pieces, packing_manifest, token_pieces
 from tillvoice.llm.queries import END_OF_DOCUMENT, TRAINING_VOCABULARY
 from tillvoice.llm.secret_examples import example_findings
 from tillvoice.llm.secret_scan import redact_secrets, train_secret_model
@@ -18,6 +22,7 @@ from tillvoice.llm.tables import read_benchmark, read_documents, read_labels
 from tillvoice.llm.toxicity import drop_toxic, train_toxicity_model
 from tillvoice.llm.vocabularies import load_vocabulary
 from tillvoice.scratch import materialize
+from tillvoice.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write what each cleaning stage keeps under ``output``, and the token ids as ``sequences``."""
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES[:-1]:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
+    pieces = token_pieces(docs, load_vocabulary(TRAINING_VOCABULARY), END_OF_DOCUMENT)
+    assemble_sequences(pack_pieces(pieces)).write.parquet(f"{output}/sequences")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results")
+    options = parser.parse_args()
+    export(build_session("corpus pipeline"), options.data_dir, options.output)
