@@ -136,12 +136,13 @@ class Baskets:
         def side(condition: Column) -> Column:
             return F.flatten(F.collect_list(F.when(condition, F.col("items"))))
 
-        return copies.groupBy("invoice_number", *cell).agg(
+        sides = copies.groupBy("invoice_number", *cell).agg(
             side(lane <= partner).alias("left"),
             side(lane > partner).alias("right"),
             F.lit(1).alias("times"),
             F.lit(True).alias("is_bulk"),
-        ).drop("invoice_number")
+        )
+        return sides.drop("invoice_number")
 
 
 def _item(code: Column, need: Column) -> Column:

@@ -132,10 +132,11 @@ class RawZone:
 
     def open_csv(self) -> CsvFiles:
         """The records of the indexed files. A record's ``file`` is the ``path`` in the index."""
-        indexed = self._index.read().select(F.col("path").alias("file"))
+        stored = list_files(self._spark, self._root.path).select(F.col("object_key").alias("file"))
+        strays = materialize(stored.subtract(self._index.read().select("path")), "stray-files")
 
         def only_indexed(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, indexed, ["file"], "left_semi")
+            return lookup_join(rows, strays, ["file"], "left_anti")
 
         return CsvFiles.open(self._spark, self._root.path, only=only_indexed)
 

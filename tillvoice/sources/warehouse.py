@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -93,8 +94,7 @@ class Namespace:
         if not self._folder:
             self.overwrite(name, self.spark.sql(query))
             return
-        slot = self._state(name).read().get("slot")
-        self._commit(name, {"slot": slot, "store": store, "query": query, "setup": list(setup)})
+        self._commit(name, {"store": store, "query": query, "setup": list(setup)})
 
     def store_of(self, name: str) -> str | None:
         """The store that a name is redirected to, if any."""
@@ -111,6 +111,11 @@ class Namespace:
     def _state(self, name: str) -> StateFile:
         return StateFile(self._folder / name)
 
+    def _entry(self, name: str) -> dict:
+        """What the catalog says of a table or view; nothing if there is none."""
+        statement = f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON"
+        return json.loads(self.spark.sql(statement).collect()[0][0]) if self.exists(name) else {}
+
     def _stage(self, name: str, rows: DataFrame) -> Callable[[], None]:
         """Compute and store the rows, and return the step that publishes them."""
         if self._folder:
@@ -121,7 +126,7 @@ class Namespace:
         return partial(writer.options(**self.write_options).saveAsTable, self.qualified(name))
 
     def _write_spare(self, name: str, rows: DataFrame) -> str:
-        slot = _SLOTS[self._state(name).read().get("slot") == _SLOTS[0]]
+        slot = _SLOTS[self._entry(name).get("location", "").endswith(f"/{_SLOTS[0]}")]
         spare = self._folder / name / slot
         spare.check_replaceable_by(rows)
         writer = rows.write.format(self.table_format).options(**self.write_options)
@@ -129,25 +134,28 @@ class Namespace:
         return slot
 
     def _commit(self, name: str, version: dict) -> None:
-        state, table = self._state(name), self.qualified(name)
-        before = state.read()
-        state.write(version)
-        if not self.exists(name) or "query" in before and "query" in version:
-            self._register(name, version)
-        elif before | {"slot": version["slot"]} == version:
-            location = quoted_text((self._folder / name / version["slot"]).absolute)
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            self.spark.sql(f"DROP {'VIEW' if 'query' in before else 'TABLE'} {table}")
-            self._register(name, version)
+        self._state(name).write(version)
+        self._register(name, version)
 
     def _register(self, name: str, version: dict) -> None:
+        """Point the catalog at a version, in one step unless its kind, format or columns change."""
+        table, entry = self.qualified(name), self._entry(name)
+        kind = "VIEW" if entry.get("type") == "VIEW" else "TABLE"
         if "query" in version:
+            if entry and kind == "TABLE":
+                self.spark.sql(f"DROP TABLE {table}")
             self.replace_view(name, version["query"])
             return
+
         path = (self._folder / name / version["slot"]).absolute
-        layout = version["format"], StructType.fromJson(version["schema"])
-        self.spark.catalog.createTable(self.qualified(name), path, *layout, **self.write_options)
+        provider, schema = version["format"], StructType.fromJson(version["schema"])
+        columns = [(column.name, column.dataType.simpleString()) for column in schema]
+        if entry.get("provider") == provider and self.read(name).dtypes == columns:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted_text(path)}")
+            return
+        if entry:
+            self.spark.sql(f"DROP {kind} {table}")
+        self.spark.catalog.createTable(table, path, provider, schema, **self.write_options)
 
     def _register_again(self, name: str) -> None:
         if version := self._state(name).read():
