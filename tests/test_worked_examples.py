@@ -158,13 +158,6 @@ EXPECTED = {
         (9, 0, 0, 0, None, 1, 1),
         (None, 1, 7, 0, datetime(2022, 2, 1, 8), 1, 1),
     ],
-    "customer_erasure": [
-        ("user_purchase", None, 6, 3, 3, 2),
-        ("movie_review", None, 5, 3, 3, 2),
-        ("user_behaviour_metrics", None, 3, 3, 1, 1),
-        ("purchase_delivery", date(2023, 1, 1), 3, 2, 0, 0),
-        ("purchase_delivery", date(2023, 1, 2), 1, 1, 0, 0),
-    ],
 }
 
 

@@ -57,7 +57,7 @@ def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[Dat
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_ways", ways_by_group[group.cast("int")])
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select("*", salt.alias("_salt")).drop("_ways")
 
     # A salt must part even identical rows, and be the same when a lost task runs again. A row's
     # position is, in a file scan. After a shuffle only its partition is.

@@ -87,8 +87,8 @@ def process_inputs(
     """Publish both raw CSV inputs. ``run_id`` only marks the log, and failures are not caught."""
     log.info("run %s: processing %s and %s", run_id, review_input, purchase_input)
     paths = review_input, purchase_input
-    surveys = [partial(CsvFiles.open, target.spark, path) for path in paths]
-    return publish_both(*side_by_side(target.spark, surveys), target)
+    openings = [partial(CsvFiles.open, target.spark, path) for path in paths]
+    return publish_both(*side_by_side(target.spark, openings), target)
 
 
 def build_reports(namespace: Namespace) -> None:

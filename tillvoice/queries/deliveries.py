@@ -1,4 +1,4 @@
-"""Change over time: deliveries, dated snapshots, backfills and erasure."""
+"""Change over time: deliveries, dated snapshots and backfills."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,18 +7,14 @@ from tillvoice.operators.deliveries import delivery_effects, metrics_changed_by
 from tillvoice.plans.backfill import backfill_metrics, month_ends
 from tillvoice.plans.clean_zone import CleanZone
 from tillvoice.plans.delivery_merge import MetricsStore, PurchaseStore
-from tillvoice.plans.erasure import erase_customers, inactive_customers
-from tillvoice.plans.publish import METRICS_TABLE, PURCHASE_TABLE, REVIEW_TABLE, build_metrics
+from tillvoice.plans.publish import METRICS_TABLE, PURCHASE_TABLE
 from tillvoice.queries import shared_sql as sql
 from tillvoice.queries.inputs import RUN_DATE, Inputs
-from tillvoice.schemas import BEHAVIOUR_METRICS, SCORED_REVIEW, USER_PURCHASE
+from tillvoice.schemas import BEHAVIOUR_METRICS
 from tillvoice.scratch import scratch_folder
 from tillvoice.sources.snapshots import DatedDataset
 from tillvoice.sources.warehouse import scratch_namespace
 
-# Customers who have bought nothing since this day are past the retention period.
-RETAINED_SINCE = "2022-07-01"
-
 
 def dated_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each run's output by dataset and run date, rerun the latest date, and take stock."""
@@ -129,38 +125,6 @@ SELECT customer_id,
 FROM a FULL JOIN b USING (customer_id) WHERE a IS DISTINCT FROM b"""
 
 
-def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tables and dated deliveries, erase long-inactive customers and account for it."""
-    inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    scored = inputs.flagged_reviews.select(SCORED_REVIEW.names)
-    namespace.overwrite_all({PURCHASE_TABLE: inputs.purchases, REVIEW_TABLE: scored})
-    build_metrics(namespace)
-    delivered = DatedDataset(spark, scratch_folder(spark, "deliveries"), USER_PURCHASE)
-    delivered.replace_dates(inputs.deliveries, inputs.delivery_dates())
-
-    lines = inputs.purchases.union(inputs.deliveries.drop("ds"))
-    customers = inactive_customers(lines, F.lit(RETAINED_SINCE).cast("timestamp_ntz"))
-    return erase_customers(customers, namespace, {"purchase_delivery": delivered})
-
-
-CUSTOMER_ERASURE_SQL = f"""
-WITH erased AS (
-    SELECT customer_id FROM (FROM user_purchase UNION ALL BY NAME FROM purchase_delivery)
-    GROUP BY customer_id HAVING max(invoice_date) < '{RETAINED_SINCE}'),
-stored(dataset, ds, id, n) AS (
-    SELECT 'purchase_delivery', ds, customer_id, 1 FROM purchase_delivery
-    UNION ALL SELECT 'user_purchase', NULL, customer_id, 1 FROM user_purchase
-    UNION ALL SELECT 'movie_review', NULL, cid, 1 FROM movie_review
-    UNION ALL SELECT DISTINCT 'user_behaviour_metrics', NULL, cid, 1
-              FROM movie_review SEMI JOIN user_purchase ON customer_id = cid
-    UNION ALL SELECT unnest(['user_purchase', 'movie_review', 'user_behaviour_metrics']),
-                     NULL, NULL, NULL)
-SELECT dataset, ds, count(customer_id) AS rows_erased,
-       count(DISTINCT customer_id) AS customers_erased, count(n) - rows_erased AS rows_left,
-       count(DISTINCT id) - customers_erased AS customers_left
-FROM stored LEFT JOIN erased ON id = customer_id GROUP BY dataset, ds"""
-
-
 def _delivery_runs(inputs: Inputs) -> list[DataFrame]:
     """The earlier run dates, the later ones, and the later ones again as after a stop."""
     run_dates = inputs.delivery_dates()

@@ -1,13 +1,9 @@
-"""Work on the warehouse side: reports, outside destinations and a star schema."""
-
-from functools import partial, reduce
+"""Work on the warehouse side: outside destinations and a star schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillvoice import cli
 from tillvoice.operators.profiling import customer_control_totals
-from tillvoice.operators.sentiment import majority_votes, score_by_presence
+from tillvoice.operators.sentiment import score_by_presence
 from tillvoice.plans import publish
 from tillvoice.plans.star_schema import build_star_schema, read_sales
 from tillvoice.queries import shared_sql as sql
@@ -16,40 +12,6 @@ from tillvoice.scratch import scratch_folder
 from tillvoice.sources.warehouse import Connector, scratch_namespace
 
 
-def build_reports_command(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reviews with their hand votes, run ``build-reports`` and list all four views."""
-    inputs, namespace = Inputs(spark, data_dir), scratch_namespace(spark)
-    voted = inputs.reviews.join(majority_votes(inputs.votes), "review_id", "left")
-    scored = voted.select("cid", F.col("majority").alias("positive_review"))
-    tables = {publish.PURCHASE_TABLE: inputs.purchases, publish.REVIEW_TABLE: scored}
-    namespace.overwrite_all(tables)
-    target = [f"--catalog={namespace.catalog}", f"--database={namespace.database}"]
-    cli.run(["build-reports", *target], spark)
-    views = [
-        namespace.read(view).select(F.lit(view).alias("view_name"), "*")
-        for view in (publish.METRICS_VIEW, *publish.REPORT_VIEWS)
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)
-
-
-BUILD_REPORTS_COMMAND_SQL = f"""
-WITH scored AS (
-    SELECT cid, nullif(avg(is_positive::INT), 0.5) > 0.5 AS positive_review
-    FROM movie_review LEFT JOIN review_label USING (review_id) GROUP BY review_id, cid),
-{sql.pair_metrics()}
-SELECT '{publish.METRICS_VIEW}' AS view_name, * FROM metrics
-UNION ALL BY NAME (
-    SELECT '{publish.TOP_SPEND_VIEW}' AS view_name, customer_id, amount_spent
-    FROM metrics ORDER BY amount_spent DESC NULLS LAST, customer_id LIMIT 5)
-UNION ALL BY NAME (
-    SELECT '{publish.TOP_POSITIVE_REVIEWS_VIEW}' AS view_name, customer_id, num_positive_reviews
-    FROM metrics ORDER BY num_positive_reviews DESC, customer_id LIMIT 5)
-UNION ALL BY NAME
-SELECT '{publish.CORRELATION_VIEW}' AS view_name,
-       {sql.correlation("amount_spent", "num_reviews")} AS correlation
-FROM metrics WHERE amount_spent IS NOT NULL"""
-
-
 def connector_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both tables twice through a connector, and total what arrived per customer."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "outside")

@@ -154,7 +154,7 @@ class KeyedTable:
 
     def is_published(self, namespace: Namespace, name: str) -> bool:
         """Whether the name stands for some version of this table."""
-        return namespace.store_of(name) == self._root.absolute
+        return self.exists() and namespace.store_of(name) == self._root.absolute
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear."""
