@@ -74,7 +74,7 @@ def unquote(field: Column) -> Column:
     """The value of a field; null if it is empty, quoted or not."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & matches(field, _QUOTED)
-    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+    return F.when(is_quoted, F.when(field != '""', inner)).when(field != "", field)
 
 
 def parse_strictly(text: Column, kind: DataType) -> Column:
