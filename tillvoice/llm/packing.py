@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     slots = pieces.sparkSession.createDataFrame(_slots(best_two_fit(histogram, capacity)))
 
     place = F.col("rank") - F.col("first_rank")
-    placed = _ranked_by_length(pieces).join(F.broadcast(slots), "length")
+    placed = _ranked_by_length(pieces, histogram).join(F.broadcast(slots), "length")
     placed = placed.where((place >= 0) & (F.col("rank") < F.col("end_rank")))
     return placed.select(
         "carried.*",
@@ -125,14 +125,22 @@ def _slots(patterns: Iterable[Pattern]) -> pa.Table:
     return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in salted groups, since one length may dominate."""
-    salts = 4 * shuffle_partitions(pieces.sparkSession)
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
-    salted = pieces.select(F.struct("*").alias("carried"), "length", salt.alias("salt"))
+def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    A length gets salts in proportion to its pieces, since one may dominate. That makes at most one
+    group per length plus four per partition, so the groups' starts can be broadcast.
+    """
+    spark = pieces.sparkSession
+    lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
+    salts = 1 + 4 * shuffle_partitions(spark) * counts // max(counts.sum(), 1)
+    salts = F.broadcast(spark.createDataFrame(pa.table({"length": lengths, "salts": salts})))
+    salted = pieces.select(F.struct("*").alias("carried"), "length").join(salts, "length")
+    identity = "carried.doc_id", "carried.piece"
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64(*identity), "salts"))
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().withColumn("earlier", earlier)
-    in_group = Window.partitionBy("length", "salt").orderBy("carried.doc_id", "carried.piece")
-    rank = F.col("earlier") + F.row_number().over(in_group) - 1
-    return salted.join(starts, ["length", "salt"]).select("carried", "length", rank.alias("rank"))
+    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*identity))
+    started = salted.join(F.broadcast(starts), ["length", "salt"])
+    return started.select("carried", "length", (F.col("earlier") + in_group - 1).alias("rank"))
