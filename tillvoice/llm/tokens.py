@@ -5,12 +5,12 @@ batches of even size in bytes. A text of any length therefore takes little memor
 and a fragment that recurs, as most words do, is encoded only once.
 """
 
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from tillvoice.llm.batches import (
@@ -21,11 +21,12 @@ from tillvoice.llm.batches import (
     string_array,
     utf8_bytes,
 )
-from tillvoice.llm.ragged import bounds_of, ranges, sums
+from tillvoice.llm.ragged import sums, unpack
 from tillvoice.llm.vocabularies import Vocabulary
 
 _ENCODE_BYTES = 64 << 10
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 12 << 20
+_IDS = pa.list_(pa.uint32())
 
 _VISIBLE = bytes(range(0x21, 0x7F))
 _LETTERS = bytes(byte for byte in _VISIBLE if chr(byte).isalpha())
@@ -52,22 +53,19 @@ class FragmentEncoder:
         self.vocabulary = vocabulary
         self.at_spaces, self.marks, self.anchor = at_spaces, marks, anchor
         self._anchor_tokens = vocabulary.lengths([anchor])[0]
-        self._known_lengths, self._known_ids = _Memory(), _Memory()
+        self._known_lengths, self._known_ids = _Memory(pa.int64()), _Memory(_IDS)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         fragments, bounds = self.split(texts)
-        found, places = self._encode(fragments, bounds, self._lengths, self._known_lengths)
-        return sums(np.array(found, np.int64)[places], bounds)
+        lengths = self._encode(fragments, bounds, self._lengths, self._known_lengths)
+        return sums(lengths.to_numpy(), bounds)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and the bounds between the texts."""
         fragments, bounds = self.split(texts)
-        found, places = self._encode(fragments, bounds, self._packed_ids, self._known_ids)
-        pool = np.frombuffer(b"".join(found), np.uint32)
-        lengths = np.fromiter(map(len, found), np.int64) // pool.itemsize
-        starts, lengths = bounds_of(lengths)[places], lengths[places]
-        return pool[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+        ids, id_bounds = unpack(self._encode(fragments, bounds, self._ids, self._known_ids))
+        return ids, id_bounds[bounds]
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The fragments of all texts, none of them empty, and the bounds between the texts."""
@@ -85,46 +83,49 @@ class FragmentEncoder:
 
     def _encode(
         self, fragments: pa.Array, bounds: np.ndarray, encode: Callable, memory: "_Memory"
-    ) -> tuple[list, np.ndarray]:
-        """The results for the distinct fragments, and each fragment's place among them."""
-        coded = fragments.dictionary_encode()
-        places = coded.indices.to_numpy().astype(np.int64)
+    ) -> pa.Array:
+        """The result of ``encode`` for every fragment."""
 
-        def encode_anchored(batch: list[str]) -> list:
+        def encode_anchored(batch: list[str]) -> pa.Array:
             return encode([self.anchor + fragment for fragment in batch], self._anchor_tokens)
 
-        found = []
-        for run in by_bytes(coded.dictionary, _ENCODE_BYTES):
-            found += memory.recall(python_strings(coded.dictionary[run]), encode_anchored)
+        coded = fragments.dictionary_encode()
+        found, places = [memory.recall(coded.dictionary, encode_anchored)], np.array(coded.indices)
         if self.anchor:
             firsts = bounds[:-1][np.diff(bounds) > 0]
-            places[firsts] = len(found) + np.arange(len(firsts))
-            openings = fragments.take(firsts)
-            for run in by_bytes(openings, _ENCODE_BYTES):
-                found += encode(python_strings(openings[run]), 0)
-        return found, places
+            places[firsts] = len(coded.dictionary) + np.arange(len(firsts))
+            found += [encode(batch, 0) for batch in _even_lists(fragments.take(firsts))]
+        return pa.concat_arrays(found).take(places)
 
-    def _lengths(self, batch: list[str], skip: int) -> list[int]:
-        return [length - skip for length in self.vocabulary.lengths(batch)]
+    def _lengths(self, batch: list[str], skip: int) -> pa.Array:
+        return pa.array(np.array(self.vocabulary.lengths(batch), np.int64) - skip)
 
-    def _packed_ids(self, batch: list[str], skip: int) -> list[bytes]:
-        return [array("I", ids[skip:]).tobytes() for ids in self.vocabulary.ids(batch)]
+    def _ids(self, batch: list[str], skip: int) -> pa.Array:
+        return pa.array([ids[skip:] for ids in self.vocabulary.ids(batch)], _IDS)
 
 
 class _Memory:
     """The results for the fragments that a task has met, forgotten when they grow too large."""
 
-    def __init__(self):
-        self._results, self._size = {}, 0
-
-    def recall(self, fragments: list[str], compute: Callable[[list[str]], list]) -> list:
-        if self._size > _REMEMBERED_BYTES:
-            self._results, self._size = {}, 0
-        results = self._results
-        new = [fragment for fragment in fragments if fragment not in results]
-        results.update(zip(new, compute(new)))
-        self._size += sum(map(len, new))
-        return [results[fragment] for fragment in fragments]
+    def __init__(self, result_type: pa.DataType):
+        self._fragments, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
+
+    def recall(self, distinct: pa.Array, compute: Callable[[list[str]], pa.Array]) -> pa.Array:
+        if self._fragments.nbytes > _REMEMBERED_BYTES:
+            self._fragments, self._results = self._fragments[:0], self._results[:0]
+        wanted_at = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, new])
+        self._results = pa.concat_arrays([self._results, *map(compute, _even_lists(new))])
+        return self._results.take(places)
+
+
+def _even_lists(fragments: pa.Array) -> Iterator[list[str]]:
+    return (python_strings(fragments[run]) for run in by_bytes(fragments, _ENCODE_BYTES))
 
 
 def safe_encoder(vocabulary: Vocabulary) -> FragmentEncoder:
