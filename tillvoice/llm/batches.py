@@ -1,20 +1,22 @@
 """Handing texts to Python in Arrow batches of even size.
 
-Spark cuts batches by rows, so one of long texts may be a thousand times as heavy as one of short
-texts. Cutting them again by bytes bounds the working memory of a task.
+Left to itself, Spark fills a batch with up to 64 MB of text, and a task holds several copies of it
+outside the heap. Unless the session has chosen a size, it is therefore asked for smaller batches.
+Whatever arrives is cut by bytes once more, which bounds the working memory of the Python side.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillvoice.llm.ragged import runs
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -31,14 +33,22 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
             for run in by_bytes(texts):
                 yield compute(texts[run])
 
+    _ask_for_small_transfers(SparkSession.active())
     return F.arrow_udf(text_function, returns)(whole_text(text))
 
 
-def even_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut by the bytes of their column ``text``."""
-    for batch in batches:
-        for run in by_bytes(batch["text"]):
-            yield batch[run]
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow``, with the batches cut by the bytes of their column ``text``."""
+
+    def evenly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return transform(batch[run] for batch in batches for run in by_bytes(batch["text"]))
+
+    _ask_for_small_transfers(rows.sparkSession)
+    return rows.mapInArrow(evenly, schema)
 
 
 def by_bytes(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
@@ -72,3 +82,9 @@ def contains(texts: pa.Array, pattern: str) -> np.ndarray:
 def among(data: bytes, members: bytes) -> np.ndarray:
     """Which bytes of ``data`` are among ``members``."""
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+
+
+def _ask_for_small_transfers(spark: SparkSession) -> None:
+    """Arrow's buffers grow by doubling, so the size stays just under a power of two."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, int(1.9 * BATCH_BYTES))

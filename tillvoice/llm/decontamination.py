@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, over_texts, whole_text
+from tillvoice.llm.batches import map_batches, over_texts, whole_text
 from tillvoice.llm.selection import join_by_id
 from tillvoice.llm.window_index import Windows, build_index, distinct_shingles, item_windows
 from tillvoice.operators.joins import lookup_join
@@ -102,7 +102,7 @@ def _corpus_frequencies(texts: DataFrame, windows: Windows) -> dict[int, np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = zeros()
-        for batch in even_batches(batches):
+        for batch in batches:
             coded = windows.encode(batch["text"])
             for width, keys in shingles.items():
                 counts[width] += np.bincount(coded.find(width, keys)[1], minlength=len(keys))
@@ -113,7 +113,7 @@ def _corpus_frequencies(texts: DataFrame, windows: Windows) -> dict[int, np.ndar
 
     frequencies = zeros()
     if shingles:
-        partial = texts.select("text").mapInArrow(count, "width long, place long, seen long")
+        partial = map_batches(texts.select("text"), count, "width long, place long, seen long")
         totals = partial.groupBy("width", "place").sum("seen").toArrow()
         widths, places, seen = (column.to_numpy() for column in totals.columns)
         for width, counts in frequencies.items():

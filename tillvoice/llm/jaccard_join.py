@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, over_texts, whole_text
+from tillvoice.llm.batches import map_batches, over_texts, whole_text
 from tillvoice.llm.ragged import list_array
 from tillvoice.llm.selection import join_by_id
 from tillvoice.llm.shingle_sets import keys_needed, lane_keys, shingle_sets
@@ -121,13 +121,13 @@ def _screen(distinct: DataFrame, texts: DataFrame, width: int, threshold: Fracti
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in even_batches(batches):
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             high = sets.fingerprints()["high"]
             for keys, owner in lane_keys(sets, threshold):
                 yield pa.record_batch({"key": keys, "high": high[owner]})
 
-    keys = texts.select("text").mapInArrow(emit, "key long, high long")
+    keys = map_batches(texts.select("text"), emit, "key long, high long")
     holders = keys.groupBy("key").agg(F.min("high").alias("high"), F.max("high").alias("last"))
     own_keys = holders.where(F.col("high") == F.col("last")).groupBy("high").count()
     counted = distinct.join(own_keys, "high", "left")

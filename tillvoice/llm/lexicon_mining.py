@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, over_texts
+from tillvoice.llm.batches import map_batches, over_texts
 from tillvoice.llm.ragged import changes, maxima, owners
 from tillvoice.llm.selection import join_by_id
 from tillvoice.llm.shingle_sets import shingle_sets
@@ -28,7 +28,7 @@ def mine_lexicons(texts: DataFrame, labels: DataFrame, max_terms: int) -> list[L
     terms qualify, those with the most evidence are kept.
     """
     examples = join_by_id(texts, _without_copies(texts, labels), "inner").select("text", "label")
-    partial = examples.mapInArrow(_count_words, "term string, positive long, uses long")
+    partial = map_batches(examples, _count_words, "term string, positive long, uses long")
     totals = [F.sum(name).alias(name) for name in ("positive", "uses")]
     words = materialize(partial.groupBy("term").agg(*totals), "word-counts")
     positive, uses, num_words = words.agg(*totals, F.count("*")).first()
@@ -85,7 +85,7 @@ def _without_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and word, the documents that use it and how many of them are positive."""
-    for batch in even_batches(batches):
+    for batch in batches:
         words = lower_words(batch["text"])
         size = len(words.vocabulary)
         uses = np.sort(owners(words.bounds) * size + words.codes)

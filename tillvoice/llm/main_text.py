@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, over_texts, python_strings, whole_text
+from tillvoice.llm.batches import map_batches, over_texts, python_strings, whole_text
 from tillvoice.llm.html_tokens import BLOCKS, LINK_TEXT, TEXT, Token, html_tokens
 
 # Where a token stands: inside or outside the element that claims to hold the main text, or
@@ -60,7 +60,8 @@ def train_weights(pages: DataFrame, region: tuple[str, str] | None = None) -> We
     """
     start, end = [F.col(name) for name in region] if region else [F.lit(None)] * 2
     labelled = pages.select(whole_text("html"), start.cast("long"), end.cast("long"))
-    partial = labelled.toDF("text", "start", "end").mapInArrow(
+    partial = map_batches(
+        labelled.toDF("text", "start", "end"),
         _count_tokens,
         "place string, is_furniture boolean, name string, in_content boolean, tokens long",
     )
@@ -153,7 +154,7 @@ def _kinds(tokens: list[Token]) -> Iterator[tuple[str, bool, str]]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
-    for batch in even_batches(batches):
+    for batch in batches:
         regions = zip(batch["start"].to_pylist(), batch["end"].to_pylist())
         for html, (start, end) in zip(python_strings(batch["text"]), regions):
             tokens = html_tokens(html)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, whole_text
+from tillvoice.llm.batches import map_batches, whole_text
 from tillvoice.llm.best_two_fit import Pattern, best_two_fit
 from tillvoice.llm.ragged import bounds_of, owners, ranges
 from tillvoice.llm.tokens import safe_encoder
@@ -38,7 +38,7 @@ def token_pieces(
     encoder = safe_encoder(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in even_batches(batches):
+        for batch in batches:
             ids, bounds = encoder.ids(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             counts = (totals - 1) // capacity + 1
@@ -60,7 +60,7 @@ def token_pieces(
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, piece int, start long, length long, token_ids binary"
-    return texts.mapInArrow(cut, columns)
+    return map_batches(texts, cut, columns)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

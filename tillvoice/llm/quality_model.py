@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillvoice.llm.batches import even_batches, over_texts, whole_text
+from tillvoice.llm.batches import map_batches, over_texts, whole_text
 from tillvoice.llm.logistic import sigmoid
 from tillvoice.llm.measurements import measure
 from tillvoice.llm.selection import join_by_id
@@ -66,7 +66,7 @@ def train_quality_model(
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     marks = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     examples = join_by_id(texts, marks, "inner").select("text", "label")
-    cells = examples.mapInArrow(_partial_moments, "cell long, total double")
+    cells = map_batches(examples, _partial_moments, "cell long, total double")
     moments = np.zeros((2, _DIMENSIONS + 1, _DIMENSIONS + 1))
     for cell, total in cells.groupBy("cell").agg(F.sum("total")).collect():
         moments.flat[cell] = total
@@ -119,7 +119,7 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = np.zeros((2, _DIMENSIONS + 1, _DIMENSIONS + 1))
-    for batch in even_batches(batches):
+    for batch in batches:
         rows = np.column_stack([np.ones(len(batch)), form_features(batch["text"])])
         for label in (0, 1):
             members = rows[batch["label"].to_numpy() == label]
