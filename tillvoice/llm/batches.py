@@ -32,6 +32,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
         for texts in batches:
             for run in by_bytes(texts):
                 yield compute(texts[run])
+        pa.default_memory_pool().release_unused()
 
     _ask_for_small_transfers(SparkSession.active())
     return F.arrow_udf(text_function, returns)(whole_text(text))
@@ -45,7 +46,8 @@ def map_batches(
     """``mapInArrow``, with the batches cut by the bytes of their column ``text``."""
 
     def evenly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return transform(batch[run] for batch in batches for run in by_bytes(batch["text"]))
+        yield from transform(batch[run] for batch in batches for run in by_bytes(batch["text"]))
+        pa.default_memory_pool().release_unused()
 
     _ask_for_small_transfers(rows.sparkSession)
     return rows.mapInArrow(evenly, schema)

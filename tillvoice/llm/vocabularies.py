@@ -6,6 +6,7 @@ from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE, Unigram
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Letters of the Latin, Greek and Cyrillic alphabets, after at most one space.
@@ -34,6 +35,12 @@ class JsonVocabulary:
             and not any(token == " " or _PLAIN_WORD.fullmatch(token) for token in added)
         )
 
+    def __setstate__(self, state: dict) -> None:
+        """The model's cache of words outlives it, so a reused worker would grow with every task."""
+        self.__dict__.update(state)
+        if isinstance(model := self._tokenizer.model, BPE | Unigram):
+            model._resize_cache(0)
+
     def spellings(self) -> list[str]:
         """The text of every token."""
         ids = [[token] for token in range(self._tokenizer.get_vocab_size())]
