@@ -6,7 +6,8 @@ by the same pattern and read by :func:`bind_fields`. Each file has one more row,
 ``record``, so that the header of a file without data is seen too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tillvoice.functions.csv_text import header_names, split_document, split_rec
 def document_records(documents: DataFrame, text: str) -> DataFrame:
     """The records of each whole file in the column ``text``, beside the file's other columns."""
     carried = [name for name in documents.columns if name != text]
-    files = with_columns_once(documents, {"_records": split_document(F.col(text))})
-    files = files.select(*carried, "_records", header_names(F.get("_records", 0)).alias("header"))
+    files = with_columns_once(documents, {"_records": _of_column(split_document, text)})
+    files = files.select(*carried, "_records", _header("_records").alias("header"))
     records = files.select(*carried, "header", F.posexplode("_records").alias("_place", "record"))
     return records.withColumn("record", F.when(F.col("_place") > 0, F.col("record"))).drop("_place")
 
@@ -36,21 +37,40 @@ def bind_fields(
     are ignored.
     """
     data = records.where(F.col("record").isNotNull())
-    fields = with_columns_once(data, {"_fields": split_record(F.col("record"))})
+    fields = with_columns_once(data, {"_fields": _of_column(split_record, "record")})
     if strict:
         problem = F.format_string("a record does not fit its header: %.80s", "record")
         fits = F.size("_fields") == F.size("header")
         fields = fields.where(F.when(fits, True).otherwise(F.raise_error(problem)))
 
-    def text_of(name: str) -> Column:
-        place = F.array_position("header", name.lower()) - 1
-        return F.get("_fields", place.cast("int")).alias(name)
+    for step, parts in ((_field, schema.names), (_unquoted, schema.names), (_typed, schema)):
+        fields = fields.select(*keep, *map(step, parts))
+    return fields
 
-    raw = fields.select(*keep, *map(text_of, schema.names))
-    texts = raw.select(*keep, *[unquote(named(name)).alias(name) for name in schema.names])
-    return texts.select(*keep, *map(_typed, schema))
 
+# Each of these expressions takes hundreds of calls into the JVM to build, so they are kept.
+@cache
+def _of_column(function: Callable[[Column], Column], name: str) -> Column:
+    return function(named(name))
 
+
+@cache
+def _header(records: str) -> Column:
+    return header_names(F.get(records, 0))
+
+
+@cache
+def _field(name: str) -> Column:
+    place = F.array_position("header", name.lower()) - 1
+    return F.get("_fields", place.cast("int")).alias(name)
+
+
+@cache
+def _unquoted(name: str) -> Column:
+    return unquote(named(name)).alias(name)
+
+
+@cache
 def _typed(column: StructField) -> Column:
     text = named(column.name)
     if column.dataType == StringType():
