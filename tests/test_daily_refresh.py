@@ -61,6 +61,20 @@ def test_a_stopped_run_builds_no_metrics_and_its_restart_does_only_the_rest(refr
     assert shown_metrics(refresh) == EXPECTED_METRICS
 
 
+def test_one_failed_table_write_leaves_the_old_metrics(spark, refresh):
+    def broken_scorer(reviews):
+        raise RuntimeError("no model")
+
+    refresh.run()
+    next_run = replace(refresh, purchases=purchases_of(spark, [line(2, 1)]))
+    with pytest.raises(RuntimeError, match="no model"):
+        replace(next_run, scorer=broken_scorer).run()
+    assert shown_metrics(refresh) == EXPECTED_METRICS
+
+    next_run.run()
+    assert shown_metrics(refresh) == [(2, 1, 1, 1)]
+
+
 def test_a_stopped_run_is_not_resumed_once_another_date_has_used_the_raw_zone(spark, refresh):
     stop_between_the_table_writes(refresh)
     next_day = replace(refresh, run_date=date(2023, 1, 2), purchases=purchases_of(spark, []))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
@@ -54,7 +55,7 @@ class DailyRefresh:
         return f"{self.root}/raw/{publish.REVIEW_TABLE}"
 
     def run(
-        self, stop_before: Callable[[str], bool] | None = None, resume: bool = True
+        self, stop_before: Callable[[str], bool] = lambda step: False, resume: bool = True
     ) -> list[str]:
         """Carry out the open steps and return their names.
 
@@ -66,32 +67,33 @@ class DailyRefresh:
         done = progress.read().get(identity, []) if resume else []
         resumed_after = len(done)
         for phase in self._phases():
-            steps = {name: step for name, step in phase.items() if name not in done}
-            if not steps:
-                continue
-            progress.write({identity: done})
-            names = " and ".join(steps)
-            try:
-                if stop_before is not None and any(map(stop_before, steps)):
-                    raise RefreshStopped(f"stopped before {names}")
-                log.info("refresh of %s: %s", self.run_date, names)
-                side_by_side(spark, steps.values())
-            except Exception as failure:
-                log.error("refresh of %s failed at %s: %s", self.run_date, names, failure)
-                raise
-            done += steps
+            while waiting := [name for name in phase if name not in done]:
+                progress.write({identity: done})
+                starting = list(takewhile(lambda name: not stop_before(name), waiting))
+                names = " and ".join(starting or waiting)
+                try:
+                    if not starting:
+                        raise RefreshStopped(f"stopped before {names}")
+                    log.info("refresh of %s: %s", self.run_date, names)
+                    side_by_side(spark, [phase[name] for name in starting])
+                except Exception as failure:
+                    log.error("refresh of %s failed at %s: %s", self.run_date, names, failure)
+                    raise
+                done += starting
         progress.write({})
         return done[resumed_after:]
 
     def _phases(self) -> list[dict[str, Callable[[], object]]]:
-        """The steps by name. Those of one phase run side by side."""
+        """The steps by name. Those of one phase run side by side, as far as the caller allows."""
         phases = [
             {
                 "export_purchases": self._export_purchases,
                 "land_reviews": lambda: self.reviews.land(self.raw_reviews),
             },
-            {"publish_reviews": self._publish_reviews},
-            {"publish_purchases": self._publish_purchases},
+            {
+                "publish_reviews": self._publish_reviews,
+                "publish_purchases": self._publish_purchases,
+            },
             {"build_metrics": lambda: publish.build_metrics(self.namespace)},
             {"publish_views": lambda: publish.publish_views(self.namespace)},
         ]
