@@ -52,6 +52,37 @@ def test_furniture_is_left_out(html):
     assert page_text(html, PRIOR) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form id=page><nav>{CHATTER}</nav><article>{STORY}</article></form>",
+        f"<form><label>Search</label><div>{STORY}</div><footer>{CHATTER}</footer></form>",
+        f"<article class='post comments-open'>{STORY}</article><div id=comments>{CHATTER}</div>",
+        f"<form><div class=sidebar-left>{STORY}<aside>{CHATTER}</aside></div></form><div>Imprint",
+        f"<div class=masthead><h1>Daily</h1><p>News</div><form>{STORY}</form>",
+        f"<div class=promo><h1>Sale</h1><p>{CHATTER}</div><div>{STORY}</div>",
+        f"<div>{STORY}</div><div><article><a href=x>Another story</a></article></div>",
+        f"<div role='main'>{STORY}</div><div>{CHATTER}</div>",
+    ],
+)
+def test_misleading_markup_does_not_cost_the_article(html):
+    assert page_text(html, PRIOR) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "html",
+    [f"<aside>{STORY}</aside>", f"<div hidden>{STORY}</div>", "<form><h1>Sign in</h1>Name</form>"],
+)
+def test_a_headline_does_not_turn_plain_furniture_into_an_article(html):
+    assert page_text(html, PRIOR) == ""
+
+
+@pytest.mark.parametrize("listing", ["<ul><li>a<li>b</li></ul>", "<table><tr><td>a<td>b</table>"])
+def test_lists_and_tables_do_not_end_an_unmarked_article(listing):
+    html = f"{LINKS}<div>{STORY}{listing}<p>That was all.</p></div>{LINKS}"
+    assert page_text(html, PRIOR) == f"{STORY_TEXT}\na\nb\nThat was all."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -6,6 +6,7 @@ stray end tags are ignored.
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th".split())
 # Elements, and words in a class, id or role, that mark the furniture of a page.
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE = frozenset("aside button dialog footer label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
@@ -30,6 +31,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # How firmly an element claims to hold the main text.
 _CLAIMS = {"main": 1, "article": 2}
+_CLAIMING_ROLE = re.compile(r"""\srole\s*=\s*["']?(main|article)\b""", re.ASCII | re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -51,42 +53,54 @@ _CLASS_WORD = re.compile(r"(?<![a-z0-9])[a-z]++(?![0-9]+[a-z])|[A-Z][a-z]+|[A-Z]
 class Token(NamedTuple):
     """A tag, or with the name ``TEXT`` or ``LINK_TEXT`` a run of decoded ``text``.
 
-    ``claim`` is 2 within an article element, else 1 within a main element, else 0.
+    ``claim`` is 2 within an article element, else 1 within a main element, else 0. ``furniture`` is
+    where the innermost piece of furniture around the token starts, if there is any.
     """
 
     name: str
     start: int
     claim: int
-    is_furniture: bool
+    furniture: int | None
     text: str = ""
     n_words: int = 0
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.furniture is not None
+
 
 class _Element(NamedTuple):
     name: str
     block: str
     claim: int
-    is_furniture: bool
+    furniture: int | None
 
 
 class _OpenElements:
-    def __init__(self):
-        self.stack = [_Element("", "", 0, False)]
+    """``wrappers`` has the starts of the elements that only look like furniture."""
+
+    def __init__(self, wrappers: Iterable[int] = ()):
+        self.stack = [_Element("", "", 0, None)]
         self.counts = Counter()
+        self.wrappers = set(wrappers)
+        self.furniture_around: dict[int, int | None] = {}
 
-    def open(self, name: str, attributes: str) -> _Element:
+    def open(self, name: str, attributes: str, start: int) -> _Element:
         is_block = name in BLOCKS and name != "br"
         block = self.stack[-1].block
         if is_block and (block == "p" or block == name and name in _ENDED_BY_SIBLING):
             self.close(block)
 
         parent = self.stack[-1]
-        # Some sites wrap everything in a form or the like; a main element within still counts.
-        is_furniture = name not in ("html", "body", "main") and (
-            parent.is_furniture or _is_furniture(name, attributes, parent.claim)
-        )
-        claim = parent.claim if is_furniture else max(parent.claim, _CLAIMS.get(name, 0))
-        element = _Element(name, name if is_block else parent.block, claim, is_furniture)
+        role = stated[1].lower() if (stated := _CLAIMING_ROLE.search(attributes)) else name
+        claim, furniture = parent.claim, parent.furniture
+        if role in ("html", "body", "main"):
+            furniture = None
+        elif _is_furniture(name, attributes, claim, start in self.wrappers):
+            self.furniture_around[start], furniture = furniture, start
+        if furniture is None:
+            claim = max(claim, _CLAIMS.get(role, 0))
+        element = _Element(name, name if is_block else parent.block, claim, furniture)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self.stack.append(element)
             self.counts[name] += 1
@@ -102,13 +116,39 @@ class _OpenElements:
 
 def html_tokens(html: str) -> list[Token]:
     """The page's tags and text. Comments, scripts, styles and the title yield nothing."""
-    tokens, elements, position = [], _OpenElements(), 0
+    elements = _OpenElements()
+    tokens = _scan(html, elements)
+    wrappers = list(_wrappers(tokens, elements.furniture_around))
+    return _scan(html, _OpenElements(wrappers)) if wrappers else tokens
+
+
+def _wrappers(tokens: list[Token], furniture_around: dict[int, int | None]) -> Iterator[int]:
+    """The starts of the elements that were taken for furniture although they hold the article.
+
+    Some sites put a whole page in a form, or in an element of a class like "sidebar-left". It shows
+    when no headline is left, while such an element has one, and paragraphs, and more words.
+    """
+    headed = {token.furniture for token in tokens if token.name == "h1"}
+    if None in headed:
+        return
+    words = Counter()
+    for token in tokens:
+        words[token.furniture] += token.n_words * (token.name == TEXT)
+    articles = headed & {token.furniture for token in tokens if token.name == "p"}
+    wrapper = max([None, *sorted(articles)], key=lambda start: words[start])
+    while wrapper is not None:
+        yield wrapper
+        wrapper = furniture_around[wrapper]
+
+
+def _scan(html: str, elements: _OpenElements) -> list[Token]:
+    tokens, position = [], 0
 
     def add_text(end: int) -> None:
         text, parent = unescape(html[position:end]), elements.stack[-1]
         name = LINK_TEXT if elements.counts["a"] else TEXT
         n_words = len(text.split())
-        tokens.append(Token(name, position, parent.claim, parent.is_furniture, text, n_words))
+        tokens.append(Token(name, position, parent.claim, parent.furniture, text, n_words))
 
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -119,20 +159,20 @@ def html_tokens(html: str) -> list[Token]:
             if markup["end"]:
                 element = elements.close(name)
             else:
-                element = elements.open(name, markup["attributes"])
-            tokens.append(Token(name, markup.start(), element.claim, element.is_furniture))
+                element = elements.open(name, markup["attributes"], markup.start())
+            tokens.append(Token(name, markup.start(), element.claim, element.furniture))
     if position < len(html):
         add_text(len(html))
     return tokens
 
 
-def _is_furniture(name: str, attributes: str, claim: int) -> bool:
+def _is_furniture(name: str, attributes: str, claim: int, is_wrapper: bool) -> bool:
     """A header is furniture for the page, but within an article it holds the headline."""
-    if name in _FURNITURE or name == "header" and not claim:
+    if name in _FURNITURE or name == "header" and not claim or name == "form" and not is_wrapper:
         return True
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute, value = attribute.lower(), value.strip("\"'")
-        if attribute in ("class", "id", "role"):
+        if attribute in ("class", "id", "role") and not is_wrapper:
             named = _CLASS_WORD.findall(_DESCRIPTIVE_CLASS.sub("", value))
             words = {word.lower() for word in named}
             if words & _FURNITURE_WORDS or "header" in words and not claim:

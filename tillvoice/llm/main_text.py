@@ -27,6 +27,8 @@ _PROSE = frozenset(
     """abbr b blockquote br cite code em h1 h2 h3 h4 h5 h6 i mark p pre q s small span strong sub
     sup u""".split()
 )
+# Tags of lists and tables. Menus use them too, but give themselves away by their links.
+_LISTING = frozenset("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 # All other names share one weight, which bounds the model at a few hundred weights.
 _OTHER = "#other"
 _KNOWN_NAMES = BLOCKS | _PROSE | {TEXT, LINK_TEXT, "a", "img", _OTHER}
@@ -130,6 +132,8 @@ def _prior(kind: TokenKind) -> float:
         return 0.01
     if kind.name == TEXT or kind.name in _PROSE:
         return 0.8
+    if kind.name in _LISTING:
+        return 0.7
     return 0.3 if kind.name in (LINK_TEXT, "a", "img") else 0.05
 
 
@@ -138,9 +142,12 @@ def _size(token: Token) -> int:
 
 
 def _claimed_words(tokens: list[Token]) -> list[Token]:
-    """The runs of words within the page's firmest claim to hold the main text."""
+    """The runs of words within the page's firmest claim to hold the main text.
+
+    An element of nothing but links is a teaser for another page, and its claim does not count.
+    """
     words = [token for token in tokens if token.n_words and token.claim and not token.is_furniture]
-    firmest = max((token.claim for token in words), default=0)
+    firmest = max((token.claim for token in words if token.name == TEXT), default=0)
     return [token for token in words if token.claim == firmest]
 
 
