@@ -196,6 +196,17 @@ class TestTopics:
         for row in leading:
             assert set(row.top_words.split()) <= set(themes[row.cid])
 
+    def test_topics_do_not_depend_on_how_the_texts_are_divided(self, spark):
+        rng = np.random.default_rng(1)
+        draws = [rng.integers(60, size=8) + author % 3 * 60 for author in range(90)]
+        texts = [" ".join(f"word{number}" for number in draw) for draw in draws]
+        reviews = reviews_of(spark, texts, list(range(90)))
+        one, other = (
+            customer_topics(reviews.repartition(parts), 3).orderBy("cid", "topic").toPandas()
+            for parts in (1, 4)
+        )
+        np.testing.assert_allclose(one.share, other.share, atol=0.01)
+
 
 class TestRegression:
     @pytest.mark.parametrize(

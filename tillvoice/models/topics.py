@@ -1,13 +1,13 @@
 """What reviews talk about, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.text import bare_words, has_text
 from tillvoice.functions.vectors import sparse_indices
+from tillvoice.models.lda import TopicModel
 from tillvoice.scratch import materialize
 
 # A word is telling if the share of the texts that hold it lies between these bounds. The lower one
@@ -15,9 +15,6 @@ from tillvoice.scratch import materialize
 _MIN_SHARE, _MAX_SHARE = 0.002, 0.1
 _MIN_TEXTS = 2
 
-# Every step of learning reads every text, so it need not be damped by the steps before.
-_FULL_STEPS = {"maxIter": 25, "subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.01}
-
 
 def customer_topics(
     reviews: DataFrame, num_topics: int = 10, num_words: int = 10, seed: int = 7
@@ -49,16 +46,12 @@ def _learn(
 ) -> tuple[DataFrame, list[str]]:
     """The ``mix`` of topics in each text, and the leading words of each topic."""
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(texts)
-    model = LDA(k=num_topics, seed=seed, **_FULL_STEPS).fit(documents)
-    leading = sorted(model.describeTopics(num_words).select("topic", "termIndices").collect())
-    top_words = [" ".join(vocabulary[index] for index in indices) for _, indices in leading]
-
-    concentration = model.estimatedDocConcentration().toArray()
-    prior = F.lit((concentration / concentration.sum()).tolist())
-    has_words = F.size(sparse_indices("features")) > 0
-    mix = F.when(has_words, vector_to_array("topicDistribution")).otherwise(prior)
-    return model.transform(documents).select("cid", mix.alias("mix")), top_words
+    numbered = counter.transform(texts).select("cid", sparse_indices("features").alias("words"))
+    numbered = materialize(numbered, "word-numbers")
+    model = TopicModel.fit(numbered, len(vocabulary), num_topics, seed)
+    leading = np.argsort(-model.topics, kind="stable")[:, :num_words]
+    top_words = [" ".join(vocabulary[index] for index in indices) for indices in leading]
+    return model.mixes(numbered), top_words
 
 
 def _distinct_words() -> Column:
