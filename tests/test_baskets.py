@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, line, purchases_of, tuples
 from tillvoice.operators import products
 from tillvoice.operators.baskets import Baskets
+from tillvoice.operators.cooccurrence import packed_pairs
 
 
 def random_baskets() -> list[set[str]]:
@@ -116,3 +117,15 @@ def test_thirty_large_baskets_that_partly_overlap(spark):
     assert sorted(tuples(best)) == expected
     families = products.product_families(baskets, min_shared=12).where("family_size > 1")
     assert {int(row.stock_code) for row in families.collect()} == linked
+
+
+def test_pairs_travel_counted_and_in_one_row_per_cell():
+    contents = [[int(code[1:]) for code in basket] for basket in CONTENTS]
+    (packed,) = packed_pairs(iter([pa.record_batch({"numbers": contents})]), lanes=3)
+    assert len(packed) == 6
+    found = []
+    for cell in packed.to_pylist():
+        for left, right, times in zip(cell["left"], cell["right"], cell["times"]):
+            assert (left % 3, right % 3) == (cell["low"], cell["high"])
+            found += [(pair, times) for pair in permutations([f"p{left:03}", f"p{right:03}"])]
+    assert sorted(found) == sorted(SHARED.items())

@@ -14,10 +14,11 @@ from tests.support import (
     line,
     purchases_of,
     reviews_of,
+    settings,
     sql_rows,
     tuples,
 )
-from tillvoice.models import sentiment
+from tillvoice.models import recommendations, sentiment
 from tillvoice.models.clustering import customer_segments, review_clusters
 from tillvoice.models.recommendations import recommend
 from tillvoice.models.regression import spend_regression
@@ -294,3 +295,30 @@ class TestRecommendations:
             (1, "y"): 1,
             (2, "z"): 1,
         }
+
+    @pytest.mark.parametrize("broadcast_up_to", [0, 10**6])
+    def test_scores_are_exact_when_histories_span_batches(
+        self, spark, monkeypatch, broadcast_up_to
+    ):
+        rng = np.random.default_rng(2)
+        baskets = [{f"{n:02}" for n in rng.integers(25, size=3)} for _ in range(40)]
+        owned = [set().union(*baskets[customer::15]) for customer in range(15)]
+        buyers = Counter(code for codes in owned for code in codes)
+        chart = sorted(buyers, key=lambda code: (-buyers[code], code))
+        expected = []
+        for customer, codes in enumerate(owned):
+            votes = Counter()
+            for code in codes:
+                holding = [basket for basket in baskets if code in basket]
+                shared = Counter(other for basket in holding for other in basket - {code})
+                for other in sorted(shared, key=lambda other: (-shared[other], other))[:2]:
+                    votes[other] += int(np.ceil(shared[other] / (len(holding) + 10) * 1e6))
+            scores = {code: votes[code] / 1e6 or -1.0 - rank for rank, code in enumerate(chart)}
+            best = sorted(scores.keys() - codes, key=lambda code: (-scores[code], code))[:5]
+            expected += [(customer, pos, code, scores[code]) for pos, code in enumerate(best, 1)]
+
+        lines = [line(n % 15, invoice=str(n), code=c) for n in range(40) for c in baskets[n]]
+        monkeypatch.setattr(recommendations, "BROADCAST_NOMINATIONS", broadcast_up_to)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+            suggestions = recommend(purchases_of(spark, lines), date(2023, 1, 1), 5, 2)
+        assert_same_rows(tuples(suggestions), expected)

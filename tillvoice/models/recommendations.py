@@ -4,18 +4,23 @@ No customer is scored against the whole catalogue. Each product in a history nom
 closest companions, and the best sellers fill what is left of the list.
 """
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.money import is_sale
-from tillvoice.operators.baskets import Baskets
+from tillvoice.functions.tallies import best_offers, sum_by_key
+from tillvoice.operators.baskets import Baskets, numbered
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.products import top_companions
 from tillvoice.operators.ranking import top_per_group, with_offset
 from tillvoice.scratch import materialize
-from tillvoice.sizing import shuffle_partitions
+from tillvoice.sizing import partitions_for
 
 COMPANIONS = 20
 
@@ -25,6 +30,12 @@ _SHRINKAGE = 10
 # Best sellers are listed in pages of this length, so that no array grows with a history.
 _PAGE = 1024
 
+# Up to so many nominations, of 8 bytes each, are broadcast. More are joined by a shuffle.
+BROADCAST_NOMINATIONS = 16_000_000
+
+# Owning a product outweighs all its nominations.
+_OWNED = -(1 << 62)
+
 
 def recommend(
     purchases: DataFrame, before: date, k: int = 10, num_companions: int = COMPANIONS
@@ -38,34 +49,86 @@ def recommend(
     history = purchases.where(is_sale() & (F.col("invoice_date") < F.lit(before)))
     pair = ["customer_id", "stock_code"]
     history = history.dropna(subset=pair)
-    # In ranges, a customer's nominations mostly add up before the shuffle, yet a huge one is split.
-    partitions = shuffle_partitions(purchases.sparkSession)
-    owned = history.select(pair).distinct().repartitionByRange(partitions, *pair)
-    owned = materialize(owned.sortWithinPartitions(pair), "owned")
+    spark = purchases.sparkSession
+    owned = history.select(pair).repartition(partitions_for(spark, history.count()), *pair)
+    owned = materialize(owned.distinct(), "owned")
+    products, num_products = numbered(owned.groupBy("stock_code").count())
+    nominations = _nominations(Baskets.of(history), products, num_companions)
+
+    tasks = partitions_for(spark, owned.count())
+    if num_products * (num_companions + 1) <= BROADCAST_NOMINATIONS:
+        votes = owned.repartition(tasks, "customer_id").join(F.broadcast(nominations), "stock_code")
+    else:
+        votes = lookup_join(owned, nominations, ["stock_code"], partitions=tasks)
+        votes = votes.repartition(tasks, "customer_id")
+    votes = votes.drop("stock_code").sortWithinPartitions("customer_id")
+    columns = "customer_id long, number int, millionths long"
+    tallied = materialize(votes.mapInArrow(partial(_tally, k=k), columns), "tallies")
+
+    fillers = _best_sellers(products, tallied.where(F.col("millionths") < 0), k)
+    evidence = tallied.unionByName(fillers, allowMissingColumns=True)
+    tasks = partitions_for(spark, tallied.count())
+    candidates = evidence.repartition(tasks, "customer_id").groupBy("customer_id", "number")
+    candidates = candidates.agg(F.sum("millionths").alias("sum"), F.min("offset").alias("rank"))
+    eligible = candidates.where(F.zeroifnull("sum") >= 0)
+    eligible = eligible.withColumn("score", F.coalesce(F.col("sum") / 1e6, -1.0 - F.col("rank")))
+    best = top_per_group(eligible, ["customer_id"], [F.desc("score"), "number"], k)
+    best = materialize(best.select("customer_id", "pos", "number", "score"), "suggestions")
+    named = lookup_join(best, products["number", "stock_code"], ["number"], partitions=tasks)
+    return named.select("customer_id", "pos", "stock_code", "score")
+
 
+def _nominations(baskets: Baskets, products: DataFrame, num_companions: int) -> DataFrame:
+    """Every product with the numbers of the ``others`` it nominates and their ``millionths``."""
+    tasks = partitions_for(products.sparkSession, baskets.num_products * num_companions)
+    others = products.select(F.col("stock_code").alias("other_code"), "number")
+    companions = materialize(top_companions(baskets, num_companions), "companions")
+    companions = lookup_join(companions, others, ["other_code"], partitions=tasks)
     share = F.col("shared") / (F.col("baskets") + _SHRINKAGE)
     # Whole millionths add up to the same score in any order.
-    companions = top_companions(Baskets.of(history), num_companions).select(
-        "stock_code", "other_code", F.ceil(share * 1e6).alias("millionths")
-    )
-    companions = materialize(companions, "companions")
-    nominated = lookup_join(owned, companions, ["stock_code"]).select(
-        "customer_id", F.col("other_code").alias("stock_code"), "millionths"
+    votes = F.collect_list(F.struct("number", F.ceil(share * 1e6).cast("int").alias("millionths")))
+    lists = companions.repartition(tasks, "stock_code").groupBy("stock_code")
+    lists = products.join(lists.agg(votes.alias("votes")), "stock_code", "left").select(
+        "stock_code", "number", F.col("votes.number").alias("others"), "votes.millionths"
     )
+    return materialize(lists, "nominations")
+
+
+def _tally(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Add up the nominations of rows in customer order. Only the last one's sums are carried on."""
+    last = keys = sums = np.empty(0, np.int64)
+    for batch in batches:
+        owners, others = batch["customer_id"].to_numpy(), batch["others"]
+        customers = np.union1d(last, owners)
+        base = np.searchsorted(customers, owners) << 32
+        sizes = others.value_lengths().fill_null(0).to_numpy()
+        nominated = np.repeat(base, sizes) + others.flatten().to_numpy()
+        millionths = batch["millionths"].flatten().to_numpy()
+        keys, sums = sum_by_key(
+            np.concatenate([keys, base + batch["number"].to_numpy(), nominated]),
+            np.concatenate([sums, np.full(len(base), _OWNED), millionths]),
+        )
+        done = np.searchsorted(keys, base[-1])
+        yield _shortlists(customers, keys[:done], sums[:done], k)
+        last, keys, sums = customers[-1:], keys[done:] - base[-1], sums[done:]
+    yield _shortlists(last, keys, sums, k)
+
 
-    evidence = nominated.unionByName(_best_sellers(owned, k), allowMissingColumns=True)
-    evidence = evidence.unionByName(owned.withColumn("owned", F.lit(1)), allowMissingColumns=True)
-    score = F.coalesce(F.sum("millionths") / 1e6, -1.0 - F.min("offset"))
-    candidates = evidence.groupBy(pair).agg(score.alias("score"), F.count("owned").alias("owned"))
-    eligible = candidates.where(F.col("owned") == 0)
-    best = top_per_group(eligible, ["customer_id"], [F.desc("score"), "stock_code"], k)
-    return best.select("customer_id", "pos", "stock_code", "score")
+def _shortlists(
+    customers: np.ndarray, keys: np.ndarray, sums: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Each customer's ``k`` best new products. If there are fewer, their own too, below zero."""
+    offers, is_new = np.stack([keys >> 32, keys & 0xFFFFFFFF, sums]), sums > 0
+    best = best_offers(offers.compress(is_new, axis=1), k)
+    is_short = np.bincount(best[0], minlength=len(customers)) < k
+    owner, number, total = np.hstack([best, offers[:, is_short[offers[0]] & ~is_new]])
+    columns = [customers[owner], number.astype(np.int32), total]
+    return pa.record_batch(columns, ["customer_id", "number", "millionths"])
 
 
-def _best_sellers(owned: DataFrame, k: int) -> DataFrame:
+def _best_sellers(products: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     """The first ``n + k`` best sellers for an owner of ``n`` products, so ``k`` that are new."""
-    buyers = owned.groupBy("stock_code").count()
-    chart = with_offset(buyers, [F.desc("count"), "stock_code"]).rows.select("offset", "stock_code")
+    chart = with_offset(products, [F.desc("count"), "number"]).rows.select("offset", "number")
     depths = owned.groupBy("customer_id").agg((F.count("*") + k - 1).alias("last"))
     pages = depths.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_PAGE))))
     page = F.sequence("first", F.least(F.col("first") + _PAGE - 1, "last"))

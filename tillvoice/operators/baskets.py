@@ -1,10 +1,11 @@
 """Exact counts of the baskets that two products share, for baskets of any size.
 
 A basket is the set of products sold on one invoice. Its pairs are never made into rows. Products
-are hashed into *lanes*, and every two lanes form a *cell* that gets, from each basket, its products
-in those lanes. A cell thus sees all meetings of its products, and one task can count them and keep
-only what is asked for (``cooccurrence``). There are enough lanes to bound the size of a cell, which
-also splits a huge basket and the partners of a best seller over many tasks.
+are numbered and dealt into *lanes*, and every two lanes form a *cell*. A cell gets the pairs that
+ordinary baskets have in those lanes, counted and packed into arrays, and from each bulk basket just
+the products. It thus sees all meetings of its products, and one task can count them and keep only
+what is asked for (``cooccurrence``). There are enough lanes to bound the size of a cell, which also
+splits a huge basket and the partners of a best seller over many tasks.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillvoice.functions.money import is_sale
+from tillvoice.operators.cooccurrence import PACKED_PAIRS, packed_pairs
 from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.ranking import Ranked, with_offset
 from tillvoice.scratch import materialize
-from tillvoice.sizing import shuffle_partitions, use_all_cores
+from tillvoice.sizing import partitions_for
 
-# About how many products a tile holds, and a cell with all its baskets.
+# About how many products a tile holds, and how many pairs or products a cell.
 TILE_SIZE = 512
 CELL_SIZE = 2_000_000
 
@@ -34,18 +38,28 @@ def ordered_pairs(rows: DataFrame, codes: str, *keep: str) -> DataFrame:
     return firsts.select(*keep, "stock_code", F.explode(later).alias("other_code"))
 
 
+def numbered(products: DataFrame) -> Ranked:
+    """Store distinct products with a ``number`` from 0, in the order of their ``stock_code``."""
+    rows, total = with_offset(products, ["stock_code"])
+    rows = rows.withColumn("number", F.col("offset").cast("int")).drop("offset")
+    return Ranked(materialize(rows, "product-numbers"), total)
+
+
 @dataclass(frozen=True)
 class Baskets:
     """The baskets of a purchase table, stored once in the form that the analyses need.
 
     ``tiles`` has ``invoice_number``, ``tile``, ``is_bulk`` and sorted ``codes``. An ordinary basket
-    is one tile, and a *bulk* basket several. ``products`` has ``stock_code`` and its ``baskets``.
+    is one tile, and a *bulk* basket several. ``products`` has ``stock_code`` and its ``baskets``,
+    which add up to ``num_items``.
     """
 
     tiles: DataFrame
     products: DataFrame
     count: int
     lanes: int
+    num_products: int
+    num_items: int
 
     @classmethod
     def of(
@@ -59,14 +73,17 @@ class Baskets:
         products = materialize(sold.groupBy("stock_code").agg(F.count("*").alias("baskets")))
 
         size, is_bulk = F.size("codes").cast("long"), F.col("is_bulk")
-        count, ordinary_pairs, bulk_items = tiles.agg(
+        count, num_items, ordinary_pairs, bulk_items = tiles.agg(
             F.count_if(~is_bulk) + F.count_distinct(F.when(is_bulk, F.col("invoice_number"))),
-            F.zeroifnull(F.sum(F.when(~is_bulk, size * size))),
+            F.zeroifnull(F.sum(size)),
+            F.zeroifnull(F.sum(F.when(~is_bulk, size * (size - 1) / 2))),
             F.zeroifnull(F.sum(F.when(is_bulk, size))),
         ).first()
-        cells = max(shuffle_partitions(purchases.sparkSession), ordinary_pairs / cell_size)
-        lanes = math.ceil(max(math.sqrt(2 * cells), 2 * bulk_items / cell_size))
-        return cls(tiles, products, count, lanes)
+        num_products = products.count()
+        cores = purchases.sparkSession.sparkContext.defaultParallelism
+        cells = max(cores, ordinary_pairs / cell_size)
+        lanes = math.ceil(max(math.sqrt(2 * cells), 2 * max(bulk_items, num_products) / cell_size))
+        return cls(tiles, products, count, lanes, num_products, num_items)
 
     def per_cell(
         self, work: Callable[[pa.Table], pa.Table], schema: str, needs: DataFrame | None = None
@@ -76,18 +93,15 @@ class Baskets:
         ``needs`` gives each ``stock_code`` a ``need``, and products that it lacks are left out
         before any basket is divided.
         """
-        tiles = use_all_cores(self.tiles if needs is None else self._pruned_tiles(needs))
-        if needs is None:
-            items = F.transform("codes", lambda code: _item(code, F.lit(0)))
-            tiles = tiles.withColumn("items", items)
-        rows = self._ordinary_parts(tiles.where("NOT is_bulk"))
-        rows = rows.unionByName(self._bulk_parts(tiles.where("is_bulk")))
+        needs = self.products.withColumn("need", F.lit(0)) if needs is None else needs
+        products = numbered(needs.select("stock_code", "need")).rows
+        rows = self._to_cells(products.withColumn("lane", self._lane())).drop("lane")
+        for parts in (self._ordinary_parts(products), self._bulk_parts(products)):
+            rows = rows.unionByName(parts, allowMissingColumns=True)
         low, high = F.col("low"), F.col("high")
-        cell = F.shiftright(high * (high + 1), 1) + low
+        cell = (F.shiftright(high * (high + 1), 1) + low).cast("int")
         rows = rows.withColumns({"cell": cell, "on_diagonal": low == high})
-        partitions = shuffle_partitions(rows.sparkSession)
-        rows = rows.withColumn("task", F.pmod("cell", F.lit(partitions)).cast("int"))
-        cells = rows.repartitionById(partitions, "task").groupBy("task", "cell")
+        cells = rows.repartitionById(self.lanes * (self.lanes + 1) // 2, "cell").groupBy("cell")
         return cells.applyInArrow(work, schema)
 
     def with_basket_counts(self, pairs: DataFrame) -> DataFrame:
@@ -96,57 +110,42 @@ class Baskets:
             pairs = lookup_join(pairs, side, side.columns[:1])
         return pairs
 
-    def _pruned_tiles(self, needs: DataFrame) -> DataFrame:
-        tile = ["invoice_number", "tile", "is_bulk"]
-        sold = self.tiles.select(*tile, F.explode("codes").alias("stock_code"))
-        items = F.sort_array(F.collect_list(_item(F.col("stock_code"), F.col("need"))))
-        kept = lookup_join(sold, needs, ["stock_code"]).groupBy(tile).agg(items.alias("items"))
-        return materialize(kept, "pruned-tiles")
-
-    def _lane(self, item: Column) -> Column:
-        return F.pmod(F.hash(item["code"]), F.lit(self.lanes)).cast("long")
-
-    def _ordinary_parts(self, tiles: DataFrame) -> DataFrame:
-        """Equal parts are counted before the shuffle, so a much-bought pair makes few rows."""
-
-        def part(lane: Column) -> Column:
-            items = F.filter("items", lambda item: self._lane(item) == lane)
-            return F.struct(lane.alias("lane"), items.alias("items"))
-
-        lanes = F.sort_array(F.array_distinct(F.transform("items", self._lane)))
-        baskets = tiles.where(F.size("items") > 1).select(F.transform(lanes, part).alias("parts"))
-        firsts = baskets.select("parts", F.posexplode_outer("parts").alias("at", "one"))
-        others = F.explode(F.slice("parts", F.col("at") + 1, F.size("parts")))
-        low, high = F.col("one.lane").alias("low"), F.col("other.lane").alias("high")
-        right = F.when(low < high, F.col("other.items")).otherwise(F.array()).alias("right")
-        has_pair = (low < high) | (F.size("one.items") > 1)
-        meetings = firsts.withColumn("other", others).where(has_pair)
-        alike = meetings.groupBy(low, high, F.col("one.items").alias("left"), right)
-        return alike.agg(F.count("*").alias("times"), F.lit(False).alias("is_bulk"))
-
-    def _bulk_parts(self, tiles: DataFrame) -> DataFrame:
+    def _lane(self) -> Column:
+        return F.col("number") % self.lanes
+
+    def _to_cells(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every cell, ``low`` and ``high``, of its ``lane``."""
+        copies = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        cell = {"low": F.least("lane", "partner"), "high": F.greatest("lane", "partner")}
+        return copies.withColumns(cell).drop("partner")
+
+    def _numbers(self, tiles: DataFrame, products: DataFrame, *group: str) -> DataFrame:
+        """The ``numbers`` of the products in each ``group``, which may include their ``lane``."""
+        tasks = partitions_for(tiles.sparkSession, self.num_items)
+        sold = tiles.select("invoice_number", F.explode("codes").alias("stock_code"))
+        sold = lookup_join(sold, products["stock_code", "number"], ["stock_code"], partitions=tasks)
+        groups = sold.withColumn("lane", self._lane()).repartition(tasks, *group).groupBy(*group)
+        return groups.agg(F.collect_list("number").alias("numbers"))
+
+    def _ordinary_parts(self, products: DataFrame) -> DataFrame:
+        """Equal pairs are counted before the shuffle, so a much-bought pair takes little room."""
+        baskets = self._numbers(self.tiles.where("NOT is_bulk"), products, "invoice_number")
+        pack = partial(packed_pairs, lanes=self.lanes)
+        pairs = baskets.select("numbers").mapInArrow(pack, PACKED_PAIRS)
+        return pairs.withColumn("is_bulk", F.lit(False))
+
+    def _bulk_parts(self, products: DataFrame) -> DataFrame:
         """A basket's products in one lane go to every cell of that lane, to meet the other side."""
-        items = tiles.select("invoice_number", F.explode("items").alias("item"))
-        parts = items.groupBy("invoice_number", self._lane(F.col("item")).alias("lane"))
-        parts = parts.agg(F.collect_list("item").alias("items"))
-        copies = parts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
-        lane, partner = F.col("lane"), F.col("partner")
-        cell = F.least(lane, partner).alias("low"), F.greatest(lane, partner).alias("high")
-
-        def side(condition: Column) -> Column:
-            return F.flatten(F.collect_list(F.when(condition, F.col("items"))))
-
-        sides = copies.groupBy("invoice_number", *cell).agg(
-            side(lane <= partner).alias("left"),
-            side(lane > partner).alias("right"),
-            F.lit(1).alias("times"),
+        parts = self._numbers(self.tiles.where("is_bulk"), products, "invoice_number", "lane")
+        is_left = F.col("lane") == F.col("low")
+        return self._to_cells(parts).select(
+            "low",
+            "high",
+            "invoice_number",
+            F.when(is_left, F.col("numbers")).otherwise(F.array()).alias("left"),
+            F.when(~is_left, F.col("numbers")).otherwise(F.array()).alias("right"),
             F.lit(True).alias("is_bulk"),
         )
-        return sides.drop("invoice_number")
-
-
-def _item(code: Column, need: Column) -> Column:
-    return F.struct(code.alias("code"), need.cast("long").alias("need"))
 
 
 def _bulk_baskets(lines: DataFrame, tile_size: int) -> DataFrame:

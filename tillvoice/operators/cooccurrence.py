@@ -5,14 +5,18 @@ bulk counts are therefore added up once for all of them, and only ordinary baske
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillvoice.functions.tallies import best_offers, sum_by_key
 from tillvoice.operators.components import merge_roots
 
+PACKED_PAIRS = "low long, high long, left array<int>, right array<int>, times array<int>"
+
 _PAIRS_AT_ONCE = 2_000_000
 
 
@@ -44,52 +48,94 @@ class _Counts(NamedTuple):
 
 
 class _Cell:
-    """Products are numbered in the order of their ``codes``."""
+    """A cell has a row per product, rows of packed pairs, and a row per side of a bulk basket.
+
+    Products are numbered anew, in the order of their ``codes``.
+    """
 
     def __init__(self, rows: pa.Table):
-        lists = [rows[name].combine_chunks() for name in ("left", "right")]
-        items = pa.concat_arrays([side.flatten() for side in lists])
-        self.codes = items.field("code").unique().sort()
-        numbers = pc.index_in(items.field("code"), self.codes).to_numpy().astype(np.int64)
-        self.needs = np.zeros(len(self.codes), np.int64)
-        self.needs[numbers] = items.field("need").to_numpy()
-
-        bounds = [np.append(0, np.cumsum(side.value_lengths().to_numpy())) for side in lists]
-        left, right = map(_Lists, np.split(numbers, bounds[0][-1:]), bounds)
-        on_diagonal = rows["on_diagonal"][0].as_py()
-        self._directions = [(left, left)] if on_diagonal else [(left, right), (right, left)]
-        self._times, self._is_bulk = rows["times"].to_numpy(), rows["is_bulk"].to_numpy()
+        products = rows.filter(rows["number"].is_valid()).sort_by("number")
+        self.codes = products["stock_code"].combine_chunks()
+        self.needs = products["need"].to_numpy()
+        self._numbers = products["number"].combine_chunks()
+        self._bulk = rows.filter(rows["is_bulk"]).sort_by("invoice_number")
+        self._ordinary = rows.filter(pc.invert(rows["is_bulk"]))
+        self._on_diagonal = rows["on_diagonal"][0].as_py()
 
     def counts(self) -> Iterator[_Counts]:
-        for near, far in self._directions:
-            basket = np.repeat(np.arange(len(self._times)), np.diff(near.bounds))
-            order = np.argsort(near.items, kind="stable")
-            product, basket = near.items[order], basket[order]
-            bulk, ordinary = (
-                _Lists(basket[kind], np.searchsorted(product[kind], np.arange(len(self.codes) + 1)))
-                for kind in (self._is_bulk[basket], ~self._is_bulk[basket])
+        everyone = np.arange(len(self.codes) + 1)
+        one, other, shared = self._ordinary_pairs()
+        pairs_of = _Lists(np.arange(len(one)), np.searchsorted(one, everyone))
+        num_pairs = np.diff(pairs_of.bounds)
+
+        sides, opposite = self._bulk_sides()
+        order = np.argsort(sides.items, kind="stable")
+        facing = np.repeat(opposite, np.diff(sides.bounds))[order]
+        bounds = np.searchsorted(sides.items[order], everyone).tolist()
+        alike = {}
+        for member, (start, end) in enumerate(pairwise(bounds)):
+            alike.setdefault(facing[start:end].tobytes(), []).append(member)
+
+        for faced, members in alike.items():
+            met = sides.gather(np.frombuffer(faced, facing.dtype))[0]
+            in_bulk = np.bincount(met, minlength=len(self.codes))
+            for some in _portions(np.array(members), num_pairs[members]):
+                at = pairs_of.gather(some)[0]
+                yield _Counts(some, in_bulk, one[at], other[at], shared[at] + in_bulk[other[at]])
+
+    def _lists(self, column: pa.ChunkedArray) -> _Lists:
+        lists = column.combine_chunks()
+        items = pc.index_in(lists.flatten(), self._numbers).to_numpy().astype(np.int64)
+        return _Lists(items, np.append(0, np.cumsum(lists.value_lengths().to_numpy())))
+
+    def _ordinary_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct pair both ways round, in order, with its number of ordinary baskets."""
+        left, right = (self._lists(self._ordinary[side]).items for side in ("left", "right"))
+        times = self._ordinary["times"].combine_chunks().flatten().to_numpy()
+        keys = np.append(left * len(self.codes) + right, right * len(self.codes) + left)
+        keys, shared = sum_by_key(keys, np.tile(times, 2))
+        return *np.divmod(keys, len(self.codes)), shared
+
+    def _bulk_sides(self) -> tuple[_Lists, np.ndarray]:
+        """The products on each side of the bulk baskets, and the side that each one meets."""
+        left, right = (self._lists(self._bulk[side]) for side in ("left", "right"))
+        if self._on_diagonal:
+            return left, np.arange(len(self._bulk))
+        invoices = self._bulk["invoice_number"].combine_chunks().dictionary_encode()
+        baskets = len(invoices.dictionary)
+        firsts = np.searchsorted(invoices.indices.to_numpy(), np.arange(baskets + 1))
+        bounds = np.append(left.bounds[firsts[:-1]], right.bounds[firsts] + len(left.items))
+        sides = _Lists(np.append(left.items, right.items), bounds)
+        return sides, np.roll(np.arange(2 * baskets), baskets)
+
+
+def packed_pairs(batches: Iterator[pa.RecordBatch], lanes: int) -> Iterator[pa.RecordBatch]:
+    """From baskets' ``numbers`` to a row per cell: ``left`` met ``right`` so many ``times``."""
+    for batch in batches:
+        numbers = batch["numbers"].flatten().to_numpy().astype(np.int64)
+        sizes = batch["numbers"].value_lengths().to_numpy()
+        places = np.arange(len(numbers))
+        later = np.repeat(np.cumsum(sizes), sizes) - places - 1
+        # The digits of a pair's key are its two lanes, then its two ranks within them.
+        rank, lane = np.divmod(numbers, lanes)
+        depth = rank.max(initial=0) + 1
+        as_left, as_right = (lane * lanes * depth + rank) * depth, lane * depth**2 + rank
+        for some in _portions(places[later > 0], later[later > 0]):
+            one = np.repeat(some, later[some])
+            shifts = np.repeat(some + 1 + later[some] - np.cumsum(later[some]), later[some])
+            other = shifts + np.arange(len(one))
+            keys = np.minimum(as_left[one] + as_right[other], as_left[other] + as_right[one])
+            keys, times = np.unique(keys, return_counts=True)
+            cell, ranks = np.divmod(keys, depth**2)
+            firsts = np.flatnonzero(np.diff(cell, prepend=-1))
+            bounds = np.append(firsts, len(keys)).astype(np.int32)
+            low, high = np.divmod(cell[firsts], lanes)
+            left, right = (
+                its_rank * lanes + np.repeat(its_lane, np.diff(bounds))
+                for its_rank, its_lane in zip(np.divmod(ranks, depth), (low, high))
             )
-            alike = {}
-            for member in np.unique(product).tolist():
-                its_bulk = bulk.items[bulk.bounds[member] : bulk.bounds[member + 1]]
-                alike.setdefault(its_bulk.tobytes(), []).append(member)
-
-            pairs = np.bincount(product, (np.diff(far.bounds) * ~self._is_bulk)[basket])
-            for its_bulk, members in alike.items():
-                baskets = np.frombuffer(its_bulk, basket.dtype)
-                in_bulk = np.bincount(far.gather(baskets)[0], minlength=len(self.codes))
-                portion = np.cumsum(pairs[members]) // _PAIRS_AT_ONCE
-                for some in np.split(np.array(members), np.flatnonzero(np.diff(portion)) + 1):
-                    one, other, shared = self._ordinary_pairs(some, ordinary, far)
-                    yield _Counts(some, in_bulk, one, other, shared + in_bulk[other])
-
-    def _ordinary_pairs(self, members: np.ndarray, baskets_of: _Lists, far: _Lists) -> tuple:
-        baskets, per_member = baskets_of.gather(members)
-        other, sizes = far.gather(baskets)
-        keys = np.repeat(np.repeat(members, per_member), sizes) * len(self.codes) + other
-        pairs = pa.array(keys).dictionary_encode()
-        shared = np.bincount(pairs.indices.to_numpy(), np.repeat(self._times[baskets], sizes))
-        return *np.divmod(pairs.dictionary.to_numpy(), len(self.codes)), shared.astype(np.int64)
+            lists = [pa.ListArray.from_arrays(bounds, np.int32(x)) for x in (left, right, times)]
+            yield pa.record_batch([low, high, *lists], ["low", "high", "left", "right", "times"])
 
 
 def best_partners(rows: pa.Table, k: int) -> pa.Table:
@@ -108,7 +154,7 @@ def best_partners(rows: pa.Table, k: int) -> pa.Table:
 
         stand_ins = members[member], leaders[leader], in_bulk[leaders[leader]]
         offers = np.hstack([(one, other, shared), stand_ins])
-        found.append(_first_per_product(offers[:, offers[0] != offers[1]], k))
+        found.append(best_offers(offers[:, offers[0] != offers[1]], k))
     one, other, shared = np.hstack(found)
     codes = {"stock_code": cell.codes.take(one), "other_code": cell.codes.take(other)}
     return pa.table(codes | {"shared": shared})
@@ -132,11 +178,7 @@ def spanning_links(rows: pa.Table) -> pa.Table:
     return pa.table(ends, ["stock_code", "other_code"])
 
 
-def _first_per_product(offers: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` best columns of ``one``, ``other``, ``shared`` for each value of ``one``."""
-    one, other, shared = offers
-    levels, level = np.unique(-shared, return_inverse=True)
-    offers = offers[:, np.argsort((one * len(levels) + level) * (other.max(initial=0) + 1) + other)]
-    keep = np.ones(offers.shape[1], bool)
-    keep[k:] = offers[0, k:] != offers[0, :-k]
-    return offers[:, keep]
+def _portions(members: np.ndarray, num_pairs: np.ndarray) -> list[np.ndarray]:
+    """Consecutive ``members`` that together have a bounded number of pairs."""
+    portion = np.cumsum(num_pairs) // _PAIRS_AT_ONCE
+    return np.split(members, np.flatnonzero(np.diff(portion)) + 1)

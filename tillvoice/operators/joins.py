@@ -18,6 +18,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with few rows per key, usually one.
 
@@ -25,15 +26,18 @@ def lookup_join(
     are dealt out over several tasks, each of which gets a copy of their lookup rows. Adaptive
     execution cannot be left to do this: it splits no join whose other side comes straight out of
     an aggregation. Finding the hot keys takes a pass over the key columns of ``rows``, which
-    should therefore be cheap to read again.
+    should therefore be cheap to read again. ``partitions`` sets the number of tasks of such a
+    join, which is otherwise left to the session.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     keys = list(keys)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-    dealt, copied = _with_salt(rows, lookup, keys)
-    return _join(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    sides = _with_salt(rows, lookup, keys, partitions)
+    if partitions:
+        sides = [side.repartition(partitions, *keys, "_salt") for side in sides]
+    return _join(*sides, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def _join(
@@ -46,9 +50,11 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _with_salt(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _with_salt(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Give each row one of the salts of its key, and each lookup row all of them."""
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     # Equal numbers of different types hash differently, so both sides hash their common type.
     key_types = rows.select(keys).union(lookup.select(keys)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in key_types])

@@ -1,7 +1,12 @@
 """What the session can tell about the size and source of a DataFrame before running it."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# So many narrow rows take about 100 MB in a sort or an aggregation.
+ROWS_PER_TASK = 1_000_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for scans, and generous above joins."""
@@ -32,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
+def partitions_for(spark: SparkSession, num_rows: int) -> int:
+    """Enough partitions to use all cores, and to keep a task's share of ``num_rows`` bounded."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(num_rows / (ROWS_PER_TASK * cores)), 1)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to be split over the cores, ahead of heavy per-row work.
 
