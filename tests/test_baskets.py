@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, line, purchases_of, tuples
+from tests.support import assert_same_rows, line, purchases_of, tuples, widest_stage
+from tillvoice import sizing
 from tillvoice.operators import products
 from tillvoice.operators.baskets import Baskets
 from tillvoice.operators.cooccurrence import packed_pairs
@@ -129,3 +130,9 @@ def test_pairs_travel_counted_and_in_one_row_per_cell():
             assert (left % 3, right % 3) == (cell["low"], cell["high"])
             found += [(pair, times) for pair in permutations([f"p{left:03}", f"p{right:03}"])]
     assert sorted(found) == sorted(SHARED.items())
+
+
+def test_more_lines_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    lines = [line(invoice=str(n // 4), code=str(n % 50)) for n in range(400)]
+    assert widest_stage(spark, lambda: Baskets.of(purchases_of(spark, lines))) >= 40

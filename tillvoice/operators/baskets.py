@@ -157,9 +157,11 @@ def _bulk_baskets(lines: DataFrame, tile_size: int) -> DataFrame:
 
 def _tiles(lines: DataFrame, bulk: DataFrame) -> DataFrame:
     tile = F.pmod(F.xxhash64("stock_code"), F.coalesce("num_tiles", F.lit(1)))
+    tasks = partitions_for(lines.sparkSession, lines.count())
     return (
-        lookup_join(lines, bulk, ["invoice_number"], "left")
+        lookup_join(lines, bulk, ["invoice_number"], "left", partitions=tasks)
         .withColumns({"tile": tile, "is_bulk": F.col("num_tiles").isNotNull()})
+        .repartition(tasks, "invoice_number", "tile")
         .groupBy("invoice_number", "tile", "is_bulk")
         .agg(F.sort_array(F.collect_set("stock_code")).alias("codes"))
     )
