@@ -110,6 +110,16 @@ class TestRawFiles:
         assert files.untyped().first().asDict() == {"_c0": "1", "x.y": "2", "_c2": "3"}
         assert files.records.first().file == "a+b c.csv.gz"
 
+    def test_small_snappy_files_are_read_without_a_stored_copy(self, spark, tmp_path):
+        rows = [(cid, f'a "good",\r\nlong film {cid}') for cid in range(30)]
+        folder = tmp_path / "export"
+        reviews = frame(spark, "cid long, review_str string", rows)
+        raw_csv.write_csv(reviews, str(folder), compression="snappy")
+        whole = CsvFiles.open(spark, str(folder)).reviews()
+        assert {uri.endswith(".csv.snappy") for uri in whole.inputFiles()} == {True}
+        by_line = CsvFiles.open(spark, str(folder), split_above=0).reviews()
+        assert bag(whole) == bag(by_line) == Counter(rows)
+
 
 class TestOneRecordRule:
     """Small files, split files and text columns give the same records."""
