@@ -8,10 +8,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 
 from tests.awkward_tables import review_text
-from tests.support import bag, frame, reviews_of, tuples
+from tests.support import bag, frame, reviews_of, tuples, widest_stage
+from tillvoice import sizing
 from tillvoice.functions.stop_words import STOP_WORDS
 from tillvoice.functions.text import has_text, opinion_words, terms, tokens, words
-from tillvoice.operators import sentiment
+from tillvoice.operators import sentiment, vocabulary
 from tillvoice.operators.tfidf import TfIdfModel, explode_vector, with_term_counts
 
 
@@ -100,3 +101,13 @@ def test_hand_labels_need_a_majority_and_a_text(spark):
     )
     labels = dict(tuples(labelled["review_id", "hand_label"]))
     assert labels == {0: True, 1: None, 2: None, 3: None, 4: None}
+
+
+def test_more_words_are_ranked_by_more_tasks_to_the_same_keywords(spark, monkeypatch, either_plan):
+    texts = [" ".join(f"w{step}_{n // step}" for step in range(1, 9)) for n in range(50)]
+    reviews, found = reviews_of(spark, texts), []
+    expected = bag(vocabulary.keywords(reviews))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(vocabulary, "MAX_COMMON_WORDS", 100)
+    assert widest_stage(spark, lambda: found.append(bag(vocabulary.keywords(reviews)))) >= 40
+    assert found == [expected]

@@ -13,6 +13,10 @@ from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.ranking import top_per_group
 from tillvoice.operators.tfidf import hash_items
 from tillvoice.scratch import materialize
+from tillvoice.sizing import partitions_for
+
+# A word is common if it makes up one in so many entries, so there are at most so many such words.
+MAX_COMMON_WORDS = 500_000
 
 
 def list_items(reviews: DataFrame, items: Column, name: str) -> DataFrame:
@@ -41,16 +45,28 @@ def word_counts(reviews: DataFrame) -> DataFrame:
 
 
 def keywords(reviews: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` words of each review with the largest TF-IDF weight; ties to the smaller word."""
+    """The ``k`` words of each review with the largest TF-IDF weight; ties to the smaller word.
+
+    Common words get their weight by a broadcast, and only the rare ones are shuffled by word.
+    The number of tasks that rank the words follows the number of words.
+    """
+    spark = reviews.sparkSession
     occurrences = materialize(word_counts(reviews), "word-counts")
-    num_docs = reviews.where(has_text()).count()
-    rarity = occurrences.groupBy("word").agg(
-        F.log((num_docs + 1) / (F.count("*") + 1)).alias("idf")
-    )
-    weighted = lookup_join(occurrences, rarity, ["word"]).select(
-        "review_id", "word", (F.col("count") * F.col("idf")).alias("weight")
-    )
-    best = top_per_group(weighted, ["review_id"], [F.desc("weight"), "word"], k)
+    num_docs, num_entries = reviews.where(has_text()).count(), occurrences.count()
+    rarity = occurrences.groupBy("word").agg(F.count("*").alias("docs"))
+    rarity = materialize(rarity.withColumn("idf", F.log((num_docs + 1) / (F.col("docs") + 1))))
+    is_common = F.col("docs") >= num_entries / MAX_COMMON_WORDS
+    common, rare = F.broadcast(rarity.where(is_common)), rarity.where(~is_common)
+
+    weighted = "review_id", "word", (F.col("count") * F.col("idf")).alias("weight")
+    order = [F.desc("weight"), "word"]
+    tasks = partitions_for(spark, rare.agg(sum_or_zero("docs")).first()[0])
+    rest = occurrences.join(common, "word", "left_anti")
+    rest = lookup_join(rest, rare, ["word"], partitions=tasks).select(*weighted)
+    rest = top_per_group(rest, ["review_id"], order, k).drop("pos")
+    candidates = occurrences.join(common, "word").select(*weighted).union(rest)
+    candidates = candidates.repartition(partitions_for(spark, num_entries), "review_id")
+    best = top_per_group(candidates, ["review_id"], order, k)
     return best.select("review_id", "pos", "word", "weight")
 
 
