@@ -136,3 +136,10 @@ def test_more_lines_are_grouped_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
     lines = [line(invoice=str(n // 4), code=str(n % 50)) for n in range(400)]
     assert widest_stage(spark, lambda: Baskets.of(purchases_of(spark, lines))) >= 40
+
+
+def test_more_offers_are_merged_by_more_tasks(spark, monkeypatch):
+    lines = [line(invoice=str(n // 10), code=str(n)) for n in range(100)]
+    baskets = Baskets.of(purchases_of(spark, lines))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10 * baskets.lanes)
+    assert widest_stage(spark, lambda: products.top_companions(baskets, 5)) >= 50

@@ -139,7 +139,10 @@ def packed_pairs(batches: Iterator[pa.RecordBatch], lanes: int) -> Iterator[pa.R
 
 
 def best_partners(rows: pa.Table, k: int) -> pa.Table:
-    """Each product's ``k`` partners in the cell with most ``shared``; ties to the smaller code."""
+    """Each product's ``k`` ``partners`` in the cell that share most baskets; ties to smaller codes.
+
+    The counts are ``negated``, so that the best partner sorts first.
+    """
     cell, found = _Cell(rows), []
     for members, in_bulk, one, other, shared in cell.counts():
         # Of the partners met only in bulk, k can count, or k + 1 with the product itself.
@@ -156,8 +159,10 @@ def best_partners(rows: pa.Table, k: int) -> pa.Table:
         offers = np.hstack([(one, other, shared), stand_ins])
         found.append(best_offers(offers[:, offers[0] != offers[1]], k))
     one, other, shared = np.hstack(found)
-    codes = {"stock_code": cell.codes.take(one), "other_code": cell.codes.take(other)}
-    return pa.table(codes | {"shared": shared})
+    firsts = np.flatnonzero(np.diff(one, prepend=-1))
+    partners = pa.StructArray.from_arrays([-shared, cell.codes.take(other)], ["negated", "code"])
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(one)).astype(np.int32), partners)
+    return pa.table({"stock_code": cell.codes.take(one[firsts]), "partners": lists})
 
 
 def spanning_links(rows: pa.Table) -> pa.Table:

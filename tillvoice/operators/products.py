@@ -14,9 +14,8 @@ from tillvoice.operators.components import connected_components
 from tillvoice.operators.cooccurrence import best_partners, spanning_links
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.metrics import review_totals
-from tillvoice.operators.ranking import top_per_group
 from tillvoice.scratch import materialize
-from tillvoice.sizing import use_all_cores
+from tillvoice.sizing import partitions_for, use_all_cores
 
 
 def buyer_sentiment(purchases: DataFrame, scored_reviews: DataFrame) -> DataFrame:
@@ -39,9 +38,19 @@ def buyer_sentiment(purchases: DataFrame, scored_reviews: DataFrame) -> DataFram
 
 def top_companions(baskets: Baskets, k: int) -> DataFrame:
     """The ``k`` products that share the most baskets with each product; ties to smaller codes."""
-    columns = "stock_code string, other_code string, shared long"
-    partners = baskets.per_cell(lambda cell: best_partners(cell, k), columns)
-    best = top_per_group(partners, ["stock_code"], [F.desc("shared"), "other_code"], k)
+    columns = "stock_code string, partners array<struct<negated: long, code: string>>"
+    offers = baskets.per_cell(lambda cell: best_partners(cell, k), columns)
+    # A product has at most k offers from each lane.
+    tasks = partitions_for(offers.sparkSession, baskets.num_products * baskets.lanes * k)
+    leading = F.slice(F.sort_array(F.flatten(F.collect_list("partners"))), 1, k)
+    merged = offers.repartition(tasks, "stock_code").groupBy("stock_code")
+    merged = merged.agg(leading.alias("partners"))
+    best = merged.select("stock_code", F.posexplode("partners").alias("at", "partner")).select(
+        "stock_code",
+        F.col("partner.code").alias("other_code"),
+        (-F.col("partner.negated")).alias("shared"),
+        (F.col("at") + 1).alias("pos"),
+    )
     return baskets.with_basket_counts(materialize(best, "companions"))
 
 
