@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -18,6 +19,7 @@ from tillvoice.operators.profiling import infer_kinds, with_inferred_types
 from tillvoice.operators.purchase_lines import check_lines
 from tillvoice.operators.review_files import review_records
 from tillvoice.schemas import RETAIL_CSV, REVIEW_FILE, USER_PURCHASE
+from tillvoice.scratch import SHARED_FOLDER_SETTING, materialize
 from tillvoice.sources import raw_csv
 from tillvoice.sources.raw_csv import CsvFiles
 from tillvoice.sources.text_files import read_numbered_lines
@@ -68,6 +70,28 @@ class TestRawFiles:
             raw_csv.write_csv(failing, str(tmp_path))
         assert bag(CsvFiles.open(spark, str(tmp_path)).untyped()) == {("0",): 1, ("1",): 1}
 
+    def test_stored_rows_replace_an_export_without_another_copy(self, spark, tmp_path):
+        stored, shared = materialize(spark.range(3)), Path(spark.conf.get(SHARED_FOLDER_SETTING))
+        raw_csv.write_csv(stored, str(tmp_path))
+        copies = set(shared.glob("*/*"))
+        raw_csv.write_csv(stored.where("id > 0"), str(tmp_path))
+        assert set(shared.glob("*/*")) == copies
+        assert bag(CsvFiles.open(spark, str(tmp_path)).untyped()) == {("1",): 1, ("2",): 1}
+
+    def test_a_bad_value_in_stored_rows_leaves_the_last_export(self, spark, tmp_path):
+        raw_csv.write_csv(spark.range(2), str(tmp_path))
+        failing = materialize(spark.range(9)).selectExpr("if(id < 8, id, raise_error('bad')) id")
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            raw_csv.write_csv(failing, str(tmp_path))
+        assert bag(CsvFiles.open(spark, str(tmp_path)).untyped()) == {("0",): 1, ("1",): 1}
+
+    def test_rows_read_through_a_link_to_the_export_are_not_lost(self, spark, tmp_path):
+        folder, link = tmp_path / "export", tmp_path / "latest"
+        raw_csv.write_csv(spark.range(2), str(folder))
+        link.symlink_to(folder)
+        raw_csv.write_csv(spark.read.csv(str(link), "id long", header=True), str(folder))
+        assert bag(CsvFiles.open(spark, str(folder)).untyped()) == {("0",): 1, ("1",): 1}
+
     def test_a_damaged_purchase_export_fails_the_scan(self, spark, tmp_path):
         (tmp_path / "p.csv").write_text(",".join(USER_PURCHASE.names) + "\n1,A,x,many,,,,\n")
         with pytest.raises(Exception, match="quantity cannot be 'many'"):

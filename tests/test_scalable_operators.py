@@ -13,7 +13,7 @@ from tillvoice.operators.components import connected_components
 from tillvoice.operators.joins import lookup_join
 from tillvoice.operators.ranking import with_offset, with_standings
 from tillvoice.scratch import materialize
-from tillvoice.sizing import is_file_scan
+from tillvoice.sizing import is_file_scan, is_repeatable_scan
 
 
 class TestLookupJoin:
@@ -44,6 +44,13 @@ class TestLookupJoin:
         for shuffled in (stored.distinct(), stored.repartition(2), stored.join(stored, "id")):
             assert not is_file_scan(shuffled)
 
+    def test_a_scan_is_repeatable_only_if_its_files_decide_its_rows(self, spark):
+        stored = materialize(spark.range(10))
+        assert is_repeatable_scan(stored.where("id > 1"))
+        looked_up = stored.where(stored["id"] > spark.range(3).selectExpr("max(id)").scalar())
+        for other in (spark.range(10), stored.where("rand() < 0.5"), looked_up):
+            assert not is_repeatable_scan(other)
+
     def test_joins_that_would_repeat_lookup_rows_are_refused(self, spark):
         with pytest.raises(ValueError, match="full"):
             lookup_join(spark.range(1), spark.range(1), ["id"], "full")
