@@ -127,6 +127,16 @@ def test_a_large_group_of_near_copies_takes_few_visits(spark):
     assert forest.visits_between(sets.select("set_id", F.lit(0).alias("label"))).isEmpty()
 
 
+def test_a_large_input_gets_its_components_by_one_join_of_stored_tables(spark, capsys):
+    texts = ["a b c d e", "A b c d e", "a b c d e f", "x y", "x y", "z", ""]
+    with settings(spark, LARGE_INPUT_SETTINGS):
+        found = jaccard_components(documents(spark, texts), 1, 0.8)
+        found.explain()
+        plan = capsys.readouterr().out
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+        assert bag(found) == Counter(row[:3] for row in brute_force(texts, 1, Fraction(4, 5)))
+
+
 def test_odd_rows(spark, odd_docs):
     copies = with_clashing_columns(documents(spark, [(6, "ONE"), (7, LONG_TEXT + " more")]))
     kept = drop_near_duplicates(odd_docs.union(copies))

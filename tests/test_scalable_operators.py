@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import LARGE_INPUT_SETTINGS, bag, frame, settings, tuples
 from tillvoice.operators.asof import asof_join
 from tillvoice.operators.components import connected_components
-from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.joins import lookup_join, stored_join
 from tillvoice.operators.ranking import with_offset, with_standings
 from tillvoice.scratch import materialize
 from tillvoice.sizing import is_file_scan, is_repeatable_scan
@@ -56,6 +56,30 @@ class TestLookupJoin:
             lookup_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+class TestStoredJoin:
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    def test_it_equals_a_plain_join(self, spark, either_plan, how):
+        rows = frame(spark, "k int", [(key,) for key in [1] * 30 + [None] * 20 + list(range(10))])
+        lookup = rows.groupBy("k").count().where("count > 1")
+        assert bag(stored_join(rows, lookup, ["k"], how)) == bag(rows.join(lookup, "k", how))
+
+    @pytest.mark.parametrize("session_splits", ["true", "false"])
+    def test_a_hot_key_is_spread_over_the_tasks(self, spark, session_splits):
+        key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+        rows = spark.range(64_000, numPartitions=32).select(key.alias("k"), F.xxhash64("id"))
+        changed = LARGE_INPUT_SETTINGS | {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.enabled": session_splits,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+        with settings(spark, changed):
+            joined = stored_join(rows, rows.groupBy("k").count(), ["k"])
+            loads = Counter(row[0] for row in tuples(joined.select(F.spark_partition_id(), "*")))
+        assert loads.total() == 64_000
+        assert max(loads.values()) < 64_000 / 8
+
+
 class TestRanking:
     def test_offsets_are_running_totals(self, spark, either_plan):
         rows = spark.range(500).select((F.col("id") * 7 % 500).alias("n"))

@@ -22,7 +22,7 @@ from tillvoice.llm.selection import join_by_id
 from tillvoice.llm.shingle_sets import keys_needed, lane_keys, shingle_sets
 from tillvoice.llm.trie_forest import TrieForest
 from tillvoice.operators.components import connected_components
-from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.joins import stored_join
 from tillvoice.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -57,7 +57,8 @@ def jaccard_components(
         raise ValueError("shingle_words must be positive and threshold must lie in (0, 1]")
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     rows = materialize(_describe(texts, shingle_words, exact), "fingerprints")
-    distinct = rows.where(F.col("n_shingles") > 0).groupBy(*_FINGERPRINT, "keys_needed")
+    worded = rows.where(F.col("n_shingles") > 0)
+    distinct = worded.groupBy(*_FINGERPRINT, "keys_needed")
     distinct = distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     suspects = _screen(distinct, texts, shingle_words, exact)
     forest = TrieForest(_shingles_of(suspects, texts, shingle_words), exact, trie_shingles)
@@ -73,13 +74,10 @@ def jaccard_components(
             components = _components(missed.select("set_id", "root").union(components))
 
     members = suspects.select("set_id", *_FINGERPRINT, "first_id").join(components, "set_id")
-    smallest = members.groupBy("label").agg(F.min("first_id").alias("smallest_id"))
-    named = lookup_join(members.drop("first_id"), smallest, ["label"])
-    joined = lookup_join(rows, distinct.join(named, _FINGERPRINT, "left"), _FINGERPRINT, "left")
-    columns = [F.coalesce("smallest_id", "first_id", "doc_id").alias("component_id")]
+    joined = stored_join(rows, _linked_sets(worded, members, count_links), _FINGERPRINT, "left")
+    columns = [F.coalesce("smallest_id", "doc_id").alias("component_id")]
     if count_links:
-        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked_docs")
-        columns.append(n_links.alias("n_links"))
+        columns.append(F.zeroifnull("n_links").alias("n_links"))
     return joined.select("doc_id", "n_shingles", *columns)
 
 
@@ -152,5 +150,20 @@ def _shingles_of(suspects: DataFrame, texts: DataFrame, width: int) -> DataFrame
     return materialize(sets.join(suspects, _FINGERPRINT).select("set_id", "copies", "shingles"))
 
 
+def _linked_sets(rows: DataFrame, members: DataFrame, count_links: bool) -> DataFrame:
+    """The sets that several ``rows`` hold or that are ``members`` of a component.
+
+    Each has the ``smallest_id`` that it reaches, and its ``n_links`` if links were counted.
+    """
+    members = materialize(members, "members")
+    smallest = members.groupBy("label").agg(F.min("first_id").alias("doc_id"))
+    reached = stored_join(members, smallest, ["label"])
+    ids = rows.withColumn("copy", F.lit(1)).unionByName(reached, allowMissingColumns=True)
+    totals = [F.count("*").alias("ids"), F.min("doc_id").alias("smallest_id")]
+    if count_links:
+        totals.append((F.count("copy") - 1 + F.zeroifnull(F.sum("linked_docs"))).alias("n_links"))
+    return ids.groupBy(*_FINGERPRINT).agg(*totals).where(F.col("ids") > 1).drop("ids")
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("set_id", "root")).toDF("set_id", "label")

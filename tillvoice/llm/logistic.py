@@ -1,12 +1,14 @@
 """Logistic regression on soft targets, for training sets of bounded size."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tillvoice.llm.ragged import owners
+from tillvoice.llm.ragged import runs
+
+_BUCKETS_AT_ONCE = 1 << 16
 
 
 class Features(NamedTuple):
@@ -24,6 +26,12 @@ class Features(NamedTuple):
     def scale(self) -> np.ndarray:
         return 1 / np.sqrt(np.maximum(np.diff(self.bounds), 1))
 
+    def portions(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of rows with their buckets and bounds, short enough to keep working arrays small."""
+        for run in runs(np.diff(self.bounds), _BUCKETS_AT_ONCE):
+            bounds = self.bounds[run.start : run.stop + 1]
+            yield run, self.buckets[bounds[0] : bounds[-1]].astype(np.int64), bounds - bounds[0]
+
 
 class LinearModel(NamedTuple):
     bias: float
@@ -32,8 +40,9 @@ class LinearModel(NamedTuple):
 
     def log_odds(self, rows: Features) -> np.ndarray:
         sparse = np.zeros(len(rows.dense))
-        filled = np.diff(rows.bounds) > 0
-        sparse[filled] = np.add.reduceat(self.buckets[rows.buckets], rows.bounds[:-1][filled])
+        for run, buckets, bounds in rows.portions():
+            filled = np.diff(bounds) > 0
+            sparse[run][filled] = np.add.reduceat(self.buckets[buckets], bounds[:-1][filled])
         return self.bias + rows.dense @ self.dense + sparse * rows.scale
 
 
@@ -51,8 +60,7 @@ def fit_logistic(
     """Minimise the cross-entropy with ``targets``, which are probabilities, plus L2 penalties."""
     split = 1 + rows.dense.shape[1]
     penalty = np.repeat([dense_penalty, bucket_penalty], [split, num_buckets])
-    rows = rows._replace(buckets=rows.buckets.astype(np.int64))
-    owner, scale = owners(rows.bounds), rows.scale
+    scale = rows.scale
 
     def as_model(weights: np.ndarray) -> LinearModel:
         return LinearModel(float(weights[0]), weights[1:split], weights[split:])
@@ -60,7 +68,9 @@ def fit_logistic(
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = as_model(weights).log_odds(rows)
         errors = sigmoid(log_odds) - targets
-        by_bucket = np.bincount(rows.buckets, (errors * scale)[owner], num_buckets)
+        by_bucket = np.zeros(num_buckets)
+        for run, buckets, bounds in rows.portions():
+            np.add.at(by_bucket, buckets, np.repeat(errors[run] * scale[run], np.diff(bounds)))
         gradient = np.concatenate([[errors.sum()], errors @ rows.dense, by_bucket])
         loss = np.sum(np.logaddexp(0, log_odds) - targets * log_odds)
         return loss + 0.5 * np.sum(penalty * weights**2), gradient + penalty * weights

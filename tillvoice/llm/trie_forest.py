@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillvoice.llm.prefix_tree import OrderedSets, build_tree, search_tree
 from tillvoice.llm.ragged import changes, unpack
-from tillvoice.operators.joins import lookup_join
+from tillvoice.operators.joins import lookup_join, stored_join
 from tillvoice.scratch import materialize
 from tillvoice.sizing import shuffle_partitions
 
@@ -44,10 +44,11 @@ class TrieForest:
         postings = self._postings(self._stored)
         leader = F.max(F.struct(F.col("reach") - F.col("size"), "size", "reach", "trie"))
         leaders = postings.groupBy("shingle").agg(leader.alias("leader"))
-        offers = lookup_join(postings, leaders, ["shingle"])
-        usable = offers.where(_may_link(F.col("leader.size"), F.col("leader.reach")))
-        chosen = usable.groupBy("set_id").agg(F.max_by("leader.trie", "reach").alias("trie"))
-        return chosen.union(self._stored.select("set_id", "trie")).distinct()
+        offers = stored_join(postings, leaders, ["shingle"])
+        usable = F.when(_may_link(F.col("leader.size"), F.col("leader.reach")), F.col("reach"))
+        best = offers.groupBy("set_id", "trie").agg(F.max_by("leader.trie", usable).alias("chosen"))
+        tries = F.array_distinct(F.array("trie", F.coalesce("chosen", "trie")))
+        return best.select("set_id", F.explode(tries).alias("trie"))
 
     def visits_between(self, components: DataFrame) -> DataFrame:
         """Visits that find every link between different ``components`` (``set_id``, ``label``).
@@ -88,9 +89,8 @@ class TrieForest:
         """
         visits = materialize(visits, "visits")
         visitors, shares = self._deal(self._ordered.join(visits, "set_id"), "trie")
-        hosts = self._stored.join(visits.select("trie").distinct(), "trie", "left_semi")
-        every_share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
-        hosts = lookup_join(hosts, shares, ["trie"], "left").withColumn("share", every_share)
+        every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+        hosts = self._stored.join(shares, "trie").withColumn("share", every_share)
 
         columns = ("trie", "share", "set_id", "copies", "size", "frequencies", "shingles")
         rows = hosts.select(*columns, F.lit(True).alias("is_stored"))
@@ -104,12 +104,13 @@ class TrieForest:
         return materialize(found, "links")
 
     def _deal(self, sets: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """Give each set a ``share`` of its key; also return the keys with several ``shares``."""
+        """Give each set a ``share`` of its key; also return every key's number of ``shares``."""
         needed = F.ceil(F.sum(F.col("shared") + _SET_OVERHEAD) / self._trie_shingles)
         shares = sets.groupBy(key).agg(F.least(needed, F.count("*")).alias("shares"))
-        shares = materialize(shares.where(F.col("shares") > 1), "crowded")
+        shares = materialize(shares, "shares")
+        crowded = materialize(shares.where(F.col("shares") > 1), "crowded")
         share = F.pmod(F.xxhash64(key, "set_id"), F.coalesce("shares", F.lit(1)))
-        dealt = lookup_join(sets, shares, [key], "left").withColumn("share", share)
+        dealt = lookup_join(sets, crowded, [key], "left").withColumn("share", share)
         return dealt.drop("shares"), shares
 
     def _postings(self, stored: DataFrame, *carried: str) -> DataFrame:
@@ -135,7 +136,7 @@ def _in_global_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
     held = sets.select("set_id", "copies", size, "shingles")
     held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
     counts = held.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    counted = lookup_join(held, counts.where(F.col("frequency") > 1), ["shingle"])
+    counted = stored_join(held, counts.where(F.col("frequency") > 1), ["shingle"])
     path = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("path")
     paths = counted.repartition("set_id").groupBy("set_id", "copies", "size").agg(path)
 
@@ -164,13 +165,16 @@ def _may_link(other_size: Column, other_reach: Column) -> Column:
 
 def _hopeful(postings: DataFrame, per_shingle: DataFrame) -> DataFrame:
     """The postings that pass the length and position bounds against some holder of the shingle."""
-    joined = lookup_join(postings, per_shingle, ["shingle"])
+    joined = stored_join(postings, per_shingle, ["shingle"])
     hopeful = joined.where(_may_link(F.col("min_size"), F.col("max_reach")))
     return materialize(hopeful.drop("min_size", "max_reach"), "postings")
 
 
 def _meetings(postings: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Pair postings with tries, not with the sets in them."""
+    """Pair postings with tries, not with the sets in them.
+
+    This join multiplies rows, which adaptive execution cannot foresee, so it needs the salts.
+    """
     joined = lookup_join(postings.drop("trie"), hosts, ["shingle"])
     return joined.where(_may_link(F.col("min_size"), F.col("max_reach")))
 
